@@ -39,7 +39,7 @@ def extract_stays(
         "um_mode_hospitalisation",
     )
     extract = number_rows(stays.withColumnsRenamed(_STAY_DATES), "row_position", order=STAY_KEY)
-    return Warehouse(spark, target_dir).save(stay_extract=extract).read("stay_extract")
+    return Warehouse(spark, target_dir).store("stay_extract", extract)
 
 
 def extract_diagnoses(

@@ -63,12 +63,12 @@ def sole_stays(rss: DataFrame, blocklist: Blocklist) -> DataFrame:
 
 
 def stay_wards(rum: DataFrame) -> DataFrame:
-    """Per ``sej``: the first segment's ward, entry mode and kind of care, and the last's exit mode.
+    """Per ``sej``: ward, entry mode, kind of care and sex on arrival, and the final exit mode.
 
-    Both ends are ranked by the entry date as recorded, and an undated segment comes last.
+    Segments are ranked by their entry date as recorded, and an undated one comes last.
     """
-    arrival_columns = ["um", "rummodeentree", "ummodehospitalisation"]
-    arrival = first_by(F.struct(*arrival_columns), "rumdentree", *arrival_columns)
+    on_arrival = ["um", "rummodeentree", "ummodehospitalisation", "rumsexe"]
+    arrival = first_by(F.struct(*on_arrival), "rumdentree", *on_arrival)
     latest_first = [F.isnotnull("rumdentree"), -F.unix_date("rumdentree")]
     return (
         rum.dropna(subset="sej")
@@ -78,6 +78,7 @@ def stay_wards(rum: DataFrame) -> DataFrame:
             arrival["rummodeentree"].alias("mode_entree"),
             first_by("rummodesortie", *latest_first, "rummodesortie").alias("mode_sortie"),
             arrival["ummodehospitalisation"].alias("um_mode_hospitalisation"),
+            arrival["rumsexe"].alias("sex"),
         )
     )
 

@@ -34,13 +34,19 @@ class FrequentSets:
 
 
 def frequent_sets(
-    memberships: DataFrame, *, max_size: int, min_baskets: int, min_share: Fraction = Fraction(0)
+    rows: DataFrame,
+    basket: str,
+    item: str,
+    *,
+    max_size: int,
+    min_baskets: int,
+    min_share: Fraction = Fraction(0),
 ) -> FrequentSets:
     """Find the sets held by at least ``min_baskets`` baskets and ``min_share`` of all baskets.
 
-    ``memberships`` has non-null columns ``basket`` and ``item``; repeated rows count once.
+    ``basket`` and ``item`` name columns without nulls; repeated rows count once.
     """
-    members = checkpoint(memberships.select("basket", "item").distinct())
+    members = checkpoint(rows.select(basket, item).toDF("basket", "item").distinct())
     sizes = members.groupBy("basket").count()
     n_baskets, largest = run_together(
         members.sparkSession, sizes.count, lambda: sizes.orderBy(F.desc("count")).take(_MASK_BITS)

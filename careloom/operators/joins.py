@@ -24,7 +24,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
-        if rows.schema[key].dataType != parents.schema[key].dataType:
+        if rows.schema[key].simpleString() != parents.schema[key].simpleString():
             raise TypeError(f"The join key {key} must have the same type on both sides")
     route = F.xxhash64(*keys)
     return (
@@ -34,6 +34,12 @@ def lookup(
     )
 
 
+def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, nulls counting as equal."""
+    key = F.struct(*on).alias("_key")
+    return lookup(rows.select("*", key), wanted.select(key), "_key", "left_semi").drop("_key")
+
+
 def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is not stored yet. Appending them lets the existing row win."""
     return lookup(rows, stored.select(*keys), keys, "left_anti").select(*rows.columns)

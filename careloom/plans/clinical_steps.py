@@ -24,7 +24,7 @@ from careloom.operators.joins import surplus
 from careloom.operators.sequences import number_rows
 from careloom.quality.keys import key_violations, require_empty
 from careloom.schemas import FACT_TABLES, as_target
-from careloom.scratch import materialize
+from careloom.scratch import materialize_together
 from careloom.session import run_together
 from careloom.site import Blocklist
 from careloom.sources.hospital import HospitalSource
@@ -111,7 +111,7 @@ def load_facts(
 
 def lab_lookups(release: Release, source: HospitalSource, visits: DataFrame) -> facts.LabLookups:
     """Resolve every order, test and unit against the release's vocabularies and the visits."""
-    orders, tests, units = _materialize_together(
+    orders, tests, units = materialize_together(
         facts.orders_with_visits(source["lab_demands"], visits),
         facts.mapped_tests(source["dict_lab_concepts"], _code_map(release, catalog.LAB_TESTS)),
         facts.mapped_units(source["dict_lab_units"], _code_map(release, catalog.LAB_UNITS)),
@@ -131,7 +131,7 @@ def _load_diagnosis_facts(
     """Add conditions, procedures or both, from one code map and one set of visits."""
     concept = draft.read("concept")
     codes = registered_codes(concept, catalog.DIAGNOSIS_CODES)
-    visits, routes, statuses = _materialize_together(
+    visits, routes, statuses = materialize_together(
         having_segments(visits, source["rum"]),
         diagnosis_routes(codes, concept, draft.read("concept_relationship")),
         _code_map(draft, catalog.DIAGNOSIS_TYPES),
@@ -158,7 +158,3 @@ def _add_missing(draft: Draft, table: str, rows: DataFrame) -> None:
 def _code_map(release: Release, vocabulary: catalog.LocalVocabulary) -> DataFrame:
     edges = release.read("concept_relationship")
     return registered_code_map(release.read("concept"), edges, vocabulary)
-
-
-def _materialize_together(*tables: DataFrame) -> list[DataFrame]:
-    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -3,10 +3,11 @@
 import tempfile
 import threading
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.session import runs_in_one_process
+from careloom.session import run_together, runs_in_one_process
 from careloom.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -52,3 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system, path = files.locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent tables at once."""
+    return run_together(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

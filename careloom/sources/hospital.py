@@ -29,6 +29,10 @@ class HospitalSource:
     def __contains__(self, table: str) -> bool:
         return table in self.replacements or files.exists(self.spark, self.path_of(table))
 
+    def concept_graph(self) -> tuple[DataFrame, DataFrame]:
+        """The standard vocabularies: ``concept`` and ``concept_relationship``."""
+        return self["concept"], self["concept_relationship"]
+
     def path_of(self, table: str) -> str:
         """Where the table lies in the folder."""
         return files.join(self.folder, f"{table}.parquet")

@@ -57,7 +57,7 @@ def read_mapping_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _peek(spark: SparkSession, path: str) -> tuple[tuple[str, ...], bool]:
     """A file's trimmed column names, and whether anything follows them."""
     with files.open_lines(spark, path) as lines:
-        filled = filter(str.strip, (line.removeprefix("﻿") for line in lines))
+        filled = filter(str.strip, (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines))
         names = next(csv.reader(filled, skipinitialspace=True), [])
         return tuple(map(str.strip, names)), next(filled, None) is not None
 

@@ -81,6 +81,13 @@ class Release:
         prefix = files.join(self.root, table, f"{self.number}-")
         return self._read(table, [path for path in self.paths(table) if path.startswith(prefix)])
 
+    def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of some keys of an upserted table, without sorting out all other versions."""
+        stored = self.describe(table)
+        rows = self.spark.read.schema(_parse_schema(stored)).parquet(*self.paths(table))
+        wanted = rows.join(keys, list(stored.key), "left_semi")
+        return _newest_versions(wanted, stored.key).drop(_VERSION)
+
     def paths(self, table: str) -> list[str]:
         """The table's Parquet folders, for tools that read them directly."""
         return [files.join(self.root, folder) for folder in self.describe(table).folders]
@@ -232,6 +239,10 @@ class Warehouse:
         )
         return draft.publish()
 
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace one table and return it as stored."""
+        return self.save(**{table: rows}).read(table)
+
 
 def _like(rows: DataFrame) -> StoredTable:
     return StoredTable(rows.schema.toNullable().json())

@@ -54,7 +54,7 @@ def proposed_code_map(codes: DataFrame, mappings: DataFrame, concept: DataFrame)
     """What :func:`registered_code_map` will give once the codes and clean mappings are loaded."""
     mapped = lookup(codes, mapped_targets(mappings), ["vocabulary_id", "source_code"], "left")
     return _with_expected_target(mapped, concept).select(
-        "vocabulary_id", "source_code", "mapped_concept_id", "target_concept_id"
+        *codes.columns, "mapped_concept_id", "target_concept_id"
     )
 
 
