@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 
 _SCORE_FROM = date(2024, 1, 1)
 _RATES = linkage.LinkageRates()
+_STAY_MODELS = {
+    "readmission_risk_model": stay_models.fit_readmission_risk,
+    "length_of_stay_model": stay_models.fit_length_of_stay,
+}
 
 
 def readmission_risk_model(
@@ -35,11 +39,8 @@ def readmission_risk_model(
     score_from: date = _SCORE_FROM,
 ) -> DataFrame:
     """Learn from past stays, save the model, and score each later discharge's readmission risk."""
-    source = HospitalSource(spark, source_dir)
-    stays = modelled_stays(source["rss"], blocklist)
-    fit = stay_models.fit_readmission_risk(stays, source["rum"], source["diag"], score_from=score_from)
-    _save("readmission_risk", fit, Warehouse(spark, target_dir))
-    return fit.scores
+    source, warehouse = HospitalSource(spark, source_dir), Warehouse(spark, target_dir)
+    return _train("readmission_risk_model", source, warehouse, blocklist, score_from)
 
 
 def length_of_stay_model(
@@ -51,11 +52,8 @@ def length_of_stay_model(
     score_from: date = _SCORE_FROM,
 ) -> DataFrame:
     """Learn from past stays, save the model, and predict the nights of each later admission."""
-    source = HospitalSource(spark, source_dir)
-    stays = modelled_stays(source["rss"], blocklist)
-    fit = stay_models.fit_length_of_stay(stays, source["rum"], source["diag"], score_from=score_from)
-    _save("length_of_stay", fit, Warehouse(spark, target_dir))
-    return fit.scores
+    source, warehouse = HospitalSource(spark, source_dir), Warehouse(spark, target_dir)
+    return _train("length_of_stay_model", source, warehouse, blocklist, score_from)
 
 
 def patient_phenotype_clusters(
@@ -126,11 +124,16 @@ def patient_merge_map(
     return linkage.merge_map(pairs, min_probability=min_probability)
 
 
-def _save(name: str, fit: stay_models.Fit, warehouse: Warehouse) -> None:
-    """Save the model, and publish ``<name>_model``: where it lies and how good it is."""
+def _train(
+    name: str, source: HospitalSource, warehouse: Warehouse, blocklist: Blocklist, score_from: date
+) -> DataFrame:
+    """Fit and save a model, and publish a table of its name: where it lies and how good it is."""
     path = files.join(warehouse.root, "models", f"{name}-{uuid.uuid4().hex}")
-    fit.model.save(path)
+    stays = modelled_stays(source["rss"], blocklist)
+    fit = _STAY_MODELS[name](
+        stays, source["rum"], source["diag"], score_from=score_from, model_path=path
+    )
     schema = schema_of(model_path=TEXT, **dict.fromkeys(fit.quality, DOUBLE))
-    card = literal_table(warehouse.spark, [(path, *fit.quality.values())], schema)
-    warehouse.store(f"{name}_model", card)
-    log.info("Saved the %s model to %s; its quality is %s", name, path, fit.quality)
+    warehouse.store(name, literal_table(source.spark, [(path, *fit.quality.values())], schema))
+    log.info("Saved %s to %s; its quality is %s", name, path, fit.quality)
+    return fit.scores

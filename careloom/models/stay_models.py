@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -36,15 +36,14 @@ _PENALTY = 10.0
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, its scores on stays it has not seen, and the quality of those."""
+    """A model's scores on stays that it has not seen, and the quality of those."""
 
-    model: Model
     scores: DataFrame
     quality: dict[str, float | None]
 
 
 def fit_readmission_risk(
-    stays: DataFrame, rum: DataFrame, diag: DataFrame, *, score_from: date
+    stays: DataFrame, rum: DataFrame, diag: DataFrame, *, score_from: date, model_path: str
 ) -> Fit:
     """Score the risk of readmission for the stays that end on or after ``score_from``.
 
@@ -56,7 +55,8 @@ def fit_readmission_risk(
     outcomes = next_admissions(stays, within_days=READMISSION_DAYS)
     rows = checkpoint(with_features(outcomes, stays, rum, diag))
     ended, label = F.col("end_date"), F.col("readmitted").cast("double")
-    model = _fit(LogisticRegression, rows.where(ended < score_from - follow_up), AT_DISCHARGE, label)
+    past = rows.where(ended < score_from - follow_up)
+    model = _fit(LogisticRegression, past, AT_DISCHARGE, label, model_path)
 
     is_scored = ended.between(score_from, (last_admission or score_from) - follow_up)
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
@@ -67,11 +67,11 @@ def fit_readmission_risk(
     quality["area_under_roc"] = (
         evaluator.evaluate(scores.withColumn("label", label)) if has_both_outcomes else None
     )
-    return Fit(model, scores, quality)
+    return Fit(scores, quality)
 
 
 def fit_length_of_stay(
-    stays: DataFrame, rum: DataFrame, diag: DataFrame, *, score_from: date
+    stays: DataFrame, rum: DataFrame, diag: DataFrame, *, score_from: date, model_path: str
 ) -> Fit:
     """Predict the nights of the stays that start on or after ``score_from``.
 
@@ -80,7 +80,7 @@ def fit_length_of_stay(
     """
     rows = checkpoint(with_features(stays, stays, rum, diag))
     past = rows.where(F.col("end_date") < score_from)
-    model = _fit(LinearRegression, past, AT_ADMISSION, F.log1p("nights"))
+    model = _fit(LinearRegression, past, AT_ADMISSION, F.log1p("nights"), model_path)
 
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_nights")
     coming = rows.where(F.col("start_date") >= score_from)
@@ -91,7 +91,7 @@ def fit_length_of_stay(
         mean_absolute_error=F.avg(F.abs(F.col("nights") - F.col("predicted_nights"))),
         error_of_median=F.avg(F.abs(F.col("nights") - F.lit(usual_nights))),
     )
-    return Fit(model, scores, quality)
+    return Fit(scores, quality)
 
 
 def _fit(
@@ -99,7 +99,9 @@ def _fit(
     rows: DataFrame,
     features: Sequence[str],
     label: Column,
+    model_path: str,
 ) -> PipelineModel:
+    """Fit a model, save it to a new folder and load it, so that the scores are the saved one's."""
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
@@ -111,7 +113,8 @@ def _fit(
     )
     penalty = _PENALTY / examples.count()
     estimator = learner(regParam=penalty, standardization=False, maxIter=_ITERATIONS)
-    return PipelineModel([hasher, estimator.fit(hasher.transform(examples))])
+    PipelineModel([hasher, estimator.fit(hasher.transform(examples))]).save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def _measure(scores: DataFrame, **measures: Column) -> dict[str, float | None]:

@@ -31,6 +31,7 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     """Assert equal columns, types and rows, in any order and up to floating-point noise."""
     expected = run_sql(folder, sql)
+    assert expected.num_rows > 0, "an empty result would prove nothing"
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == schema.simpleString()
     assert_same_rows(rows_of(result), _tuples(expected))
