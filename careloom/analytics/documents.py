@@ -20,7 +20,11 @@ DOCUMENT_SCHEMA = schema_of(
 
 
 def stay_documents(
-    stays: DataFrame, rum: DataFrame, diag: DataFrame, lab_demands: DataFrame, lab_results: DataFrame
+    stays: DataFrame,
+    rum: DataFrame,
+    diag: DataFrame,
+    lab_demands: DataFrame,
+    lab_results: DataFrame,
 ) -> DataFrame:
     """Each stay with its wards, its diagnoses and its number of lab results.
 

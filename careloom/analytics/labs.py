@@ -18,6 +18,9 @@ from careloom.functions.labs import (
 from careloom.operators import distributions
 from careloom.operators.joins import lookup
 from careloom.operators.sequences import scan_in_order
+from careloom.scratch import materialize
+
+_BLOCK_DAYS = 32
 
 
 def readings(lab_results: DataFrame) -> DataFrame:
@@ -109,28 +112,37 @@ def baselines(
     until a later result takes over or it grows too old. Those periods never overlap, so each
     match is a final row, and they meet the admissions by calendar block in an equi-join.
     """
+    started = stays.where(F.isnotnull("start_date")).select("idpat", "sej", "start_date")
+    admissions = started.drop("sej").distinct()
+    start, day = F.col("start_date"), F.col("day")
+
+    # Most results precede no admission, and are dropped before anything is ranked.
+    lookbacks = admissions.select("idpat", _blocks(start - lookback_days, start - 1)).distinct()
+    results = with_order(readings(lab_results), lab_demands, "idpat").withColumns(
+        {"day": day_of("date_result"), "block": _block(day_of("date_result"))}
+    )
     daily = (
-        with_order(readings(lab_results), lab_demands, "idpat")
-        .groupBy("idpat", "test_id", day_of("date_result").alias("day"))
+        lookup(results, materialize(lookbacks), ["idpat", "block"], "left_semi")
+        .groupBy("idpat", "test_id", "day")
         .agg(latest_result().alias("result"))
     )
-    superseded = F.lead("day").over(Window.partitionBy("idpat", "test_id").orderBy("day"))
-    periods = daily.withColumns(
-        {
-            "serves_from": F.date_add("day", 1),
-            "serves_until": F.least(superseded, F.date_add("day", lookback_days)),
-        }
-    )
-
-    def block(day: str) -> Column:
-        return F.floor(F.unix_date(day) / lookback_days)
 
-    started = stays.where(F.isnotnull("start_date")).select("idpat", "sej", "start_date")
-    admission_days = started.drop("sej").distinct().withColumn("block", block("start_date"))
-    blocks = F.explode(F.sequence(block("serves_from"), block("serves_until")))
-    served = lookup(periods.withColumn("block", blocks), admission_days, ["idpat", "block"]).where(
-        F.col("start_date").between(F.col("serves_from"), F.col("serves_until"))
-    )
+    superseded = F.lead(day).over(Window.partitionBy("idpat", "test_id").orderBy(day))
+    periods = daily.withColumn("serves_until", F.least(superseded, day + lookback_days))
+    served = lookup(
+        periods.select("*", _blocks(day + 1, F.col("serves_until"))),
+        admissions.withColumn("block", _block(start)),
+        ["idpat", "block"],
+    ).where(start.between(day + 1, F.col("serves_until")))
     return lookup(started, served, ["idpat", "start_date"]).select(
-        "idpat", "sej", "test_id", "result.*", F.datediff("start_date", "day").alias("days_before")
+        "idpat", "sej", "test_id", "result.*", F.datediff(start, day).alias("days_before")
     )
+
+
+def _block(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / _BLOCK_DAYS)
+
+
+def _blocks(first_day: Column, last_day: Column) -> Column:
+    """A generator of the calendar blocks that a range of days touches."""
+    return F.explode(F.sequence(_block(first_day), _block(last_day))).alias("block")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import floor_to_tens
-from careloom.operators.graphs import connected_components
+from careloom.operators.graphs import connected_components, links_within_groups
 from careloom.operators.joins import lookup, union_all
 from careloom.operators.sequences import scan_in_order
-from careloom.scratch import checkpoint
 
 _DICE_SIDES = 1 << 20
 
@@ -19,18 +18,8 @@ def stay_holders(*tables: DataFrame, placeholder: str) -> DataFrame:
 
 
 def identity_groups(holders: DataFrame) -> DataFrame:
-    """The patient ids that shared stays connect, directly or through others.
-
-    Each id is linked to the first id of its stay only. That connects the same ids as linking
-    all of them with each other, but the links do not multiply.
-    """
-    holders = checkpoint(holders)
-    shared = (
-        holders.groupBy("sej")
-        .agg(F.min("idpat").alias("first_id"), F.count("*").alias("n_ids"))
-        .where(F.col("n_ids") > 1)
-    )
-    members = connected_components(lookup(holders, shared, "sej").select("idpat", "first_id"))
+    """The patient ids that shared stays connect, directly or through others."""
+    members = connected_components(links_within_groups(holders, "sej", "idpat"))
     return lookup(members, members.groupBy("component").count(), "component").select(
         F.col("node").alias("idpat"),
         F.col("component").alias("group_id"),
@@ -44,19 +33,16 @@ def stratified_sample(births: DataFrame, *, share: float, seed: int) -> DataFram
     Patients are drawn in the order of a seeded hash. A decade's quota goes up to the next whole
     number with the probability of its fraction, which gives everyone exactly the same chance.
     """
-    stratum = F.struct(floor_to_tens(F.year("ddn")).alias("birth_decade"))
     drawn = scan_in_order(
-        births.select("idpat", stratum.alias("stratum")),
-        per=["stratum"],
+        births.select("idpat", floor_to_tens(F.year("ddn")).alias("birth_decade")),
+        per=["birth_decade"],
         order=[F.xxhash64(F.lit(seed), "idpat"), "idpat"],
-        position="turn",
-    )
-    dice = (F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_DICE_SIDES)) + 0.5) / _DICE_SIDES
-    quotas = drawn.groupBy("stratum").agg(F.floor(F.count("*") * share + dice).alias("quota"))
-    # One row per decade, so this is safe to broadcast.
-    return drawn.join(F.broadcast(quotas), "stratum").select(
-        "idpat", "stratum.birth_decade", (F.col("turn") <= F.col("quota")).alias("is_sampled")
+        running_sum={"turn": F.lit(1)},
+        total={"n_patients": F.lit(1)},
     )
+    throw = F.pmod(F.xxhash64(F.lit(seed), "birth_decade"), F.lit(_DICE_SIDES))
+    quota = F.floor(F.col("n_patients") * share + (throw + 0.5) / _DICE_SIDES)
+    return drawn.select("idpat", "birth_decade", (F.col("turn") <= quota).alias("is_sampled"))
 
 
 def record_counts(*tables: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def frequent_diagnosis_sets(
 
 
 def stay_lab_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each stay's results per test and unit, reduced to first, last, extremes and abnormal count."""
+    """Each stay's results per test and unit: first, last, extremes and abnormal count."""
     source = HospitalSource(spark, source_dir)
     return labs.stay_summaries(
         source["lab_results"], source["lab_demands"], source["dict_lab_concepts"]

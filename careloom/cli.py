@@ -30,6 +30,7 @@ from careloom.streaming import lab_monitors
 from careloom.streaming import loads as streaming_loads
 from careloom.streaming.runner import read_inbox
 from careloom.vocabulary import queries as vocabulary
+from careloom.vocabulary.starter_mappings import starter_mappings
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -48,6 +49,7 @@ STREAMS = (
     lab_monitors.ORDER_STATUS,
 )
 
+_DATABASE_HELP = "a JSON file with the JDBC url and options"
 _PARSERS = {
     str: str,
     str | None: str,
@@ -81,17 +83,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     land = add("land", _land, _land)
     land.add_argument("--source-dir", required=True)
-    land.add_argument("--connection", help="a JSON file with the JDBC url and options")
+    land.add_argument("--database", type=_database, help=_DATABASE_HELP)
     land.add_argument(
         "--table", dest="tables", nargs=2, action="append", default=[], metavar=("NAME", "FROM")
     )
     land.add_argument("--mappings", nargs="+", default=[], metavar="CSV")
+    land.add_argument("--starter-mappings", dest="with_starters", action="store_true")
     land.add_argument("--n-slices", type=int, default=8)
     land.add_argument("--batch-size", type=int, default=BATCH_SIZE)
 
     publish = add("publish", _publish, _publish)
     publish.add_argument("--target-dir", required=True)
-    publish.add_argument("--connection", required=True, help="as for land")
+    publish.add_argument("--database", type=_database, required=True, help=_DATABASE_HELP)
     publish.add_argument("--schema", default="omop")
     publish.add_argument("--tables", nargs="+", default=list(TARGET_SCHEMAS))
     publish.add_argument("--batch-size", type=int, default=BATCH_SIZE)
@@ -116,6 +119,8 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None
         )
         if parameter.name == "blocklist":
             option(nargs=2, action="append", metavar=("PATIENT", "STAY"))
+        elif parameter.name == "database":
+            option(type=_database, help=_DATABASE_HELP)
         elif parameter.annotation is bool:
             option(action=argparse.BooleanOptionalAction, help=f"default: {parameter.default}")
         elif parameter.annotation in _PARSERS:
@@ -136,33 +141,37 @@ def _run_query(query: Callable, spark: SparkSession, output_dir: str | None, **p
 def _land(
     spark: SparkSession,
     source_dir: str,
-    connection: str | None,
+    database: Database | None,
     tables: Sequence[tuple[str, str]],
     mappings: Sequence[str],
+    with_starters: bool,
     **reading: int,
 ) -> None:
     """Copy database tables and mapping CSV files into a new source folder."""
     source = HospitalSource(spark, source_dir)
-    if tables and connection is None:
-        raise SystemExit("--table needs --connection")
+    if tables and database is None:
+        raise SystemExit("--table needs --database")
     for name, table in tables:
         transfers.land_table(
             spark,
-            _database(connection),
+            database,
             table,
             SOURCE_SCHEMAS[name],
             source.path_of(name),
             slice_by=transfers.SLICE_COLUMNS.get(name),
             **reading,
         )
-    if mappings:
-        read_mapping_files(spark, mappings).write.parquet(source.path_of("code_mappings"))
+    if mappings or with_starters:
+        records = read_mapping_files(spark, mappings)
+        if with_starters:
+            records = records.unionByName(starter_mappings(spark))
+        records.write.parquet(source.path_of("code_mappings"))
 
 
 def _publish(
     spark: SparkSession,
     target_dir: str,
-    connection: str,
+    database: Database,
     schema: str,
     tables: Sequence[str],
     batch_size: int,
@@ -170,7 +179,7 @@ def _publish(
     """Replace the tables of a database schema with those of the warehouse."""
     destinations = {table: f"{schema}.{table}" for table in tables}
     release = Warehouse(spark, target_dir).latest()
-    transfers.publish_tables(release, _database(connection), destinations, batch_size=batch_size)
+    transfers.publish_tables(release, database, destinations, batch_size=batch_size)
 
 
 def _stream(

@@ -76,7 +76,7 @@ def visit_details(sole_stays: DataFrame, rum: DataFrame) -> DataFrame:
         lookup(segments, sole_stays.select(*STAY_KEY), "sej"),
         per=["sej"],
         order=in_order,
-        position="segment_number",
+        running_sum={"segment_number": F.lit(1)},
         previous={"preceding_ward": "ward"},
     ).select(
         F.col("sej").alias("visit_source_value"),

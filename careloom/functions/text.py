@@ -46,10 +46,10 @@ def _without_marks(text: Column | str) -> Column:
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """The letters of the alphabetic scripts that Unicode splits into one base and accents."""
+    """The letters and signs of alphabetic scripts that Unicode reduces to one base character."""
     bases = {}
-    for letter in filter(str.isalpha, map(chr, range(0x80, 0x2200))):
-        base, *marks = unicodedata.normalize("NFD", letter)
+    for letter in map(chr, range(0x80, 0x2200)):
+        base, *marks = unicodedata.normalize("NFKD", letter)
         if base != letter and all(unicodedata.category(mark).startswith("M") for mark in marks):
             bases[letter] = base
     return "".join(bases), "".join(bases.values())

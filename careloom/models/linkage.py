@@ -14,19 +14,17 @@ from pyspark.sql import functions as F
 from careloom.functions.concepts import SEX_CODES
 from careloom.functions.ordering import first_by
 from careloom.functions.text import tidy_code
-from careloom.operators.graphs import connected_components
+from careloom.operators.graphs import connected_components, links_within_groups
 from careloom.operators.joins import lookup, union_all
-from careloom.scratch import checkpoint
+from careloom.scratch import materialize, materialize_together
 from careloom.sources.hospital import HospitalSource
 
-# What a patient's records say, as the kind of trait and the table columns that hold it.
-_TRAITS = {
-    "rss": {"stay": "sej", "birth": "ddn"},
-    "rum": {"stay": "sej", "sex": "rumsexe", "ward": "um"},
-    "diag": {"stay": "sej", "code": "diag"},
-    "lab_demands": {"stay": "sej"},
+# The kinds of event in a patient's history, and the columns that record them.
+_HISTORY = {
+    "stays": [("rss", "sej"), ("rum", "sej"), ("diag", "sej"), ("lab_demands", "sej")],
+    "codes": [("diag", "diag")],
+    "wards": [("rum", "um")],
 }
-_HISTORY = ("stay", "code", "ward")
 _PAIR = ["idpat_a", "idpat_b"]
 
 
@@ -52,11 +50,14 @@ def score_patient_pairs(
     source: HospitalSource, rates: LinkageRates, *, placeholder: str, placeholder_birth: date
 ) -> DataFrame:
     """Candidate pairs of ids with their evidence and their ``match_probability``."""
-    traits = checkpoint(_traits(source, placeholder, placeholder_birth))
-    history = traits.where(F.col("kind").isin(*_HISTORY) & F.isnotnull("value")).drop("count")
-    patients = checkpoint(_patients(traits))
-    pairs = checkpoint(_with_both_patients(_candidates(patients, history), patients))
-    shared = [f"n_shared_{kind}s" for kind in _HISTORY]
+    history, births, sexes = materialize_together(
+        _history(source),
+        _most_frequent(source["rss"].where(F.col("ddn") != placeholder_birth), "ddn", "birth"),
+        _most_frequent(source["rum"].where(F.col("rumsexe").isin(*SEX_CODES)), "rumsexe", "sex"),
+    )
+    patients = materialize(_patients(history, births, sexes, placeholder))
+    pairs = materialize(_with_both_patients(_candidates(patients, history), patients))
+    shared = [f"n_shared_{kind}" for kind in _HISTORY]
     evidence = pairs.join(_shared_history(pairs, history), _PAIR, "left").select(
         *_PAIR,
         (F.col("a.spelling") == F.col("b.spelling")).alias("same_spelling"),
@@ -80,41 +81,32 @@ def merge_map(scored_pairs: DataFrame, *, min_probability: float) -> DataFrame:
     return lookup(members, survivors, "component").drop("component")
 
 
-def _traits(source: HospitalSource, placeholder: str, placeholder_birth: date) -> DataFrame:
-    """How often each ``idpat`` has each ``kind`` and ``value``; null if it tells nothing."""
-    stated = []
-    for table, columns in _TRAITS.items():
-        entries = [part for kind, name in columns.items() for part in (F.lit(kind), _text(name))]
-        stated.append(source[table].select("idpat", F.explode(F.create_map(*entries))))
-    kind, value = F.col("kind"), F.col("value")
-    is_void = ((kind == "birth") & (value == placeholder_birth.isoformat())) | (
-        (kind == "sex") & ~value.isin(*map(str, SEX_CODES))
-    )
-    return (
-        union_all(stated)
-        .toDF("idpat", "kind", "value")
-        .where(tidy_code("idpat") != tidy_code(F.lit(placeholder)))
-        .groupBy("idpat", "kind", F.when(~is_void, value).alias("value"))
-        .count()
+def _history(source: HospitalSource) -> DataFrame:
+    """The distinct events of each ``idpat``, as a ``kind`` and a ``value``."""
+    events = union_all(
+        source[table].select("idpat", F.lit(kind).alias("kind"), F.col(column).alias("value"))
+        for kind, columns in _HISTORY.items()
+        for table, column in columns
     )
+    return events.where(F.isnotnull("idpat") & (F.col("value") != "")).distinct()
 
 
-def _text(column: str) -> Column:
-    return F.nullif(F.col(column).cast("string"), F.lit(""))
+def _most_frequent(rows: DataFrame, column: str, name: str) -> DataFrame:
+    counted = rows.groupBy("idpat", column).count()
+    return counted.groupBy("idpat").agg(first_by(column, -F.col("count"), column).alias(name))
 
 
-def _patients(traits: DataFrame) -> DataFrame:
-    """Per id: its tidy spelling, most frequent birth date and sex, and number of traits."""
-
-    def usual(kind: str) -> Column:
-        value = F.when(F.col("kind") == kind, F.col("value"))
-        return first_by(value, value.isNull(), -F.col("count"), value).alias(kind)
-
-    return traits.groupBy("idpat").agg(
-        tidy_code("idpat").alias("spelling"),
-        usual("birth"),
-        usual("sex"),
-        F.count("*").alias("n_traits"),
+def _patients(
+    history: DataFrame, births: DataFrame, sexes: DataFrame, placeholder: str
+) -> DataFrame:
+    """Every id but the placeholder, with its tidy spelling, birth date, sex and history size."""
+    return (
+        history.groupBy("idpat")
+        .agg(F.count("*").alias("n_events"))
+        .join(births, "idpat", "full")
+        .join(sexes, "idpat", "left")
+        .withColumn("spelling", tidy_code("idpat"))
+        .where(F.col("spelling") != tidy_code(F.lit(placeholder)))
     )
 
 
@@ -123,29 +115,19 @@ def _candidates(patients: DataFrame, history: DataFrame) -> DataFrame:
 
     Each member is paired with its block's first id only. That ties the block together for a
     merge as well as all its pairs would, and the candidates grow no faster than the records.
+    Two blocks with one hash merely add a candidate, which then scores low.
     """
-    birth, sex, kind, value = map(F.col, ("birth", "sex", "kind", "value"))
-    own_blocks = F.array(
-        F.array(F.lit("spelling"), "spelling"), F.when(birth.isNotNull(), F.array(birth, sex))
-    )
-    history_blocks = F.array(
-        F.when(kind == "stay", F.array(kind, value)),
-        F.when(birth.isNotNull(), F.array(birth, F.when(kind != "stay", sex), kind, value)),
-    )
-    members = checkpoint(
-        patients.select("idpat", F.explode(own_blocks).alias("block"))
-        .union(lookup(history, patients, "idpat").select("idpat", F.explode(history_blocks)))
-        .where(F.isnotnull("block"))
-        # Two blocks with one hash only add a candidate, which then scores low.
-        .withColumn("block", F.xxhash64("block"))
-    )
-    firsts = members.groupBy("block").agg(F.min("idpat").alias("idpat_a"), F.count("*").alias("n"))
-    return (
-        lookup(members, firsts.where(F.col("n") > 1), "block")
-        .where(F.col("idpat") != F.col("idpat_a"))
-        .select("idpat_a", F.col("idpat").alias("idpat_b"))
-        .distinct()
+    has_birth, is_stay = F.isnotnull("birth"), F.col("kind") == "stays"
+    own_blocks = [F.xxhash64("spelling"), F.when(has_birth, F.xxhash64("birth", "sex"))]
+    event_blocks = [
+        F.when(is_stay, F.xxhash64("kind", "value")),
+        F.when(has_birth, F.xxhash64("birth", F.when(~is_stay, F.col("sex")), "kind", "value")),
+    ]
+    blocked = [(patients, own_blocks), (lookup(history, patients, "idpat"), event_blocks)]
+    members = union_all(
+        rows.select("idpat", F.explode(F.array(blocks)).alias("block")) for rows, blocks in blocked
     )
+    return links_within_groups(members.where(F.isnotnull("block")), "block", "idpat").toDF(*_PAIR)
 
 
 def _with_both_patients(pairs: DataFrame, patients: DataFrame) -> DataFrame:
@@ -159,7 +141,7 @@ def _with_both_patients(pairs: DataFrame, patients: DataFrame) -> DataFrame:
 
 def _shared_history(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """The stays, codes and wards of both ids, found by looking up the shorter history."""
-    a_is_shorter = F.col("a.n_traits") <= F.col("b.n_traits")
+    a_is_shorter = F.col("a.n_events") <= F.col("b.n_events")
     one, other = map(F.col, _PAIR)
     oriented = pairs.select(
         *_PAIR,
@@ -170,7 +152,7 @@ def _shared_history(pairs: DataFrame, history: DataFrame) -> DataFrame:
     return (
         lookup(probes, history, ["idpat", "kind", "value"], "left_semi")
         .groupBy(*_PAIR)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_shared_{kind}s") for kind in _HISTORY))
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_shared_{kind}") for kind in _HISTORY))
     )
 
 

@@ -75,7 +75,7 @@ def patient_phenotype_clusters(
 def lab_mapping_suggestions(spark: SparkSession, source_dir: str, *, n_best: int = 5) -> DataFrame:
     """The standard measurements whose names best fit each lab test, and whether it is mapped."""
     source = HospitalSource(spark, source_dir)
-    tests = source["dict_lab_concepts"].select("id", "concept_name").dropna().toDF("name_id", "name")
+    tests = source["dict_lab_concepts"].select("id", "concept_name").toDF("name_id", "name")
     standard = source["concept"].where(is_standard() & (F.col("domain_id") == "Measurement"))
     candidates = standard.select("concept_id", "concept_name").toDF("candidate_id", "name")
     mapped = (
@@ -87,7 +87,7 @@ def lab_mapping_suggestions(spark: SparkSession, source_dir: str, *, n_best: int
     )
     same_test = F.col("name_id").cast("string") == F.col("source_concept")
     return (
-        best_matches(tests, candidates, n_best=n_best)
+        best_matches(tests.dropna(), candidates, n_best=n_best)
         .join(mapped, same_test, "left")
         .select(
             F.col("name_id").alias("test_id"),

@@ -58,9 +58,9 @@ def fit_readmission_risk(
     past = rows.where(ended < score_from - follow_up)
     model = _fit(LogisticRegression, past, AT_DISCHARGE, label, model_path)
 
-    is_scored = ended.between(score_from, (last_admission or score_from) - follow_up)
+    discharged = rows.where(ended.between(score_from, (last_admission or score_from) - follow_up))
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    scores = checkpoint(model.transform(rows.where(is_scored)).select(*STAY_KEY, "readmitted", risk))
+    scores = checkpoint(model.transform(discharged).select(*STAY_KEY, "readmitted", risk))
     quality = _measure(scores, readmitted_share=F.avg(label), mean_risk=F.avg("risk"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     has_both_outcomes = quality["readmitted_share"] not in (None, 0, 1)

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import lookup
 from careloom.operators.sequences import scan_in_order
 
 
@@ -21,17 +20,13 @@ def ranked_values(rows: DataFrame, per: Sequence[str]) -> DataFrame:
     use this module's aggregates on it.
     """
     counted = rows.groupBy(*per, "value").agg(F.count("*").alias("frequency"))
-    ranked = scan_in_order(
-        counted, per=per, order=["value"], running_sum={"last_rank": "frequency"}
+    return scan_in_order(
+        counted,
+        per=per,
+        order=["value"],
+        running_sum={"last_rank": "frequency"},
+        total={"group_size": "frequency", "group_sum": F.col("value") * F.col("frequency")},
     )
-    lowest, size = F.min("value"), F.sum("frequency")
-    weighted_mean = F.sum(F.col("value") * F.col("frequency")) / size
-    totals = ranked.groupBy(*per).agg(
-        size.alias("group_size"),
-        # A constant group keeps its very value as its mean, which makes its deviation exactly 0.
-        F.when(F.count("*") == 1, lowest).otherwise(weighted_mean).alias("group_mean"),
-    )
-    return lookup(ranked, totals, per)
 
 
 def size() -> Column:
@@ -46,13 +41,15 @@ def count_where(condition: Column) -> Column:
 
 def mean() -> Column:
     """Aggregate: the mean."""
-    return F.max("group_mean")
+    return F.max("group_sum") / size()
 
 
 def sample_stddev() -> Column:
     """Aggregate: the sample standard deviation, null for a single row."""
-    deviation = F.col("value") - F.col("group_mean")
-    return F.sqrt(F.try_divide(F.sum(deviation * deviation * F.col("frequency")), size() - 1))
+    deviation = F.col("value") - F.col("group_sum") / F.col("group_size")
+    squares = F.sum(deviation * deviation * F.col("frequency"))
+    # The mean of equal values can be off in its last digit, which must not count as spread.
+    return F.sqrt(F.try_divide(F.when(F.count("*") > 1, squares).otherwise(0.0), size() - 1))
 
 
 def median() -> Column:

@@ -1,10 +1,14 @@
-"""Reachability and connected components, each in a logarithmic number of passes."""
+"""Reachability and connected components, each in a logarithmic number of passes.
+
+Every pass ends in a written table. A checkpoint would cut the lineage as well, but it keeps the
+optimizer's size estimate, which self-joins raise to a power on each pass until planning stalls.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.operators.joins import lookup
-from careloom.scratch import checkpoint
+from careloom.scratch import checkpoint, materialize
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
@@ -16,7 +20,7 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     """
     moves = F.col("origin") != F.col("destination")
     single_steps = edges.where(moves).select("origin", "destination", F.lit(1).alias("distance"))
-    known = checkpoint(single_steps.distinct())
+    known = materialize(single_steps.distinct())
     horizon = 1
     while not (farthest := known.where(F.col("distance") == horizon)).isEmpty():
         longer = lookup(
@@ -24,7 +28,7 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
             known.withColumnRenamed("origin", "via"),
             "via",
         ).select("origin", "destination", (F.col("distance") + horizon).alias("distance"))
-        known = checkpoint(
+        known = materialize(
             known.unionByName(longer.where(moves))
             .groupBy("origin", "destination")
             .agg(F.min("distance").alias("distance"))
@@ -42,6 +46,21 @@ def with_own_node(distances: DataFrame, nodes: DataFrame) -> DataFrame:
     return distances.unionByName(itself)
 
 
+def links_within_groups(memberships: DataFrame, group: str, member: str) -> DataFrame:
+    """Distinct links, as ``first`` and ``other``, from each group's smallest member to the rest.
+
+    They connect the same members as all pairs within each group would, but there is at most one
+    per membership.
+    """
+    memberships = checkpoint(memberships.select(group, F.col(member).alias("other")))
+    # Nearly all groups have one member, and counting is far cheaper than comparing texts.
+    crowded = memberships.groupBy(group).count().where(F.col("count") > 1)
+    grouped = checkpoint(lookup(memberships, crowded, group, "left_semi"))
+    firsts = grouped.groupBy(group).agg(F.min("other").alias("first"))
+    links = lookup(grouped, firsts, group).select("first", "other")
+    return links.where(F.col("first") != F.col("other")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked ``node`` with the smallest node of its ``component``.
 
@@ -50,13 +69,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     (2014). It only aggregates and joins, so no neighbourhood is ever gathered in one place.
     """
     one, other = links.columns
-    edges = checkpoint(
+    edges = materialize(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("smaller"))
         .distinct()
     )
     while not _is_star_forest(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)))
     centres = edges.select(F.col("smaller").alias("node"), "smaller").distinct()
     return edges.unionByName(centres).withColumnRenamed("smaller", "component")
 

@@ -1,8 +1,8 @@
-"""Row numbers, previous values and running sums over groups of any size.
+"""Row numbers, previous values and sums over groups of any size.
 
 A window puts each group in one task, and a window without groups the whole table. Here the
 rows are range-sorted into slices of equal size instead, so a large group spans many slices.
-Each slice is worked on alone and then corrected by what the slices before it hold.
+Each slice is worked on alone and then corrected by what the other slices hold.
 
 Spark samples its range bounds anew on every evaluation, so the slices are checkpointed before
 anything is derived from them. That also keeps ids stable when an executor is lost.
@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careloom.schemas import INT, LONG, literal_table, schema_of
@@ -26,6 +26,7 @@ _PLACE = "_place"
 _PLACE_MASK = (1 << 33) - 1
 
 Order = Sequence[Column | str]
+Measures = Mapping[str, Column | str]
 
 
 def number_rows(rows: DataFrame, name: str, *, order: Order = (), after: int = 0) -> DataFrame:
@@ -47,39 +48,35 @@ def scan_in_order(
     *,
     per: Sequence[str],
     order: Order,
-    position: str | None = None,
-    previous: Mapping[str, str] | None = None,
-    running_sum: Mapping[str, str] | None = None,
+    previous: Measures | None = None,
+    running_sum: Measures | None = None,
+    total: Measures | None = None,
 ) -> DataFrame:
     """Walk each ``per`` group in ``order`` and add what a window over it would give.
 
-    ``position`` names a column that counts from 1. ``previous`` and ``running_sum`` map each
-    new column to the column it is taken from; columns that are summed must not hold nulls.
+    The last three arguments map each new column to the values it is made from: those of the
+    row before, their sum up to this row, and their sum over the whole group. Summed values must
+    not be null; summing the constant 1 gives positions and group sizes.
     """
-    lags = dict(previous or {})
-    sums = {name: F.col(column) for name, column in (running_sum or {}).items()}
-    if position is not None:
-        sums[position] = F.lit(1)
-
+    lags, sums, totals = previous or {}, running_sum or {}, total or {}
     sliced = _sliced(rows, [*per, *order])
     in_slice = Window.partitionBy(_SLICE, *per).orderBy(_PLACE)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = sliced.withColumns(
-        {name: F.lag(column).over(in_slice) for name, column in lags.items()}
-        | {name: F.sum(term).over(so_far) for name, term in sums.items()}
-    )
+    scanned = sliced.withColumns(_windows(in_slice, Window.currentRow, lags, sums, totals))
     if not _is_split(sliced):
-        return scanned.select(*rows.columns, *lags, *sums)
+        return scanned.drop(_SLICE, _PLACE)
 
-    carried = _carried_into_slices(sliced, per, lags, sums)
+    elsewhere = _held_by_other_slices(sliced, per, lags, sums, totals)
     opens_slice = F.col(f"own.{_PLACE}") == 0
-    return _join_per_slice_rows(scanned, carried, [_SLICE, *per], "left").select(
+    return _join_per_slice_rows(scanned, elsewhere, [_SLICE, *per], "left").select(
         *(f"own.{column}" for column in rows.columns),
         *(
             F.when(opens_slice, F.col(f"other.{name}")).otherwise(F.col(f"own.{name}")).alias(name)
             for name in lags
         ),
-        *((F.col(f"own.{name}") + F.zeroifnull(f"other.{name}")).alias(name) for name in sums),
+        *(
+            (F.col(f"own.{name}") + F.zeroifnull(f"other.{name}")).alias(name)
+            for name in [*sums, *totals]
+        ),
     )
 
 
@@ -103,10 +100,22 @@ def _rows_before_each_slice(sliced: DataFrame) -> DataFrame:
     return literal_table(sliced.sparkSession, offsets, schema_of(_slice=INT, _rows_before=LONG))
 
 
-def _carried_into_slices(
-    sliced: DataFrame, per: Sequence[str], lags: Mapping[str, str], sums: Mapping[str, Column]
+def _windows(
+    window: WindowSpec, sum_until: int, lags: Measures, sums: Measures, totals: Measures
+) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, sum_until)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        **{name: F.lag(value).over(window) for name, value in lags.items()},
+        **{name: F.sum(value).over(so_far) for name, value in sums.items()},
+        **{name: F.sum(value).over(whole) for name, value in totals.items()},
+    }
+
+
+def _held_by_other_slices(
+    sliced: DataFrame, per: Sequence[str], lags: Measures, sums: Measures, totals: Measures
 ) -> DataFrame:
-    """What a group brings into a slice from earlier slices: at most two rows per slice.
+    """The corrections for groups that were cut: at most two rows per slice.
 
     Only a group that opens some slice can have been cut, so all others are filtered out.
     """
@@ -115,16 +124,14 @@ def _carried_into_slices(
         _join_per_slice_rows(sliced, openers, per, "left_semi")
         .groupBy(_SLICE, *per)
         .agg(
-            *(F.max_by(column, _PLACE).alias(name) for name, column in lags.items()),
-            *(F.sum(term).alias(name) for name, term in sums.items()),
+            *(F.max_by(value, _PLACE).alias(name) for name, value in lags.items()),
+            *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
         )
     )
     by_slice = Window.partitionBy(*per).orderBy(_SLICE)
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    return pieces.withColumns(
-        {name: F.lag(name).over(by_slice) for name in lags}
-        | {name: F.sum(name).over(earlier) for name in sums}
-    )
+    from_pieces = ({name: name for name in measures} for measures in (lags, sums, totals))
+    around = _windows(by_slice, -1, *from_pieces)
+    return pieces.withColumns(around | {name: around[name] - F.col(name) for name in totals})
 
 
 def _join_per_slice_rows(

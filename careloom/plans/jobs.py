@@ -6,7 +6,7 @@ unusable keys go to a quarantine table, or with ``strict`` stop the job before i
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from careloom.plans import clinical_steps as steps
 from careloom.plans.vocabulary_steps import load_catalog, load_offer, seed_standard_vocabularies
 from careloom.quality.keys import quarantined_segments, quarantined_summaries, require_empty
-from careloom.schemas import VOCABULARY_TABLES
+from careloom.schemas import FACT_TABLES, VOCABULARY_TABLES
 from careloom.session import run_together
 from careloom.site import BLOCKLIST, Blocklist
 from careloom.sources.hospital import HospitalSource
@@ -50,23 +50,22 @@ def run_nightly_load(
     _enforce(quarantine, strict)
     seed_standard_vocabularies(warehouse, source)
     draft = warehouse.draft(_run_key(run_id or source.version(), blocklist, truncate))
-    finished = set(draft.written)
-    if truncate and not finished:
+    if truncate and not draft.written:
         steps.truncate(draft, "person")
 
     # Numbering patients and stays needs no vocabulary, so it runs while those are loaded.
-    patients, stays, _, _ = run_together(
+    patients, stays, *_ = run_together(
         source.spark,
-        lambda: None if "person" in finished else steps.new_patients(draft, source),
-        lambda: None if "visit_occurrence" in finished else steps.new_stays(draft, source, blocklist),
-        lambda: None if finished >= set(VOCABULARY_TABLES) else load_catalog(draft, source),
-        lambda: _write_quarantine(draft, quarantine),
+        _unless_written(draft, ["person"], steps.new_patients, source),
+        _unless_written(draft, ["visit_occurrence"], steps.new_stays, source, blocklist),
+        _unless_written(draft, VOCABULARY_TABLES, load_catalog, source),
+        _unless_written(draft, quarantine, Draft.overwrite_all, quarantine),
     )
     if patients is not None:
         steps.load_persons(draft, patients)
     if stays is not None:
         steps.load_visits(draft, stays, steps.known_persons(draft, source))
-    pending = [table for table in _FACT_VOCABULARIES if table not in finished]
+    pending = [table for table in FACT_TABLES if table not in draft.written]
     steps.load_facts(draft, source, steps.known_visits(draft, source, blocklist), pending)
     return draft.publish()
 
@@ -103,7 +102,7 @@ def run_person_load(
         source.spark,
         lambda: steps.new_patients(draft, source),
         lambda: load_catalog(draft, source, [catalog.GENDER]),
-        lambda: _write_quarantine(draft, quarantine),
+        lambda: draft.overwrite_all(quarantine),
     )
     steps.load_persons(draft, patients)
     return draft.publish()
@@ -125,7 +124,7 @@ def run_visit_load(
         source.spark,
         lambda: steps.new_stays(draft, source, blocklist),
         lambda: steps.known_persons(draft, source),
-        lambda: _write_quarantine(draft, quarantine),
+        lambda: draft.overwrite_all(quarantine),
     )
     steps.load_visits(draft, stays, persons)
     return draft.publish()
@@ -165,9 +164,11 @@ def _enforce(quarantine: Mapping[str, DataFrame], strict: bool) -> None:
             require_empty(rows, f"Rows that would go to {table}")
 
 
-def _write_quarantine(draft: Draft, quarantine: Mapping[str, DataFrame]) -> None:
-    pending = [table for table in quarantine if table not in draft.written]
-    run_together(draft.spark, *(partial(draft.overwrite, name, quarantine[name]) for name in pending))
+def _unless_written(draft: Draft, tables: Iterable[str], step: Callable, *arguments) -> Callable:
+    """A step on the draft as an action, which does nothing if an earlier attempt got past it."""
+    if set(tables) <= set(draft.written):
+        return lambda: None
+    return partial(step, draft, *arguments)
 
 
 def _run_key(input_version: str | None, blocklist: Blocklist, truncate: bool) -> str | None:

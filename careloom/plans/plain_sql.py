@@ -118,19 +118,16 @@ FROM ({rows})
 """
 
 
-def _vocabulary_totals(table: str, added: str, n_given: str = "0") -> str:
+def _vocabulary_totals(table: str, added: str, *, is_seeded: bool = False) -> str:
+    n_given = f"SELECT count(*) FROM {table}" if is_seeded else "0"
     return f"SELECT '{table}', count(*) + ({n_given}), count(*), NULL, NULL FROM ({added})"
 
 
 _TOTALS = " UNION ALL ".join(
     [
         _vocabulary_totals("vocabulary", vocabulary.LOCAL_VOCABULARIES),
-        _vocabulary_totals("concept", vocabulary.ALL_CONCEPTS_ADDED, "SELECT count(*) FROM concept"),
-        _vocabulary_totals(
-            "concept_relationship",
-            vocabulary.EDGES_ADDED,
-            "SELECT count(*) FROM concept_relationship",
-        ),
+        _vocabulary_totals("concept", vocabulary.ALL_CONCEPTS_ADDED, is_seeded=True),
+        _vocabulary_totals("concept_relationship", vocabulary.EDGES_ADDED, is_seeded=True),
         _vocabulary_totals("source_to_concept_map", vocabulary.SOURCE_TO_CONCEPT_MAP),
         _clinical_totals("person", PERSONS, "gender_concept_id"),
         _clinical_totals("visit_occurrence", VISITS, "visit_concept_id"),

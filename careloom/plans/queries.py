@@ -12,6 +12,7 @@ from careloom.plans import jobs
 from careloom.plans.summaries import table_summary, vocabulary_summary
 from careloom.plans.vocabulary_steps import load_offer, seed_standard_vocabularies
 from careloom.site import BLOCKLIST, Blocklist
+from careloom.sources.database import Database
 from careloom.sources.hospital import HospitalSource
 from careloom.sources.query_files import read_query_file
 from careloom.sources.warehouse import Warehouse
@@ -102,7 +103,9 @@ def measurement_load(
     return _fact_load(spark, source_dir, target_dir, "measurement", blocklist, truncate)
 
 
-def vocabulary_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def vocabulary_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Register all seven local vocabularies, and report the codes added to each."""
     return vocabulary_summary(jobs.run_vocabulary_load(*_open(spark, source_dir, target_dir)))
 
@@ -151,14 +154,16 @@ def custom_vocabulary_load(
     codes_file: str = f"{_WARD_QUERIES}/codes.sql",
     domain_id: str = "Ward",
     concept_class_id: str = "Ward",
+    database: Database | None = None,
 ) -> DataFrame:
     """Extend a site's own vocabulary from two SQL files, and return all its concepts.
 
     The defaults register the wards. ``catalog.custom_offer`` lists the columns that each query
-    must give.
+    must give. With a ``database`` the queries run there instead of on the source folder.
     """
     source, warehouse = _open(spark, source_dir, target_dir)
-    descriptors, codes = (read_query_file(source, path) for path in (descriptor_file, codes_file))
+    descriptors = read_query_file(source, descriptor_file, database)
+    codes = read_query_file(source, codes_file, database)
     offer = catalog.custom_offer(descriptors, codes, domain_id, concept_class_id)
     release = jobs.run_registration(source, warehouse, offer)
     highest_before = warehouse.release(release.number - 1).describe("concept").highest_id

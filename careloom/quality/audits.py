@@ -42,10 +42,8 @@ def stay_date_defects(fragments: DataFrame) -> DataFrame:
 
 def conflicting_demographics(rss: DataFrame, rum: DataFrame) -> DataFrame:
     """The patients with several birth dates or sexes, or with a stay before their birth."""
-    births = (
-        rss.groupBy("idpat", "ddn")
-        .agg(F.min(F.least("rssdentree", "rssdsortie")).alias("first_seen"))
-    )
+    first_seen = F.min(F.least("rssdentree", "rssdsortie")).alias("first_seen")
+    births = rss.groupBy("idpat", "ddn").agg(first_seen)
     claims = births.unionByName(rum.select("idpat", "rumsexe").distinct(), allowMissingColumns=True)
     return (
         claims.dropna(subset="idpat")

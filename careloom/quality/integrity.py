@@ -1,8 +1,8 @@
 """Foreign keys that are null or lead nowhere, in the source and in the target."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from careloom.schemas import FACT_TABLES
 TableReader = Callable[[str], DataFrame]
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class ForeignKey:
     """A column whose every value should occur in a column of the parent table."""
 
@@ -48,64 +48,46 @@ TARGET_KEYS = (
     ForeignKey("source_to_concept_map", "target_concept_id", "concept", "concept_id"),
 )
 
-_OFFENCE = ["child_table", "child_column", "missing"]
-
 
 def dangling_keys(read: TableReader, keys: Sequence[ForeignKey], value_type: str) -> DataFrame:
-    """Each ``child_table``, ``child_column`` and ``missing`` value, with the ``n_rows`` that hold it.
+    """Each ``child_table``, ``child_column`` and ``missing`` value, and the ``n_rows`` with it.
 
-    Every child table is scanned once for all its keys, and values are counted before they meet
-    their parents. They are compared as ``value_type``.
+    A key reads its own column only, and its values are counted before they meet their parents.
+    All keys then share one join, in which values are compared as ``value_type``.
     """
-    used = (
-        _key_values(read, keys, value_type)
-        .groupBy(*_OFFENCE, "parent")
-        .agg(F.count("*").alias("n_rows"))
+    used = union_all(
+        read(key.table)
+        .groupBy(key.column)
+        .count()
+        .select(
+            F.lit(key.table).alias("child_table"),
+            F.lit(key.column).alias("child_column"),
+            *_sought(key.parent_table, key.parent_column, F.col(key.column).cast(value_type)),
+            F.col("count").alias("n_rows"),
+        )
+        for key in keys
     )
     parents = union_all(
-        read(table).select(
-            F.lit(f"{table}.{column}").alias("parent"), F.col(column).cast(value_type).alias("missing")
-        )
+        read(table).select(*_sought(table, column, F.col(column).cast(value_type)))
         for table, column in sorted({(key.parent_table, key.parent_column) for key in keys})
     )
     dangling = used.join(parents.distinct(), ["parent", "missing"], "left_anti")
-    return dangling.select(*_OFFENCE, "n_rows")
+    return dangling.select("child_table", "child_column", "missing", "n_rows")
 
 
 def dangling_rows(
     read: TableReader, keys: Sequence[ForeignKey], dangling: DataFrame
 ) -> dict[str, DataFrame]:
-    """Per child table, the rows behind :func:`dangling_keys`, with the ``child_column`` at fault."""
-    value_type = dangling.schema["missing"].dataType.simpleString()
-    return {
-        table: matching(
-            read(table).select("*", _inline_keys(own, value_type)),
-            dangling.where(F.col("child_table") == table),
-            ["child_column", "missing"],
-        ).drop("child_table", "parent", "missing")
-        for table, own in _by_table(keys).items()
-    }
-
-
-def _by_table(keys: Sequence[ForeignKey]) -> dict[str, list[ForeignKey]]:
-    return {table: list(own) for table, own in groupby(sorted(keys), lambda key: key.table)}
-
-
-def _key_values(read: TableReader, keys: Sequence[ForeignKey], value_type: str) -> DataFrame:
-    return union_all(
-        read(table).select(_inline_keys(own, value_type)) for table, own in _by_table(keys).items()
-    )
-
-
-def _inline_keys(keys: Sequence[ForeignKey], value_type: str) -> Column:
-    """A generator that gives one row per foreign key of the row."""
-    described = [
-        F.struct(
-            F.lit(key.table).alias("child_table"),
-            F.lit(key.column).alias("child_column"),
-            F.lit(f"{key.parent_table}.{key.parent_column}").alias("parent"),
-            F.col(key.column).cast(value_type).alias("missing"),
-        )
-        for key in keys
-    ]
-    return F.inline(F.array(*described))
+    """Per child table, the rows behind :func:`dangling_keys` and the ``child_column`` at fault."""
+    offenders = defaultdict(list)
+    for key in keys:
+        is_own = (F.col("child_table") == key.table) & (F.col("child_column") == key.column)
+        rows = read(key.table)
+        value = F.col("missing").cast(rows.schema[key.column].dataType).alias(key.column)
+        found = matching(rows, dangling.where(is_own).select(value), [key.column])
+        offenders[key.table].append(found.withColumn("child_column", F.lit(key.column)))
+    return {table: union_all(parts) for table, parts in offenders.items()}
+
+
+def _sought(parent_table: str, parent_column: str, value: Column) -> tuple[Column, Column]:
+    return F.lit(f"{parent_table}.{parent_column}").alias("parent"), value.alias("missing")

@@ -1,6 +1,6 @@
-"""An exact profile of every column of some tables, from one scan of each."""
+"""An exact profile of every column of some tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,49 +12,48 @@ from careloom.schemas import INT, TEXT, literal_table, schema_of
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, distinct values, the top value's count, text lengths.
 
-    All cells go through a single aggregate, each in a slot of its own type, so values keep
-    their own equality and nothing is formatted as text.
+    Each column is counted by value on its own. Parquet is stored by column, so that reads every
+    byte once, and values keep the equality of their own type.
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
-    kinds = list(dict.fromkeys(["string", *(kind for _, _, kind in columns)]))
-    cells = union_all(
-        rows.selectExpr(_cells_of(table, columns, kinds)) for table, rows in tables.items()
+    values = union_all(
+        _value_counts(tables[table], name, kind, place)
+        for place, (table, name, kind) in enumerate(columns)
     )
-    text, frequency = F.col("slot_0"), F.col("count")
+    frequency = F.col("frequency")
     present = F.when(F.col("is_present"), frequency)
-    measured = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("place")
-        .agg(
-            F.sum(frequency).alias("n_rows"),
-            F.sum(F.when(present.isNull(), frequency)).alias("n_null"),
-            F.count(present).alias("n_distinct"),
-            F.max(present).alias("top_count"),
-            F.sum(F.when(text == "", frequency)).alias("n_empty"),
-            F.max(F.length(text)).alias("max_length"),
-        )
+    counts = {
+        "n_rows": F.sum(frequency),
+        "n_null": F.sum(F.when(~F.col("is_present"), frequency)),
+        "n_distinct": F.count(present),
+        "top_count": F.max(present),
+    }
+    measured = values.groupBy("place").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.sum(F.when(F.col("length") == 0, frequency)).alias("n_empty"),
+        F.max("length").alias("max_length"),
     )
-    names = literal_table(
-        cells.sparkSession,
+    # Joining from the list of columns gives those of an empty table their rows too.
+    listed = literal_table(
+        values.sparkSession,
         [(place, *column) for place, column in enumerate(columns)],
         schema_of(place=INT, table_name=TEXT, column_name=TEXT, kind=TEXT),
     )
-    return names.join(measured, "place", "left").select(
+    return listed.join(measured, "place", "left").select(
         "table_name",
         "column_name",
-        *(F.zeroifnull(name).alias(name) for name in ("n_rows", "n_null", "n_distinct", "top_count")),
+        *(F.zeroifnull(name).alias(name) for name in counts),
         F.when(F.col("kind") == "string", F.zeroifnull("n_empty")).alias("n_empty"),
         "max_length",
     )
 
 
-def _cells_of(table: str, columns: Sequence[tuple[str, str, str]], kinds: Sequence[str]) -> str:
-    """A generator with a row per cell: its column's place, and its value in its type's slot."""
-    cells = []
-    for place, (owner, name, own_kind) in enumerate(columns):
-        if owner == table:
-            values = [f"`{name}`" if kind == own_kind else f"CAST(NULL AS {kind})" for kind in kinds]
-            slots = ", ".join(f"{value} AS slot_{slot}" for slot, value in enumerate(values))
-            cells.append(f"struct({place} AS place, `{name}` IS NOT NULL AS is_present, {slots})")
-    return f"inline(array({', '.join(cells)}))"
+def _value_counts(rows: DataFrame, name: str, kind: str, place: int) -> DataFrame:
+    length = "length(cell)" if kind == "string" else "CAST(NULL AS INT)"
+    counted = rows.groupBy(F.col(name).alias("cell")).count()
+    return counted.selectExpr(
+        f"{place} AS place",
+        "cell IS NOT NULL AS is_present",
+        f"{length} AS length",
+        "count AS frequency",
+    )

@@ -8,7 +8,7 @@ from careloom.plans.jobs import run_nightly_load
 from careloom.quality import audits, integrity, reconciliation
 from careloom.quality.keys import require_empty, source_key_violations
 from careloom.quality.profile import profile_columns
-from careloom.scratch import materialize, materialize_together
+from careloom.scratch import checkpoint, materialize, materialize_together
 from careloom.site import BLOCKLIST, Blocklist
 from careloom.sources.hospital import HospitalSource
 from careloom.sources.warehouse import Warehouse
@@ -75,18 +75,18 @@ def diagnosis_row_reconciliation(
 ) -> DataFrame:
     """Account for every diagnosis by its fate in the load, and report each one that is dropped."""
     source = HospitalSource(spark, source_dir)
-    concept = source["concept"]
     codes = catalog.listed_codes(source, [catalog.DIAGNOSIS_CODES])
     types = catalog.listed_codes(source, [catalog.DIAGNOSIS_TYPES])
     mappings = clean_mappings(source["code_mappings"])
     lookups = materialize_together(
         reconciliation.stay_obstacles(stay_owners(source["rss"], blocklist), source["rum"]),
-        reconciliation.code_yields(diagnosis_routes(codes, concept, source["concept_relationship"])),
-        reconciliation.type_yields(proposed_code_map(types, mappings, concept)),
+        reconciliation.code_yields(diagnosis_routes(codes, *source.concept_graph())),
+        reconciliation.type_yields(proposed_code_map(types, mappings, source["concept"])),
     )
     fates = reconciliation.diagnosis_fates(source["diag"], *lookups)
-    dropped = fates.where(F.col("fate") != reconciliation.LOADED)
-    Warehouse(spark, report_dir).save(dropped_diagnoses=dropped.drop("n_conditions", "n_procedures"))
+    is_dropped = F.col("fate") != reconciliation.LOADED
+    dropped = fates.where(is_dropped).drop("n_conditions", "n_procedures")
+    Warehouse(spark, report_dir).save(dropped_diagnoses=dropped)
     return fates.groupBy("fate").agg(
         F.count("*").alias("n_source_rows"),
         F.sum("n_conditions").alias("n_conditions"),
@@ -104,11 +104,14 @@ def lab_row_reconciliation(
     """Account for every lab result by month and fate, and report each one that is dropped."""
     source = HospitalSource(spark, source_dir)
     visits = sole_stays(source["rss"], blocklist)
-    linkage = materialize(reconciliation.order_linkage(source["lab_demands"], visits, source["rum"]))
-    inputs = source["lab_results"], linkage, source["dict_lab_concepts"], source["dict_lab_units"]
-    dropped = reconciliation.result_fates(*inputs).where("is_dropped").drop("is_dropped")
+    linkage = reconciliation.order_linkage(source["lab_demands"], visits, source["rum"])
+    results = reconciliation.with_dictionary_gap(
+        source["lab_results"], source["dict_lab_concepts"], source["dict_lab_units"]
+    )
+    fates = checkpoint(reconciliation.fates_per_order(results, linkage))
+    dropped = reconciliation.dropped_results(results, fates)
     Warehouse(spark, report_dir).save(dropped_lab_results=dropped)
-    return reconciliation.monthly_result_fates(*inputs)
+    return fates.groupBy("result_month", "fate").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def stay_date_audit(

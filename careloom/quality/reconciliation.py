@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from careloom.extracts import labs
 from careloom.functions.dates import month_of
 from careloom.operators.joins import lookup
+from careloom.scratch import materialize
 
 LOADED = "loaded"
+NO_ORDER = "no_order"
 
 
 def stay_obstacles(stay_owners: DataFrame, rum: DataFrame) -> DataFrame:
@@ -73,37 +75,31 @@ def order_linkage(lab_demands: DataFrame, sole_stays: DataFrame, rum: DataFrame)
     return orders.select("demand_id", linkage.alias("linkage"))
 
 
-def result_fates(
-    lab_results: DataFrame, linkage: DataFrame, tests: DataFrame, units: DataFrame
-) -> DataFrame:
-    """Each lab result with its ``fate``, and whether it ``is_dropped`` by the load."""
-    rows = _with_fate(_with_dictionary_gap(lab_results, tests, units), linkage)
-    return rows.select(*lab_results.columns, "fate", "is_dropped")
-
-
-def monthly_result_fates(
-    lab_results: DataFrame, linkage: DataFrame, tests: DataFrame, units: DataFrame
-) -> DataFrame:
-    """The ``n_rows`` per ``result_month`` and ``fate``, counted per order before the join."""
-    counted = (
-        _with_dictionary_gap(lab_results, tests, units)
-        .groupBy("demand_id", "gap", month_of("date_result").alias("result_month"))
-        .count()
-    )
-    fates = _with_fate(counted, linkage).groupBy("result_month", "fate")
-    return fates.agg(F.sum("count").alias("n_rows"))
-
-
-def _with_dictionary_gap(lab_results: DataFrame, tests: DataFrame, units: DataFrame) -> DataFrame:
+def with_dictionary_gap(lab_results: DataFrame, tests: DataFrame, units: DataFrame) -> DataFrame:
+    """Add ``gap``: the first dictionary that lacks the result's id, or null."""
     tests = tests.select(F.col("id").alias("concept_id"), F.lit(True).alias("has_test"))
     units = units.select(F.col("id").alias("unit_id"), F.lit(True).alias("has_unit"))
     gap = F.when(F.isnull("has_test"), "no_test").when(F.isnull("has_unit"), "no_unit")
     rows = lookup(lookup(lab_results, tests, "concept_id", "left"), units, "unit_id", "left")
-    return rows.withColumn("gap", gap)
+    return rows.select(*lab_results.columns, gap.alias("gap"))
 
 
-def _with_fate(rows: DataFrame, linkage: DataFrame) -> DataFrame:
-    dropped_for = F.when(F.isnull("linkage"), "no_order").otherwise(F.col("gap"))
-    return lookup(rows, linkage, "demand_id", "left").withColumns(
-        {"fate": F.coalesce(dropped_for, "linkage"), "is_dropped": dropped_for.isNotNull()}
+def fates_per_order(results: DataFrame, linkage: DataFrame) -> DataFrame:
+    """The ``n_rows`` per ``demand_id``, ``result_month`` and ``fate``, counted before the join."""
+    month = month_of("date_result").alias("result_month")
+    counted = results.groupBy("demand_id", "gap", month).agg(F.count("*").alias("n_rows"))
+    fate = F.when(F.isnull("linkage"), NO_ORDER).otherwise(F.coalesce("gap", "linkage"))
+    return lookup(counted, linkage, "demand_id", "left").select(
+        "demand_id", "result_month", fate.alias("fate"), "n_rows"
     )
+
+
+def dropped_results(results: DataFrame, fates: DataFrame) -> DataFrame:
+    """The results that the load drops, with their ``fate``.
+
+    They meet only the ids that have no order. While those are few, they are not shuffled at all.
+    """
+    unknown = fates.where(F.col("fate") == NO_ORDER).select("demand_id", "fate").distinct()
+    fate = F.when(F.isnull("demand_id"), NO_ORDER).otherwise(F.coalesce("fate", "gap"))
+    marked = lookup(results, materialize(unknown), "demand_id", "left").withColumn("fate", fate)
+    return marked.where(F.isnotnull("fate")).drop("gap")

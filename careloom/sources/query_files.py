@@ -7,16 +7,24 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.schemas import SOURCE_SCHEMAS
+from careloom.scratch import checkpoint
 from careloom.sources import files
+from careloom.sources.database import Database, read_query
 from careloom.sources.hospital import HospitalSource
 
 
-def read_query_file(source: HospitalSource, path: str) -> DataFrame:
-    """The result of the Spark SQL query in a UTF-8 file, over the source tables by their names.
+def read_query_file(
+    source: HospitalSource, path: str, database: Database | None = None
+) -> DataFrame:
+    """The result of the query in a UTF-8 file. A missing file is an error.
 
-    A missing file is an error. The session's own temporary views are left as they were.
+    Given a ``database``, the query runs there, in its dialect. Otherwise it is Spark SQL over the
+    source tables by their names, and the session's own temporary views are left as they were.
     """
     text = files.read_text(source.spark, path)
+    if database is not None:
+        rows = read_query(source.spark, database, text)
+        return checkpoint(rows.toDF(*map(str.lower, rows.columns)))
     words = set(re.findall(r"\w+", text.lower()))
     with ExitStack() as views:
         for table in SOURCE_SCHEMAS.keys() & words:

@@ -15,7 +15,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from pathlib import PurePosixPath
@@ -145,6 +145,10 @@ class Draft(Release):
         """
         return self._write(table, replace(_like(rows), n_added=-n_kept), rows) - n_kept
 
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables at once."""
+        run_together(self.spark, *(partial(self.overwrite, *entry) for entry in tables.items()))
+
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], *, max_folders: int = 32
     ) -> int:
@@ -234,15 +238,25 @@ class Warehouse:
     def save(self, **tables: DataFrame) -> Release:
         """Replace whole tables and publish them together."""
         draft = self.draft()
-        run_together(
-            self.spark, *(partial(draft.overwrite, table, rows) for table, rows in tables.items())
-        )
+        draft.overwrite_all(tables)
         return draft.publish()
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         return self.save(**{table: rows}).read(table)
 
+    def superseded_paths(self, *, keep_releases: int = 2) -> list[str]:
+        """The table folders that only older releases use, for the site's retention job."""
+        last = self.latest().number
+        numbers = range(1, last + 1)
+
+        def used_by(chosen: range) -> set[str]:
+            releases = map(self.release, chosen)
+            return {path for one in releases for table in one.tables for path in one.paths(table)}
+
+        n_old = max(last - max(keep_releases, 1), 0)
+        return sorted(used_by(numbers[:n_old]) - used_by(numbers[n_old:]))
+
 
 def _like(rows: DataFrame) -> StoredTable:
     return StoredTable(rows.schema.toNullable().json())

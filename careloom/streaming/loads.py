@@ -36,7 +36,11 @@ def prepare_measurement_load(
 
 
 def load_measurements(
-    lab_results: DataFrame, lookups: LabLookups, warehouse: Warehouse, *, interval: str | None = None
+    lab_results: DataFrame,
+    lookups: LabLookups,
+    warehouse: Warehouse,
+    *,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append arriving results to ``measurement``, under ids that follow the stored ones."""
 

@@ -54,7 +54,10 @@ def start(
 
     def publish(batch: DataFrame, number: int) -> None:
         draft = warehouse.draft()
-        if number <= draft.stream_batches.get(name, -1):
+        last_published = draft.stream_batches.get(name, -1)
+        if number < last_published:
+            raise RuntimeError(f"The checkpoint of {name} is older than the tables it has written")
+        if number == last_published:
             # The batch must still be evaluated, or the stream's state would not move on.
             batch.write.format("noop").save(mode="append")
             return

@@ -64,16 +64,13 @@ def coverage(status: DataFrame) -> DataFrame:
 
 def worklist(status: DataFrame) -> DataFrame:
     """The unmapped codes of each vocabulary by use, with the share of the gap closed so far."""
-    ranked = scan_in_order(
+    return scan_in_order(
         status.where(~F.col("is_mapped")),
         per=["vocabulary_id"],
         order=[F.desc("n_rows"), "source_code"],
-        position="priority",
-        running_sum={"rows_so_far": "n_rows"},
-    )
-    totals = ranked.groupBy("vocabulary_id").agg(F.sum("n_rows").alias("all_rows"))
-    # One row per vocabulary of the catalog, so this is safe to broadcast.
-    return ranked.join(F.broadcast(totals), "vocabulary_id").select(
+        running_sum={"priority": F.lit(1), "rows_so_far": "n_rows"},
+        total={"all_rows": "n_rows"},
+    ).select(
         *_CODE,
         "n_rows",
         "priority",

@@ -124,10 +124,10 @@ SMALL_HOSPITAL = {
 _ODD_KEYS = ["", " ", "é", "\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}"]
 _CODES = ["A001", "A002", "A00", "B10", "B101", "C20", "Z511", "R03", "N04", "Q9"]
 _ODD_CODES = ["a00.1", " B101", "A0019", "A00.1", "B1", "..", *_ODD_KEYS]
-ODD_TEXTS = [
-    *("", " ", "\\N", "\\\\N", "\\", "\\t", "\\_", "a\tb", "a\nb", "a\r\nb\r", " pad ", '"q"', "é😀"),
-    *("<0,5", "<= 1.25", " >=-3 ", "=7", "12", "-0", "1,", ",5", "1,2,3", "1\n", "=<1", "1e3", "٣"),
-]
+_ESCAPES = ["\\N", "\\\\N", "\\", "\\t", "\\_", "a\tb", "a\nb", "a\r\nb\r", " pad ", '"q"']
+_NUMBERS = ["<0,5", "<= 1.25", " >=-3 ", "=7", "12", "-0"]
+_NEARLY_NUMBERS = ["1,", ",5", "1,2,3", "1\n", "=<1", "1e3", "\N{ARABIC-INDIC DIGIT THREE}"]
+ODD_TEXTS = [*_ODD_KEYS, *_ESCAPES, *_NUMBERS, *_NEARLY_NUMBERS]
 
 
 def messy_hospital(seed: int) -> dict[str, list[tuple]]:
@@ -201,7 +201,8 @@ def _discharge_tables(chance, stays):
 
 
 def _laboratory_tables(chance, stays):
-    values = [0.0, -0.0, -1.0, 0.1, 0.1, 1.0, 2.0, 2.0, 4.0, 4.5, 9.0, NAN, INFINITY, -INFINITY, None]
+    finite = [0.0, -0.0, -1.0, 0.1, 0.1, 1.0, 2.0, 2.0, 4.0, 4.5, 9.0]
+    values = [*finite, NAN, INFINITY, -INFINITY, None]
     orders, results = [], []
     for demand_id in range(-2, 150):
         patient, stay, start = chance.choice(stays)
@@ -233,7 +234,7 @@ def _laboratory_tables(chance, stays):
 
 
 def _vocabulary_tables(chance):
-    cim10 = ["A00.1", "A0.01", "A00.2", "A00", "B10", "B10.1", "C20", "Z51.1", "R03", "N04", "A", "."]
+    cim10 = "A00.1 A0.01 A00.2 A00 B10 B10.1 C20 Z51.1 R03 N04 A .".split()
     domains = ["Condition"] * 9 + ["Procedure"] * 3 + ["Observation"] * 2
     direct = ["Gender", "Condition Status", "Measurement", "Unit", "Visit"] * 3
     concepts = [

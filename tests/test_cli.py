@@ -29,7 +29,8 @@ def test_options_take_the_types_of_the_parameters():
 def test_from_a_source_database_to_a_target_database(spark, small_dir, tmp_path, capsys):
     landed, target, settings = tmp_path / "landed", tmp_path / "target", tmp_path / "database.json"
     mappings = tmp_path / "mappings.csv"
-    mappings.write_text("vocabulary_id,source_concept,target_concept_id,target_vocabulary_id\nV,a,1,")
+    header = "vocabulary_id,source_concept,target_concept_id,target_vocabulary_id"
+    mappings.write_text(f"{header}\nV,a,1,")
     with connect(spark, None) as database:
         settings.write_text(json.dumps({"url": database.url}))
         tables = []
@@ -37,9 +38,9 @@ def test_from_a_source_database_to_a_target_database(spark, small_dir, tmp_path,
             write_table(HospitalSource(spark, small_dir)[name], database, f"discharge.{name}")
             tables += ["--table", name, f"discharge.{name}"]
 
-        run("land", "--source-dir", landed, "--connection", settings, *tables, "--mappings", mappings)
+        run("land", "--source-dir", landed, "--database", settings, *tables, "--mappings", mappings)
         run("visit_occurrence_load", "--source-dir", landed, "--target-dir", target, "--strict")
-        run("publish", "--target-dir", target, "--connection", settings, "--tables", "visit_occurrence")
+        run("publish", "--target-dir", target, "--database", settings, "--tables=visit_occurrence")
 
         schema = TARGET_SCHEMAS["visit_occurrence"]
         published = rows_of(read_table(spark, database, "omop.visit_occurrence", schema))
@@ -48,6 +49,13 @@ def test_from_a_source_database_to_a_target_database(spark, small_dir, tmp_path,
     assert rows_of(HospitalSource(spark, landed)["code_mappings"]) == [("a", "V", 1, None)]
 
 
+def test_starter_mappings_can_be_landed_on_their_own(spark, tmp_path):
+    run("land", "--source-dir", tmp_path, "--starter-mappings")
+    mappings = rows_of(HospitalSource(spark, tmp_path)["code_mappings"])
+    assert len(set(mappings)) == 42
+    assert ("\N{MICRO SIGN}mol/L", "LV_UNITS", 8749, "UCUM") in mappings
+
+
 def test_report_goes_to_the_output_folder(spark, small_dir, tmp_path):
     run("demographic_conflicts", "--source-dir", small_dir, "--output-dir", tmp_path / "report")
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "idpat") == [("P1",), ("P2",)]

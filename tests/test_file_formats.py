@@ -51,7 +51,7 @@ def test_files_without_records_give_an_empty_table(spark, tmp_path):
 
 
 @a_few
-@given(codes=st.lists(st.text('a" ,\n\t\\#é', min_size=1, max_size=6), min_size=20, max_size=40))
+@given(codes=st.lists(st.text('a" ,\r\n\t\\#é', min_size=1, max_size=6), min_size=20, max_size=40))
 def test_standard_csv_is_read_intact(spark, tmp_path_factory, codes):
     rows = [(code, code, number, code) for number, code in enumerate(codes)]
     path = tmp_path_factory.mktemp("csv") / "mappings.csv"

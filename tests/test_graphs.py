@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -11,8 +12,7 @@ EDGES = schema_of(origin=LONG, destination=LONG)
 graphs = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), min_size=8, max_size=25)
 a_few = settings(max_examples=4, deadline=None, database=None, derandomize=True)
 
-SHUFFLED = random.Random(0).sample(range(70), 70)
-LONG_CHAIN = list(zip(SHUFFLED, SHUFFLED[1:], strict=False))
+LONG_CHAIN = list(pairwise(random.Random(0).sample(range(70), 70)))
 
 
 def breadth_first(edges):
@@ -47,3 +47,9 @@ def test_components_equal_a_breadth_first_search(spark, links):
         smallest[node] = min(smallest.get(node, node), other)
     found = connected_components(literal_table(spark, links, EDGES))
     assert rows_of(found) == sorted(smallest.items())
+
+
+def test_a_chain_of_thousands_becomes_one_component(spark):
+    nodes = random.Random(1).sample(range(5_000), 5_000)
+    found = connected_components(literal_table(spark, pairwise(nodes), EDGES))
+    assert rows_of(found) == [(node, 0) for node in range(5_000)]

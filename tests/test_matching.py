@@ -54,7 +54,8 @@ def test_suggestions_rediscover_most_existing_mappings(spark, sample_dir):
     """
     targets = {test: set(found or []) for test, found in sql_rows(sample_dir, mapped)}
     suggested = defaultdict(set)
-    for test, _, candidate, _, is_mapped in rows_of(models.lab_mapping_suggestions(spark, sample_dir)):
+    suggestions = rows_of(models.lab_mapping_suggestions(spark, sample_dir))
+    for test, _, candidate, _, is_mapped in suggestions:
         assert is_mapped == bool(targets[test])
         suggested[test].add(candidate)
     assert {test: len(found) for test, found in suggested.items()} == dict.fromkeys(targets, 5)

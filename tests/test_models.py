@@ -99,7 +99,8 @@ def test_clusters_are_all_used_and_tighter_than_the_whole(spark, request, fixtur
     exact = f"SELECT idpat, list(condition_concept_id) FROM ({PATIENT_CONDITIONS}) GROUP BY idpat"
     conditions = {idpat: frozenset(found) for idpat, found in sql_rows(source_dir, exact)}
     clustered = rows_of(models.patient_phenotype_clusters(spark, source_dir, tmp_path))
-    assert {row[0]: row[1] for row in clustered} == {key: len(had) for key, had in conditions.items()}
+    sizes = {idpat: len(had) for idpat, had in conditions.items()}
+    assert {idpat: n_conditions for idpat, n_conditions, _ in clustered} == sizes
 
     members = defaultdict(list)
     for idpat, _, cluster in clustered:

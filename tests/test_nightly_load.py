@@ -171,7 +171,8 @@ def test_increment_adds_only_what_is_missing(loaded, warehouse, source_with):
     new_in = ["concept", "person", "visit_occurrence", "condition_occurrence", "measurement"]
     assert additions(release) == dict.fromkeys(new_in, 1)
     assert rows_of(release.read("person"))[:3] == rows_of(loaded.read("person"))
-    assert rows_of(release.read_written("person"), "person_source_value", "person_id") == [("P0", 4)]
+    new_persons = rows_of(release.read_written("person"), "person_source_value", "person_id")
+    assert new_persons == [("P0", 4)]
     links = rows_of(release.read("visit_occurrence"), *LINKS)
     assert links[:3] == [("S0", 5, 2), ("S1", 1, 5), ("S2", 2, None)]
     assert rows_of(release.read("measurement"), "measurement_id") == [(1,), (2,), (3,), (4,)]

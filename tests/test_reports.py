@@ -42,7 +42,7 @@ def test_dropped_results_add_up_to_their_monthly_counts(spark, messy_dir, tmp_pa
 def test_stay_extract_is_stored_in_order(spread_out, messy_dir, tmp_path):
     n_stays = extract_stays(spread_out, messy_dir, tmp_path).count()
     parts = sorted(tmp_path.glob("stay_extract/*/part-*.parquet"))
-    positions = [place for part in parts for place in pq.read_table(part)["row_position"].to_pylist()]
+    positions = [row["row_position"] for part in parts for row in pq.read_table(part).to_pylist()]
     assert len(parts) > 1
     assert positions == list(range(1, n_stays + 1))
 

@@ -50,7 +50,11 @@ def test_numbering_nothing_gives_nothing(spark, skewed):
 def test_scan_equals_a_window(spark, skewed, n_slices):
     window = Window.partitionBy("group").orderBy(F.desc("turn"))
     expected = skewed.select(
-        "*", F.lag("label").over(window), F.sum("amount").over(window), F.row_number().over(window)
+        "*",
+        F.lag("label").over(window),
+        F.sum("amount").over(window),
+        F.row_number().over(window),
+        F.sum("amount").over(Window.partitionBy("group")),
     )
     with in_slices(spark, n_slices):
         scanned = scan_in_order(
@@ -58,8 +62,8 @@ def test_scan_equals_a_window(spark, skewed, n_slices):
             per=["group"],
             order=[F.desc("turn")],
             previous={"label_before": "label"},
-            running_sum={"total": "amount"},
-            position="position",
+            running_sum={"amount_so_far": "amount", "position": F.lit(1)},
+            total={"whole_amount": "amount"},
         )
         assert rows_of(scanned) == rows_of(expected)
 

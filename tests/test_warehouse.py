@@ -37,12 +37,21 @@ def test_changes_appear_only_when_published(warehouse, notes):
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(warehouse, notes):
     stored = warehouse.store("note", notes((1, "a")))
-    assert rows_of(warehouse.store("note", stored.withColumn("text", F.upper("text")))) == [(1, "A")]
+    changed = stored.withColumn("text", F.upper("text"))
+    assert rows_of(warehouse.store("note", changed)) == [(1, "A")]
+
+
+def test_superseded_folders_are_listed_but_left_in_place(warehouse, notes):
+    first = warehouse.save(note=notes((1, "a")), other=notes((9, "z")))
+    warehouse.save(note=notes((2, "b")))
+    assert warehouse.superseded_paths(keep_releases=2) == []
+    assert warehouse.superseded_paths(keep_releases=1) == first.paths("note")
+    assert rows_of(first.read("note")) == [(1, "a")]
 
 
 def test_a_failed_write_leaves_the_previous_release(warehouse, notes):
     warehouse.save(note=notes((1, "a")))
-    broken = notes((2, "b"), (3, "c")).repartition(2).where(F.assert_true(F.col("note_id") < 3).isNull())
+    broken = notes((2, "b"), (3, "c")).repartition(2).where("assert_true(note_id < 3) IS NULL")
     with pytest.raises(Exception, match="is not true"):
         warehouse.save(note=broken, other=notes((9, "z")))
     assert list(warehouse.latest().tables) == ["note"]
