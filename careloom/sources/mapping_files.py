@@ -37,8 +37,8 @@ def read_mapping_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     by_header = defaultdict(list)
     for path in (file for path in paths for file in files.list_files(spark, path)):
         header, has_records = _peek(spark, path)
-        if missing := [name for name in _SCHEMA.names if header and name not in header]:
-            raise ValueError(f"{path} lacks the columns {missing}")
+        if faulty := [name for name in _SCHEMA.names if header and header.count(name) != 1]:
+            raise ValueError(f"{path} lacks or repeats the columns {faulty}")
         if has_records:
             by_header[header].append(path)
         else:
@@ -64,8 +64,7 @@ def _peek(spark: SparkSession, path: str) -> tuple[tuple[str, ...], bool]:
 
 def _read_alike(spark: SparkSession, header: Sequence[str], paths: list[str]) -> DataFrame:
     """Read files with one header. Spark binds CSV by position, so only those go together."""
-    by_position = schema_of(**{f"field_{place}": TEXT for place in range(len(header))})
-    return spark.read.csv(paths, by_position, multiLine=True, **CSV_DIALECT).select(
-        *(F.col(f"field_{header.index(name)}").alias(name) for name in _SCHEMA.names),
-        F.col("_metadata.file_path").alias("file"),
-    )
+    names = [name if name in _SCHEMA.names else f"_{place}" for place, name in enumerate(header)]
+    schema = schema_of(**dict.fromkeys(names, TEXT))
+    records = spark.read.csv(paths, schema, multiLine=True, **CSV_DIALECT)
+    return records.select(*_SCHEMA.names, F.col("_metadata.file_path").alias("file"))

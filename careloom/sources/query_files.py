@@ -1,10 +1,8 @@
 """Site-supplied SQL files as a source of rows."""
 
 import re
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from careloom.schemas import SOURCE_SCHEMAS
 from careloom.scratch import checkpoint
@@ -18,29 +16,19 @@ def read_query_file(
 ) -> DataFrame:
     """The result of the query in a UTF-8 file. A missing file is an error.
 
-    Given a ``database``, the query runs there, in its dialect. Otherwise it is Spark SQL over the
-    source tables by their names, and the session's own temporary views are left as they were.
+    Given a ``database``, the query runs there, once and in its dialect. Otherwise it is Spark SQL
+    over the source tables by their names.
     """
-    text = files.read_text(source.spark, path)
+    query = files.read_text(source.spark, path).strip().rstrip(";")
     if database is not None:
-        rows = read_query(source.spark, database, text)
+        rows = read_query(source.spark, database, query)
         return checkpoint(rows.toDF(*map(str.lower, rows.columns)))
-    words = set(re.findall(r"\w+", text.lower()))
-    with ExitStack() as views:
-        for table in SOURCE_SCHEMAS.keys() & words:
-            if table in source:
-                views.enter_context(_temporary_view(source.spark, table, source[table]))
-        return source.spark.sql(text)
 
-
-@contextmanager
-def _temporary_view(spark: SparkSession, name: str, rows: DataFrame) -> Iterator[None]:
-    is_taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
-    shadowed = spark.table(name) if is_taken else None
-    rows.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        spark.catalog.dropTempView(name)
-        if shadowed is not None:
-            shadowed.createTempView(name)
+    words = set(re.findall(r"\w+", query.lower()))
+    tables = {name: source[name] for name in SOURCE_SCHEMAS if name in words and name in source}
+    if not tables:
+        return source.spark.sql(query)
+    # The names are bound within the query, so the views of the session are left alone.
+    bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+    unformatted = query.replace("{", "{{").replace("}", "}}")
+    return source.spark.sql(f"WITH {bindings} ({unformatted}\n)", **tables)

@@ -32,24 +32,34 @@ def count_daily_results(
 ) -> StreamingQuery:
     """Keep ``lab_daily_counts``: results and abnormal results per day and test.
 
-    A result that is sent again, however much later, counts once.
+    A result that is sent again, however much later, counts once. The state remembers the first
+    and last batch that brought each result. Unlike ``dropDuplicates``, that is an aggregate, so a
+    flood of copies is reduced where it is read instead of being shuffled to one task.
     """
-    key = ["result_date", "test_id"]
+    key, counts = ["result_date", "test_id"], ["n_results", "n_abnormal"]
+    results = results_of(lab_results).where(F.isnotnull("date_result"))
     # The state compares bytes, so equal numbers must be spelled alike: one zero and one NaN.
     canonical = F.nanvl(F.col("value") + 0.0, F.lit(float("nan")))
-    distinct = (
-        results_of(lab_results)
-        .where(F.isnotnull("date_result"))
-        .withColumn("value", canonical)
-        .dropDuplicates()
+    # In a stream the current time is that of the batch, and a repeated batch keeps it.
+    first_sightings = (
+        results.withColumns({"value": canonical, "batch": F.current_timestamp()})
+        .groupBy(*results.columns)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
     )
-    counts = (
-        lookup(distinct, known_tests(source["dict_lab_concepts"]), "test_id")
-        .withColumn("result_date", day_of("date_result"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_results"), F.count_if(is_abnormal()).alias("n_abnormal"))
-    )
-    return runner.start_upserts(DAILY_COUNTS, counts, key, warehouse, interval)
+
+    def update(draft: Draft, batch: DataFrame) -> int:
+        arrived = checkpoint(
+            lookup(batch, known_tests(source["dict_lab_concepts"]), "test_id")
+            .withColumn("result_date", day_of("date_result"))
+            .groupBy(*key)
+            .agg(F.count("*").alias("n_results"), F.count_if(is_abnormal()).alias("n_abnormal"))
+        )
+        parts = _with_stored_rows(arrived, draft, DAILY_COUNTS, key)
+        totals = parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+        return draft.upsert(DAILY_COUNTS, totals, key)
+
+    return runner.start(DAILY_COUNTS, first_sightings, warehouse, update, interval)
 
 
 def track_latest_values(

@@ -63,7 +63,8 @@ def test_standard_csv_is_read_intact(spark, tmp_path_factory, codes):
 @pytest.mark.parametrize(
     ("content", "message"),
     [
-        ("source_concept,vocabulary_id\na,b\n", "lacks the columns"),
+        ("source_concept,vocabulary_id\na,b\n", "lacks or repeats the columns"),
+        (f"{HEADER},vocabulary_id\na,b,1,c,d\n", "lacks or repeats the columns"),
         (f"{HEADER}\na,b,1.5,c\n", "no whole number"),
         (f"{HEADER}\na,b,twelve,c\n", "no whole number"),
         (f"{HEADER}\na,b,{2**63},c\n", "no whole number"),
