@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.extracts.labs import known_tests, results_of, with_order
+from careloom.extracts.labs import known_tests, results_of, with_order, with_unit_names
 from careloom.functions.dates import day_of, month_of
 from careloom.functions.labs import (
     is_abnormal,
@@ -82,6 +82,38 @@ def recovered_values(lab_results: DataFrame) -> DataFrame:
     )
 
 
+def harmonised_values(
+    lab_results: DataFrame, dict_lab_units: DataFrame, unit_usage: DataFrame, *, min_results: int
+) -> DataFrame:
+    """Each finite result in its test's usual unit, where the data shows how to convert it.
+
+    Unit names are free text, so the factor is read from the values. It is accepted if at least
+    ``min_results`` have a median within a quarter of a power of 1000 times the usual unit's.
+    For any other unit ``usual_value`` stays null, since a guess would pass for a measurement.
+    """
+    ratio = F.col("median_ratio")
+    metric_step = F.pow(1000.0, F.floor(F.log10(ratio) / 3 + 0.5))
+    is_evident = (F.col("n_results") >= min_results) & (ratio / metric_step).between(0.75, 1.25)
+    is_usual = F.col("is_usual")
+    usual_unit = F.max(F.when(is_usual, F.col("unit_name"))).over(Window.partitionBy("test_id"))
+    factors = unit_usage.select(
+        "test_id",
+        "unit_name",
+        usual_unit.alias("usual_unit"),
+        F.when(is_usual, 1.0).when(is_evident, metric_step).alias("per_usual_unit"),
+    )
+    results = with_unit_names(lab_results, dict_lab_units)
+    return lookup(results, materialize(factors), ["test_id", "unit_name"]).select(
+        "demand_id",
+        "test_id",
+        "date_result",
+        "value",
+        "unit_name",
+        (F.col("value") / F.col("per_usual_unit")).alias("usual_value"),
+        "usual_unit",
+    )
+
+
 def sharp_changes(
     lab_results: DataFrame, lab_demands: DataFrame, *, within: timedelta, factor: float
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The exact reports in plain DuckDB SQL. Tests hold the jobs to these."""
 
 from careloom.extracts.plain_sql import BIRTH_DATES, DATED_STAYS, ORDERED_RESULTS, STAY_WARDS, STAYS
+from careloom.quality.plain_sql import UNIT_USAGE
 from careloom.vocabulary.plain_sql import PATIENT_CONDITIONS, STAY_CONDITIONS
 
 IS_LOW = "(isfinite(value) AND isfinite(norm_lower) AND value < norm_lower)"
@@ -210,6 +211,24 @@ FROM (
 WHERE value IS NULL
 """
 
+HARMONISED_VALUES = f"""
+WITH factors AS (
+    SELECT *, pow(1000, floor(log(1000, if(median_ratio > 0, median_ratio, NULL)) + 0.5)) AS step,
+           arg_max(unit_name, is_usual) OVER (PARTITION BY test_id) AS usual_unit
+    FROM ({UNIT_USAGE})
+)
+SELECT demand_id, test_id, date_result, value, unit.unit_name,
+       CASE
+           WHEN is_usual THEN value
+           WHEN n_results >= 5 AND median_ratio / step BETWEEN 0.75 AND 1.25 THEN value / step
+       END AS usual_value,
+       usual_unit
+FROM lab_results
+JOIN dict_lab_units AS unit ON id = unit_id
+JOIN factors ON test_id = concept_id AND factors.unit_name = unit.unit_name
+WHERE isfinite(value)
+"""
+
 SHARP_CHANGES = f"""
 SELECT *, value / previous_value AS ratio
 FROM (

@@ -10,6 +10,7 @@ from careloom.extracts.conditions import conditions_per
 from careloom.extracts.patients import birth_dates
 from careloom.extracts.stays import dated_stays, stay_envelopes
 from careloom.operators.joins import lookup
+from careloom.quality.audits import unit_usage
 from careloom.scratch import fresh_folder, materialize
 from careloom.site import BLOCKLIST, PLACEHOLDER_PATIENT, Blocklist
 from careloom.sources.hospital import HospitalSource
@@ -150,6 +151,15 @@ def lab_verbatim_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return labs.recovered_values(HospitalSource(spark, source_dir)["lab_results"])
 
 
+def lab_value_harmonisation(
+    spark: SparkSession, source_dir: str, *, min_results: int = 5
+) -> DataFrame:
+    """Each numeric result in its test's usual unit, which the measurement load leaves as it is."""
+    source = HospitalSource(spark, source_dir)
+    tables = source["lab_results"], source["dict_lab_units"]
+    return labs.harmonised_values(*tables, unit_usage(*tables), min_results=min_results)
+
+
 def lab_delta_check(
     spark: SparkSession, source_dir: str, *, within_hours: int = 48, factor: float = 2.0
 ) -> DataFrame:

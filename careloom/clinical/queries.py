@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.clinical import derived
+from careloom.clinical.care_site import care_sites
 from careloom.clinical.visit import visit_details
 from careloom.extracts.conditions import conditions_per
 from careloom.extracts.stays import dated_stays, sole_stays, stay_envelopes
@@ -11,6 +12,15 @@ from careloom.sources.hospital import HospitalSource
 from careloom.sources.warehouse import Warehouse
 
 
+def care_site_load(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Write ``care_site``: each ward with a reproducible id, its name and its kind of care."""
+    source = HospitalSource(spark, source_dir)
+    sites = care_sites(source["rum"], source["concept"])
+    return Warehouse(spark, target_dir).store("care_site", sites)
+
+
 def visit_detail_load(
     spark: SparkSession,
     source_dir: str,

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from careloom.extracts.stays import STAY_KEY
 from careloom.functions.dates import repair_interval
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, unseen
 from careloom.operators.sequences import number_rows, scan_in_order
 from careloom.schemas import as_target
+from careloom.scratch import materialize
 
 # Standard OMOP concepts: "Inpatient Visit" and the record type "EHR administration record".
 INPATIENT_VISIT = 9201
@@ -66,6 +67,13 @@ def link_preceding_visits(visits: DataFrame) -> DataFrame:
     return linked.withColumn(link, F.when(F.isnotnull("person_id"), F.col(link)))
 
 
+def insert_visits(added: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored and the added visits. Only the persons who got a new one are linked again."""
+    affected = materialize(added.select("person_id").distinct())
+    their_visits = lookup(stored, affected, "person_id", "left_semi").unionByName(added)
+    return unseen(stored, affected, "person_id").unionByName(link_preceding_visits(their_visits))
+
+
 def visit_details(sole_stays: DataFrame, rum: DataFrame) -> DataFrame:
     """The distinct ward segments of each visit, numbered in time order, with the ward before."""
     in_order = ["start_date", "end_date", "ward", "mode_entree", "mode_sortie"]

@@ -7,6 +7,7 @@ good part of it. Every join to the orders therefore goes through ``lookup``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions.labs import is_finite
 from careloom.operators.joins import lookup
 
 
@@ -36,6 +37,12 @@ def with_order(results: DataFrame, lab_demands: DataFrame, column: str) -> DataF
     return lookup(results, orders, "demand_id")
 
 
+def with_unit_names(lab_results: DataFrame, dict_lab_units: DataFrame) -> DataFrame:
+    """The results that have a test, a finite value and a named unit, with that ``unit_name``."""
+    results = results_of(lab_results).where(F.isnotnull("test_id") & is_finite("value"))
+    return lookup(results, known_units(dict_lab_units).where(F.isnotnull("unit_name")), "unit_id")
+
+
 def described_results(
     results: DataFrame, orders: DataFrame, tests: DataFrame, units: DataFrame
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from careloom.clinical import facts
 from careloom.clinical.person import number_patients, person_keys, person_rows
 from careloom.clinical.visit import (
+    insert_visits,
     link_preceding_visits,
     number_stays,
     visit_keys,
@@ -70,12 +71,14 @@ def new_stays(release: Release, source: HospitalSource, blocklist: Blocklist) ->
 
 
 def load_visits(draft: Draft, numbered_stays: DataFrame, persons: DataFrame) -> None:
-    """Add visits and renew all links, because a late stay can fall between two stored ones."""
-    visits = draft.read("visit_occurrence").unionByName(
-        visit_rows(with_person(numbered_stays, persons))
-    )
+    """Add visits, and renew their persons' links: a late stay can fall between two stored ones."""
+    added = visit_rows(with_person(numbered_stays, persons))
     n_stored = draft.describe("visit_occurrence").n_rows
-    draft.overwrite("visit_occurrence", link_preceding_visits(visits), n_kept=n_stored)
+    if n_stored:
+        visits = insert_visits(added, draft.read("visit_occurrence"))
+    else:
+        visits = link_preceding_visits(added)
+    draft.overwrite("visit_occurrence", visits, n_kept=n_stored)
 
 
 def known_persons(release: Release, source: HospitalSource) -> DataFrame:

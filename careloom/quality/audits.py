@@ -7,7 +7,6 @@ from careloom.extracts import labs
 from careloom.extracts.patients import birth_dates
 from careloom.extracts.stays import STAY_KEY, envelope
 from careloom.functions.dates import day_of
-from careloom.functions.labs import is_finite
 from careloom.operators import distributions
 from careloom.operators.joins import lookup
 
@@ -87,20 +86,18 @@ def misdated_results(
     )
 
 
-def mixed_units(lab_results: DataFrame, dict_lab_units: DataFrame) -> DataFrame:
-    """The tests reported under several unit names, each name compared with the usual one."""
-    named = labs.known_units(dict_lab_units).where(F.isnotnull("unit_name"))
-    results = labs.results_of(lab_results).where(F.isnotnull("test_id") & is_finite("value"))
+def unit_usage(lab_results: DataFrame, dict_lab_units: DataFrame) -> DataFrame:
+    """Each of the ``n_units`` unit names of each test, compared with the test's usual one."""
     group = ["test_id", "unit_name"]
     per_unit = (
-        distributions.ranked_values(lookup(results, named, "unit_id"), group)
+        distributions.ranked_values(labs.with_unit_names(lab_results, dict_lab_units), group)
         .groupBy(*group)
         .agg(distributions.size().alias("n_results"), distributions.median().alias("median_value"))
     )
     # These windows hold one row per unit of the dictionary.
     test = Window.partitionBy("test_id")
     by_use = test.orderBy(F.desc("n_results"), "unit_name")
-    compared = per_unit.select(
+    return per_unit.select(
         *group,
         "n_results",
         (F.col("n_results") / F.sum("n_results").over(test)).alias("share"),
@@ -109,4 +106,3 @@ def mixed_units(lab_results: DataFrame, dict_lab_units: DataFrame) -> DataFrame:
         F.try_divide("median_value", F.first("median_value").over(by_use)).alias("median_ratio"),
         F.count("*").over(test).alias("n_units"),
     )
-    return compared.where(F.col("n_units") > 1).drop("n_units")

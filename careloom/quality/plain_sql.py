@@ -173,7 +173,7 @@ GROUP BY ALL
 HAVING n_before_start + n_after_end + n_before_birth > 0
 """
 
-MIXED_UNITS = """
+UNIT_USAGE = """
 SELECT test_id, unit_name, n_results, n_results / sum(n_results) OVER test AS share, median_value,
        row_number() OVER by_use = 1 AS is_usual,
        median_value / nullif(first_value(median_value) OVER by_use, 0) AS median_ratio
@@ -185,9 +185,10 @@ FROM (
 )
 WINDOW test AS (PARTITION BY test_id),
        by_use AS (PARTITION BY test_id ORDER BY n_results DESC, unit_name)
-QUALIFY count(*) OVER test > 1
 """
 
+MIXED_UNITS = f"SELECT * FROM ({UNIT_USAGE}) QUALIFY count(*) OVER (PARTITION BY test_id) > 1"
+
 
 def _column_profile(table: str, column: str, is_text: bool) -> str:
     return f"""

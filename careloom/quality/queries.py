@@ -142,7 +142,8 @@ def lab_date_plausibility(
 def lab_unit_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tests reported in several units, and how far their values differ between them."""
     source = HospitalSource(spark, source_dir)
-    return audits.mixed_units(source["lab_results"], source["dict_lab_units"])
+    usage = audits.unit_usage(source["lab_results"], source["dict_lab_units"])
+    return usage.where(F.col("n_units") > 1).drop("n_units")
 
 
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,5 +49,5 @@ class HospitalSource:
         """
         if self.replacements:
             return None
-        paths = map(self.path_of, SOURCE_SCHEMAS)
+        paths = [self.path_of(table) for table in SOURCE_SCHEMAS if table in self]
         return repr([(path, files.fingerprint(self.spark, path)) for path in paths])

@@ -13,13 +13,13 @@ from careloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-# State never expires here, so it belongs on disk rather than on the heap. With a changelog, a
-# batch uploads only the keys that it changed.
+# State never expires here, so it belongs on disk rather than on the heap. Counting its rows for
+# the progress report would cost a further read with every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -42,6 +42,7 @@ EXACT = {
     quality.lab_date_plausibility: quality_sql.MISDATED_RESULTS,
     quality.lab_unit_consistency: quality_sql.MIXED_UNITS,
     quality.source_column_profile: quality_sql.COLUMN_PROFILE,
+    clinical.care_site_load: clinical_sql.CARE_SITES,
     clinical.visit_detail_load: clinical_sql.VISIT_DETAILS,
     clinical.observation_period_load: clinical_sql.OBSERVATION_PERIODS,
     clinical.condition_era_load: clinical_sql.CONDITION_ERAS,
@@ -60,6 +61,7 @@ EXACT = {
     analytics.stay_lab_summary: analytics_sql.STAY_LAB_SUMMARIES,
     analytics.lab_monthly_summary: analytics_sql.MONTHLY_LAB_SUMMARIES,
     analytics.lab_verbatim_recovery: analytics_sql.RECOVERED_VALUES,
+    analytics.lab_value_harmonisation: analytics_sql.HARMONISED_VALUES,
     analytics.lab_delta_check: analytics_sql.SHARP_CHANGES,
     analytics.admission_baseline_labs: analytics_sql.ADMISSION_BASELINES,
     analytics.patient_identity_groups: analytics_sql.IDENTITY_GROUPS,

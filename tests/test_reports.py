@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from careloom import Warehouse
-from careloom.analytics.queries import lab_ward_attribution, stay_document_export
+from careloom.analytics import queries as analytics
 from careloom.extracts.queries import extract_stays
 from careloom.quality import queries as quality
 from careloom.quality.keys import KeyViolationError
@@ -49,7 +49,7 @@ def test_stay_extract_is_stored_in_order(spread_out, messy_dir, tmp_path):
 
 def test_documents_are_filed_by_start_year(spark, small_dir, tmp_path):
     export = tmp_path / "export"
-    stay_document_export(spark, small_dir, str(export))
+    analytics.stay_document_export(spark, small_dir, str(export))
     folders = sorted(folder.name for folder in export.glob("start_year=*"))
     assert folders == ["start_year=2023", "start_year=2024", "start_year=undated"]
     (undated,) = export.glob("start_year=undated/part-*")
@@ -72,4 +72,24 @@ def test_open_ended_segments_are_not_spelled_out_day_by_day(spark, tmp_path):
         lab_demands=[(1, "P", "S1")],
         lab_results=[(1, 1, 1, moment("2024-01-01 08:00"), 1.0, None)],
     )
-    assert rows_of(lab_ward_attribution(spark, source_dir), "ward") == [("U1",)]
+    assert rows_of(analytics.lab_ward_attribution(spark, source_dir), "ward") == [("U1",)]
+
+
+def test_values_are_converted_only_where_the_factor_is_evident(spark, tmp_path):
+    values = {"mg": [2.0] * 9, "µg": [2100.0] * 5, "rare": [2000.0] * 4, "mmol": [36.0] * 8}
+    source_dir = write_source(
+        tmp_path,
+        dict_lab_units=list(enumerate(values)),
+        lab_results=[
+            (1, 1, unit_id, None, value, None)
+            for unit_id, reported in enumerate(values.values())
+            for value in reported
+        ],
+    )
+    converted = analytics.lab_value_harmonisation(spark, source_dir).distinct()
+    assert rows_of(converted, "unit_name", "usual_value", "usual_unit") == [
+        ("mg", 2.0, "mg"),
+        ("mmol", None, "mg"),
+        ("rare", None, "mg"),
+        ("µg", 2.1, "mg"),
+    ]
