@@ -42,11 +42,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 STREAMS = (
     "measurement",
     "diagnosis_codes",
-    streaming_loads.CURRENT_STAYS,
-    lab_monitors.DAILY_COUNTS,
-    lab_monitors.LATEST_VALUES,
-    lab_monitors.ABNORMAL_EPISODES,
-    lab_monitors.ORDER_STATUS,
+    streaming_loads.CURRENT_STAYS.name,
+    lab_monitors.DAILY_COUNTS.name,
+    lab_monitors.LATEST_VALUES.name,
+    lab_monitors.ABNORMAL_EPISODES.name,
+    lab_monitors.ORDER_STATUS.name,
 )
 
 _DATABASE_HELP = "a JSON file with the JDBC url and options"
@@ -204,13 +204,13 @@ def _stream(
             start = partial(streaming_loads.load_measurements, inbox("lab_results"), lookups)
         case "diagnosis_codes":
             start = partial(streaming_loads.register_diagnosis_codes, inbox("diag"), source)
-        case streaming_loads.CURRENT_STAYS:
+        case streaming_loads.CURRENT_STAYS.name:
             start = partial(streaming_loads.track_stays, inbox("rss"))
-        case lab_monitors.DAILY_COUNTS:
+        case lab_monitors.DAILY_COUNTS.name:
             start = partial(lab_monitors.count_daily_results, inbox("lab_results"), source)
-        case lab_monitors.LATEST_VALUES:
+        case lab_monitors.LATEST_VALUES.name:
             start = partial(lab_monitors.track_latest_values, inbox("lab_results"), source)
-        case lab_monitors.ABNORMAL_EPISODES:
+        case lab_monitors.ABNORMAL_EPISODES.name:
             start = partial(lab_monitors.track_abnormal_episodes, inbox("lab_results"), source)
         case _:
             streams = inbox("lab_demands"), inbox("lab_results")

@@ -1,10 +1,10 @@
 """Steps that fill the clinical tables of a draft.
 
 Every step adds only what its table lacks. A full refresh is the same step after
-:func:`truncate`, so both modes share one code path.
+its table has been emptied, so both modes share one code path.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,12 +33,20 @@ from careloom.sources.warehouse import Draft, Release
 from careloom.vocabulary import catalog
 from careloom.vocabulary.code_maps import diagnosis_routes, registered_code_map, registered_codes
 
-_DEPENDANTS = {"person": ("visit_occurrence", *FACT_TABLES), "visit_occurrence": FACT_TABLES}
+# A table loaded without its parent still needs the parent's ids. They are handed out in the same
+# order as the parent's load would, and kept in these tables so that later increments agree.
+_PROVISIONAL = {"person": "provisional_person", "visit_occurrence": "provisional_visit"}
 
+_BELOW_VISITS = (*FACT_TABLES, *_PROVISIONAL.values())
+_DEPENDANTS = {"person": ("visit_occurrence", *_BELOW_VISITS), "visit_occurrence": _BELOW_VISITS}
 
-def truncate(draft: Draft, table: str) -> None:
-    """Empty a table and all that point to it, since its ids are about to change meaning."""
-    draft.clear(table, *_DEPENDANTS.get(table, ()))
+
+def begin_load(draft: Draft, table: str, *, truncate: bool) -> None:
+    """For a refresh, empty a table and all that point to it, as its ids will change meaning."""
+    if truncate:
+        draft.clear(table, *_DEPENDANTS.get(table, ()))
+    elif _n_provisional(draft, table):
+        raise ValueError(f"Stored tables were loaded without {table}; load it with truncation")
 
 
 def new_patients(release: Release, source: HospitalSource) -> DataFrame:
@@ -81,23 +89,28 @@ def load_visits(draft: Draft, numbered_stays: DataFrame, persons: DataFrame) ->
     draft.overwrite("visit_occurrence", visits, n_kept=n_stored)
 
 
-def known_persons(release: Release, source: HospitalSource) -> DataFrame:
-    """The keys of the stored persons or, before any person load, those that it will give."""
-    if "person" in release.tables:
-        return person_keys(release.read("person"))
-    return number_patients(source["rum"].select("idpat").dropna().distinct())
-
-
-def known_visits(release: Release, source: HospitalSource, blocklist: Blocklist) -> DataFrame:
-    """The keys of the stored visits or, before any visit load, those that it will give."""
-    if "visit_occurrence" in release.tables:
-        return visit_keys(release.read("visit_occurrence"))
-    stays, persons = run_together(
-        release.spark,
-        lambda: number_stays(sole_stays(source["rss"], blocklist)),
-        lambda: known_persons(release, source),
+def known_persons(draft: Draft, source: HospitalSource) -> DataFrame:
+    """The keys of the stored persons or, before any person load, provisional ones."""
+    if "person" in draft.tables:
+        return person_keys(draft.read("person"))
+    patients = source["rum"].select("idpat").dropna().distinct()
+    numbered = _number_provisionally(draft, "person", patients, "idpat", number_patients)
+    draft.append(_PROVISIONAL["person"], numbered)
+    return draft.read(_PROVISIONAL["person"])
+
+
+def known_visits(draft: Draft, source: HospitalSource, blocklist: Blocklist) -> DataFrame:
+    """The keys of the stored visits or, before any visit load, provisional ones."""
+    if "visit_occurrence" in draft.tables:
+        return visit_keys(draft.read("visit_occurrence"))
+    stays = sole_stays(source["rss"], blocklist)
+    numbered, persons = run_together(
+        draft.spark,
+        lambda: _number_provisionally(draft, "visit_occurrence", stays, "sej", number_stays),
+        lambda: known_persons(draft, source),
     )
-    return with_person(stays, persons).drop("idpat")
+    draft.append(_PROVISIONAL["visit_occurrence"], with_person(numbered, persons).drop("idpat"))
+    return draft.read(_PROVISIONAL["visit_occurrence"])
 
 
 def load_facts(
@@ -128,6 +141,20 @@ def append_facts(draft: Draft, table: str, rows: DataFrame) -> int:
     return draft.append(table, as_target(table, numbered))
 
 
+def _n_provisional(release: Release, table: str) -> int:
+    stored = release.tables.get(_PROVISIONAL.get(table))
+    return stored.n_rows if stored else 0
+
+
+def _number_provisionally(
+    release: Release, table: str, rows: DataFrame, key: str, number: Callable[..., DataFrame]
+) -> DataFrame:
+    """The rows whose ``key`` has no provisional id of ``table`` yet, with the next ones."""
+    if n_given := _n_provisional(release, table):
+        rows = rows.join(release.read(_PROVISIONAL[table]), key, "left_anti")
+    return number(rows, after=n_given)
+
+
 def _load_diagnosis_facts(
     draft: Draft, source: HospitalSource, visits: DataFrame, tables: Sequence[str]
 ) -> None:

@@ -1,4 +1,4 @@
-"""The load jobs. Each takes a source and a warehouse, and publishes one release or nothing.
+"""The load jobs. Each takes a source and a warehouse, and publishes all its tables or none.
 
 With ``truncate`` a job rebuilds its clinical tables and empties those that depend on them;
 without it, it adds only what they lack. Vocabularies are never truncated. Source rows with
@@ -41,7 +41,7 @@ def run_nightly_load(
 
     Started again after a failure, it keeps the tables that were finished, provided that the
     source files and the settings are the same. A source with replaced tables cannot vouch for
-    that; give both attempts the same ``run_id`` to resume all the same.
+    that; give both attempts the same ``run_id`` to resume regardless.
     """
     quarantine = {
         "quarantined_rum": quarantined_segments(source["rum"]),
@@ -50,8 +50,9 @@ def run_nightly_load(
     _enforce(quarantine, strict)
     seed_standard_vocabularies(warehouse, source)
     draft = warehouse.draft(_run_key(run_id or source.version(), blocklist, truncate))
-    if truncate and not draft.written:
-        steps.truncate(draft, "person")
+    if not draft.written:
+        for table in ("person", "visit_occurrence"):
+            steps.begin_load(draft, table, truncate=truncate)
 
     # Numbering patients and stays needs no vocabulary, so it runs while those are loaded.
     patients, stays, *_ = run_together(
@@ -153,8 +154,7 @@ def run_fact_load(
 
 def _draft_for(table: str, warehouse: Warehouse, truncate: bool) -> Draft:
     draft = warehouse.draft()
-    if truncate:
-        steps.truncate(draft, table)
+    steps.begin_load(draft, table, truncate=truncate)
     return draft
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.extracts.stays import STAY_KEY, stay_envelopes
+from careloom.scratch import checkpoint
 from careloom.site import BLOCKLIST, Blocklist
+from careloom.sources.keyed_table import KeyedTable
 from careloom.sources.warehouse import Release, Warehouse
 
-STAYS = "stay"
+STAYS = KeyedTable("stay", STAY_KEY)
 STAY_CHANGES = "stay_change_log"
 
 
@@ -38,9 +40,8 @@ def merge_stay_delivery(
     Only changed stays are written, so merging a delivery again changes nothing.
     """
     draft = warehouse.draft()
-    delivered = stay_envelopes(delivery, blocklist)
-    stored = draft.read(STAYS) if STAYS in draft.tables else delivered.where(F.lit(False))
-    changes = stay_changes(delivered, stored).withColumn("release", F.lit(draft.number))
-    draft.append(STAY_CHANGES, changes)
-    draft.upsert(STAYS, draft.read_written(STAY_CHANGES).select(*delivered.columns), STAY_KEY)
+    delivered = checkpoint(stay_envelopes(delivery, blocklist))
+    changes = stay_changes(delivered, STAYS.stored_for(draft, delivered))
+    draft.append(STAY_CHANGES, changes.withColumn("release", F.lit(draft.number)))
+    STAYS.upsert(draft, draft.read_written(STAY_CHANGES).select(*delivered.columns))
     return draft.publish()

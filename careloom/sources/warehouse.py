@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,16 +31,13 @@ from careloom.sources import files
 
 log = logging.getLogger(__name__)
 
-_VERSION = "_version"
-
 
 @dataclass(frozen=True)
 class StoredTable:
     """One table of a release.
 
     ``n_added`` counts the rows that this release inserted. ``highest_id`` is the maximum of the
-    column ``<table>_id``, which spares the next load a scan. A table with a ``key`` is kept by
-    :meth:`Draft.upsert`, and its ``n_rows`` includes the rows that later ones superseded.
+    column ``<table>_id``, which spares the next load a scan.
     """
 
     schema: str
@@ -48,7 +45,6 @@ class StoredTable:
     n_rows: int = 0
     n_added: int = 0
     highest_id: int = 0
-    key: Sequence[str] = ()
 
 
 @dataclass
@@ -81,23 +77,15 @@ class Release:
         prefix = files.join(self.root, table, f"{self.number}-")
         return self._read(table, [path for path in self.paths(table) if path.startswith(prefix)])
 
-    def read_keys(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of some keys of an upserted table, without sorting out all other versions."""
-        stored = self.describe(table)
-        rows = self.spark.read.schema(_parse_schema(stored)).parquet(*self.paths(table))
-        wanted = rows.join(keys, list(stored.key), "left_semi")
-        return _newest_versions(wanted, stored.key).drop(_VERSION)
-
     def paths(self, table: str) -> list[str]:
         """The table's Parquet folders, for tools that read them directly."""
         return [files.join(self.root, folder) for folder in self.describe(table).folders]
 
     def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
-        stored = self.describe(table)
+        schema = _parse_schema(self.describe(table))
         if not paths:
-            return literal_table(self.spark, [], _parse_schema(stored)).drop(_VERSION)
-        rows = self.spark.read.schema(_parse_schema(stored)).parquet(*paths)
-        return _newest_versions(rows, stored.key).drop(_VERSION) if stored.key else rows
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _save(self, path: str) -> None:
         content = {
@@ -139,32 +127,16 @@ class Draft(Release):
         return self._write(table, self.describe(table) if known else _like(rows), rows)
 
     def overwrite(self, table: str, rows: DataFrame, *, n_kept: int = 0) -> int:
-        """Replace the table by ``rows``, of which it held ``n_kept`` before.
+        """Replace the table by ``rows``, and return their number.
 
-        ``rows`` may be derived from the table itself. Returns the number of new rows.
+        ``rows`` may be derived from the table itself; ``n_kept`` of them do not count as added.
         """
-        return self._write(table, replace(_like(rows), n_added=-n_kept), rows) - n_kept
+        return self._write(table, replace(_like(rows), n_added=-n_kept), rows)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at once."""
         run_together(self.spark, *(partial(self.overwrite, *entry) for entry in tables.items()))
 
-    def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], *, max_folders: int = 32
-    ) -> int:
-        """Let ``rows`` supersede all stored rows with their key. Returns the number written.
-
-        Only ``rows`` are written, so the cost follows the change and not the table. Reading
-        picks the newest version of each key; at ``max_folders`` the versions are folded into one.
-        """
-        rows = rows.withColumn(_VERSION, F.lit(self.number))
-        empty = replace(_like(rows), key=list(key))
-        stored = self.tables.get(table, empty)
-        if len(stored.folders) < max_folders and stored.key == empty.key:
-            return self._write(table, stored, rows)
-        earlier = self.read(table).withColumn(_VERSION, F.lit(0))
-        return self._write(table, empty, _newest_versions(earlier.unionByName(rows), key))
-
     def clear(self, *tables: str) -> None:
         """Empty the tables, keeping their columns. Their ids start from 1 again."""
         with self._lock:
@@ -176,6 +148,8 @@ class Draft(Release):
         for table in [name for name, stored in self.tables.items() if not stored.folders]:
             self.overwrite(table, self.read(table))
         self._save(_numbered_file(files.join(self.root, "_releases"), self.number))
+        added = {table: self.tables[table].n_added for table in self.written}
+        log.info("Published release %d of %s, adding rows: %s", self.number, self.root, added)
         return Release(
             self.spark, self.root, self.number, self.tables, self.written, self.stream_batches
         )
@@ -266,11 +240,6 @@ def _parse_schema(stored: StoredTable) -> StructType:
     return StructType.fromJson(json.loads(stored.schema))
 
 
-def _newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
-    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-
 def _numbered_file(folder: str, number: int) -> str:
     return files.join(folder, f"{number:09d}.json")
 

@@ -1,6 +1,7 @@
 """Live views of the laboratory. See ``runner.start`` for ``interval``."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,15 @@ from careloom.functions.dates import day_of
 from careloom.functions.labs import is_abnormal, latest_result
 from careloom.operators.intervals import number_spans
 from careloom.operators.joins import lookup
-from careloom.scratch import checkpoint
 from careloom.sources.hospital import HospitalSource
-from careloom.sources.warehouse import Draft, Warehouse
+from careloom.sources.keyed_table import KeyedTable
+from careloom.sources.warehouse import Warehouse
 from careloom.streaming import runner
 
-DAILY_COUNTS = "lab_daily_counts"
-LATEST_VALUES = "latest_lab_values"
-ABNORMAL_EPISODES = "abnormal_episodes"
-ORDER_STATUS = "lab_order_status"
+DAILY_COUNTS = KeyedTable("lab_daily_counts", ["result_date", "test_id"])
+LATEST_VALUES = KeyedTable("latest_lab_values", ["idpat", "test_id"])
+ABNORMAL_EPISODES = KeyedTable("abnormal_episodes", ["idpat"])
+ORDER_STATUS = KeyedTable("lab_order_status", ["demand_id"])
 
 
 def count_daily_results(
@@ -36,7 +37,6 @@ def count_daily_results(
     and last batch that brought each result. Unlike ``dropDuplicates``, that is an aggregate, so a
     flood of copies is reduced where it is read instead of being shuffled to one task.
     """
-    key, counts = ["result_date", "test_id"], ["n_results", "n_abnormal"]
     results = results_of(lab_results).where(F.isnotnull("date_result"))
     # The state compares bytes, so equal numbers must be spelled alike: one zero and one NaN.
     canonical = F.nanvl(F.col("value") + 0.0, F.lit(float("nan")))
@@ -48,18 +48,20 @@ def count_daily_results(
         .where("is_new")
     )
 
-    def update(draft: Draft, batch: DataFrame) -> int:
-        arrived = checkpoint(
+    def summarise(batch: DataFrame) -> DataFrame:
+        return (
             lookup(batch, known_tests(source["dict_lab_concepts"]), "test_id")
-            .withColumn("result_date", day_of("date_result"))
-            .groupBy(*key)
+            .groupBy(day_of("date_result").alias("result_date"), "test_id")
             .agg(F.count("*").alias("n_results"), F.count_if(is_abnormal()).alias("n_abnormal"))
         )
-        parts = _with_stored_rows(arrived, draft, DAILY_COUNTS, key)
-        totals = parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
-        return draft.upsert(DAILY_COUNTS, totals, key)
 
-    return runner.start(DAILY_COUNTS, first_sightings, warehouse, update, interval)
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_results", "n_abnormal"))
+        return parts.groupBy(*DAILY_COUNTS.key).agg(*sums)
+
+    return runner.start_merging(
+        DAILY_COUNTS, first_sightings, warehouse, summarise, add_up, interval
+    )
 
 
 def track_latest_values(
@@ -73,19 +75,15 @@ def track_latest_values(
 
     Results compete by their own time, so a late old one never replaces a newer one.
     """
-    key = ["idpat", "test_id"]
 
-    def latest(results: DataFrame, *per: str) -> DataFrame:
-        return results.groupBy(*per).agg(latest_result().alias("best")).select(*per, "best.*")
+    def summarise(batch: DataFrame) -> DataFrame:
+        return latest(with_order(readings(batch), source["lab_demands"], "idpat"))
 
-    def update(draft: Draft, batch: DataFrame) -> int:
-        arrived = checkpoint(
-            latest(with_order(readings(batch), source["lab_demands"], "idpat"), *key)
-        )
-        rivals = _with_stored_rows(arrived, draft, LATEST_VALUES, key)
-        return draft.upsert(LATEST_VALUES, latest(rivals, *key), key)
+    def latest(results: DataFrame) -> DataFrame:
+        best = results.groupBy(*LATEST_VALUES.key).agg(latest_result().alias("best"))
+        return best.select(*LATEST_VALUES.key, "best.*")
 
-    return runner.start(LATEST_VALUES, lab_results, warehouse, update, interval)
+    return runner.start_merging(LATEST_VALUES, lab_results, warehouse, summarise, latest, interval)
 
 
 def track_abnormal_episodes(
@@ -105,10 +103,10 @@ def track_abnormal_episodes(
     if quiet_days < 1:
         raise ValueError("quiet_days must be at least 1, as a day's results are merged at once")
 
-    def update(draft: Draft, batch: DataFrame) -> int:
-        abnormal = lookup(readings(batch), known_tests(source["dict_lab_concepts"]), "test_id")
-        days = checkpoint(
-            with_order(abnormal.where(is_abnormal()), source["lab_demands"], "idpat")
+    def summarise(batch: DataFrame) -> DataFrame:
+        tested = lookup(readings(batch), known_tests(source["dict_lab_concepts"]), "test_id")
+        return (
+            with_order(tested.where(is_abnormal()), source["lab_demands"], "idpat")
             .groupBy("idpat", day_of("date_result").alias("day"))
             .agg(
                 F.min("date_result").alias("first_time"),
@@ -118,10 +116,11 @@ def track_abnormal_episodes(
             )
             .drop("day")
         )
-        pieces = _with_stored_rows(days, draft, ABNORMAL_EPISODES, ["idpat"])
-        return draft.upsert(ABNORMAL_EPISODES, _fused(pieces, timedelta(quiet_days)), ["idpat"])
 
-    return runner.start(ABNORMAL_EPISODES, lab_results, warehouse, update, interval)
+    fuse = partial(_fused, quiet=timedelta(quiet_days))
+    return runner.start_merging(
+        ABNORMAL_EPISODES, lab_results, warehouse, summarise, fuse, interval
+    )
 
 
 def match_orders_with_results(
@@ -157,15 +156,7 @@ def match_orders_with_results(
             F.max("date_result").alias("last_time"),
         )
     )
-    return runner.start_upserts(ORDER_STATUS, matches, ["demand_id"], warehouse, interval)
-
-
-def _with_stored_rows(arrived: DataFrame, draft: Draft, table: str, key: list[str]) -> DataFrame:
-    """``arrived`` together with the stored rows of the keys that it touches."""
-    if table not in draft.tables:
-        return arrived
-    stored = draft.read_keys(table, arrived.select(*key))
-    return arrived.unionByName(stored.select(*arrived.columns))
+    return runner.start(ORDER_STATUS.name, matches, warehouse, ORDER_STATUS.upsert, interval)
 
 
 def _fused(pieces: DataFrame, quiet: timedelta) -> DataFrame:

@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from careloom.clinical.facts import LabLookups, measurement_rows
 from careloom.extracts.stays import STAY_KEY, envelope, stay_fragments
 from careloom.plans import clinical_steps
-from careloom.plans.jobs import run_vocabulary_load
 from careloom.plans.vocabulary_steps import load_catalog, seed_standard_vocabularies
 from careloom.session import run_together
 from careloom.site import BLOCKLIST, Blocklist
 from careloom.sources.hospital import HospitalSource
+from careloom.sources.keyed_table import KeyedTable
 from careloom.sources.warehouse import Draft, Warehouse
 from careloom.streaming import runner
 from careloom.vocabulary import catalog
 
-CURRENT_STAYS = "current_stays"
+CURRENT_STAYS = KeyedTable("current_stays", STAY_KEY)
 
 
 def prepare_measurement_load(
@@ -26,13 +26,14 @@ def prepare_measurement_load(
 
     Prepare again, and restart the stream, to take in newer orders, visits or mappings.
     """
-    before = warehouse.latest()
-    release, visits = run_together(
+    seed_standard_vocabularies(warehouse, source)
+    draft = warehouse.draft()
+    visits, _ = run_together(
         source.spark,
-        lambda: run_vocabulary_load(source, warehouse, catalog.LAB_VOCABULARIES),
-        lambda: clinical_steps.known_visits(before, source, blocklist),
+        lambda: clinical_steps.known_visits(draft, source, blocklist),
+        lambda: load_catalog(draft, source, catalog.LAB_VOCABULARIES),
     )
-    return clinical_steps.lab_lookups(release, source, visits)
+    return clinical_steps.lab_lookups(draft.publish(), source, visits)
 
 
 def load_measurements(
@@ -76,4 +77,4 @@ def track_stays(
         .groupBy(*STAY_KEY)
         .agg(*envelope(), F.count("*").alias("n_fragments"))
     )
-    return runner.start_upserts(CURRENT_STAYS, stays, STAY_KEY, warehouse, interval)
+    return runner.start(CURRENT_STAYS.name, stays, warehouse, CURRENT_STAYS.upsert, interval)

@@ -1,14 +1,16 @@
 """Reading an inbox of Parquet files as a stream, and applying each batch exactly once."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from careloom.schemas import SOURCE_SCHEMAS
+from careloom.scratch import checkpoint
 from careloom.sources import files
+from careloom.sources.keyed_table import KeyedTable
 from careloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,13 +78,21 @@ def start(
         return writer.start()
 
 
-def start_upserts(
-    table: str, updates: DataFrame, key: Sequence[str], warehouse: Warehouse, interval: str | None
+def start_merging(
+    table: KeyedTable,
+    stream: DataFrame,
+    warehouse: Warehouse,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    interval: str | None,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by writing the rows that each batch changes."""
-    return start(
-        table, updates, warehouse, lambda draft, batch: draft.upsert(table, batch, key), interval
-    )
+    """Keep ``table`` by merging each batch's summary with the stored rows of the same keys."""
+
+    def update(draft: Draft, batch: DataFrame) -> int:
+        arrived = checkpoint(summarise(batch))
+        return table.upsert(draft, merge(arrived.unionByName(table.stored_for(draft, arrived))))
+
+    return start(table.name, stream, warehouse, update, interval)
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every query with an exact result equals its plain SQL, on sample data and on messy data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from careloom.analytics import plain_sql as analytics_sql
@@ -12,9 +14,11 @@ from careloom.plans import plain_sql as load_sql
 from careloom.plans import queries as loads
 from careloom.quality import plain_sql as quality_sql
 from careloom.quality import queries as quality
+from careloom.scratch import checkpoint
 from careloom.vocabulary import plain_sql as vocabulary_sql
 from careloom.vocabulary import queries as vocabulary
 from tests.comparison import assert_matches_sql, rows_of
+from tests.fixtures import SPREAD_OUT, configured
 
 EXACT = {
     extracts.extract_patients: extract_sql.PATIENT_EXTRACT,
@@ -85,21 +89,34 @@ EXACT_BUT_FOR_IDS = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir"])
-def source_dir(request):
-    if request.param == "messy_dir":
-        request.getfixturevalue("spread_out")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
+def source_dir(request, spark):
+    with configured(spark, SPREAD_OUT if request.param == "messy_dir" else {}):
+        yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, source_dir):
+    """The selected queries' results. They run side by side, as one alone leaves most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
+
+    def run(query):
+        return checkpoint(query(spark, source_dir))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = {query: pool.submit(run, query) for query in selected}
+    return lambda query: running[query].result()
 
 
 @pytest.mark.parametrize("query", EXACT)
-def test_query_equals_its_sql(spark, source_dir, query):
-    assert_matches_sql(query(spark, source_dir), source_dir, EXACT[query])
+def test_query_equals_its_sql(result_of, source_dir, query):
+    assert_matches_sql(result_of(query), source_dir, EXACT[query])
 
 
 @pytest.mark.parametrize("query", EXACT_BUT_FOR_IDS)
-def test_facts_equal_their_sql_and_are_numbered_without_gaps(spark, source_dir, query):
-    facts = query(spark, source_dir)
+def test_facts_equal_their_sql_and_are_numbered_without_gaps(result_of, source_dir, query):
+    facts = result_of(query)
     id_column = facts.columns[0]
     assert_matches_sql(facts.drop(id_column), source_dir, EXACT_BUT_FOR_IDS[query])
     ids = [fact_id for (fact_id,) in rows_of(facts, id_column)]

@@ -7,6 +7,7 @@ from careloom import HospitalSource, Warehouse
 from careloom.cli import QUERIES, build_parser, main
 from careloom.schemas import TARGET_SCHEMAS
 from careloom.sources.database import connect, read_table, write_table
+from careloom.streaming.loads import CURRENT_STAYS
 from tests.comparison import rows_of
 
 
@@ -65,4 +66,4 @@ def test_stream_catches_up_and_ends(spark, small_dir, tmp_path):
     HospitalSource(spark, small_dir)["rss"].write.parquet(str(tmp_path / "inbox" / "rss"))
     folders = ["--inbox-dir", tmp_path / "inbox", "--source-dir", small_dir]
     run("stream", "current_stays", *folders, "--target-dir", tmp_path / "target")
-    assert Warehouse(spark, tmp_path / "target").read("current_stays").count() == 5
+    assert CURRENT_STAYS.read(Warehouse(spark, tmp_path / "target").latest()).count() == 5

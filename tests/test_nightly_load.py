@@ -213,6 +213,21 @@ def test_single_fact_load_uses_the_stored_visits(loaded, warehouse, source_with)
     assert rows_of(facts_per_visit(release)) == rows_of(facts_per_visit(loaded))
 
 
+def test_visits_loaded_without_persons_keep_consistent_ids(spark, source, source_with, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "visits")
+    jobs.run_visit_load(source, warehouse)
+    # The new patient sorts first, which would shift every rank.
+    later = source_with(
+        rss=[("P0", "T0", None, None, None), ("P1", "T1", None, None, None)],
+        rum=[("P0", *[None] * 8)],
+    )
+    visits = jobs.run_visit_load(later, warehouse, truncate=False).read("visit_occurrence")
+    persons = dict(rows_of(visits, "visit_source_value", "person_id"))
+    assert (persons["S1"], persons["T1"], persons["T0"]) == (1, 1, 4)
+    with pytest.raises(ValueError, match="loaded without person"):
+        jobs.run_person_load(later, warehouse, truncate=False)
+
+
 def test_unusable_keys_are_quarantined(loaded, warehouse, source_with):
     release = run(source_with(**BAD_KEYS), warehouse)
     assert rows_of(release.read("quarantined_rum"), "reason") == [("patient_null",)]

@@ -16,7 +16,7 @@ def test_delivery_widens_known_stays_and_inserts_new_ones(spark, tmp_path):
     merge(grows=(FIRST, SECOND), same=(FIRST, THIRD), undated=(None, None), absent=(FIRST, FIRST))
     delivery = dict.fromkeys(["grows", "same", "undated", "new"], (THIRD, SECOND))
     release = merge(**delivery)
-    assert rows_of(release.read(STAYS).drop("idpat")) == [
+    assert rows_of(STAYS.read(release).drop("idpat")) == [
         ("absent", FIRST, FIRST),
         ("grows", FIRST, THIRD),
         ("new", SECOND, THIRD),
@@ -30,4 +30,4 @@ def test_delivery_widens_known_stays_and_inserts_new_ones(spark, tmp_path):
     ]
     again = merge(**delivery)
     assert again.read_written(STAY_CHANGES).isEmpty()
-    assert rows_of(again.read(STAYS)) == rows_of(release.read(STAYS))
+    assert rows_of(STAYS.read(again)) == rows_of(STAYS.read(release))

@@ -7,6 +7,7 @@ from careloom import Warehouse
 from careloom.schemas import LONG, TARGET_SCHEMAS, TEXT, literal_table, schema_of
 from careloom.scratch import fresh_folder, shared_folder
 from careloom.session import run_together
+from careloom.sources.keyed_table import KeyedTable
 from tests.comparison import rows_of
 
 
@@ -94,15 +95,15 @@ def test_unwritten_tables_are_empty_if_known_and_otherwise_an_error(warehouse):
 
 def test_upserts_supersede_all_rows_of_a_key_and_are_folded(warehouse, notes):
     changes = [[(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [], [(3, "e")], [(2, "f")], [(1, "g")]]
-    expected = {}
+    table, expected = KeyedTable("note", ["note_id"], max_folders=3), {}
     for change in changes:
         draft = warehouse.draft()
-        draft.upsert("note", notes(*change), ["note_id"], max_folders=3)
+        table.upsert(draft, notes(*change))
         release = draft.publish()
         expected |= {key: [row for row in change if row[0] == key] for key, _ in change}
-        assert rows_of(release.read("note")) == sorted(sum(expected.values(), []))
-        assert len(release.paths("note")) <= 3
-    assert rows_of(release.read_keys("note", notes((2, "")))) == [(2, "f")]
+        assert rows_of(table.read(release)) == sorted(sum(expected.values(), []))
+        assert len(release.paths(table.log)) <= 3
+    assert rows_of(table.stored_for(release, notes((2, "")))) == [(2, "f")]
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
