@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from careloom.extracts.labs import with_order
+from careloom.extracts.labs import with_stay
 from careloom.operators.joins import lookup
 from careloom.schemas import DATE, LONG, TEXT, conform, schema_of
 
@@ -39,7 +39,7 @@ def stay_documents(
     coded = diag.where(F.isnotnull("sej") & F.isnotnull("diag"))
     diagnoses = coded.groupBy("sej").agg(listed.alias("diagnoses"))
     volumes = (
-        with_order(lab_results.groupBy("demand_id").count(), lab_demands, "sej")
+        with_stay(lab_results.groupBy("demand_id").count(), lab_demands)
         .groupBy("sej")
         .agg(F.sum("count").alias("n_lab_results"))
     )

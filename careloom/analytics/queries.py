@@ -9,7 +9,7 @@ from careloom.analytics import conditions, documents, labs, patients, sketches,
 from careloom.extracts.conditions import conditions_per
 from careloom.extracts.patients import birth_dates
 from careloom.extracts.stays import dated_stays, stay_envelopes
-from careloom.operators.joins import lookup
+from careloom.operators.joins import salted_lookup
 from careloom.quality.audits import unit_usage
 from careloom.scratch import fresh_folder, materialize
 from careloom.site import BLOCKLIST, PLACEHOLDER_PATIENT, Blocklist
@@ -235,7 +235,7 @@ def patient_review_sample(
     sampled = drawn.where("is_sampled").select("idpat")
     Warehouse(spark, target_dir).save(
         **{
-            f"sampled_{table}": lookup(rows, sampled, "idpat", "left_semi")
+            f"sampled_{table}": salted_lookup(rows, sampled, "idpat", "left_semi")
             for table, rows in records.items()
         }
     )

@@ -22,7 +22,7 @@ def observation_periods(
         F.min(day).alias("first_result"), F.max(day).alias("last_result")
     )
     per_stay = (
-        labs.with_order(per_order, lab_demands, "sej")
+        labs.with_stay(per_order, lab_demands)
         .groupBy("sej")
         .agg(F.min("first_result").alias("first_result"), F.max("last_result").alias("last_result"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.extracts.stays import STAY_KEY
 from careloom.functions.dates import repair_interval
-from careloom.operators.joins import lookup, unseen
+from careloom.operators.joins import lookup, salted_lookup, unseen
 from careloom.operators.sequences import number_rows, scan_in_order
 from careloom.schemas import as_target
 from careloom.scratch import materialize
@@ -30,9 +30,9 @@ def number_stays(stays: DataFrame, *, after: int = 0) -> DataFrame:
     return number_rows(stays, "visit_occurrence_id", order=STAY_KEY, after=after)
 
 
-def with_person(stays: DataFrame, person_keys: DataFrame) -> DataFrame:
+def with_person(numbered_stays: DataFrame, person_keys: DataFrame) -> DataFrame:
     """Add ``person_id``. A stay whose patient is no person is kept, with null."""
-    return lookup(stays, person_keys, "idpat", "left")
+    return salted_lookup(numbered_stays, person_keys, "idpat", "left")
 
 
 def visit_keys(visit_occurrence: DataFrame) -> DataFrame:

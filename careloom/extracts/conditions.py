@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import lookup
+from careloom.operators.joins import salted_lookup
 from careloom.scratch import materialize
 from careloom.sources.hospital import HospitalSource
 from careloom.vocabulary.code_maps import code_conditions
@@ -16,4 +16,4 @@ def conditions_per(key: str, source: HospitalSource) -> DataFrame:
     """
     conditions = materialize(code_conditions(*source.concept_graph()))
     coded = source["diag"].where(F.isnotnull(key)).select(key, "diag")
-    return lookup(coded, conditions, "diag").select(key, "condition_concept_id").distinct()
+    return salted_lookup(coded, conditions, "diag").select(key, "condition_concept_id").distinct()

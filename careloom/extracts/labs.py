@@ -1,14 +1,14 @@
 """Lab results joined to their order and to the dictionaries of tests and units.
 
 ``lab_results`` is by far the largest table, and the standing order for control samples holds a
-good part of it. Every join to the orders therefore goes through ``lookup``.
+good part of it. Every join of results to orders is therefore salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.labs import is_finite
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, salted_lookup
 
 
 def results_of(lab_results: DataFrame) -> DataFrame:
@@ -32,9 +32,13 @@ def known_units(dict_lab_units: DataFrame) -> DataFrame:
 
 
 def with_order(results: DataFrame, lab_demands: DataFrame, column: str) -> DataFrame:
-    """Add the order's ``idpat`` or ``sej``, keeping only the rows whose order has one."""
-    orders = orders_of(lab_demands).where(F.isnotnull(column)).select("demand_id", column)
-    return lookup(results, orders, "demand_id")
+    """Add the order's ``idpat`` or ``sej``, keeping only the results whose order has one."""
+    return salted_lookup(results, _orders_having(column, lab_demands), "demand_id")
+
+
+def with_stay(order_summaries: DataFrame, lab_demands: DataFrame) -> DataFrame:
+    """Add ``sej`` to results that are already aggregated by order, so that no order is hot."""
+    return order_summaries.join(_orders_having("sej", lab_demands), "demand_id")
 
 
 def with_unit_names(lab_results: DataFrame, dict_lab_units: DataFrame) -> DataFrame:
@@ -50,4 +54,9 @@ def described_results(
 
     The orders come first, so that the rows are still narrow when they are shuffled.
     """
-    return lookup(lookup(lookup(results, orders, "demand_id"), tests, "test_id"), units, "unit_id")
+    ordered = salted_lookup(results, orders, "demand_id")
+    return lookup(lookup(ordered, tests, "test_id"), units, "unit_id")
+
+
+def _orders_having(column: str, lab_demands: DataFrame) -> DataFrame:
+    return orders_of(lab_demands).where(F.isnotnull(column)).select("demand_id", column)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.dates import repair_interval
 from careloom.functions.ordering import first_by
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, salted_lookup
 from careloom.site import Blocklist
 
 STAY_KEY = ["idpat", "sej"]
@@ -90,7 +90,7 @@ def stays_with_wards(stays: DataFrame, rum: DataFrame) -> DataFrame:
 
 def stay_diagnoses(stays: DataFrame, rum: DataFrame, diag: DataFrame) -> DataFrame:
     """Each diagnosis with its stay, if that has a ward segment. The patient is the stay's."""
-    return lookup(diag.drop("idpat"), having_segments(stays, rum), "sej")
+    return salted_lookup(diag.drop("idpat"), having_segments(stays, rum), "sej")
 
 
 def having_segments(stays: DataFrame, rum: DataFrame) -> DataFrame:

@@ -3,13 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.scratch import checkpoint
 
 _ROUTE = "_route"
 
+# A key is salted from this share of the rows, so at most 100 are; a sample of rows finds them.
+_HOT_SHARE = 0.01
+_SAMPLED_SHARE = 0.01
+
 
 def lookup(
     rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -20,18 +24,33 @@ def lookup(
     later step counts on its partitioning. A plain join therefore loses the protection,
     silently, when ``parents`` is an aggregate on the key or when an aggregate on the key
     follows. Joining on the key and its hash gives the same rows under a partitioning that no
-    other step shares. Nothing is hinted, so a small side is still broadcast by its size.
+    other step shares.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if _will_be_broadcast(parents):
+        return rows.join(parents, keys, how)
     for key in keys:
         if rows.schema[key].simpleString() != parents.schema[key].simpleString():
             raise TypeError(f"The join key {key} must have the same type on both sides")
     route = F.xxhash64(*keys)
-    return (
-        rows.withColumn(_ROUTE, route)
-        .join(parents.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
-        .drop(_ROUTE)
-    )
+    return _join_by_route(rows, route, parents, route, keys, how)
+
+
+def salted_lookup(rows: DataFrame, parents: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` that spreads the hottest keys itself, whatever Spark's skew thresholds.
+
+    Rows with a hot or null key are salted by the partition they were read from, which is the
+    same when a task is run again, and only the parents of hot keys are copied. Finding those
+    keys takes a pass over the key column, so use it where ``rows`` come straight from storage.
+    """
+    if _will_be_broadcast(parents):
+        return rows.join(parents, on, how)
+    sample = rows.select(on).dropna().sample(_SAMPLED_SHARE, seed=0)
+    is_hot = F.col(on).isin(sample.freqItems([on], _HOT_SHARE).first()[0])
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(is_hot | F.isnull(on), F.spark_partition_id() % n_salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    return _join_by_route(rows, salt, parents, every_salt, [on], how)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -76,3 +95,24 @@ def surplus(rows: DataFrame, stored: DataFrame, *, chunk_size: int = 10_000) ->
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
         .select(*columns)
     )
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Such a join shuffles nothing, so no key is hot, and it is fastest on the bare key.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= threshold
+
+
+def _join_by_route(
+    rows: DataFrame,
+    row_route: Column,
+    parents: DataFrame,
+    parent_route: Column,
+    keys: Sequence[str],
+    how: str,
+) -> DataFrame:
+    routed = parents.withColumn(_ROUTE, parent_route)
+    return rows.withColumn(_ROUTE, row_route).join(routed, [*keys, _ROUTE], how).drop(_ROUTE)

@@ -64,7 +64,7 @@ def misdated_results(
     """The stays with results dated before admission, after discharge or before birth."""
     per_order = lab_results.groupBy("demand_id", day_of("date_result").alias("day")).count()
     per_day = (
-        labs.with_order(per_order, lab_demands, "sej")
+        labs.with_stay(per_order, lab_demands)
         .groupBy("sej", "day")
         .agg(F.sum("count").alias("count"))
     )

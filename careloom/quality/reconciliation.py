@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.extracts import labs
 from careloom.functions.dates import month_of
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, salted_lookup
 from careloom.scratch import materialize
 
 LOADED = "loaded"
@@ -39,7 +39,7 @@ def diagnosis_fates(
 
     The last three arguments are the results of the three functions above.
     """
-    rows = lookup(diag, stays, "sej", "left")
+    rows = salted_lookup(diag, stays, "sej", "left")
     rows = lookup(lookup(rows, codes, "diag", "left"), types, "rsstypediagnostic", "left")
     no_procedure = F.col("procedure_targets") == 0
     fate = (
@@ -71,7 +71,7 @@ def order_linkage(lab_demands: DataFrame, sole_stays: DataFrame, rum: DataFrame)
         .when(F.col("idpat") != F.col("owner"), "other_patient")
         .otherwise("linked")
     )
-    orders = lookup(labs.orders_of(lab_demands), visits, "sej", "left")
+    orders = salted_lookup(labs.orders_of(lab_demands), visits, "sej", "left")
     return orders.select("demand_id", linkage.alias("linkage"))
 
 

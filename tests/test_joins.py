@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import lookup, matching, surplus, unseen
+from careloom.operators.joins import lookup, matching, salted_lookup, surplus, unseen
 from careloom.schemas import INT, LONG, TEXT, literal_table, schema_of
 from careloom.scratch import materialize
 from tests.comparison import rows_of
@@ -35,14 +35,26 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_join(tables, how):
+@pytest.mark.parametrize("join", [lookup, salted_lookup])
+def test_lookups_equal_a_join(spread_out, tables, join, how):
     rows, parents = tables
-    assert rows_of(lookup(rows, parents, "key", how)) == rows_of(rows.join(parents, "key", how))
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    assert rows_of(join(rows, parents, "key", how)) == rows_of(rows.join(parents, "key", how))
 
 
-def test_lookup_refuses_keys_that_would_hash_differently(spark, tables):
+def test_lookup_refuses_keys_that_would_hash_differently(spread_out, tables):
     with pytest.raises(TypeError, match="same type"):
-        lookup(tables[0], literal_table(spark, [(1,)], schema_of(key=INT)), "key")
+        lookup(tables[0], literal_table(spread_out, [(1,)], schema_of(key=INT)), "key")
+
+
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark):
+    key = F.when(F.rand(1) < 1 / 3, 0).when(F.rand(2) < 1 / 2, F.col("id")).alias("id")
+    facts = spark.range(0, 60_000, numPartitions=32).select(key)
+    with configured(spark, {**SKEW_IN_THE_SMALL, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(facts, spark.range(60_000), "id", "left")
+        sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert sizes.total() == 60_000
+    assert max(sizes.values()) < 60_000 / 8
 
 
 def test_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, capsys):
