@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from careloom.extracts import labs
 from careloom.functions.dates import day_of
 from careloom.operators.intervals import merge_intervals
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, salted_lookup
 from careloom.operators.sequences import scan_in_order
+from careloom.scratch import materialize
 
 
 def ward_segments(rum: DataFrame) -> DataFrame:
@@ -80,21 +81,20 @@ def results_by_ward(
     The ward is settled per stay and day beforehand. That turns a range join into an equi-join,
     which can neither multiply results nor compare each with all segments of a long stay.
     """
-    day = day_of("date_result")
-    first_day, last_day = lab_results.agg(F.min(day), F.max(day)).first()
-    # No result lies outside these days, so an open-ended segment need not be spelled out further.
-    start = F.greatest("start_date", F.lit(first_day))
-    end = F.least("end_date", F.lit(last_day))
+    # Only the days between a stay's first and last result matter, so a segment that was left
+    # open until the year 9999 costs no more than any other.
+    start, end = F.greatest("start_date", "first_result"), F.least("end_date", "last_result")
+    periods = labs.result_periods(lab_results, lab_demands).where(F.isnotnull("first_result"))
     precedence = F.struct(-F.unix_date("start_date"), -F.unix_date("end_date"), "ward")
-    ward_days = (
-        segments.distinct()
+    ward_days = materialize(
+        lookup(segments.distinct(), periods, "sej")
         .where(start <= end)
         .withColumn("day", F.explode(F.sequence(start, end)))
         .groupBy("sej", "day")
         .agg(F.min(precedence)["ward"].alias("ward"))
     )
-    orders = labs.orders_of(lab_demands)
-    results = lookup(labs.results_of(lab_results), orders, "demand_id").withColumn("day", day)
-    return lookup(results, ward_days, ["sej", "day"], "left").select(
+    results = labs.results_of(lab_results).withColumn("day", day_of("date_result"))
+    ordered = salted_lookup(results, labs.orders_of(lab_demands), "demand_id")
+    return lookup(ordered, ward_days, ["sej", "day"], "left").select(
         "demand_id", "test_id", "date_result", "sej", "ward"
     )

@@ -18,6 +18,7 @@ from careloom.extracts import queries as extracts
 from careloom.models import queries as models
 from careloom.plans import queries as loads
 from careloom.plans import transfers
+from careloom.plans.jobs import run_vocabulary_upgrade
 from careloom.quality import queries as quality
 from careloom.schemas import SOURCE_SCHEMAS, TARGET_SCHEMAS
 from careloom.session import build_session
@@ -70,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per query, with the query's own parameters as options, and three more."""
+    """The operating commands, then one per query with the query's own parameters as options."""
     parser = argparse.ArgumentParser(prog="careloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -99,6 +100,10 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--tables", nargs="+", default=list(TARGET_SCHEMAS))
     publish.add_argument("--batch-size", type=int, default=BATCH_SIZE)
 
+    upgrade = add("upgrade", _upgrade, _upgrade)
+    upgrade.add_argument("--source-dir", required=True)
+    upgrade.add_argument("--target-dir", required=True)
+
     stream = add("stream", _stream, _stream)
     stream.add_argument("name", choices=STREAMS)
     for option in ("--inbox-dir", "--source-dir", "--target-dir"):
@@ -182,6 +187,11 @@ def _publish(
     transfers.publish_tables(release, database, destinations, batch_size=batch_size)
 
 
+def _upgrade(spark: SparkSession, source_dir: str, target_dir: str) -> None:
+    """Move the warehouse to the source's edition of the standard vocabularies."""
+    run_vocabulary_upgrade(HospitalSource(spark, source_dir), Warehouse(spark, target_dir))
+
+
 def _stream(
     spark: SparkSession,
     name: str,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from careloom.extracts import labs
 from careloom.extracts.stays import principal_diagnoses, stay_wards
-from careloom.functions.dates import day_of
 from careloom.operators.intervals import merge_intervals
 from careloom.operators.joins import lookup
 
@@ -17,15 +16,7 @@ def observation_periods(
     stays: DataFrame, lab_demands: DataFrame, lab_results: DataFrame
 ) -> DataFrame:
     """Per patient, the span from the first to the last date of any stay or of its results."""
-    day = day_of("date_result")
-    per_order = lab_results.groupBy("demand_id").agg(
-        F.min(day).alias("first_result"), F.max(day).alias("last_result")
-    )
-    per_stay = (
-        labs.with_stay(per_order, lab_demands)
-        .groupBy("sej")
-        .agg(F.min("first_result").alias("first_result"), F.max("last_result").alias("last_result"))
-    )
+    per_stay = labs.result_periods(lab_results, lab_demands)
     first = F.min(F.least("start_date", "end_date", "first_result"))
     last = F.max(F.greatest("start_date", "end_date", "last_result"))
     return (

@@ -7,6 +7,7 @@ good part of it. Every join of results to orders is therefore salted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions.dates import day_of
 from careloom.functions.labs import is_finite
 from careloom.operators.joins import lookup, salted_lookup
 
@@ -41,6 +42,19 @@ def with_stay(order_summaries: DataFrame, lab_demands: DataFrame) -> DataFrame:
     return order_summaries.join(_orders_having("sej", lab_demands), "demand_id")
 
 
+def result_periods(lab_results: DataFrame, lab_demands: DataFrame) -> DataFrame:
+    """Per ``sej``, the days of its ``first_result`` and its ``last_result``."""
+    day = day_of("date_result")
+    per_order = lab_results.groupBy("demand_id").agg(
+        F.min(day).alias("first_result"), F.max(day).alias("last_result")
+    )
+    return (
+        with_stay(per_order, lab_demands)
+        .groupBy("sej")
+        .agg(F.min("first_result").alias("first_result"), F.max("last_result").alias("last_result"))
+    )
+
+
 def with_unit_names(lab_results: DataFrame, dict_lab_units: DataFrame) -> DataFrame:
     """The results that have a test, a finite value and a named unit, with that ``unit_name``."""
     results = results_of(lab_results).where(F.isnotnull("test_id") & is_finite("value"))

@@ -1,7 +1,7 @@
 """Steps that fill the clinical tables of a draft.
 
-Every step adds only what its table lacks. A full refresh is the same step after
-its table has been emptied, so both modes share one code path.
+Every step adds only what its table lacks. A full refresh is the same step on a table that has
+been emptied, so both modes share one code path.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +25,7 @@ from careloom.operators.joins import surplus
 from careloom.operators.sequences import number_rows
 from careloom.quality.keys import key_violations, require_empty
 from careloom.schemas import FACT_TABLES, as_target
-from careloom.scratch import materialize_together
+from careloom.scratch import checkpoint, materialize_together
 from careloom.session import run_together
 from careloom.site import Blocklist
 from careloom.sources.hospital import HospitalSource
@@ -58,9 +58,9 @@ def new_patients(release: Release, source: HospitalSource) -> DataFrame:
 
 def load_persons(draft: Draft, numbered_patients: DataFrame) -> None:
     """Add persons. A stored person never changes, whatever later records say."""
-    persons = person_rows(numbered_patients, _code_map(draft, catalog.GENDER))
-    ids = draft.read("person").select("person_id").union(numbered_patients.select("person_id"))
-    require_empty(key_violations(ids, "person_id"), "Null or repeated person ids")
+    persons = checkpoint(person_rows(numbered_patients, _code_map(draft, catalog.GENDER)))
+    everyone = draft.read("person").unionByName(persons)
+    require_empty(key_violations(everyone, "person_id"), "Null or repeated person ids")
     draft.append("person", persons)
 
 
@@ -166,11 +166,15 @@ def _load_diagnosis_facts(
         diagnosis_routes(codes, concept, draft.read("concept_relationship")),
         _code_map(draft, catalog.DIAGNOSIS_TYPES),
     )
-    rows = {
-        "condition_occurrence": facts.condition_rows(source["diag"], visits, routes, statuses),
-        "procedure_occurrence": facts.procedure_rows(source["diag"], visits, routes),
+    builders = {
+        "condition_occurrence": partial(facts.condition_rows, status_map=statuses),
+        "procedure_occurrence": facts.procedure_rows,
     }
-    run_together(draft.spark, *(partial(_add_missing, draft, name, rows[name]) for name in tables))
+
+    def load(table: str) -> None:
+        _add_missing(draft, table, builders[table](source["diag"], visits, routes))
+
+    run_together(draft.spark, *(partial(load, table) for table in tables))
 
 
 def _load_measurements(draft: Draft, source: HospitalSource, visits: DataFrame) -> None:

@@ -20,6 +20,7 @@ from careloom.site import BLOCKLIST, Blocklist
 from careloom.sources.hospital import HospitalSource
 from careloom.sources.warehouse import Draft, Release, Warehouse
 from careloom.vocabulary import catalog
+from careloom.vocabulary.editions import upgraded_concepts, upgraded_edges
 
 _FACT_VOCABULARIES = {
     "condition_occurrence": catalog.DIAGNOSIS_VOCABULARIES,
@@ -61,6 +62,7 @@ def run_nightly_load(
         _unless_written(draft, ["visit_occurrence"], steps.new_stays, source, blocklist),
         _unless_written(draft, VOCABULARY_TABLES, load_catalog, source),
         _unless_written(draft, quarantine, Draft.overwrite_all, quarantine),
+        source.require_columns,
     )
     if patients is not None:
         steps.load_persons(draft, patients)
@@ -91,6 +93,20 @@ def run_registration(source: HospitalSource, warehouse: Warehouse, offer: catalo
     return draft.publish()
 
 
+def run_vocabulary_upgrade(source: HospitalSource, warehouse: Warehouse) -> Release:
+    """Take over the source's edition of the standard vocabularies, keeping all local concepts.
+
+    Stored facts follow its mappings from the next refresh on.
+    """
+    seed_standard_vocabularies(warehouse, source)
+    stored = warehouse.latest()
+    concept, edges = source.concept_graph()
+    return warehouse.save(
+        concept=upgraded_concepts(stored.read("concept"), concept),
+        concept_relationship=upgraded_edges(stored.read("concept_relationship"), edges),
+    )
+
+
 def run_person_load(
     source: HospitalSource, warehouse: Warehouse, *, truncate: bool = True, strict: bool = False
 ) -> Release:

@@ -41,6 +41,14 @@ class HospitalSource:
         """This source with some tables taken from elsewhere, such as mappings from CSV files."""
         return HospitalSource(self.spark, self.folder, {**self.replacements, **tables})
 
+    def require_columns(self) -> None:
+        """Fail if a table's files lack a declared column, which Parquet would read as all null."""
+        for table, schema in SOURCE_SCHEMAS.items():
+            if table in self and table not in self.replacements:
+                stored = map(str.lower, self.spark.read.parquet(self.path_of(table)).columns)
+                if missing := set(schema.names).difference(stored):
+                    raise ValueError(f"{self.path_of(table)} lacks the columns {sorted(missing)}")
+
     def version(self) -> str | None:
         """A text that changes whenever a table's files do.
 

@@ -24,7 +24,8 @@ def prepare_measurement_load(
 ) -> LabLookups:
     """Register the lab vocabularies, and resolve orders, tests and units once for all batches.
 
-    Prepare again, and restart the stream, to take in newer orders, visits or mappings.
+    The stream skips a result whose order was not known by now, and leaves it to the next nightly
+    load. Prepare again, and restart the stream, to take in newer orders, visits or mappings.
     """
     seed_standard_vocabularies(warehouse, source)
     draft = warehouse.draft()

@@ -36,6 +36,7 @@ def configured(spark, settings):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",

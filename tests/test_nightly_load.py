@@ -3,6 +3,7 @@
 import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +208,22 @@ def test_person_refresh_empties_what_points_to_persons(source, loaded, warehouse
         assert release.describe(table).folders == loaded.describe(table).folders
 
 
+def test_renamed_source_column_stops_the_load(loaded, warehouse, source_with):
+    source = source_with()
+    path = source.path_of("lab_results")
+    pq.write_table(pq.read_table(path).rename_columns({"value": "amount"}), path)
+    with pytest.raises(ValueError, match=r"lab_results.* lacks the columns \['value'\]"):
+        run(source, warehouse)
+    assert warehouse.latest().number == loaded.number
+
+
+def test_repeated_person_id_stops_the_load(source, loaded, warehouse):
+    damaged = warehouse.save(person=loaded.read("person").withColumn("person_id", F.lit(1)))
+    with pytest.raises(KeyViolationError, match="person ids"):
+        jobs.run_person_load(source, warehouse, truncate=False)
+    assert warehouse.latest().number == damaged.number
+
+
 def test_single_fact_load_uses_the_stored_visits(loaded, warehouse, source_with):
     shifted = source_with(rss=[("P0", "S0", None, None, None)])
     release = jobs.run_fact_load(shifted, warehouse, "procedure_occurrence")

@@ -69,10 +69,13 @@ def test_open_ended_segments_are_not_spelled_out_day_by_day(spark, tmp_path):
     source_dir = write_source(
         tmp_path,
         rum=[("P", f"S{number}", 1, *for_ever, "U1", None, None, None) for number in range(2_000)],
-        lab_demands=[(1, "P", "S1")],
-        lab_results=[(1, 1, 1, moment("2024-01-01 08:00"), 1.0, None)],
+        lab_demands=[(1, "P", "S1"), (2, "P", "S2")],
+        lab_results=[
+            (1, 1, 1, moment("0001-01-02 08:00"), 1.0, None),
+            (2, 1, 1, moment("9999-12-30 08:00"), 1.0, None),
+        ],
     )
-    assert rows_of(analytics.lab_ward_attribution(spark, source_dir), "ward") == [("U1",)]
+    assert rows_of(analytics.lab_ward_attribution(spark, source_dir), "ward") == [("U1",)] * 2
 
 
 def test_values_are_converted_only_where_the_factor_is_evident(spark, tmp_path):
