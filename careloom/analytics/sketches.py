@@ -7,6 +7,7 @@ from careloom.extracts.labs import known_tests, results_of, with_order
 from careloom.functions.dates import month_of
 from careloom.functions.labs import is_finite
 from careloom.operators.sequences import number_rows
+from careloom.session import shuffle_width
 
 # 2^14 HyperLogLog registers err by about 0.8%, and 2^13 theta entries by about 1.1%.
 _HLL_PRECISION = 14
@@ -83,8 +84,13 @@ def ward_overlaps(rum: DataFrame) -> DataFrame:
     last_band = F.lit(wards.count() // _WARDS_PER_TILE)
     first = wards.select("um", "patients", band, F.explode(F.sequence(band, last_band)))
     second = wards.select("um", "patients", F.explode(F.sequence(F.lit(0), band)), band)
+    # A tile is little data but much work, so Spark must not merge tiles by their size.
     tile = ["band_a", "band_b"]
-    pairs = first.toDF("ward_a", "a", *tile).join(second.toDF("ward_b", "b", *tile), tile)
+    pairs = (
+        first.toDF("ward_a", "a", *tile)
+        .repartition(shuffle_width(rum.sparkSession), *tile)
+        .join(second.toDF("ward_b", "b", *tile).hint("shuffle_hash"), tile)
+    )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (

@@ -26,6 +26,7 @@ _HISTORY = {
     "wards": [("rum", "um")],
 }
 _PAIR = ["idpat_a", "idpat_b"]
+_DAYS_IN_A_LIFETIME = 30_000
 
 
 @dataclass(frozen=True)
@@ -163,11 +164,15 @@ def _log_odds(rates: LinkageRates, n_patients: int) -> Column:
         ratio = F.when(agrees, if_same / chance).when(~agrees, (1 - if_same) / (1 - chance))
         return F.zeroifnull(F.log(ratio))
 
+    pairs_each = n_patients / 2
+    # The pair itself must not make its birth date look common, and no date is impossible.
+    others_born = F.greatest(F.col("n_born_that_day") - 2, F.lit(0))
+    birth_chance = F.greatest(others_born / n_patients, F.lit(1 / _DAYS_IN_A_LIFETIME))
     return (
-        math.log(rates.duplicate_share / n_patients)
-        + weight(F.col("same_spelling"), rates.spelling[0], rates.spelling[1] / n_patients)
-        + weight(F.col("n_shared_stays") > 0, rates.stay[0], rates.stay[1] / n_patients)
-        + weight(F.col("same_birth_date"), rates.birth, F.col("n_born_that_day") / (n_patients + 1))
+        math.log(rates.duplicate_share / pairs_each)
+        + weight(F.col("same_spelling"), rates.spelling[0], rates.spelling[1] / pairs_each)
+        + weight(F.col("n_shared_stays") > 0, rates.stay[0], rates.stay[1] / pairs_each)
+        + weight(F.col("same_birth_date"), rates.birth, birth_chance)
         + weight(F.col("same_sex"), *rates.sex)
         + weight(F.col("n_shared_codes") > 0, *rates.code)
         + weight(F.col("n_shared_wards") > 0, *rates.ward)

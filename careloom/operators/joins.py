@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.scratch import checkpoint
+from careloom.session import shuffle_width
 
 _ROUTE = "_route"
 
@@ -47,7 +48,7 @@ def salted_lookup(rows: DataFrame, parents: DataFrame, on: str, how: str = "inne
         return rows.join(parents, on, how)
     sample = rows.select(on).dropna().sample(_SAMPLED_SHARE, seed=0)
     is_hot = F.col(on).isin(sample.freqItems([on], _HOT_SHARE).first()[0])
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_width(rows.sparkSession)
     salt = F.when(is_hot | F.isnull(on), F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return _join_by_route(rows, salt, parents, every_salt, [on], how)
@@ -87,7 +88,7 @@ def surplus(rows: DataFrame, stored: DataFrame, *, chunk_size: int = 10_000) ->
     chunks = (
         owed.where(copies >= chunk_size)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(chunk_size), copies, F.lit(chunk_size))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_chunk", "_copies")
+        .repartition(shuffle_width(rows.sparkSession), "_chunk", "_copies")
         .select(*columns, F.lit(chunk_size).alias("_copies"))
     )
     return (

@@ -40,6 +40,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 

@@ -1,7 +1,6 @@
 """The hospital's tables, read from one folder with their declared schemas."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,22 +8,28 @@ from careloom.schemas import SOURCE_SCHEMAS, conform
 from careloom.sources import files
 
 
-@dataclass(frozen=True)
 class HospitalSource:
     """A folder with a Parquet file or folder ``<table>.parquet`` for each source table.
 
-    ``source["rss"]`` reads a table. A job opens only the tables it uses.
+    ``source["rss"]`` reads a table. Its files are listed once, on first use, so all steps of a
+    job see the same files and a job opens only the tables that it needs.
     """
 
-    spark: SparkSession
-    folder: str
-    replacements: Mapping[str, DataFrame] = field(default_factory=dict)
+    def __init__(
+        self, spark: SparkSession, folder: str, replacements: Mapping[str, DataFrame] | None = None
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.replacements = dict(replacements or {})
+        self._opened = {
+            table: conform(rows, SOURCE_SCHEMAS[table]) for table, rows in self.replacements.items()
+        }
 
     def __getitem__(self, table: str) -> DataFrame:
-        schema = SOURCE_SCHEMAS[table]
-        if table in self.replacements:
-            return conform(self.replacements[table], schema)
-        return self.spark.read.schema(schema).parquet(self.path_of(table))
+        if table not in self._opened:
+            rows = self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path_of(table))
+            self._opened.setdefault(table, rows)
+        return self._opened[table]
 
     def __contains__(self, table: str) -> bool:
         return table in self.replacements or files.exists(self.spark, self.path_of(table))
@@ -41,6 +46,10 @@ class HospitalSource:
         """This source with some tables taken from elsewhere, such as mappings from CSV files."""
         return HospitalSource(self.spark, self.folder, {**self.replacements, **tables})
 
+    def reopened(self) -> "HospitalSource":
+        """This source with the files that its folder holds now."""
+        return self.replacing()
+
     def require_columns(self) -> None:
         """Fail if a table's files lack a declared column, which Parquet would read as all null."""
         for table, schema in SOURCE_SCHEMAS.items():

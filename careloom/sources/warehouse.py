@@ -61,6 +61,7 @@ class Release:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     written: list[str] = field(default_factory=list)
     stream_batches: dict[str, int] = field(default_factory=dict)
+    _opened: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def describe(self, table: str) -> StoredTable:
         """What is recorded about a table. An OMOP table that was never written is empty."""
@@ -85,7 +86,10 @@ class Release:
         schema = _parse_schema(self.describe(table))
         if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Written folders never change, so their files need listing only once.
+        if tuple(paths) not in self._opened:
+            self._opened[tuple(paths)] = self.spark.read.schema(schema).parquet(*paths)
+        return self._opened[tuple(paths)]
 
     def _save(self, path: str) -> None:
         content = {

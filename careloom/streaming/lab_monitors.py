@@ -1,4 +1,7 @@
-"""Live views of the laboratory. See ``runner.start`` for ``interval``."""
+"""Live views of the laboratory. See ``runner.start`` for ``interval``.
+
+Each batch meets the orders and dictionaries as the source folder holds them at that moment.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -50,7 +53,7 @@ def count_daily_results(
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (
-            lookup(batch, known_tests(source["dict_lab_concepts"]), "test_id")
+            lookup(batch, known_tests(source.reopened()["dict_lab_concepts"]), "test_id")
             .groupBy(day_of("date_result").alias("result_date"), "test_id")
             .agg(F.count("*").alias("n_results"), F.count_if(is_abnormal()).alias("n_abnormal"))
         )
@@ -77,7 +80,7 @@ def track_latest_values(
     """
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return latest(with_order(readings(batch), source["lab_demands"], "idpat"))
+        return latest(with_order(readings(batch), source.reopened()["lab_demands"], "idpat"))
 
     def latest(results: DataFrame) -> DataFrame:
         best = results.groupBy(*LATEST_VALUES.key).agg(latest_result().alias("best"))
@@ -104,9 +107,10 @@ def track_abnormal_episodes(
         raise ValueError("quiet_days must be at least 1, as a day's results are merged at once")
 
     def summarise(batch: DataFrame) -> DataFrame:
-        tested = lookup(readings(batch), known_tests(source["dict_lab_concepts"]), "test_id")
+        now = source.reopened()
+        tested = lookup(readings(batch), known_tests(now["dict_lab_concepts"]), "test_id")
         return (
-            with_order(tested.where(is_abnormal()), source["lab_demands"], "idpat")
+            with_order(tested.where(is_abnormal()), now["lab_demands"], "idpat")
             .groupBy("idpat", day_of("date_result").alias("day"))
             .agg(
                 F.min("date_result").alias("first_time"),

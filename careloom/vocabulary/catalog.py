@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from careloom.functions.text import concept_label
 from careloom.operators.joins import union_all
 from careloom.schemas import INT, TEXT, conform, literal_table, schema_of
+from careloom.scratch import materialize
 from careloom.sources.hospital import HospitalSource
 
 _DESCRIPTOR_COLUMNS = {
@@ -185,8 +186,10 @@ def custom_offer(
     ``vocabulary_version``; ``codes`` has ``source_code``, ``source_label`` and ``vocabulary_id``.
     """
     codes = conform(codes, schema_of(**_CODE_COLUMNS, vocabulary_id=TEXT))
+    # A descriptor is often a row of constants, which Spark would fold into a join without a key.
+    descriptors = materialize(conform(descriptors, schema_of(**_DESCRIPTOR_COLUMNS)))
     return Offer(
-        conform(descriptors, schema_of(**_DESCRIPTOR_COLUMNS)).withColumn("batch", F.lit(1)),
+        descriptors.withColumn("batch", F.lit(1)),
         _classified(codes, domain_id, concept_class_id, batch=2),
     )
 
