@@ -11,7 +11,7 @@ from careloom.operators.joins import lookup, union_all
 from careloom.scratch import checkpoint
 
 
-def prevalence(stays: DataFrame, births: DataFrame, stay_conditions: DataFrame) -> DataFrame:
+def prevalence(stays_with_birth: DataFrame, stay_conditions: DataFrame) -> DataFrame:
     """The share of the year's patients who had each condition, by ten-year age band."""
     age = F.year("start_date") - F.year("ddn")
     # As a struct the stratum joins even where the band is null.
@@ -19,7 +19,7 @@ def prevalence(stays: DataFrame, births: DataFrame, stay_conditions: DataFrame)
         F.year("start_date").alias("stay_year"),
         F.when(age >= 0, floor_to_tens(age)).alias("age_band"),
     )
-    started = lookup(stays.where(F.isnotnull("start_date")), births, "idpat")
+    started = stays_with_birth.where(F.isnotnull("start_date"))
     placed = checkpoint(started.select("idpat", "sej", stratum.alias("stratum")))
     population = placed.groupBy("stratum").agg(F.count_distinct("idpat").alias("n_population"))
     cases = (

@@ -5,7 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.extracts.labs import known_tests, results_of, with_order, with_unit_names
+from careloom.extracts.labs import (
+    known_tests,
+    results_of,
+    sample_with_order,
+    with_order,
+    with_unit_names,
+)
 from careloom.functions.dates import day_of, month_of
 from careloom.functions.labs import (
     is_abnormal,
@@ -16,7 +22,7 @@ from careloom.functions.labs import (
     parse_printed_number,
 )
 from careloom.operators import distributions
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, salted_lookup
 from careloom.operators.sequences import scan_in_order
 from careloom.scratch import materialize
 
@@ -150,14 +156,16 @@ def baselines(
 
     # Most results precede no admission, and are dropped before anything is ranked.
     lookbacks = admissions.select("idpat", _blocks(start - lookback_days, start - 1)).distinct()
-    results = with_order(readings(lab_results), lab_demands, "idpat").withColumns(
-        {"day": day_of("date_result"), "block": _block(day_of("date_result"))}
-    )
-    daily = (
-        lookup(results, materialize(lookbacks), ["idpat", "block"], "left_semi")
-        .groupBy("idpat", "test_id", "day")
-        .agg(latest_result().alias("result"))
+    results = readings(lab_results).withColumn("day", day_of("date_result"))
+    results = results.withColumn("block", _block(day))
+    candidates = salted_lookup(
+        with_order(results, lab_demands, "idpat"),
+        materialize(lookbacks),
+        ["idpat", "block"],
+        "left_semi",
+        sample=sample_with_order(results, lab_demands),
     )
+    daily = candidates.groupBy("idpat", "test_id", "day").agg(latest_result().alias("result"))
 
     superseded = F.lead(day).over(Window.partitionBy("idpat", "test_id").orderBy(day))
     periods = daily.withColumn("serves_until", F.least(superseded, day + lookback_days))

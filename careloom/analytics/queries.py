@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careloom.analytics import conditions, documents, labs, patients, sketches, stays, wards
 from careloom.extracts.conditions import conditions_per
-from careloom.extracts.patients import birth_dates
+from careloom.extracts.patients import birth_dates, with_birth_date
 from careloom.extracts.stays import dated_stays, stay_envelopes
 from careloom.operators.joins import salted_lookup
 from careloom.quality.audits import unit_usage
@@ -84,9 +84,8 @@ def condition_prevalence(
     """The share of hospitalised patients with each standard condition, by year and age band."""
     source = HospitalSource(spark, source_dir)
     rss = source["rss"]
-    return conditions.prevalence(
-        stay_envelopes(rss, blocklist), birth_dates(rss), conditions_per("sej", source)
-    )
+    aged_stays = with_birth_date(stay_envelopes(rss, blocklist), rss)
+    return conditions.prevalence(aged_stays, conditions_per("sej", source))
 
 
 def incident_condition_cohorts(

@@ -95,6 +95,7 @@ def results_by_ward(
     )
     results = labs.results_of(lab_results).withColumn("day", day_of("date_result"))
     ordered = salted_lookup(results, labs.orders_of(lab_demands), "demand_id")
-    return lookup(ordered, ward_days, ["sej", "day"], "left").select(
+    sample = labs.sample_with_order(results, lab_demands)
+    return salted_lookup(ordered, ward_days, ["sej", "day"], "left", sample=sample).select(
         "demand_id", "test_id", "date_result", "sej", "ward"
     )

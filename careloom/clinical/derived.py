@@ -55,10 +55,12 @@ def deaths(stays: DataFrame, rum: DataFrame, diag: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(F.col("end_date").alias("death_date"), "sej")).alias("stay"))
         .select("idpat", "stay.sej", "stay.death_date")
     )
+    admissions = stays.groupBy("idpat", "start_date").count()
+    later = F.when(F.col("start_date") > F.col("death_date"), F.col("count")).otherwise(0)
     counted = (
-        lookup(stays.select("idpat", "start_date"), first_fatal, "idpat")
+        lookup(admissions, first_fatal, "idpat")
         .groupBy("idpat", "sej", "death_date")
-        .agg(F.count_if(F.col("start_date") > F.col("death_date")).alias("n_later_stays"))
+        .agg(F.sum(later).alias("n_later_stays"))
     )
     return lookup(counted, principal_diagnoses(diag), "sej", "left").select(
         *first_fatal.columns, F.col("principal_code").alias("cause_source_value"), "n_later_stays"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.dates import day_of
 from careloom.functions.labs import is_finite
-from careloom.operators.joins import lookup, salted_lookup
+from careloom.operators.joins import lookup, salted_lookup, sample_of
 
 
 def results_of(lab_results: DataFrame) -> DataFrame:
@@ -37,6 +37,11 @@ def with_order(results: DataFrame, lab_demands: DataFrame, column: str) -> DataF
     return salted_lookup(results, _orders_having(column, lab_demands), "demand_id")
 
 
+def sample_with_order(results: DataFrame, lab_demands: DataFrame) -> DataFrame:
+    """A sample of the results with their order, to find the hot keys of a join that follows."""
+    return lookup(sample_of(results), orders_of(lab_demands), "demand_id")
+
+
 def with_stay(order_summaries: DataFrame, lab_demands: DataFrame) -> DataFrame:
     """Add ``sej`` to results that are already aggregated by order, so that no order is hot."""
     return order_summaries.join(_orders_having("sej", lab_demands), "demand_id")

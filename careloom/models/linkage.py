@@ -15,7 +15,7 @@ from careloom.functions.concepts import SEX_CODES
 from careloom.functions.ordering import first_by
 from careloom.functions.text import tidy_code
 from careloom.operators.graphs import connected_components, links_within_groups
-from careloom.operators.joins import lookup, union_all
+from careloom.operators.joins import lookup, salted_lookup, union_all
 from careloom.scratch import materialize, materialize_together
 from careloom.sources.hospital import HospitalSource
 
@@ -124,7 +124,7 @@ def _candidates(patients: DataFrame, history: DataFrame) -> DataFrame:
         F.when(is_stay, F.xxhash64("kind", "value")),
         F.when(has_birth, F.xxhash64("birth", F.when(~is_stay, F.col("sex")), "kind", "value")),
     ]
-    blocked = [(patients, own_blocks), (lookup(history, patients, "idpat"), event_blocks)]
+    blocked = [(patients, own_blocks), (salted_lookup(history, patients, "idpat"), event_blocks)]
     members = union_all(
         rows.select("idpat", F.explode(F.array(blocks)).alias("block")) for rows, blocks in blocked
     )

@@ -36,7 +36,7 @@ def cluster_patients(patient_conditions: DataFrame, *, n_clusters: int, seed: in
     points = checkpoint(vectorize.transform(weighted).select("features", "count"))
     n_wanted = min(n_clusters, points.count())
     if n_wanted < 2:
-        return profiles.withColumn("cluster_id", F.lit(0))
+        return checkpoint(profiles.withColumn("cluster_id", F.lit(0)))
 
     # An unlucky start can leave a cluster empty, and then another is tried.
     k_means = KMeans(k=n_wanted, weightCol="count", initMode="random", maxIter=_ITERATIONS)

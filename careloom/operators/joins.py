@@ -30,28 +30,41 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if _will_be_broadcast(parents):
         return rows.join(parents, keys, how)
-    for key in keys:
-        if rows.schema[key].simpleString() != parents.schema[key].simpleString():
-            raise TypeError(f"The join key {key} must have the same type on both sides")
     route = F.xxhash64(*keys)
     return _join_by_route(rows, route, parents, route, keys, how)
 
 
-def salted_lookup(rows: DataFrame, parents: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """A :func:`lookup` that spreads the hottest keys itself, whatever Spark's skew thresholds.
 
-    Rows with a hot or null key are salted by the partition they were read from, which is the
-    same when a task is run again, and only the parents of hot keys are copied. Finding those
-    keys takes a pass over the key column, so use it where ``rows`` come straight from storage.
+    Rows with a hot key, null included, are salted by the partition they were read from, which is
+    the same when a task is run again. Only the parents of hot keys are copied.
+
+    Sampling ``rows`` to find those keys evaluates them once more. Where they do not come straight
+    from storage, pass a ``sample`` that was drawn before the costly steps.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if _will_be_broadcast(parents):
-        return rows.join(parents, on, how)
-    sample = rows.select(on).dropna().sample(_SAMPLED_SHARE, seed=0)
-    is_hot = F.col(on).isin(sample.freqItems([on], _HOT_SHARE).first()[0])
+        return rows.join(parents, keys, how)
+    key = F.xxhash64(*keys)
+    drawn = (sample_of(rows) if sample is None else sample).select(key.alias("key"))
+    is_hot = key.isin(drawn.freqItems(["key"], _HOT_SHARE).first()[0])
     n_salts = shuffle_width(rows.sparkSession)
-    salt = F.when(is_hot | F.isnull(on), F.spark_partition_id() % n_salts).otherwise(0)
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    return _join_by_route(rows, salt, parents, every_salt, [on], how)
+    return _join_by_route(rows, salt, parents, every_salt, keys, how)
+
+
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell their hot keys. No result depends on which ones are drawn."""
+    return rows.sample(_SAMPLED_SHARE, seed=0)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -115,5 +128,9 @@ def _join_by_route(
     keys: Sequence[str],
     how: str,
 ) -> DataFrame:
+    # Equal values of different types hash differently, and would silently fail to meet.
+    for key in keys:
+        if rows.schema[key].simpleString() != parents.schema[key].simpleString():
+            raise TypeError(f"The join key {key} must have the same type on both sides")
     routed = parents.withColumn(_ROUTE, parent_route)
     return rows.withColumn(_ROUTE, row_route).join(routed, [*keys, _ROUTE], how).drop(_ROUTE)

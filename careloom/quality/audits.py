@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.extracts import labs
-from careloom.extracts.patients import birth_dates
+from careloom.extracts.patients import with_birth_date
 from careloom.extracts.stays import STAY_KEY, envelope
 from careloom.functions.dates import day_of
 from careloom.operators import distributions
@@ -74,7 +74,7 @@ def misdated_results(
 
     day = F.col("day")
     return (
-        lookup(lookup(stays, birth_dates(rss), "idpat"), per_day, "sej")
+        lookup(with_birth_date(stays, rss), per_day, "sej")
         .groupBy(*STAY_KEY)
         .agg(
             F.sum("count").alias("n_results"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careloom.extracts import labs
 from careloom.functions.dates import month_of
-from careloom.operators.joins import lookup, salted_lookup
+from careloom.operators.joins import lookup, salted_lookup, sample_of
 from careloom.scratch import materialize
 
 LOADED = "loaded"
@@ -64,7 +64,8 @@ def diagnosis_fates(
 def order_linkage(lab_demands: DataFrame, sole_stays: DataFrame, rum: DataFrame) -> DataFrame:
     """Per ``demand_id``, the ``linkage``: how far the order's results can be tied to a person."""
     persons = rum.select("idpat").distinct().withColumn("is_person", F.lit(True))
-    visits = lookup(sole_stays, persons, "idpat", "left").withColumnRenamed("idpat", "owner")
+    visits = salted_lookup(sole_stays, persons, "idpat", "left", sample=sample_of(rum))
+    visits = visits.withColumnRenamed("idpat", "owner")
     linkage = (
         F.when(F.isnull("owner"), "no_visit")
         .when(F.isnull("is_person"), "no_person")

@@ -1,14 +1,14 @@
 """Reading an inbox of Parquet files as a stream, and applying each batch exactly once."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from careloom.schemas import SOURCE_SCHEMAS
 from careloom.scratch import checkpoint
+from careloom.session import default_settings
 from careloom.sources import files
 from careloom.sources.keyed_table import KeyedTable
 from careloom.sources.warehouse import Draft, Warehouse
@@ -74,7 +74,8 @@ def start(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(publish)
     )
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    # The stream copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -93,16 +94,3 @@ def start_merging(
         return table.upsert(draft, merge(arrived.unionByName(table.stored_for(draft, arrived))))
 
     return start(table.name, stream, warehouse, update, interval)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a stream to copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

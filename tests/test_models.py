@@ -15,7 +15,7 @@ from careloom.models import queries as models
 from careloom.models.features import AT_ADMISSION, AT_DISCHARGE, modelled_stays, with_features
 from careloom.vocabulary.plain_sql import PATIENT_CONDITIONS
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
-from tests.hospitals import day, write_source
+from tests.hospitals import SMALL_HOSPITAL, day, write_source
 
 SCORED_DISCHARGES = f"""
 SELECT idpat, sej, readmitted FROM ({READMISSIONS})
@@ -114,3 +114,10 @@ def test_clusters_are_all_used_and_tighter_than_the_whole(spark, request, fixtur
     for cluster, size, n_patients in rows_of(described, "cluster_id", "cluster_size", "n_patients"):
         counts = Counter(condition for had in members[cluster] for condition in had)
         assert (size, n_patients) == (len(members[cluster]), max(counts.values()))
+
+
+def test_patients_who_are_all_alike_form_one_cluster(spark, tmp_path):
+    alike = [(idpat, "S", "DP", "A001") for idpat in ("P1", "P2")]
+    source_dir = write_source(tmp_path, **SMALL_HOSPITAL | {"diag": alike})
+    clustered = models.patient_phenotype_clusters(spark, source_dir)
+    assert rows_of(clustered) == [("P1", 1, 0), ("P2", 1, 0)]
