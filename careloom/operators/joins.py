@@ -27,7 +27,7 @@ def lookup(
     follows. Joining on the key and its hash gives the same rows under a partitioning that no
     other step shares.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _keys_of_one_type(rows, parents, on)
     if _will_be_broadcast(parents):
         return rows.join(parents, keys, how)
     route = F.xxhash64(*keys)
@@ -50,7 +50,7 @@ def salted_lookup(
     Sampling ``rows`` to find those keys evaluates them once more. Where they do not come straight
     from storage, pass a ``sample`` that was drawn before the costly steps.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _keys_of_one_type(rows, parents, on)
     if _will_be_broadcast(parents):
         return rows.join(parents, keys, how)
     key = F.xxhash64(*keys)
@@ -62,6 +62,11 @@ def salted_lookup(
     return _join_by_route(rows, salt, parents, every_salt, keys, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A join side that is broadcast while its size is within the session's limit, else shuffled."""
+    return F.broadcast(rows) if _will_be_broadcast(rows) else rows
+
+
 def sample_of(rows: DataFrame) -> DataFrame:
     """Enough of the rows to tell their hot keys. No result depends on which ones are drawn."""
     return rows.sample(_SAMPLED_SHARE, seed=0)
@@ -111,6 +116,15 @@ def surplus(rows: DataFrame, stored: DataFrame, *, chunk_size: int = 10_000) ->
     )
 
 
+def _keys_of_one_type(rows: DataFrame, parents: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """The key names. Equal values of different types hash differently and would fail to meet."""
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        if rows.schema[key].simpleString() != parents.schema[key].simpleString():
+            raise TypeError(f"The join key {key} must have the same type on both sides")
+    return keys
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -128,9 +142,5 @@ def _join_by_route(
     keys: Sequence[str],
     how: str,
 ) -> DataFrame:
-    # Equal values of different types hash differently, and would silently fail to meet.
-    for key in keys:
-        if rows.schema[key].simpleString() != parents.schema[key].simpleString():
-            raise TypeError(f"The join key {key} must have the same type on both sides")
     routed = parents.withColumn(_ROUTE, parent_route)
     return rows.withColumn(_ROUTE, row_route).join(routed, [*keys, _ROUTE], how).drop(_ROUTE)

@@ -42,9 +42,12 @@ def test_lookups_equal_a_join(spread_out, tables, join, how):
     assert rows_of(join(rows, parents, "key", how)) == rows_of(rows.join(parents, "key", how))
 
 
-def test_lookup_refuses_keys_that_would_hash_differently(spread_out, tables):
-    with pytest.raises(TypeError, match="same type"):
-        lookup(tables[0], literal_table(spread_out, [(1,)], schema_of(key=INT)), "key")
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("join", [lookup, salted_lookup])
+def test_lookups_refuse_keys_of_different_types_at_any_size(spark, tables, join, threshold):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with pytest.raises(TypeError, match="same type"):
+            join(tables[0], literal_table(spark, [(1,)], schema_of(key=INT)), "key")
 
 
 def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark):
