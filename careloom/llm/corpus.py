@@ -18,13 +18,18 @@ def read_table(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(corpus_dir, f"{table}.parquet"))
 
 
+def text_or_empty() -> Column:
+    """The column ``text``, with null as the empty text."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def texts_of(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """Just ``doc_id``, ``text`` with null as empty, and the carried columns.
 
     Operators start from this, so no other column of the input can clash with one of theirs.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *carried)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, text_or_empty().alias("text"), *carried)
 
 
 def is_held_out() -> Column:

@@ -25,8 +25,8 @@ from careloom.llm.tasks import map_partitions
 log = logging.getLogger(__name__)
 
 # Standard deviations from the positives' mean at which a ramp starts. It ends at twice as many.
-_KNOTS = np.array([1.5, 3.0, 6.0])
-_LEAST_SPREAD = 0.01
+_KNOTS = np.array([3.0, 6.0, 12.0])
+_LEAST_SPREAD = 0.003
 _ODDNESS_BINS, _BINS_PER_RAMP = 64, 2
 _STANDARD_ERRORS = 2.0
 

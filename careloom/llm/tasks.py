@@ -3,17 +3,19 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from careloom.llm.arrays import portions
+from careloom.llm.corpus import text_or_empty
 from careloom.scratch import fresh_folder, materialize
 from careloom.session import default_settings
 from careloom.sources import files
@@ -27,15 +29,6 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def text_slices(
-    batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about ``limit`` bytes in the column ``text``."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
-        yield from (batch[part] for part in portions(sizes, limit))
-
-
 def map_texts(
     texts: DataFrame,
     work: Callable[[pa.RecordBatch], dict],
@@ -45,11 +38,26 @@ def map_texts(
     """Turn each slice of texts into the columns that ``work`` returns. Nothing is shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(work(part), schema=schema) for part in text_slices(batches, limit))
+        for batch in batches:
+            for part in _slices(batch["text"], limit):
+                yield pa.record_batch(work(batch[part]), schema=schema)
 
     return map_partitions(texts, run, schema)
 
 
+def text_column(
+    spark: SparkSession, work: Callable[[list[str]], Sequence], kind: pa.DataType
+) -> Column:
+    """The value that ``work`` gives for each ``text``, as a column beside all the others."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = (work(texts[part].to_pylist()) for part in _slices(texts, SLICE_BYTES))
+        return pa.chunked_array([pa.array(part, kind) for part in parts], kind).combine_chunks()
+
+    supply_package(spark)
+    return F.arrow_udf(run, from_arrow_type(kind))(text_or_empty())
+
+
 def map_partitions(rows: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     supply_package(rows.sparkSession)
@@ -89,3 +97,7 @@ def supply_package(spark: SparkSession) -> None:
     file_system.deleteOnExit(path)
     spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
     _supplied.add(spark.sparkContext)
+
+
+def _slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
