@@ -9,6 +9,7 @@ Each shard becomes a BK-tree. The stored trees are broadcast to their probes whi
 size is within ``spark.sql.autoBroadcastJoinThreshold``, and shuffled to them beyond it.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import fields
 from functools import partial
@@ -25,7 +26,6 @@ from careloom.llm.corpus import texts_of, unused_name, without_documents
 from careloom.llm.tasks import map_groups, map_partitions, map_texts, settle
 from careloom.operators.graphs import connected_components
 from careloom.operators.joins import broadcast_if_small, salted_lookup, union_all
-from careloom.schemas import LONG, literal_table, schema_of
 
 _SEED = 42
 _SHARD = ["mask", "bits"]
@@ -112,12 +112,10 @@ def _deal_into_shards(nodes: DataFrame, radius: int, shard_size: int) -> DataFra
     """Each node once per shard that it is in. A shard's members have equal ``bits`` under a mask."""
     crowd, masks, dealt = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        cuts = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius + 1)]
-        cuts = literal_table(nodes.sparkSession, cuts, schema_of(mask=LONG, finer=LONG))
-        bits = F.col("fingerprint").bitwiseAND(F.col("finer"))
-        members = crowd.join(broadcast_if_small(cuts), "mask").select(
-            F.col("finer").alias("mask"), bits.alias("bits"), "fingerprint", "node"
-        )
+        cuts = json.dumps({mask: _finer_masks(mask, radius + 1) for mask in masks})
+        finer = F.from_json(F.lit(cuts), "map<string, array<long>>")[F.col("mask").cast("string")]
+        bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
+        members = crowd.withColumn("mask", F.explode(finer)).withColumn("bits", bits)
         members = members.distinct() if dealt else members
         crowded = settle(members.groupBy(*_SHARD).count().where(F.col("count") > shard_size))
         dealt.append(salted_lookup(members, crowded, _SHARD, "left_anti"))
