@@ -51,7 +51,7 @@ def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the basic kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of basic kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -153,6 +153,6 @@ def trusted_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def production_rates(sizes: DataFrame) -> DataFrame:
-    """The rates of a mix as large as the corpus, in which no source is repeated over three times."""
+    """The rates of a mix as large as the corpus, which takes no source more than three times."""
     weighted = mixing.weigh_in_turn(mixing.source_sizes(sizes), SOURCE_WEIGHTS)
     return mixing.repetition_rates(weighted, budget_share=1.0, max_repeats=3.0)

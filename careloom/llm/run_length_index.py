@@ -21,7 +21,7 @@ _LANES, _SHORTEST_LANE, _LONGEST_LANE = 2048, 16, 512
 
 
 class RunLengthIndex:
-    """An index of byte strings, given end to end with their lengths, for matches up to ``reach``."""
+    """Byte strings, given end to end with their lengths, indexed for matches up to ``reach``."""
 
     def __init__(self, data: np.ndarray, lengths: np.ndarray, reach: int):
         text = np.append(_symbols(data, lengths, _STRING_END), np.uint16(_TEXT_END))
@@ -41,7 +41,7 @@ class RunLengthIndex:
         self._contexts = sliding_window_view(np.pad(text, (0, reach)), reach)
 
     def matching_statistics(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each byte of the patterns, the longest indexed string that starts there, to the reach.
+        """The length of the longest match, up to the reach, from each byte of the patterns.
 
         The patterns are cut into lanes that overlap by the reach, and all lanes advance together.
         """
@@ -74,7 +74,7 @@ class RunLengthIndex:
     def _restart(
         self, symbols: np.ndarray, above: np.ndarray, positions: np.ndarray, matched: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Go on from the end of the run above or the start of the run below, whichever is better."""
+        """Go on from the end of the run above or the start of that below, whichever is better."""
         below = np.minimum(above + 1, self.n_runs - 1)
         above = np.maximum(above, 0)
         samples = np.stack([self._last_samples[above], self._first_samples[below]])

@@ -109,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def _deal_into_shards(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Each node once per shard that it is in. A shard's members have equal ``bits`` under a mask."""
+    """Each node once per shard that it is in, whose members have equal bits under a mask."""
     crowd, masks, dealt = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
         cuts = json.dumps({mask: _finer_masks(mask, radius + 1) for mask in masks})
