@@ -7,7 +7,8 @@ substitute, because it cannot stop at a set size.
 A basket of n items holds about n squared pairs, so a catch-all basket, such as the placeholder
 patient's, would cost more than all others together. But a set that needs t baskets lies in at
 least one besides the t - 1 largest. Those are therefore set aside and never expanded: each item
-carries a bit mask of the ones that hold it, and a set gets the bits that its items share.
+carries a bit mask of the ones that hold it, and a set gets the bits that its items share. Any
+other large basket is cut into parts of bounded work, which are spread over all tasks.
 """
 
 import math
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from careloom.operators.joins import lookup
 from careloom.schemas import LONG, literal_table, schema_of
 from careloom.scratch import checkpoint, materialize
-from careloom.session import run_together
+from careloom.session import run_together, shuffle_width
 
 _MASK_BITS = 63
+_PAIRS_PER_PART = 20_000
 
 
 @dataclass(frozen=True)
@@ -60,18 +62,19 @@ def frequent_sets(
         .where(F.col("n") >= needed)
     )
     by_size = {1: items.select(F.col("item").alias("item_1"), "n")}
-    growing = _take_next_item(checkpoint(_distinct_baskets(members, items)), "item_1")
+    baskets = checkpoint(_distinct_baskets(members, items))
     for size in range(2, max_size + 1):
         names = [f"item_{place}" for place in range(1, size + 1)]
-        growing = _take_next_item(growing, names[-1])
+        sets = _with_two_more_items(baskets, *names[-2:])
         found = (
-            growing.groupBy(*names)
+            sets.groupBy(*names)
             .agg((F.sum("copies") + F.bit_count(F.max("mask"))).alias("n"))
             .where(F.col("n") >= needed)
         )
         if size < max_size:
             found = materialize(found)
-            growing = lookup(growing, found.select(*names), names, "left_semi")
+            frequent = lookup(sets, found.select(*names), names, "left_semi")
+            baskets = checkpoint(_gather(frequent, names[-1], "basket", "copies", *names[:-1]))
         by_size[size] = found
     return FrequentSets(n_baskets, by_size)
 
@@ -88,23 +91,42 @@ def _mark_set_aside(members: DataFrame, baskets: list) -> DataFrame:
 
 def _distinct_baskets(members: DataFrame, items: DataFrame) -> DataFrame:
     """The ordinary baskets as sorted lists of their frequent items, equal ones merged."""
+    ordinary = lookup(members.where(F.col("bit") == 0), items, "item")
     return (
-        lookup(members.where(F.col("bit") == 0), items, "item")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("items"))
-        .where(F.size("items") > 1)
+        _gather(ordinary, "item", "basket")
         .groupBy("items")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"n_passed": F.lit(0), "mask": F.lit((1 << _MASK_BITS) - 1)})
+        .withColumn("basket", F.monotonically_increasing_id())
     )
 
 
-def _take_next_item(growing: DataFrame, name: str) -> DataFrame:
-    """Extend each set by every item that follows its last one in the basket."""
-    passed, length = F.col("n_passed"), F.size("items")
-    taken = F.element_at("items", passed)
+def _gather(rows: DataFrame, item: str, *per: str) -> DataFrame:
+    """Per group, the sorted ``items`` with their masks, if there are enough for a pair."""
+    items = F.sort_array(F.collect_list(F.struct(F.col(item).alias("item"), "mask")))
+    return rows.groupBy(*per).agg(items.alias("items")).where(F.size("items") > 1)
+
+
+def _with_two_more_items(baskets: DataFrame, first: str, second: str) -> DataFrame:
+    """Each pair of a basket's ``items``, in two columns of these names, with the pair's ``mask``.
+
+    A part of a basket takes every so-many-th item as the first of its pairs.
+    """
+    length, n_parts, place = F.size("items"), F.col("n_parts"), F.col("place")
+    work = F.ceil(length.cast("long") * length / (2 * _PAIRS_PER_PART))
+    parts = baskets.withColumn("n_parts", F.least(work, length - 1).cast("int"))
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
+    width = shuffle_width(baskets.sparkSession)
+    spread = parts.where(n_parts > 1).repartition(width, "basket", "part")
     return (
-        growing.where(passed < length)
-        .withColumn("n_passed", F.explode(F.sequence(passed + 1, length)))
-        .withColumns({name: taken["item"], "mask": F.col("mask").bitwiseAND(taken["mask"])})
+        parts.where(n_parts == 1)
+        .unionByName(spread)
+        .withColumn("place", F.explode(F.sequence("part", length - 1, n_parts)))
+        .withColumn("one", F.element_at("items", place))
+        .withColumn("other", F.explode(F.slice("items", place + 1, length - place)))
+        .select(
+            *baskets.drop("items").columns,
+            F.col("one.item").alias(first),
+            F.col("other.item").alias(second),
+            F.col("one.mask").bitwiseAND(F.col("other.mask")).alias("mask"),
+        )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from careloom.operators.itemsets import frequent_sets
 from careloom.schemas import LONG, literal_table, schema_of
 from tests.comparison import rows_of
+from tests.event_log import recorded
 
 MEMBERSHIPS = schema_of(owner=LONG, thing=LONG)
 
@@ -46,3 +47,16 @@ def test_catch_all_baskets_count_in_full_without_being_expanded(spark):
     rows = ordinary.union(everything).union(each_once)
     found = frequent_sets(rows, "owner", "thing", max_size=2, min_baskets=3)
     assert rows_of(found.by_size[2]) == [(5, 6, 4), (5, 7, 3), (6, 7, 3)]
+
+
+def test_large_baskets_are_expanded_by_all_tasks(spark, tmp_path):
+    chance = random.Random(0)
+    baskets = [sorted(chance.sample(range(700), 600)) for _ in range(20)]
+    rows = [(owner, thing) for owner, things in enumerate(baskets) for thing in things]
+    table = literal_table(spark, rows, MEMBERSHIPS)
+    with recorded(spark, tmp_path) as run:
+        sets = frequent_sets(table, "owner", "thing", max_size=2, min_baskets=18)
+        found = rows_of(sets.by_size[2])
+    counts = Counter(pair for things in baskets for pair in combinations(things, 2))
+    assert found == sorted((*pair, n) for pair, n in counts.items() if n >= 18)
+    assert max(run.largest_shuffle()) < sum(run.largest_shuffle()) / 3
