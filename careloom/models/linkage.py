@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from careloom.functions.concepts import SEX_CODES
 from careloom.functions.ordering import first_by
 from careloom.functions.text import tidy_code
-from careloom.operators.graphs import connected_components, links_within_groups
-from careloom.operators.joins import lookup, salted_lookup, union_all
+from careloom.operators.graphs import connected_components, pairs_within_groups
+from careloom.operators.joins import lookup, union_all
 from careloom.scratch import materialize, materialize_together
 from careloom.sources.hospital import HospitalSource
 
@@ -112,23 +112,20 @@ def _patients(
 
 
 def _candidates(patients: DataFrame, history: DataFrame) -> DataFrame:
-    """Pairs of ids that fall in the same block of equal evidence.
+    """Every pair of ids that agree in spelling, in birth date and sex, or in one of their stays.
 
-    Each member is paired with its block's first id only. That ties the block together for a
-    merge as well as all its pairs would, and the candidates grow no faster than the records.
-    Two blocks with one hash merely add a candidate, which then scores low.
+    Two blocks with one hash merely add candidates, which then score low.
     """
-    has_birth, is_stay = F.isnotnull("birth"), F.col("kind") == "stays"
-    own_blocks = [F.xxhash64("spelling"), F.when(has_birth, F.xxhash64("birth", "sex"))]
-    event_blocks = [
-        F.when(is_stay, F.xxhash64("kind", "value")),
-        F.when(has_birth, F.xxhash64("birth", F.when(~is_stay, F.col("sex")), "kind", "value")),
-    ]
-    blocked = [(patients, own_blocks), (salted_lookup(history, patients, "idpat"), event_blocks)]
+    born = patients.where(F.isnotnull("birth"))
     members = union_all(
-        rows.select("idpat", F.explode(F.array(blocks)).alias("block")) for rows, blocks in blocked
+        rows.select("idpat", F.xxhash64(*evidence).alias("block"))
+        for rows, evidence in [
+            (patients, ["spelling"]),
+            (born, ["birth", "sex"]),
+            (history.where(F.col("kind") == "stays"), ["kind", "value"]),
+        ]
     )
-    return links_within_groups(members.where(F.isnotnull("block")), "block", "idpat").toDF(*_PAIR)
+    return pairs_within_groups(members, "block", "idpat").toDF(*_PAIR)
 
 
 def _with_both_patients(pairs: DataFrame, patients: DataFrame) -> DataFrame:

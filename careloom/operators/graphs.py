@@ -4,11 +4,12 @@ Every pass ends in a written table. A checkpoint would cut the lineage as well,
 optimizer's size estimate, which self-joins raise to a power on each pass until planning stalls.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, union_all, unseen
 from careloom.scratch import checkpoint, materialize
+from careloom.session import shuffle_width
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
@@ -37,6 +38,40 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     return known
 
 
+def nearest_goals(edges: DataFrame, goals: DataFrame, *, keep_ties: bool) -> DataFrame:
+    """Each ``origin`` that reaches a goal, with the nearest as ``destination`` and ``distance``.
+
+    ``goals`` has one column of nodes, which are left out as origins. Of equally near goals all are
+    given with ``keep_ties``, and otherwise the smallest.
+
+    A node remembers only its answer or, while it has none, where it stands after ``horizon`` steps.
+    Each pass doubles that horizon, so a chain costs one row per node and pass. The search ends when
+    no node lies at the distances of a pass, as none can then lie farther.
+    """
+    goals = goals.toDF("via").distinct()
+    steps = lookup(edges, goals.toDF("origin"), "origin", "left_anti")
+    ahead = materialize(steps.select("origin", F.col("destination").alias("via")).distinct())
+    order = ["distance"] if keep_ties else ["distance", "destination"]
+    nearness = F.rank().over(Window.partitionBy("origin").orderBy(*order))
+
+    def through(ahead: DataFrame, known: DataFrame, horizon: int) -> DataFrame:
+        reached = lookup(ahead, known.withColumnRenamed("origin", "via"), "via").select(
+            "origin", "destination", (F.col("distance") + horizon).alias("distance")
+        )
+        best = reached.distinct().withColumn("nearness", nearness).where(F.col("nearness") == 1)
+        return materialize(best.drop("nearness"))
+
+    arrived = goals.select("via", F.col("via").alias("destination"), F.lit(0).alias("distance"))
+    answers, horizon = [through(ahead, arrived, 1)], 1
+    ahead = materialize(unseen(ahead, answers[0], "origin"))
+    while not (found := through(ahead, union_all(answers), horizon)).isEmpty():
+        answers.append(found)
+        waiting = unseen(ahead, found, "origin")
+        doubled = lookup(waiting, ahead.toDF("via", "onward"), "via").select("origin", "onward")
+        ahead, horizon = materialize(doubled.toDF("origin", "via").distinct()), 2 * horizon
+    return union_all(answers)
+
+
 def with_own_node(distances: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add each node of the one-column table ``nodes`` as its own destination, at distance 0."""
     (node,) = nodes.columns
@@ -61,6 +96,26 @@ def links_within_groups(memberships: DataFrame, group: str, member: str) -> Data
     return links.where(F.col("first") != F.col("other")).distinct()
 
 
+def pairs_within_groups(
+    memberships: DataFrame, group: str, member: str, *, tile_size: int = 500
+) -> DataFrame:
+    """Every two members that share a group, once, as ``first`` and the larger ``other``.
+
+    A large group is cut into tiles, and each two tiles meet under a join key of their own, so its
+    pairs are made by many tasks.
+    """
+    members = checkpoint(memberships.select(group, member).distinct())
+    sizes = members.groupBy(group).count().where(F.col("count") > 1)
+    sized = materialize(lookup(members, sizes, group))
+    n_tiles = F.ceil(F.col("count") / tile_size)
+    own, every = F.pmod(F.xxhash64(member), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    keys, width = [group, "row", "column"], shuffle_width(members.sparkSession)
+    firsts = sized.select(group, own, every, member).toDF(*keys, "first").repartition(width, *keys)
+    others = sized.select(group, every, own, member).toDF(*keys, "other")
+    pairs = firsts.join(others.hint("merge"), keys).select("first", "other")
+    return pairs.where(F.col("first") < F.col("other")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked ``node`` with the smallest node of its ``component``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.text import tidy_code
-from careloom.operators.graphs import shortest_distances, with_own_node
+from careloom.operators.graphs import nearest_goals, shortest_distances, with_own_node
 from careloom.operators.joins import lookup
 from careloom.scratch import materialize, materialize_together
 from careloom.vocabulary.code_maps import cim10_concepts, standard_targets
@@ -38,15 +38,11 @@ def current_replacements(concept: DataFrame, concept_relationship: DataFrame) ->
     valid = concept.where(F.isnull("invalid_reason"))
     # The way to the nearest valid concept leads through retired ones only.
     edges = _keep(valid_edges(concept_relationship, REPLACED_BY), origin=retired)
-    nearest = (
-        _keep(shortest_distances(edges), destination=valid)
-        .groupBy(F.col("origin").alias("concept_id"))
-        .agg(F.min(F.struct("distance", "destination")).alias("nearest"))
-    )
-    return retired.join(nearest, "concept_id", "left").select(
+    nearest = nearest_goals(edges, valid.select("concept_id"), keep_ties=False)
+    return retired.join(nearest, F.col("concept_id") == F.col("origin"), "left").select(
         F.col("concept_id").alias("retired_concept_id"),
-        F.col("nearest.destination").alias("current_concept_id"),
-        F.col("nearest.distance").alias("n_steps"),
+        F.col("destination").alias("current_concept_id"),
+        F.col("distance").alias("n_steps"),
     )
 
 
@@ -61,11 +57,8 @@ def fallback_targets(
     cim10 = cim10_concepts(concept).withColumnRenamed("cim10_concept_id", "origin")
     unmapped = code_use.join(_keep(cim10, origin=targets), "source_code", "left_anti")
 
-    # The climb ends at the first concept with a target, so edges out of those are not needed.
-    mapped = targets.select(F.col("concept_id").alias("origin"))
-    climbs = shortest_distances(
-        lookup(valid_edges(concept_relationship, IS_A), mapped, "origin", "left_anti")
-    )
+    parents = valid_edges(concept_relationship, IS_A)
+    climbs = nearest_goals(parents, targets.select("concept_id"), keep_ties=True)
     reachable = lookup(
         with_own_node(climbs, cim10.select("origin")),
         targets.withColumnRenamed("concept_id", "destination"),

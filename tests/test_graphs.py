@@ -1,12 +1,18 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from careloom.operators.graphs import connected_components, shortest_distances
+from careloom.operators.graphs import (
+    connected_components,
+    nearest_goals,
+    pairs_within_groups,
+    shortest_distances,
+)
 from careloom.schemas import LONG, literal_table, schema_of
 from tests.comparison import rows_of
+from tests.event_log import recorded
 
 EDGES = schema_of(origin=LONG, destination=LONG)
 graphs = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), min_size=8, max_size=25)
@@ -53,3 +59,37 @@ def test_a_chain_of_thousands_becomes_one_component(spark):
     nodes = random.Random(1).sample(range(5_000), 5_000)
     found = connected_components(literal_table(spark, pairwise(nodes), EDGES))
     assert rows_of(found) == [(node, 0) for node in range(5_000)]
+
+
+@a_few
+@given(edges=graphs, keep_ties=st.booleans())
+@example(edges=[], keep_ties=False)
+@example(edges=[(9, 8), (8, 1), (8, 2), (9, 7), (7, 0), (5, 6), (6, 5), (1, 0)], keep_ties=True)
+@example(edges=[(n + step, n) for n in range(40) for step in (1, 2)], keep_ties=False)
+def test_nearest_goals_equal_a_breadth_first_search(spark, edges, keep_ties):
+    reached = [(a, steps, b) for (a, b), steps in breadth_first(edges).items() if a >= 3 > b]
+    nearest = {origin: (steps, goal) for origin, steps, goal in sorted(reached, reverse=True)}
+    expected = sorted(
+        (origin, goal, steps)
+        for origin, steps, goal in reached
+        if nearest[origin] == (steps, goal) or (keep_ties and nearest[origin][0] == steps)
+    )
+    found = nearest_goals(literal_table(spark, edges, EDGES), spark.range(3), keep_ties=keep_ties)
+    assert rows_of(found) == expected
+
+
+def test_a_long_chain_is_resolved_without_its_pairs(spark, tmp_path):
+    chain = spark.range(4_000).selectExpr("id + 1 AS origin", "id AS destination")
+    with recorded(spark, tmp_path) as run:
+        found = rows_of(nearest_goals(chain, spark.range(1), keep_ties=False))
+    assert found == [(node, 0, node) for node in range(1, 4_001)]
+    assert run.rows_written() < 15 * 4_000
+
+
+def test_all_pairs_of_a_large_group_are_made_by_many_tasks(spread_out, tmp_path):
+    members = [(0, n) for n in range(120)] + [(1, 0), (1, 1), (1, 1), (1, 500), (2, 501)]
+    table = literal_table(spread_out, members, schema_of(block=LONG, member=LONG))
+    with recorded(spread_out, tmp_path) as run:
+        pairs = rows_of(pairs_within_groups(table, "block", "member", tile_size=10))
+    assert pairs == sorted([*combinations(range(120), 2), (0, 500), (1, 500)])
+    assert max(run.largest_shuffle()) < len(pairs) / 2

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 from careloom.models import queries as models
 from careloom.models.name_matching import best_matches
@@ -100,3 +101,11 @@ def test_linkage_finds_second_ids_but_not_misfiled_rows(spark, tmp_path):
 
     survivors = dict(rows_of(models.patient_merge_map(spark, source_dir)))
     assert survivors == duplicates | {idpat: idpat for idpat in duplicates.values()}
+
+
+def test_a_true_pair_is_scored_though_its_blocks_start_with_a_stranger(spark, tmp_path):
+    stays = {"A stranger": "S", "P1": "S", "P2": "S", "P3": "T"}
+    rss = [(idpat, sej, day("1950-01-01"), None, None) for idpat, sej in stays.items()]
+    scored = models.duplicate_patient_linkage(spark, write_source(tmp_path, rss=rss))
+    expected = [(a, b, int(stays[a] == stays[b])) for a, b in combinations(stays, 2)]
+    assert rows_of(scored, "idpat_a", "idpat_b", "n_shared_stays") == expected
