@@ -4,6 +4,7 @@ Nothing here looks at a later stay, so a score can be computed on the day it is
 measured quality is the one to expect in use.
 """
 
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +71,16 @@ def with_features(
     return described.select(*stays.columns, *categories).fillna("unknown", list(AT_DISCHARGE))
 
 
+def indicators(rows: DataFrame, categories: str, name: str) -> CountVectorizerModel:
+    """A step that turns arrays of ``categories`` into the vector column ``name``.
+
+    Every category in ``rows`` gets a dimension of its own, and any other is ignored.
+    """
+    unlimited = 2**31 - 1
+    counter = CountVectorizer(inputCol=categories, outputCol=name, binary=True, vocabSize=unlimited)
+    return counter.fit(rows)
+
+
 def _history(stays: DataFrame) -> DataFrame:
     """Per patient and day, a summary of the stays that had ended before that day."""
     events = F.stack(F.lit(2), "end_date", "nights", "start_date", F.lit(None))

@@ -1,51 +1,62 @@
 """Clusters of patients with similar conditions."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careloom.models.features import indicators
 from careloom.scratch import checkpoint
 
-_HASHED_CONDITIONS = 1 << 15
-_ITERATIONS = 12
+log = logging.getLogger(__name__)
+
 _ATTEMPTS = 5
 
 
-def cluster_patients(patient_conditions: DataFrame, *, n_clusters: int, seed: int) -> DataFrame:
-    """Each ``idpat`` with their ``conditions`` and a ``cluster_id``, by k-means.
+def cluster_patients(
+    patient_conditions: DataFrame,
+    *,
+    n_clusters: int,
+    seed: int,
+    tolerance: float = 1e-4,
+    max_iterations: int = 1000,
+) -> tuple[DataFrame, int]:
+    """Each ``idpat`` with their ``conditions`` and a ``cluster_id``, and the passes that it took.
 
     A patient is the set of their conditions scaled to length 1, so that clusters follow the kind
-    of illness and not its amount. Equal sets are fitted once, with their count as weight.
+    of illness and not its amount. Equal sets are fitted once, with their count as weight. K-means
+    runs until no centre moves by ``tolerance``; reaching ``max_iterations`` first is logged.
     """
     profiles = checkpoint(
         patient_conditions.groupBy("idpat").agg(
             F.sort_array(F.collect_set("condition_concept_id")).alias("conditions")
         )
     )
-    vectorize = PipelineModel(
-        [
-            HashingTF(
-                inputCol="conditions", outputCol="has", binary=True, numFeatures=_HASHED_CONDITIONS
-            ),
-            Normalizer(inputCol="has", outputCol="features"),
-        ]
-    )
-    weighted = profiles.groupBy("conditions").count().sortWithinPartitions("conditions")
-    points = checkpoint(vectorize.transform(weighted).select("features", "count"))
-    n_wanted = min(n_clusters, points.count())
+    named = profiles.withColumn("names", F.col("conditions").cast("array<string>"))
+    weighted = checkpoint(named.groupBy("names").count().sortWithinPartitions("names"))
+    n_wanted = min(n_clusters, weighted.count())
     if n_wanted < 2:
-        return checkpoint(profiles.withColumn("cluster_id", F.lit(0)))
+        return profiles.withColumn("cluster_id", F.lit(0)), 0
 
+    to_length_one = Normalizer(inputCol="has", outputCol="features")
+    vectorize = PipelineModel([indicators(weighted, "names", "has"), to_length_one])
+    points = checkpoint(vectorize.transform(weighted).select("features", "count"))
+    k_means = KMeans(
+        k=n_wanted, weightCol="count", initMode="random", tol=tolerance, maxIter=max_iterations
+    )
     # An unlucky start can leave a cluster empty, and then another is tried.
-    k_means = KMeans(k=n_wanted, weightCol="count", initMode="random", maxIter=_ITERATIONS)
     for attempt in range(_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_wanted:
             break
-    clustered = model.transform(vectorize.transform(profiles))
-    return checkpoint(clustered.select(*profiles.columns, F.col("prediction").alias("cluster_id")))
+    if model.summary.numIter >= max_iterations:
+        log.warning("The clusters had not converged after %d passes", max_iterations)
+    clustered = model.transform(vectorize.transform(named))
+    cluster_id = F.col("prediction").alias("cluster_id")
+    return checkpoint(clustered.select(*profiles.columns, cluster_id)), model.summary.numIter
 
 
 def describe_clusters(clustered: DataFrame, *, n_conditions: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from careloom.functions.concepts import is_standard
 from careloom.models import linkage, phenotypes, stay_models
 from careloom.models.features import modelled_stays
 from careloom.models.name_matching import best_matches
-from careloom.schemas import DOUBLE, TEXT, literal_table, schema_of
+from careloom.schemas import DOUBLE, INT, TEXT, literal_table, schema_of
 from careloom.site import BLOCKLIST, PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_PATIENT, Blocklist
 from careloom.sources import files
 from careloom.sources.hospital import HospitalSource
@@ -37,10 +37,13 @@ def readmission_risk_model(
     *,
     blocklist: Blocklist = BLOCKLIST,
     score_from: date = _SCORE_FROM,
+    tolerance: float = stay_models.TOLERANCE,
+    max_iterations: int = stay_models.MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from past stays, save the model, and score each later discharge's readmission risk."""
     source, warehouse = HospitalSource(spark, source_dir), Warehouse(spark, target_dir)
-    return _train("readmission_risk_model", source, warehouse, blocklist, score_from)
+    options = {"score_from": score_from, "tolerance": tolerance, "max_iterations": max_iterations}
+    return _train("readmission_risk_model", source, warehouse, blocklist, options)
 
 
 def length_of_stay_model(
@@ -50,10 +53,13 @@ def length_of_stay_model(
     *,
     blocklist: Blocklist = BLOCKLIST,
     score_from: date = _SCORE_FROM,
+    tolerance: float = stay_models.TOLERANCE,
+    max_iterations: int = stay_models.MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from past stays, save the model, and predict the nights of each later admission."""
     source, warehouse = HospitalSource(spark, source_dir), Warehouse(spark, target_dir)
-    return _train("length_of_stay_model", source, warehouse, blocklist, score_from)
+    options = {"score_from": score_from, "tolerance": tolerance, "max_iterations": max_iterations}
+    return _train("length_of_stay_model", source, warehouse, blocklist, options)
 
 
 def patient_phenotype_clusters(
@@ -63,11 +69,23 @@ def patient_phenotype_clusters(
     *,
     n_clusters: int = 12,
     seed: int = 0,
+    tolerance: float = 1e-4,
+    max_iterations: int = 1000,
 ) -> DataFrame:
-    """Cluster patients by their standard conditions, and write what marks each cluster."""
+    """Cluster patients by their standard conditions, and write what marks each cluster.
+
+    The table ``phenotype_fit`` tells how many passes were made, and whether they converged.
+    """
     diagnosed = conditions_per("idpat", HospitalSource(spark, source_dir))
-    clustered = phenotypes.cluster_patients(diagnosed, n_clusters=n_clusters, seed=seed)
-    Warehouse(spark, target_dir).save(phenotype_clusters=phenotypes.describe_clusters(clustered))
+    stopping = {"tolerance": tolerance, "max_iterations": max_iterations}
+    clustered, n_passes = phenotypes.cluster_patients(
+        diagnosed, n_clusters=n_clusters, seed=seed, **stopping
+    )
+    fit = literal_table(spark, [(n_passes,)], schema_of(n_iterations=INT))
+    Warehouse(spark, target_dir).save(
+        phenotype_clusters=phenotypes.describe_clusters(clustered),
+        phenotype_fit=fit.withColumn("converged", F.lit(n_passes < max_iterations)),
+    )
     n_conditions = F.size("conditions").cast("long").alias("n_conditions")
     return clustered.select("idpat", n_conditions, "cluster_id")
 
@@ -125,14 +143,12 @@ def patient_merge_map(
 
 
 def _train(
-    name: str, source: HospitalSource, warehouse: Warehouse, blocklist: Blocklist, score_from: date
+    name: str, source: HospitalSource, warehouse: Warehouse, blocklist: Blocklist, options: dict
 ) -> DataFrame:
     """Fit and save a model, and publish a table of its name: where it lies and how good it is."""
     path = files.join(warehouse.root, "models", f"{name}-{uuid.uuid4().hex}")
     stays = modelled_stays(source["rss"], blocklist)
-    fit = _STAY_MODELS[name](
-        stays, source["rum"], source["diag"], score_from=score_from, model_path=path
-    )
+    fit = _STAY_MODELS[name](stays, source["rum"], source["diag"], model_path=path, **options)
     schema = schema_of(model_path=TEXT, **dict.fromkeys(fit.quality, DOUBLE))
     warehouse.store(name, literal_table(source.spark, [(path, *fit.quality.values())], schema))
     log.info("Saved %s to %s; its quality is %s", name, path, fit.quality)

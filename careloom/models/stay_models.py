@@ -1,10 +1,12 @@
 """Models of readmission and length of stay, learnt from the past and judged on later stays.
 
-Both are ridge-penalised linear models over hashed categories. Their size is fixed whatever the
-number of wards and codes, a value never seen in training simply has no weight, and fitting is a
-few aggregations over the data.
+Both are ridge-penalised linear models with one weight per category. A value never seen in training
+simply has no weight, and each step of the fit is one aggregation over the data. A fit runs until
+its loss improves by less than ``tolerance``, and its quality tells whether it got there within
+``max_iterations``.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -12,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,14 +22,15 @@ from pyspark.sql import functions as F
 
 from careloom.analytics.stays import next_admissions
 from careloom.extracts.stays import STAY_KEY
-from careloom.models.features import AT_ADMISSION, AT_DISCHARGE, with_features
+from careloom.models.features import AT_ADMISSION, AT_DISCHARGE, indicators, with_features
 from careloom.schemas import DOUBLE, literal_table, schema_of
 from careloom.scratch import checkpoint
 
-READMISSION_DAYS = 30
+log = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 1 << 15
-_ITERATIONS = 20
+READMISSION_DAYS = 30
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 1000
 
 # The ridge penalty on the summed loss. It weighs the same against any amount of data, so rare
 # categories are held back and common ones are not.
@@ -43,7 +46,13 @@ class Fit:
 
 
 def fit_readmission_risk(
-    stays: DataFrame, rum: DataFrame, diag: DataFrame, *, score_from: date, model_path: str
+    stays: DataFrame,
+    rum: DataFrame,
+    diag: DataFrame,
+    *,
+    score_from: date,
+    model_path: str,
+    **stopping: float,
 ) -> Fit:
     """Score the risk of readmission for the stays that end on or after ``score_from``.
 
@@ -56,7 +65,7 @@ def fit_readmission_risk(
     rows = checkpoint(with_features(outcomes, stays, rum, diag))
     ended, label = F.col("end_date"), F.col("readmitted").cast("double")
     past = rows.where(ended < score_from - follow_up)
-    model = _fit(LogisticRegression, past, AT_DISCHARGE, label, model_path)
+    model, progress = _fit(LogisticRegression, past, AT_DISCHARGE, label, model_path, **stopping)
 
     discharged = rows.where(ended.between(score_from, (last_admission or score_from) - follow_up))
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
@@ -67,11 +76,17 @@ def fit_readmission_risk(
     quality["area_under_roc"] = (
         evaluator.evaluate(scores.withColumn("label", label)) if has_both_outcomes else None
     )
-    return Fit(scores, quality)
+    return Fit(scores, quality | progress)
 
 
 def fit_length_of_stay(
-    stays: DataFrame, rum: DataFrame, diag: DataFrame, *, score_from: date, model_path: str
+    stays: DataFrame,
+    rum: DataFrame,
+    diag: DataFrame,
+    *,
+    score_from: date,
+    model_path: str,
+    **stopping: float,
 ) -> Fit:
     """Predict the nights of the stays that start on or after ``score_from``.
 
@@ -80,7 +95,8 @@ def fit_length_of_stay(
     """
     rows = checkpoint(with_features(stays, stays, rum, diag))
     past = rows.where(F.col("end_date") < score_from)
-    model = _fit(LinearRegression, past, AT_ADMISSION, F.log1p("nights"), model_path)
+    label = F.log1p("nights")
+    model, progress = _fit(LinearRegression, past, AT_ADMISSION, label, model_path, **stopping)
 
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_nights")
     coming = rows.where(F.col("start_date") >= score_from)
@@ -91,7 +107,7 @@ def fit_length_of_stay(
         mean_absolute_error=F.avg(F.abs(F.col("nights") - F.col("predicted_nights"))),
         error_of_median=F.avg(F.abs(F.col("nights") - F.lit(usual_nights))),
     )
-    return Fit(scores, quality)
+    return Fit(scores, quality | progress)
 
 
 def _fit(
@@ -100,10 +116,13 @@ def _fit(
     features: Sequence[str],
     label: Column,
     model_path: str,
-) -> PipelineModel:
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+) -> tuple[PipelineModel, dict[str, float]]:
     """Fit a model, save it to a new folder and load it, so that the scores are the saved one's."""
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    named = ", ".join(f"'{name}=' || {name}" for name in features)
+    naming = SQLTransformer(
+        statement=f"SELECT *, array_compact(array({named})) AS categories FROM __THIS__"
     )
     # Two featureless examples act as a prior. They keep the fit defined for a site whose
     # history is still empty or has a single outcome.
@@ -111,10 +130,24 @@ def _fit(
     examples = rows.select(*features, label.alias("label")).unionByName(
         prior.coalesce(1), allowMissingColumns=True
     )
-    penalty = _PENALTY / examples.count()
-    estimator = learner(regParam=penalty, standardization=False, maxIter=_ITERATIONS)
-    PipelineModel([hasher, estimator.fit(hasher.transform(examples))]).save(model_path)
-    return PipelineModel.load(model_path)
+    examples = naming.transform(examples)
+    indexing = indicators(examples, "categories", "features")
+    estimator = learner(
+        regParam=_PENALTY / examples.count(),
+        standardization=False,
+        tol=tolerance,
+        maxIter=max_iterations,
+    )
+    if learner is LinearRegression:
+        # The default solver gathers a matrix of all pairs of categories from every task.
+        estimator.setSolver("l-bfgs")
+    fitted = estimator.fit(indexing.transform(examples))
+    n_iterations = fitted.summary.totalIterations
+    if not (converged := n_iterations < max_iterations):
+        log.warning("The model had not converged after %d iterations", n_iterations)
+    PipelineModel([naming, indexing, fitted]).save(model_path)
+    progress = {"n_iterations": float(n_iterations), "converged": float(converged)}
+    return PipelineModel.load(model_path), progress
 
 
 def _measure(scores: DataFrame, **measures: Column) -> dict[str, float | None]:

@@ -12,7 +12,13 @@ from careloom import HospitalSource, Warehouse
 from careloom.analytics.plain_sql import READMISSIONS
 from careloom.extracts.plain_sql import DATED_STAYS
 from careloom.models import queries as models
-from careloom.models.features import AT_ADMISSION, AT_DISCHARGE, modelled_stays, with_features
+from careloom.models.features import (
+    AT_ADMISSION,
+    AT_DISCHARGE,
+    indicators,
+    modelled_stays,
+    with_features,
+)
 from careloom.vocabulary.plain_sql import PATIENT_CONDITIONS
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
 from tests.hospitals import SMALL_HOSPITAL, day, write_source
@@ -46,6 +52,7 @@ def test_readmission_risk_separates_later_stays_and_is_calibrated(spark, data_di
     readmitted, risk = map(np.array, zip(*rows_of(scores, "readmitted", "risk"), strict=True))
     area = (np.sign(risk[readmitted][:, None] - risk[~readmitted]).mean() + 1) / 2
     assert area >= 0.75
+    assert Warehouse(spark, tmp_path).read("readmission_risk_model").first().converged
     assert abs(risk.mean() - readmitted.mean()) <= 0.03
 
     card = Warehouse(spark, tmp_path).read("readmission_risk_model").first()
@@ -110,6 +117,7 @@ def test_clusters_are_all_used_and_tighter_than_the_whole(spark, request, fixtur
     assert sum(len(set(profiles)) for profiles in members.values()) == n_profiles
     assert sum(map(spread, members.values())) <= 0.92 * spread(conditions.values())
 
+    assert Warehouse(spark, tmp_path).read("phenotype_fit").first().converged
     described = Warehouse(spark, tmp_path).read("phenotype_clusters").where("condition_rank = 1")
     for cluster, size, n_patients in rows_of(described, "cluster_id", "cluster_size", "n_patients"):
         counts = Counter(condition for had in members[cluster] for condition in had)
@@ -121,3 +129,22 @@ def test_patients_who_are_all_alike_form_one_cluster(spark, tmp_path):
     source_dir = write_source(tmp_path, **SMALL_HOSPITAL | {"diag": alike})
     clustered = models.patient_phenotype_clusters(spark, source_dir)
     assert rows_of(clustered) == [("P1", 1, 0), ("P2", 1, 0)]
+
+
+def test_every_category_has_a_dimension_of_its_own(spark):
+    rows = spark.range(50_000).selectExpr("array(string(id)) AS categories")
+    vectors = indicators(rows, "categories", "features").transform(rows)
+    assert len(vectors.first().features) == 50_000
+
+
+@pytest.mark.parametrize(
+    ("query", "report"),
+    [
+        (models.length_of_stay_model, "length_of_stay_model"),
+        (models.patient_phenotype_clusters, "phenotype_fit"),
+    ],
+)
+def test_a_fit_that_reaches_its_limit_says_so(spark, data_dir, tmp_path, caplog, query, report):
+    query(spark, str(data_dir / "sf0.001"), tmp_path, max_iterations=2)
+    assert rows_of(Warehouse(spark, tmp_path).read(report), "n_iterations", "converged") == [(2, 0)]
+    assert "not converged" in caplog.text
