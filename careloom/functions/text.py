@@ -1,9 +1,8 @@
 """Cleaning of hand-typed text and codes."""
 
 import string
-import unicodedata
-from functools import cache
 
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,22 +33,13 @@ def concept_label(prefix: str, code: Column | str) -> Column:
 def fold_name(name: Column | str) -> Column:
     """A name as lower-case words without accents or punctuation, one space between them.
 
-    Composed and decomposed spellings of a name fold to the same text.
+    Composed, decomposed and full-width spellings fold to the same text, in any script. Spark has
+    no function for that, so this one runs Python on the executors; it is meant for dictionaries.
     """
-    caseless = F.lower(F.upper(F.translate(_without_marks(name), *_accent_table())))
+    decompose = F.arrow_udf(lambda names: pc.utf8_normalize(names, "NFKD"), "string")
+    caseless = F.lower(F.upper(_without_marks(decompose(name))))
     return F.trim(F.regexp_replace(_without_marks(caseless), r"[^\p{L}\p{N}]+", " "))
 
 
-def _without_marks(text: Column | str) -> Column:
+def _without_marks(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{M}+", "")
-
-
-@cache
-def _accent_table() -> tuple[str, str]:
-    """The letters and signs of alphabetic scripts that Unicode reduces to one base character."""
-    bases = {}
-    for letter in map(chr, range(0x80, 0x2200)):
-        base, *marks = unicodedata.normalize("NFKD", letter)
-        if base != letter and all(unicodedata.category(mark).startswith("M") for mark in marks):
-            bases[letter] = base
-    return "".join(bases), "".join(bases.values())

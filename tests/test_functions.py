@@ -48,6 +48,9 @@ def test_label_of_a_missing_code_is_the_prefix(spark):
 def test_names_fold_across_case_accents_and_unicode_forms(spark):
     spellings = ["Urée (sérum)", "  URÉE   SÉRUM ", unicodedata.normalize("NFD", "urée - sérum")]
     assert_maps_text(spark, text.fold_name, dict.fromkeys(spellings, "uree serum"))
+    kana = ["ガンマ", unicodedata.normalize("NFD", "ガンマ"), "ｶﾞﾝﾏ"]
+    others = dict.fromkeys(kana, "カンマ") | {"ＣＲＰ": "crp", "ﬁbrine": "fibrine", None: None}
+    assert_maps_text(spark, text.fold_name, others)
 
 
 def test_only_known_sex_codes_are_decoded(spark):
