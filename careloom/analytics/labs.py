@@ -21,6 +21,7 @@ from careloom.functions.labs import (
     latest_result,
     parse_printed_number,
 )
+from careloom.functions.units import metric_power
 from careloom.operators import distributions
 from careloom.operators.joins import lookup, salted_lookup
 from careloom.operators.sequences import scan_in_order
@@ -91,22 +92,23 @@ def recovered_values(lab_results: DataFrame) -> DataFrame:
 def harmonised_values(
     lab_results: DataFrame, dict_lab_units: DataFrame, unit_usage: DataFrame, *, min_results: int
 ) -> DataFrame:
-    """Each finite result in its test's usual unit, where the data shows how to convert it.
+    """Each finite result in its test's usual unit, with the ``factor`` and the evidence for it.
 
-    Unit names are free text, so the factor is read from the values. It is accepted if at least
-    ``min_results`` have a median within a quarter of a power of 1000 times the usual unit's.
-    For any other unit ``usual_value`` stays null, since a guess would pass for a measurement.
+    The names of the two units propose a power of ten, ``named_factor``. They are free text and can
+    be wrong, so it is accepted only if it also brings the median of the unit's ``n_results``, at
+    least ``min_results``, within a quarter of the usual unit's; ``median_ratio`` compares the two.
+    Otherwise ``factor`` and ``usual_value`` stay null, since a guess would pass for a measurement.
     """
-    ratio = F.col("median_ratio")
-    metric_step = F.pow(1000.0, F.floor(F.log10(ratio) / 3 + 0.5))
-    is_evident = (F.col("n_results") >= min_results) & (ratio / metric_step).between(0.75, 1.25)
-    is_usual = F.col("is_usual")
+    is_usual, named = F.col("is_usual"), F.col("named_factor")
     usual_unit = F.max(F.when(is_usual, F.col("unit_name"))).over(Window.partitionBy("test_id"))
-    factors = unit_usage.select(
-        "test_id",
-        "unit_name",
-        usual_unit.alias("usual_unit"),
-        F.when(is_usual, 1.0).when(is_evident, metric_step).alias("per_usual_unit"),
+    medians_agree = (F.col("median_ratio") * named).between(0.75, 1.25)
+    is_evident = is_usual | ((F.col("n_results") >= min_results) & medians_agree)
+    evidence = ["usual_unit", "factor", "named_factor", "median_ratio", "n_results"]
+    factors = (
+        unit_usage.withColumn("usual_unit", usual_unit)
+        .withColumn("named_factor", F.pow(10.0, metric_power("unit_name", "usual_unit")))
+        .withColumn("factor", F.when(is_evident, named))
+        .select("test_id", "unit_name", *evidence)
     )
     results = with_unit_names(lab_results, dict_lab_units)
     return lookup(results, materialize(factors), ["test_id", "unit_name"]).select(
@@ -115,8 +117,8 @@ def harmonised_values(
         "date_result",
         "value",
         "unit_name",
-        (F.col("value") / F.col("per_usual_unit")).alias("usual_value"),
-        "usual_unit",
+        (F.col("value") * F.col("factor")).alias("usual_value"),
+        *evidence,
     )
 
 
@@ -125,12 +127,13 @@ def sharp_changes(
 ) -> DataFrame:
     """The positive readings that differ by ``factor`` from the patient's previous one.
 
-    Repeated rows need no pass of their own: a copy follows its original, and does not differ.
+    A copy of a reading never differs from it, so copies are dropped before anything is sorted.
     """
     series = ["idpat", "test_id", "unit_id"]
     positive = readings(lab_results).where(F.isnotnull("unit_id") & (F.col("value") > 0))
+    ordered = with_order(positive, lab_demands, "idpat")
     paired = scan_in_order(
-        with_order(positive, lab_demands, "idpat").select(*series, "date_result", "value"),
+        ordered.select(*series, "date_result", "value").distinct(),
         per=series,
         order=["date_result", "value"],
         previous={"previous_time": "date_result", "previous_value": "value"},

@@ -212,17 +212,34 @@ WHERE value IS NULL
 """
 
 HARMONISED_VALUES = f"""
-WITH factors AS (
-    SELECT *, pow(1000, floor(log(1000, if(median_ratio > 0, median_ratio, NULL)) + 0.5)) AS step,
-           arg_max(unit_name, is_usual) OVER (PARTITION BY test_id) AS usual_unit
+WITH prefixes (prefix, power) AS (
+    VALUES ('k', 3), ('', 0), ('d', -1), ('c', -2), ('m', -3), ('µ', -6), ('μ', -6), ('u', -6),
+           ('n', -9), ('p', -12), ('f', -15)
+), used AS (
+    SELECT *, arg_max(unit_name, is_usual) OVER (PARTITION BY test_id) AS usual_unit,
+           string_split(lower(replace(unit_name, ' ', '')), '/') AS terms
     FROM ({UNIT_USAGE})
+), paired AS (
+    SELECT test_id, unit_name, generate_subscripts(terms, 1) AS place, unnest(terms) AS term,
+           unnest(string_split(lower(replace(usual_unit, ' ', '')), '/')) AS usual_term
+    FROM used
+), steps AS (
+    SELECT *, if(place = 1, 1, -1) * if(term = usual_term, 0, (
+        SELECT min(a.power - b.power) FROM prefixes a, prefixes b
+        WHERE starts_with(term, a.prefix) AND term <> a.prefix
+          AND usual_term = b.prefix || substr(term, length(a.prefix) + 1)
+    )) AS step
+    FROM paired
+), named AS (
+    SELECT test_id, unit_name, if(count(step) = count(*), pow(10, sum(step)), NULL) AS named_factor
+    FROM steps GROUP BY ALL
+), factors AS (
+    SELECT *, if(is_usual OR (n_results >= 5 AND median_ratio * named_factor BETWEEN 0.75 AND 1.25),
+                 named_factor, NULL) AS factor
+    FROM used JOIN named USING (test_id, unit_name)
 )
-SELECT demand_id, test_id, date_result, value, unit.unit_name,
-       CASE
-           WHEN is_usual THEN value
-           WHEN n_results >= 5 AND median_ratio / step BETWEEN 0.75 AND 1.25 THEN value / step
-       END AS usual_value,
-       usual_unit
+SELECT demand_id, test_id, date_result, value, unit.unit_name, value * factor AS usual_value,
+       usual_unit, factor, named_factor, median_ratio, n_results
 FROM lab_results
 JOIN dict_lab_units AS unit ON id = unit_id
 JOIN factors ON test_id = concept_id AND factors.unit_name = unit.unit_name

@@ -11,7 +11,7 @@ from careloom.analytics import queries as analytics
 from careloom.extracts.queries import extract_stays
 from careloom.quality import queries as quality
 from careloom.quality.keys import KeyViolationError
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.hospitals import SMALL_BLOCKLIST, day, moment, write_source
 
 
@@ -96,3 +96,38 @@ def test_values_are_converted_only_where_the_factor_is_evident(spark, tmp_path):
         ("rare", None, "mg"),
         ("µg", 2.1, "mg"),
     ]
+
+
+def test_units_convert_by_powers_of_ten_and_never_between_quantities(spark, tmp_path):
+    reported = {
+        "g/dL": (1, 13.0, 9),
+        "g/L": (1, 130.0, 5),
+        " MG/DL": (1, 13_000.0, 5),
+        "kg/L": (1, 0.13, 4),
+        "mmol/L": (2, 5.9, 9),
+        "mg/L": (2, 5.9, 5),
+        "mol/L": (2, 0.0059, 5),
+        "µmol/L": (2, 5.9, 5),
+    }
+    source_dir = write_source(
+        tmp_path,
+        dict_lab_units=list(enumerate(reported)),
+        lab_results=[
+            (1, test, unit_id, None, value, None)
+            for unit_id, (test, value, count) in enumerate(reported.values())
+            for _ in range(count)
+        ],
+    )
+    converted = analytics.lab_value_harmonisation(spark, source_dir).distinct()
+    expected = [
+        ("g/dL", 13.0, 1.0, 1.0),
+        ("g/L", 13.0, 0.1, 0.1),
+        (" MG/DL", 13.0, 0.001, 0.001),
+        ("kg/L", None, None, 100.0),
+        ("mmol/L", 5.9, 1.0, 1.0),
+        ("mg/L", None, None, None),
+        ("mol/L", 5.9, 1000.0, 1000.0),
+        ("µmol/L", None, None, 0.001),
+    ]
+    found = rows_of(converted, "unit_name", "usual_value", "factor", "named_factor")
+    assert_same_rows(found, expected)
