@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.ordering import first_by
+from careloom.functions.text import concept_label
 from careloom.operators.sequences import number_rows
 
 WARD_VOCABULARY = "LV_WARD"
+WARD_LABEL = "Unité "
 
 
 def care_sites(rum: DataFrame, concept: DataFrame) -> DataFrame:
-    """Each ward with an id, its most frequent kind of care, and its name if it is a concept."""
+    """Each ward with an id, its most frequent kind of care, and its name.
+
+    A ward that is no concept, or one without a name, gets the label that registering it would give.
+    """
     kind = F.col("ummodehospitalisation")
     usual_kind = first_by(kind, kind.isNull(), -F.col("count"), kind)
     wards = (
@@ -25,9 +30,10 @@ def care_sites(rum: DataFrame, concept: DataFrame) -> DataFrame:
         .groupBy(F.col("concept_code").alias("um"))
         .agg(F.min_by("concept_name", "concept_id").alias("care_site_name"))
     )
+    name = F.coalesce("care_site_name", concept_label(WARD_LABEL, "um"))
     return number_rows(wards.join(names, "um", "left"), "care_site_id", order=["um"]).select(
         "care_site_id",
-        "care_site_name",
+        name.alias("care_site_name"),
         F.col("um").alias("care_site_source_value"),
         "place_of_service_source_value",
     )

@@ -5,8 +5,9 @@ from careloom.vocabulary.plain_sql import STAY_CONDITIONS
 
 CARE_SITES = """
 SELECT row_number() OVER (ORDER BY um) AS care_site_id,
-       (SELECT first(concept_name ORDER BY concept_id) FROM concept
-        WHERE vocabulary_id = 'LV_WARD' AND concept_code = um) AS care_site_name,
+       coalesce((SELECT first(concept_name ORDER BY concept_id) FROM concept
+                 WHERE vocabulary_id = 'LV_WARD' AND concept_code = um),
+                'Unité ' || um) AS care_site_name,
        um AS care_site_source_value,
        first(kind ORDER BY n DESC, kind) FILTER (kind IS NOT NULL) AS place_of_service_source_value
 FROM (SELECT um, ummodehospitalisation AS kind, count(*) AS n FROM rum GROUP BY ALL)

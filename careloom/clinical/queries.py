@@ -15,10 +15,14 @@ from careloom.sources.warehouse import Warehouse
 def care_site_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Write ``care_site``: each ward with a reproducible id, its name and its kind of care."""
-    source = HospitalSource(spark, source_dir)
-    sites = care_sites(source["rum"], source["concept"])
-    return Warehouse(spark, target_dir).store("care_site", sites)
+    """Write ``care_site``: each ward with a reproducible id, its name and its kind of care.
+
+    Names come from the target's concepts, or from the source's while the target has none.
+    """
+    source, warehouse = HospitalSource(spark, source_dir), Warehouse(spark, target_dir)
+    stored = warehouse.latest()
+    concept = stored.read("concept") if "concept" in stored.tables else source["concept"]
+    return warehouse.store("care_site", care_sites(source["rum"], concept))
 
 
 def visit_detail_load(
