@@ -149,6 +149,11 @@ TARGET_SCHEMAS = {
 
 VOCABULARY_TABLES = ("vocabulary", "concept", "concept_relationship", "source_to_concept_map")
 FACT_TABLES = ("condition_occurrence", "procedure_occurrence", "measurement")
+CLINICAL_TABLES = ("person", "visit_occurrence", *FACT_TABLES)
+
+_MAPPING_RECORD = schema_of(
+    source_concept=TEXT, vocabulary_id=TEXT, target_concept_id=LONG, target_vocabulary_id=TEXT
+)
 
 # The hospital's tables under their own, French, column names; the README has a glossary.
 SOURCE_SCHEMAS = {
@@ -180,11 +185,12 @@ SOURCE_SCHEMAS = {
     "dict_lab_units": schema_of(id=LONG, unit_name=TEXT),
     "dict_mode_ent": schema_of(code=TEXT, libelle=TEXT),
     "dict_mode_sor": schema_of(code=TEXT, libelle=TEXT),
-    "code_mappings": schema_of(
-        source_concept=TEXT, vocabulary_id=TEXT, target_concept_id=LONG, target_vocabulary_id=TEXT
-    ),
+    "code_mappings": _MAPPING_RECORD,
     "concept": TARGET_SCHEMAS["concept"],
     "concept_relationship": TARGET_SCHEMAS["concept_relationship"],
+    "extra_mappings": _MAPPING_RECORD,
+    "edition_concept": TARGET_SCHEMAS["concept"],
+    "edition_relationship": TARGET_SCHEMAS["concept_relationship"],
 }
 
 

@@ -11,3 +11,6 @@ BLOCKLIST: Blocklist = (("P000000002", "S0000000002"),)
 # What admissions enter when they cannot identify a patient.
 PLACEHOLDER_PATIENT = "P000000001"
 PLACEHOLDER_BIRTH_DATE = date(1901, 1, 1)
+
+# The day on which the next edition of the standard vocabularies was released.
+EDITION_RELEASED = date(2025, 1, 1)

@@ -43,6 +43,19 @@ def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return modified, content.getFileCount(), content.getLength()
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names in the footer of one Parquet file at or below ``path``, if there is any."""
+    file_system, location = _locate_existing(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    found = file_system.listFiles(location, True)
+    while found.hasNext():
+        if not (file := found.next()).getPath().getName().startswith(("_", ".")):
+            source = parquet.util.HadoopInputFile.fromStatus(file, file_system.getConf())
+            with closing(parquet.ParquetFileReader.open(source)) as reader:
+                return [one.getName() for one in reader.getFileMetaData().getSchema().getFields()]
+    return None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file, without a byte order mark."""
     file_system, location = _locate_existing(spark, path)

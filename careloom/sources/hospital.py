@@ -1,6 +1,6 @@
 """The hospital's tables, read from one folder with their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,8 @@ class HospitalSource:
     """A folder with a Parquet file or folder ``<table>.parquet`` for each source table.
 
     ``source["rss"]`` reads a table. Its files are listed once, on first use, so all steps of a
-    job see the same files and a job opens only the tables that it needs.
+    job see the same files and a job opens only the tables that it needs. A table that lacks a
+    declared column is an error, since Parquet would read that column as all null.
     """
 
     def __init__(
@@ -27,6 +28,7 @@ class HospitalSource:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
+            self._require_columns(table)
             rows = self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path_of(table))
             self._opened.setdefault(table, rows)
         return self._opened[table]
@@ -38,6 +40,15 @@ class HospitalSource:
         """The standard vocabularies: ``concept`` and ``concept_relationship``."""
         return self["concept"], self["concept_relationship"]
 
+    def next_edition(self) -> "HospitalSource":
+        """This source with the newer edition that lies beside them as its standard vocabularies."""
+        concept, edges = self["edition_concept"], self["edition_relationship"]
+        return self.replacing(concept=concept, concept_relationship=edges)
+
+    def with_extra_mappings(self) -> "HospitalSource":
+        """This source with its further mapping records among its ``code_mappings``."""
+        return self.replacing(code_mappings=self["code_mappings"].union(self["extra_mappings"]))
+
     def path_of(self, table: str) -> str:
         """Where the table lies in the folder."""
         return files.join(self.folder, f"{table}.parquet")
@@ -50,21 +61,21 @@ class HospitalSource:
         """This source with the files that its folder holds now."""
         return self.replacing()
 
-    def require_columns(self) -> None:
-        """Fail if a table's files lack a declared column, which Parquet would read as all null."""
-        for table, schema in SOURCE_SCHEMAS.items():
-            if table in self and table not in self.replacements:
-                stored = map(str.lower, self.spark.read.parquet(self.path_of(table)).columns)
-                if missing := set(schema.names).difference(stored):
-                    raise ValueError(f"{self.path_of(table)} lacks the columns {sorted(missing)}")
-
-    def version(self) -> str | None:
-        """A text that changes whenever a table's files do.
+    def version(self, tables: Iterable[str] = SOURCE_SCHEMAS) -> str | None:
+        """A text that changes whenever the files of one of the tables do.
 
         It is ``None`` if a table was replaced, because a DataFrame's content cannot be told
         from files.
         """
         if self.replacements:
             return None
-        paths = [self.path_of(table) for table in SOURCE_SCHEMAS if table in self]
+        paths = [self.path_of(table) for table in tables if table in self]
         return repr([(path, files.fingerprint(self.spark, path)) for path in paths])
+
+    def _require_columns(self, table: str) -> None:
+        path, declared = self.path_of(table), set(SOURCE_SCHEMAS[table].names)
+        if declared <= set(map(str.lower, files.parquet_columns(self.spark, path) or declared)):
+            return
+        # Folder names can supply columns too, but asking Spark for these costs a job.
+        if missing := declared - set(map(str.lower, self.spark.read.parquet(path).columns)):
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
