@@ -9,7 +9,7 @@ from careloom.site import BLOCKLIST, Blocklist
 from careloom.sources.keyed_table import KeyedTable
 from careloom.sources.warehouse import Release, Warehouse
 
-STAYS = KeyedTable("stay", STAY_KEY)
+STAYS = KeyedTable("stay", ["sej", "idpat"])
 STAY_CHANGES = "stay_change_log"
 
 

@@ -2,20 +2,33 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.sources.warehouse import Draft, Release
 
+# Parquet keeps the range of each page of rows, and skips the pages that a filter rules out.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
+# Spark hands a list of up to ten values to Parquet one by one, and a longer one as a range.
+_VALUES_PER_LIST = 10
+_MAX_LISTED_VALUES = 200
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table ``name``, stored as ``<name>_versions`` with the ``release`` that wrote each row.
 
-    An update writes only the changed keys, so its cost follows the change and not the table.
-    Reading keeps the newest rows of each key, which may be several. Once the log has
-    ``max_folders`` parts it is rewritten without the superseded rows.
+    An update writes only the changed keys. Files are sorted by the key's first column, so a lookup
+    reads only the pages that hold its values or, if it has many, their range. That column should
+    be one that grows with time, such as a date or a serial number.
+
+    Reading keeps the newest rows of each key, which may be several. Beyond ``max_folders`` parts,
+    the newest are merged without their superseded rows.
     """
 
     name: str
@@ -35,16 +48,28 @@ class KeyedTable:
         """The current rows of the keys in ``arrived``, with the same columns."""
         if self.log not in release.tables:
             return arrived.limit(0)
-        versions = release.read(self.log).join(arrived, list(self.key), "left_semi")
+        nearby = release.read(self.log).where(self._could_be_in(arrived))
+        versions = nearby.join(arrived, list(self.key), "left_semi")
         return self._newest(versions).select(*arrived.columns)
 
     def upsert(self, draft: Draft, rows: DataFrame) -> int:
         """Let ``rows`` supersede all stored rows with their key. Returns the number written."""
-        versions = rows.withColumn("release", F.lit(draft.number))
-        if self.log in draft.tables and len(draft.paths(self.log)) >= self.max_folders:
-            whole_log = draft.read(self.log).unionByName(versions)
-            return draft.overwrite(self.log, self._newest(whole_log))
-        return draft.append(self.log, versions)
+
+        def merge(versions: DataFrame) -> DataFrame:
+            return self._newest(versions).sortWithinPartitions(self.key[0])
+
+        versions = rows.withColumn("release", F.lit(draft.number)).sortWithinPartitions(self.key[0])
+        n_rows = draft.append(self.log, versions, **_SMALL_PAGES)
+        draft.merge_small_folders(self.log, self.max_folders, merge, **_SMALL_PAGES)
+        return n_rows
+
+    def _could_be_in(self, arrived: DataFrame) -> Column:
+        first = F.col(self.key[0])
+        values = arrived.select(first).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
+        if len(values) > _MAX_LISTED_VALUES:
+            return first.between(*arrived.agg(F.min(first), F.max(first)).first())
+        lists = batched((value for (value,) in values), _VALUES_PER_LIST)
+        return reduce(or_, (first.isin(*some) for some in lists), F.lit(False))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("release")))

@@ -15,7 +15,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from pathlib import PurePosixPath
@@ -51,8 +51,8 @@ class StoredTable:
 class Release:
     """The tables of a warehouse at one moment.
 
-    ``written`` names the tables that this release wrote, and ``stream_batches`` the last batch
-    of each stream that it includes.
+    ``written`` names the tables that this release wrote, ``stream_batches`` the last batch of each
+    stream that it includes, and ``stream_inputs`` the version of the source files that it last saw.
     """
 
     spark: SparkSession
@@ -61,6 +61,7 @@ class Release:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     written: list[str] = field(default_factory=list)
     stream_batches: dict[str, int] = field(default_factory=dict)
+    stream_inputs: dict[str, str | None] = field(default_factory=dict)
     _opened: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def describe(self, table: str) -> StoredTable:
@@ -96,6 +97,7 @@ class Release:
             "tables": {name: asdict(stored) for name, stored in self.tables.items()},
             "written": self.written,
             "stream_batches": self.stream_batches,
+            "stream_inputs": self.stream_inputs,
         }
         files.create_text(self.spark, path, json.dumps(content, indent=1))
 
@@ -104,6 +106,7 @@ class Release:
         self.tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
         self.written = content["written"]
         self.stream_batches = content["stream_batches"]
+        self.stream_inputs = content.get("stream_inputs", {})
 
 
 class Draft(Release):
@@ -115,9 +118,8 @@ class Draft(Release):
 
     def __init__(self, base: Release, run_key: str | None = None):
         tables = {name: replace(stored, n_added=0) for name, stored in base.tables.items()}
-        super().__init__(
-            base.spark, base.root, base.number + 1, tables, [], dict(base.stream_batches)
-        )
+        streams = dict(base.stream_batches), dict(base.stream_inputs)
+        super().__init__(base.spark, base.root, base.number + 1, tables, [], *streams)
         self._lock = threading.Lock()
         self._notes = run_key and files.join(self.root, "_drafts", f"{self.number}-{run_key}")
         self._n_notes = _last_number(self.spark, self._notes) if self._notes else 0
@@ -125,17 +127,46 @@ class Draft(Release):
             self._restore(_numbered_file(self._notes, self._n_notes))
             log.info("Resuming release %d, which already has %s", self.number, self.written)
 
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Add rows, matched to the table's columns by name. Returns their number."""
-        known = table in self.tables or table in TARGET_SCHEMAS
-        return self._write(table, self.describe(table) if known else _like(rows), rows)
+    def append(self, table: str, rows: DataFrame, **options: int) -> int:
+        """Add rows, matched to the table's columns by name. Returns their number.
+
+        ``options`` go to the Parquet writer.
+        """
+        return self._write(table, self._stored(table, rows), rows, options)
 
-    def overwrite(self, table: str, rows: DataFrame, *, n_kept: int = 0) -> int:
+    def overwrite(self, table: str, rows: DataFrame, *, n_kept: int = 0, **options: int) -> int:
         """Replace the table by ``rows``, and return their number.
 
-        ``rows`` may be derived from the table itself; ``n_kept`` of them do not count as added.
+        ``rows`` may be derived from the table itself. Then ``n_kept`` of them do not count as
+        added, and the ids of the rows that went are never handed out again.
         """
-        return self._write(table, replace(_like(rows), n_added=-n_kept), rows)
+        highest_id = self._stored(table, rows).highest_id if n_kept else 0
+        onto = replace(_like(rows), n_added=-n_kept, highest_id=highest_id)
+        return self._write(table, onto, rows, options)
+
+    def merge_small_folders(
+        self,
+        table: str,
+        max_folders: int,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **options: int,
+    ) -> None:
+        """Once a table has more than ``max_folders``, rewrite the newest as one through ``merge``.
+
+        The merge takes in older folders until it meets one larger than all it holds, so a row is
+        rewritten about once each time that the rows around it double.
+        """
+        stored, paths = self.describe(table), self.paths(table)
+        if len(paths) <= max_folders:
+            return
+        sizes = [files.fingerprint(self.spark, path)[-1] for path in paths]
+        first = max_folders - 1
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._read(table, paths[first:])
+        older = replace(stored, folders=stored.folders[:first], n_rows=stored.n_rows - rows.count())
+        self._write(table, older, merge(rows), options)
+        self.tables[table] = replace(self.tables[table], n_added=stored.n_added)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at once."""
@@ -154,18 +185,21 @@ class Draft(Release):
         self._save(_numbered_file(files.join(self.root, "_releases"), self.number))
         added = {table: self.tables[table].n_added for table in self.written}
         log.info("Published release %d of %s, adding rows: %s", self.number, self.root, added)
-        return Release(
-            self.spark, self.root, self.number, self.tables, self.written, self.stream_batches
-        )
+        streams = self.stream_batches, self.stream_inputs
+        return Release(self.spark, self.root, self.number, self.tables, self.written, *streams)
+
+    def _stored(self, table: str, rows: DataFrame) -> StoredTable:
+        known = table in self.tables or table in TARGET_SCHEMAS
+        return self.describe(table) if known else _like(rows)
 
-    def _write(self, table: str, onto: StoredTable, rows: DataFrame) -> int:
+    def _write(self, table: str, onto: StoredTable, rows: DataFrame, options: Mapping) -> int:
         schema, id_column = _parse_schema(onto), f"{table}_id"
         has_ids = id_column in schema.names and schema[id_column].dataType == LONG
         folder = f"{table}/{self.number}-{uuid.uuid4().hex}"
         seen = Observation()
         conform(rows, schema).observe(
             seen, F.count("*").alias("n"), F.max(id_column if has_ids else F.lit(0)).alias("top")
-        ).write.parquet(files.join(self.root, folder))
+        ).write.options(**options).parquet(files.join(self.root, folder))
         n_rows, highest_id = seen.get["n"], seen.get["top"] or 0
         log.info("Wrote %d rows to %s", n_rows, table)
         with self._lock:

@@ -38,14 +38,17 @@ def count_daily_results(
 
     A result that is sent again, however much later, counts once. The state remembers the first
     and last batch that brought each result. Unlike ``dropDuplicates``, that is an aggregate, so a
-    flood of copies is reduced where it is read instead of being shuffled to one task.
+    flood of copies is reduced where it is read instead of being shuffled to one task. The printed
+    text enters the state only as a digest, so every key has the same small size.
     """
     results = results_of(lab_results).where(F.isnotnull("date_result"))
     # The state compares bytes, so equal numbers must be spelled alike: one zero and one NaN.
     canonical = F.nanvl(F.col("value") + 0.0, F.lit(float("nan")))
+    digest = F.unhex(F.sha2("verbatim", 256))
     # In a stream the current time is that of the batch, and a repeated batch keeps it.
     first_sightings = (
-        results.withColumns({"value": canonical, "batch": F.current_timestamp()})
+        results.withColumns({"value": canonical, "verbatim": digest})
+        .withColumn("batch", F.current_timestamp())
         .groupBy(*results.columns)
         .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         .where("is_new")

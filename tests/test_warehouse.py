@@ -9,6 +9,7 @@ from careloom.scratch import fresh_folder, shared_folder
 from careloom.session import run_together
 from careloom.sources.keyed_table import KeyedTable
 from tests.comparison import rows_of
+from tests.event_log import recorded
 
 
 @pytest.fixture
@@ -106,6 +107,27 @@ def test_upserts_supersede_all_rows_of_a_key_and_are_folded(warehouse, notes):
     assert rows_of(table.stored_for(release, notes((2, "")))) == [(2, "f")]
 
 
+def test_a_few_keys_are_looked_up_without_reading_the_table(spark, warehouse, notes, tmp_path):
+    table, draft = KeyedTable("note", ["note_id"]), warehouse.draft()
+    table.upsert(draft, spark.range(300_000).selectExpr("id AS note_id", "string(id) AS text"))
+    with recorded(spark, tmp_path) as run:
+        found = rows_of(table.stored_for(draft, notes(*((key, "") for key in range(12)))))
+    assert found == [(key, str(key)) for key in range(12)]
+    assert run.rows_read() < 300_000 / 5
+
+
+def test_small_folders_are_merged_and_a_large_one_is_left_alone(spark, warehouse, notes):
+    draft = warehouse.draft()
+    draft.append("note", spark.range(20_000).selectExpr("id AS note_id", "string(id) AS text"))
+    (large,) = draft.paths("note")
+    for key in range(20_000, 20_005):
+        draft.append("note", notes((key, "late")))
+        draft.merge_small_folders("note", 3)
+        assert len(draft.paths("note")) <= 3 and draft.paths("note")[0] == large
+    stored = draft.describe("note")
+    assert stored.n_rows == stored.n_added == draft.read("note").distinct().count() == 20_005
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert fresh_folder(spark, "x").startswith(configured.rstrip("/"))
