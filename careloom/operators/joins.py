@@ -62,9 +62,9 @@ def salted_lookup(
     return _join_by_route(rows, salt, parents, every_salt, keys, how)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A join side that is broadcast while its size is within the session's limit, else shuffled."""
-    return F.broadcast(rows) if _will_be_broadcast(rows) else rows
+def broadcast_if_small(rows: DataFrame, *, or_bytes: int = -1) -> DataFrame:
+    """A join side that is broadcast within the session's limit ``or_bytes``, and else shuffled."""
+    return F.broadcast(rows) if _will_be_broadcast(rows) or _size_of(rows) <= or_bytes else rows
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
@@ -72,10 +72,12 @@ def sample_of(rows: DataFrame) -> DataFrame:
     return rows.sample(_SAMPLED_SHARE, seed=0)
 
 
-def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, nulls counting as equal."""
+def matching(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key is in ``wanted``, nulls being equal; with ``left_anti``, the rest."""
     key = F.struct(*on).alias("_key")
-    return lookup(rows.select("*", key), wanted.select(key), "_key", "left_semi").drop("_key")
+    return lookup(rows.select("*", key), wanted.select(key), "_key", how).drop("_key")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
@@ -130,8 +132,11 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
 
     Such a join shuffles nothing, so no key is hot, and it is fastest on the bare key.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= threshold
+    return _size_of(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _size_of(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def _join_by_route(

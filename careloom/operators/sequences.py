@@ -16,8 +16,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from careloom.schemas import INT, LONG, literal_table, schema_of
-from careloom.scratch import checkpoint
+from careloom.schemas import LONG, literal_table, schema_of
+from careloom.scratch import checkpoint, materialize
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -35,6 +35,8 @@ def number_rows(rows: DataFrame, name: str, *, order: Order = (), after: int = 0
     Names in ``order`` sort ascending with nulls last, and the result comes in that order.
     Without ``order`` the rows are numbered where they lie and nothing is shuffled.
     """
+    if not order:
+        return _number_by_file(materialize(rows), name, after)
     sliced = _sliced(rows, order)
     number = F.col(_PLACE) + (after + 1)
     if _is_split(sliced):
@@ -80,12 +82,20 @@ def scan_in_order(
     )
 
 
+def _number_by_file(staged: DataFrame, name: str, after: int) -> DataFrame:
+    """Each Parquet file is a slice. Its rows are counted and placed without reading a column."""
+    places = {_SLICE: F.col("_metadata.file_name"), _PLACE: F.col("_metadata.row_index")}
+    sliced = staged.withColumns(places)
+    number = F.col("_rows_before") + F.col(_PLACE) + (after + 1)
+    offsets = F.broadcast(_rows_before_each_slice(sliced))
+    return sliced.join(offsets, _SLICE).select(*staged.columns, number.alias(name))
+
+
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     """The rows, pinned, each with its slice and its place in the slice from 0."""
-    if order:
-        keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
-        # The input partition breaks ties, so that many copies of one row span slices too.
-        rows = rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*keys, _SLICE)
+    keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
+    # The input partition breaks ties, so that many copies of one row span slices too.
+    rows = rows.withColumn(_SLICE, F.spark_partition_id()).orderBy(*keys, _SLICE)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return checkpoint(rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
 
@@ -97,7 +107,8 @@ def _is_split(sliced: DataFrame) -> bool:
 def _rows_before_each_slice(sliced: DataFrame) -> DataFrame:
     sizes = dict(sorted(sliced.groupBy(_SLICE).count().collect()))
     offsets = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
-    return literal_table(sliced.sparkSession, offsets, schema_of(_slice=INT, _rows_before=LONG))
+    schema = schema_of(_slice=sliced.schema[_SLICE].dataType, _rows_before=LONG)
+    return literal_table(sliced.sparkSession, offsets, schema)
 
 
 def _windows(

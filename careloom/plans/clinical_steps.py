@@ -1,15 +1,13 @@
-"""Steps that fill the clinical tables of a draft.
+"""Steps that fill the persons and visits of a draft, and hand their keys to the facts.
 
 Every step adds only what its table lacks. A full refresh is the same step on a table that has
 been emptied, so both modes share one code path.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from careloom.clinical import facts
 from careloom.clinical.person import number_patients, person_keys, person_rows
 from careloom.clinical.visit import (
     insert_visits,
@@ -20,18 +18,16 @@ from careloom.clinical.visit import (
     with_person,
 )
 from careloom.extracts.patients import settled_patients
-from careloom.extracts.stays import having_segments, sole_stays, stay_wards
-from careloom.operators.joins import surplus
-from careloom.operators.sequences import number_rows
+from careloom.extracts.stays import sole_stays, stay_wards
 from careloom.quality.keys import key_violations, require_empty
-from careloom.schemas import FACT_TABLES, as_target
-from careloom.scratch import checkpoint, materialize_together
+from careloom.schemas import FACT_TABLES
+from careloom.scratch import checkpoint
 from careloom.session import run_together
 from careloom.site import Blocklist
 from careloom.sources.hospital import HospitalSource
 from careloom.sources.warehouse import Draft, Release
 from careloom.vocabulary import catalog
-from careloom.vocabulary.code_maps import diagnosis_routes, registered_code_map, registered_codes
+from careloom.vocabulary.code_maps import registered_code_map
 
 # A table loaded without its parent still needs the parent's ids. They are handed out in the same
 # order as the parent's load would, and kept in these tables so that later increments agree.
@@ -58,7 +54,7 @@ def new_patients(release: Release, source: HospitalSource) -> DataFrame:
 
 def load_persons(draft: Draft, numbered_patients: DataFrame) -> None:
     """Add persons. A stored person never changes, whatever later records say."""
-    persons = checkpoint(person_rows(numbered_patients, _code_map(draft, catalog.GENDER)))
+    persons = checkpoint(person_rows(numbered_patients, code_map(draft, catalog.GENDER)))
     everyone = draft.read("person").unionByName(persons)
     require_empty(key_violations(everyone, "person_id"), "Null or repeated person ids")
     draft.append("person", persons)
@@ -82,6 +78,8 @@ def load_visits(draft: Draft, numbered_stays: DataFrame, persons: DataFrame) ->
     """Add visits, and renew their persons' links: a late stay can fall between two stored ones."""
     added = visit_rows(with_person(numbered_stays, persons))
     n_stored = draft.describe("visit_occurrence").n_rows
+    if n_stored and numbered_stays.isEmpty():
+        return
     if n_stored:
         visits = insert_visits(added, draft.read("visit_occurrence"))
     else:
@@ -113,32 +111,34 @@ def known_visits(draft: Draft, source: HospitalSource, blocklist: Blocklist) ->
     return draft.read(_PROVISIONAL["visit_occurrence"])
 
 
-def load_facts(
-    draft: Draft, source: HospitalSource, visits: DataFrame, tables: Sequence[str] = FACT_TABLES
-) -> None:
-    """Fill fact tables side by side; they do not depend on each other."""
-    loads = []
-    if from_diagnoses := [table for table in tables if table != "measurement"]:
-        loads.append(partial(_load_diagnosis_facts, draft, source, visits, from_diagnoses))
-    if "measurement" in tables:
-        loads.append(partial(_load_measurements, draft, source, visits))
-    run_together(draft.spark, *loads)
-
-
-def lab_lookups(release: Release, source: HospitalSource, visits: DataFrame) -> facts.LabLookups:
-    """Resolve every order, test and unit against the release's vocabularies and the visits."""
-    orders, tests, units = materialize_together(
-        facts.orders_with_visits(source["lab_demands"], visits),
-        facts.mapped_tests(source["dict_lab_concepts"], _code_map(release, catalog.LAB_TESTS)),
-        facts.mapped_units(source["dict_lab_units"], _code_map(release, catalog.LAB_UNITS)),
-    )
-    return facts.LabLookups(orders, tests, units)
-
+def refreshed_visits(draft: Draft, source: HospitalSource, blocklist: Blocklist) -> DataFrame:
+    """:func:`known_visits`, with provisional ones derived from the source anew.
 
-def append_facts(draft: Draft, table: str, rows: DataFrame) -> int:
-    """Append facts under the table's next ids, and return their number."""
-    numbered = number_rows(rows, f"{table}_id", after=draft.describe(table).highest_id)
-    return draft.append(table, as_target(table, numbered))
+    If an id that was handed out changes its meaning, all fact tables are emptied.
+    """
+    if not _n_provisional(draft, "visit_occurrence"):
+        return known_visits(draft, source, blocklist)
+    ids = ["sej", "visit_occurrence_id", "person_id"]
+    handed_out = draft.read(_PROVISIONAL["visit_occurrence"]).select(*ids)
+    draft.clear(*_PROVISIONAL.values())
+    visits = known_visits(draft, source, blocklist)
+    if not handed_out.subtract(visits.select(*ids)).isEmpty():
+        draft.clear(*FACT_TABLES)
+    return visits
+
+
+def stored_visits(release: Release) -> DataFrame | None:
+    """What :func:`known_visits` last gave, or ``None`` if it has to run first."""
+    if "visit_occurrence" in release.tables:
+        return visit_keys(release.read("visit_occurrence"))
+    has_any = _n_provisional(release, "visit_occurrence")
+    return release.read(_PROVISIONAL["visit_occurrence"]) if has_any else None
+
+
+def code_map(release: Release, vocabulary: catalog.LocalVocabulary) -> DataFrame:
+    """The targets that the release gives the codes of a local vocabulary."""
+    edges = release.read("concept_relationship")
+    return registered_code_map(release.read("concept"), edges, vocabulary)
 
 
 def _n_provisional(release: Release, table: str) -> int:
@@ -153,42 +153,3 @@ def _number_provisionally(
     if n_given := _n_provisional(release, table):
         rows = rows.join(release.read(_PROVISIONAL[table]), key, "left_anti")
     return number(rows, after=n_given)
-
-
-def _load_diagnosis_facts(
-    draft: Draft, source: HospitalSource, visits: DataFrame, tables: Sequence[str]
-) -> None:
-    """Add conditions, procedures or both, from one code map and one set of visits."""
-    concept = draft.read("concept")
-    codes = registered_codes(concept, catalog.DIAGNOSIS_CODES)
-    visits, routes, statuses = materialize_together(
-        having_segments(visits, source["rum"]),
-        diagnosis_routes(codes, concept, draft.read("concept_relationship")),
-        _code_map(draft, catalog.DIAGNOSIS_TYPES),
-    )
-    builders = {
-        "condition_occurrence": partial(facts.condition_rows, status_map=statuses),
-        "procedure_occurrence": facts.procedure_rows,
-    }
-
-    def load(table: str) -> None:
-        _add_missing(draft, table, builders[table](source["diag"], visits, routes))
-
-    run_together(draft.spark, *(partial(load, table) for table in tables))
-
-
-def _load_measurements(draft: Draft, source: HospitalSource, visits: DataFrame) -> None:
-    rows = facts.measurement_rows(source["lab_results"], lab_lookups(draft, source, visits))
-    _add_missing(draft, "measurement", rows)
-
-
-def _add_missing(draft: Draft, table: str, rows: DataFrame) -> None:
-    """Facts have no key, so each is added as often as it occurs beyond its stored copies."""
-    if draft.describe(table).n_rows:
-        rows = surplus(rows, draft.read(table))
-    append_facts(draft, table, rows)
-
-
-def _code_map(release: Release, vocabulary: catalog.LocalVocabulary) -> DataFrame:
-    edges = release.read("concept_relationship")
-    return registered_code_map(release.read("concept"), edges, vocabulary)

@@ -7,16 +7,18 @@ unusable keys go to a quarantine table, or with ``strict`` stop the job before i
 
 import hashlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from careloom.plans import clinical_steps as steps
+from careloom.plans import fact_steps
 from careloom.plans.vocabulary_steps import load_catalog, load_offer, seed_standard_vocabularies
 from careloom.quality.keys import quarantined_segments, quarantined_summaries, require_empty
 from careloom.schemas import FACT_TABLES, VOCABULARY_TABLES
 from careloom.session import run_together
-from careloom.site import BLOCKLIST, Blocklist
+from careloom.site import BLOCKLIST, EDITION_RELEASED, Blocklist
 from careloom.sources.hospital import HospitalSource
 from careloom.sources.warehouse import Draft, Release, Warehouse
 from careloom.vocabulary import catalog
@@ -62,14 +64,13 @@ def run_nightly_load(
         _unless_written(draft, ["visit_occurrence"], steps.new_stays, source, blocklist),
         _unless_written(draft, VOCABULARY_TABLES, load_catalog, source),
         _unless_written(draft, quarantine, Draft.overwrite_all, quarantine),
-        source.require_columns,
     )
     if patients is not None:
         steps.load_persons(draft, patients)
     if stays is not None:
         steps.load_visits(draft, stays, steps.known_persons(draft, source))
     pending = [table for table in FACT_TABLES if table not in draft.written]
-    steps.load_facts(draft, source, steps.known_visits(draft, source, blocklist), pending)
+    fact_steps.load_facts(draft, source, steps.known_visits(draft, source, blocklist), pending)
     return draft.publish()
 
 
@@ -93,20 +94,37 @@ def run_registration(source: HospitalSource, warehouse: Warehouse, offer: catalo
     return draft.publish()
 
 
-def run_vocabulary_upgrade(source: HospitalSource, warehouse: Warehouse) -> Release:
-    """Take over the source's edition of the standard vocabularies, keeping all local concepts.
+def run_vocabulary_upgrade(
+    source: HospitalSource, warehouse: Warehouse, *, released: date = EDITION_RELEASED
+) -> Release:
+    """Take over the source's edition of the standard vocabularies, keeping all that is the site's.
 
-    Stored facts follow its mappings from the next refresh on.
+    Stored facts follow its mappings after :func:`run_fact_remapping`, or the next refresh.
     """
     seed_standard_vocabularies(warehouse, source)
     stored = warehouse.latest()
     concept, edges = source.concept_graph()
     return warehouse.save(
-        concept=upgraded_concepts(stored.read("concept"), concept),
-        concept_relationship=upgraded_edges(stored.read("concept_relationship"), edges),
+        concept=upgraded_concepts(stored.read("concept"), concept, released),
+        concept_relationship=upgraded_edges(
+            stored.read("concept_relationship"), edges, stored.read("source_to_concept_map")
+        ),
     )
 
 
+def run_fact_remapping(
+    source: HospitalSource, warehouse: Warehouse, *, blocklist: Blocklist = BLOCKLIST
+) -> Release:
+    """Correct the facts that were loaded from ``source`` by the warehouse's present vocabularies.
+
+    A diagnosis may change table, multiply, vanish or appear. Facts that are still right keep their
+    ids, new ones get higher ids, and persons and visits stay. A second run changes nothing.
+    """
+    draft = warehouse.draft()
+    fact_steps.remap_facts(draft, source, steps.known_visits(draft, source, blocklist))
+    return draft.publish()
+
+
 def run_person_load(
     source: HospitalSource, warehouse: Warehouse, *, truncate: bool = True, strict: bool = False
 ) -> Release:
@@ -155,16 +173,21 @@ def run_fact_load(
     blocklist: Blocklist = BLOCKLIST,
     truncate: bool = True,
 ) -> Release:
-    """Load one of the three fact tables, after the vocabularies that it needs."""
+    """Load one of the three fact tables, after the vocabularies that it needs.
+
+    Facts join the stored visits. In a target without any, a refresh derives their keys from the
+    source anew, and empties the other fact tables if that moves an id.
+    """
     vocabularies = _FACT_VOCABULARIES[table]
+    find_visits = steps.refreshed_visits if truncate else steps.known_visits
     seed_standard_vocabularies(warehouse, source)
     draft = _draft_for(table, warehouse, truncate)
     visits, _ = run_together(
         source.spark,
-        lambda: steps.known_visits(draft, source, blocklist),
+        lambda: find_visits(draft, source, blocklist),
         lambda: load_catalog(draft, source, vocabularies),
     )
-    steps.load_facts(draft, source, visits, [table])
+    fact_steps.load_facts(draft, source, visits, [table])
     return draft.publish()
 
 

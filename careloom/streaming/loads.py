@@ -1,12 +1,14 @@
 """The nightly loads, run as the rows arrive. See ``runner.start`` for ``interval``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from careloom.clinical.facts import LabLookups, measurement_rows
 from careloom.extracts.stays import STAY_KEY, envelope, stay_fragments
 from careloom.plans import clinical_steps
+from careloom.plans.fact_steps import load_arrived_results
 from careloom.plans.vocabulary_steps import load_catalog, seed_standard_vocabularies
 from careloom.session import run_together
 from careloom.site import BLOCKLIST, Blocklist
@@ -16,40 +18,67 @@ from careloom.sources.warehouse import Draft, Warehouse
 from careloom.streaming import runner
 from careloom.vocabulary import catalog
 
-CURRENT_STAYS = KeyedTable("current_stays", STAY_KEY)
+CURRENT_STAYS = KeyedTable("current_stays", ["sej", "idpat"])
 
+# The source tables from which the measurement stream registers codes, mappings and visits.
+_REGISTERED = ("dict_lab_concepts", "dict_lab_units", "code_mappings", "rss", "rum")
 
-def prepare_measurement_load(
-    source: HospitalSource, warehouse: Warehouse, *, blocklist: Blocklist = BLOCKLIST
-) -> LabLookups:
-    """Register the lab vocabularies, and resolve orders, tests and units once for all batches.
 
-    The stream skips a result whose order was not known by now, and leaves it to the next nightly
-    load. Prepare again, and restart the stream, to take in newer orders, visits or mappings.
+@dataclass(frozen=True)
+class MeasurementLoad:
+    """Files each batch by the visits of its own release and the orders that the source holds then.
+
+    Nothing is looked up ahead, so a nightly load may renumber persons between two batches.
     """
+
+    source: HospitalSource
+    blocklist: Blocklist = BLOCKLIST
+    max_folders: int = 32
+
+    def register(self, draft: Draft) -> DataFrame:
+        """Take in new lab codes, mappings and stays, if their files changed. Returns the visits."""
+        source = self.source.reopened()
+        version, visits = source.version(_REGISTERED), clinical_steps.stored_visits(draft)
+        if visits is None or version is None or version != draft.stream_inputs.get("measurement"):
+            visits, _ = run_together(
+                source.spark,
+                lambda: clinical_steps.known_visits(draft, source, self.blocklist),
+                lambda: load_catalog(draft, source, catalog.LAB_VOCABULARIES),
+            )
+            draft.stream_inputs["measurement"] = version
+        return visits
+
+    def append(self, draft: Draft, batch: DataFrame) -> int:
+        """Add the batch, and the waiting results that can be filed by now."""
+        n_added = load_arrived_results(draft, self.source.reopened(), self.register(draft), batch)
+        draft.merge_small_folders("measurement", self.max_folders)
+        return n_added
+
+
+def prepare_measurement_load(
+    source: HospitalSource, warehouse: Warehouse, *, blocklist: Blocklist = BLOCKLIST
+) -> MeasurementLoad:
+    """Register the lab vocabularies and the visits' keys, so that the first batch need not."""
     seed_standard_vocabularies(warehouse, source)
-    draft = warehouse.draft()
-    visits, _ = run_together(
-        source.spark,
-        lambda: clinical_steps.known_visits(draft, source, blocklist),
-        lambda: load_catalog(draft, source, catalog.LAB_VOCABULARIES),
-    )
-    return clinical_steps.lab_lookups(draft.publish(), source, visits)
+    load, draft = MeasurementLoad(source, blocklist), warehouse.draft()
+    load.register(draft)
+    draft.publish()
+    return load
 
 
 def load_measurements(
     lab_results: DataFrame,
-    lookups: LabLookups,
+    load: MeasurementLoad,
     warehouse: Warehouse,
     *,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving results to ``measurement``, under ids that follow the stored ones."""
-
-    def append(draft: Draft, batch: DataFrame) -> int:
-        return clinical_steps.append_facts(draft, "measurement", measurement_rows(batch, lookups))
+    """Append arriving results to ``measurement``, under ids that follow the stored ones.
 
-    return runner.start("measurement", lab_results, warehouse, append, interval)
+    A result that comes before its order waits in ``waiting_lab_results``, and goes in with the
+    first batch after the order has come.
+    """
+    return runner.start("measurement", lab_results, warehouse, load.append, interval)
 
 
 def register_diagnosis_codes(

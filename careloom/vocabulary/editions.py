@@ -1,38 +1,76 @@
 """Moving a filled target to a newer edition of the standard vocabularies."""
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.concepts import LOCAL_ID_FLOOR
-from careloom.operators.joins import unseen
+from careloom.operators.joins import lookup, unseen
+from careloom.vocabulary.mappings import EDGE_KEY, mirrored_edges
+
+# The ``invalid_reason`` of a concept that was withdrawn without a successor.
+WITHDRAWN = "D"
 
 
-def upgraded_concepts(stored: DataFrame, edition: DataFrame) -> DataFrame:
+def upgraded_concepts(stored: DataFrame, edition: DataFrame, released: date) -> DataFrame:
     """The edition's standard concepts and all other stored ones.
 
-    The local id range stays the target's own. A concept that the edition has dropped is kept,
-    because stored facts may point to it.
+    The local id range stays the target's own. A concept that the edition has dropped keeps its row,
+    because stored facts may point to it, but is retired: no longer standard, and valid only until
+    the day before the edition was ``released``.
     """
-    published = edition.where(F.col("concept_id") < LOCAL_ID_FLOOR)
-    return published.unionByName(unseen(stored, published, "concept_id"))
+    is_local = F.col("concept_id") >= LOCAL_ID_FLOOR
+    published = edition.where(~is_local)
+    last_day = F.greatest("valid_start_date", F.lit(released - timedelta(1)))
+    dropped = unseen(stored.where(~is_local), published, "concept_id").withColumns(
+        {
+            "standard_concept": F.lit(None).cast("string"),
+            "valid_end_date": F.least("valid_end_date", last_day),
+            "invalid_reason": F.coalesce("invalid_reason", F.lit(WITHDRAWN)),
+        }
+    )
+    return published.unionByName(dropped).unionByName(stored.where(is_local))
 
 
-def upgraded_edges(stored: DataFrame, edition: DataFrame) -> DataFrame:
-    """The edition's edges between standard concepts, and the stored edges of local ones."""
+def upgraded_edges(
+    stored: DataFrame, edition: DataFrame, source_to_concept_map: DataFrame
+) -> DataFrame:
+    """The site's own edges as they are stored, and the edition's between other concepts.
+
+    The site owns the edges of its local concepts and those that one of its mappings has made.
+    """
     is_local = F.greatest("concept_id_1", "concept_id_2") >= LOCAL_ID_FLOOR
-    return edition.where(~is_local).unionByName(stored.where(is_local))
+    mapped = mirrored_edges(source_to_concept_map).select(*EDGE_KEY)
+    hand_made = lookup(stored.where(~is_local), mapped, EDGE_KEY, "left_semi")
+    published = unseen(edition.where(~is_local), hand_made, *EDGE_KEY)
+    return published.unionByName(hand_made).unionByName(stored.where(is_local))
 
 
 def concept_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The concepts that an upgrade ``added``, ``retired`` or otherwise ``revised``."""
-    old = before.select("concept_id", F.struct(*after.columns).alias("old"))
+    """The concepts that were ``added``, ``retired``, ``reinstated`` or otherwise ``revised``."""
+    return _changes(before, after, ["concept_id"]).select(
+        "concept_id", "new.vocabulary_id", "new.concept_code", "change"
+    )
+
+
+def edge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The edges that changed in one of the ways of :func:`concept_changes`, or were ``removed``."""
+    return _changes(before, after, EDGE_KEY).select(*EDGE_KEY, "change")
+
+
+def _changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    old, new = (
+        rows.select(*key, F.struct(*after.columns).alias(name))
+        for rows, name in [(before, "old"), (after, "new")]
+    )
+    was_valid, is_valid = F.isnull("old.invalid_reason"), F.isnull("new.invalid_reason")
     change = (
         F.when(F.isnull("old"), "added")
-        .when(F.isnull("old.invalid_reason") & F.isnotnull("invalid_reason"), "retired")
-        .when(F.col("old") != F.struct(*after.columns), "revised")
-    )
-    return (
-        after.join(old, "concept_id", "left")
-        .select("concept_id", "vocabulary_id", "concept_code", change.alias("change"))
-        .where(F.isnotnull("change"))
+        .when(F.isnull("new"), "removed")
+        .when(was_valid & ~is_valid, "retired")
+        .when(~was_valid & is_valid, "reinstated")
+        .when(F.col("old") != F.col("new"), "revised")
     )
+    return old.join(new, list(key), "full").withColumn("change", change).dropna(subset="change")

@@ -15,6 +15,8 @@ from careloom.schemas import as_target
 MAPS_TO = "Maps to"
 IS_MAPPED_TO = "Is mapped to"
 
+EDGE_KEY = ("concept_id_1", "concept_id_2", "relationship_id")
+
 
 def clean_mappings(code_mappings: DataFrame) -> DataFrame:
     """The mapping records without the padding and quotes that editing by hand leaves.
@@ -63,16 +65,20 @@ def new_map_rows(resolved: DataFrame, source_to_concept_map: DataFrame) -> DataF
     return unseen(resolved, source_to_concept_map, "source_concept_id", "target_concept_id")
 
 
-def new_edges(resolved: DataFrame, concept_relationship: DataFrame) -> DataFrame:
-    """Both directions of each resolved mapping, as far as the graph lacks them."""
+def mirrored_edges(resolved: DataFrame) -> DataFrame:
+    """Both directions of each resolved mapping, as rows of ``concept_relationship``."""
     both = F.array(
         _edge("source_concept_id", "target_concept_id", MAPS_TO),
         _edge("target_concept_id", "source_concept_id", IS_MAPPED_TO),
     )
-    edges = as_target(
+    return as_target(
         "concept_relationship", resolved.select(F.inline(both)).withColumns(validity_period())
     )
-    return unseen(edges, concept_relationship, "concept_id_1", "concept_id_2", "relationship_id")
+
+
+def new_edges(resolved: DataFrame, concept_relationship: DataFrame) -> DataFrame:
+    """The :func:`mirrored_edges` that the graph lacks."""
+    return unseen(mirrored_edges(resolved), concept_relationship, *EDGE_KEY)
 
 
 def _edge(origin: str, destination: str, kind: str) -> Column:

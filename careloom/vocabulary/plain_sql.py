@@ -136,6 +136,44 @@ FROM (
 ) AS edges (concept_id_1, concept_id_2, relationship_id)
 """
 
+EDITION_CHANGES = f"""
+WITH code_mappings AS (FROM main.code_mappings UNION ALL FROM extra_mappings),
+published AS (FROM edition_concept WHERE concept_id < 2000000000),
+upgraded AS (
+    FROM published
+    UNION ALL
+    SELECT * REPLACE (
+        NULL AS standard_concept, coalesce(invalid_reason, 'D') AS invalid_reason,
+        least(valid_end_date, greatest(valid_start_date, DATE '2024-12-31')) AS valid_end_date)
+    FROM concept ANTI JOIN published USING (concept_id) WHERE concept_id < 2000000000
+), pairs AS ({SOURCE_TO_CONCEPT_MAP}),
+hand_made (concept_id_1, concept_id_2, relationship_id) AS (
+    SELECT source_concept_id, target_concept_id, 'Maps to' FROM pairs
+    UNION SELECT target_concept_id, source_concept_id, 'Is mapped to' FROM pairs
+), compared AS (
+    SELECT concept_id, n.vocabulary_id, n.concept_code, NULL::BIGINT AS related_concept_id,
+           NULL AS relationship_id, o.concept_id AS old_id, n.concept_id AS new_id,
+           o.invalid_reason AS old_reason, n.invalid_reason AS new_reason
+    FROM upgraded n LEFT JOIN concept o USING (concept_id)
+    WHERE n IS DISTINCT FROM o
+    UNION ALL
+    SELECT concept_id_1, NULL, NULL, concept_id_2, relationship_id, o.concept_id_1, n.concept_id_1,
+           o.invalid_reason, n.invalid_reason
+    FROM edition_relationship n
+    FULL JOIN concept_relationship o USING (concept_id_1, concept_id_2, relationship_id)
+    WHERE n IS DISTINCT FROM o AND greatest(concept_id_1, concept_id_2) < 2000000000
+      AND (concept_id_1, concept_id_2, relationship_id) NOT IN (SELECT * FROM hand_made)
+)
+SELECT concept_id, vocabulary_id, concept_code,
+       CASE WHEN old_id IS NULL THEN 'added'
+            WHEN new_id IS NULL THEN 'removed'
+            WHEN old_reason IS NULL AND new_reason IS NOT NULL THEN 'retired'
+            WHEN old_reason IS NOT NULL AND new_reason IS NULL THEN 'reinstated'
+            ELSE 'revised' END AS change,
+       related_concept_id, relationship_id
+FROM compared
+"""
+
 LOCAL_CODE_MAP = f"""
 SELECT DISTINCT code.vocabulary_id, source_code, mapping.target_concept_id AS mapped_concept_id,
        standard.concept_id AS target_concept_id

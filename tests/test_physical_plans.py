@@ -9,11 +9,17 @@ from careloom.analytics import queries as analytics
 from careloom.analytics.sketches import monthly_patient_sketches
 from careloom.clinical.facts import measurement_rows
 from careloom.extracts import queries as extracts
+from careloom.plans.clinical_steps import stored_visits
+from careloom.plans.fact_steps import lab_lookups
+from careloom.plans.jobs import run_fact_load
 from careloom.quality import queries as quality
-from careloom.streaming.loads import prepare_measurement_load
 from careloom.vocabulary import queries as vocabulary
+from tests.event_log import recorded
 
 UNSCALABLE = re.compile("EvalPython|CartesianProduct|NestedLoopJoin|Exchange SinglePartition")
+UNSCALABLE_WHEN_STAGED = re.compile(
+    r"EvalPython|CartesianProduct|NestedLoopJoin|windowspecdefinition\((?:specified|\S+ \w+ NULLS)"
+)
 
 
 @pytest.fixture
@@ -42,8 +48,12 @@ def plan_of(capsys):
         analytics.approx_ward_patient_overlap,
     ],
 )
-def test_no_python_no_product_and_no_single_task(spread_out, messy_dir, plan_of, query):
-    assert not UNSCALABLE.findall(plan_of(query(spread_out, messy_dir)))
+def test_no_python_no_product_and_no_single_task(spread_out, messy_dir, plan_of, tmp_path, query):
+    with recorded(spread_out, tmp_path) as staging:
+        result = query(spread_out, messy_dir)
+    assert not UNSCALABLE.findall(plan_of(result))
+    # Staged steps may bring partial aggregates to one task, but never rows to sort or to window.
+    assert not UNSCALABLE_WHEN_STAGED.findall("\n".join(staging.operators()))
 
 
 def test_patients_take_one_shuffle_per_table_and_no_window(spread_out, messy_dir, plan_of):
@@ -64,7 +74,8 @@ def test_filters_and_projections_reach_the_scan_through_a_salted_join(
 
 def test_results_are_not_shuffled_while_their_lookups_are_small(spark, sample_dir, plan_of):
     source = HospitalSource(spark, sample_dir)
-    lookups = prepare_measurement_load(source, Warehouse(spark))
+    release = run_fact_load(source, Warehouse(spark), "measurement")
+    lookups = lab_lookups(release, source, stored_visits(release))
     plan = plan_of(measurement_rows(source["lab_results"], lookups))
     assert plan.count("BroadcastHashJoin") == 3
     assert "hashpartitioning" not in plan
