@@ -16,12 +16,14 @@ from careloom.analytics import queries as analytics
 from careloom.clinical import queries as clinical
 from careloom.extracts import queries as extracts
 from careloom.models import queries as models
+from careloom.plans import publication, transfers
 from careloom.plans import queries as loads
-from careloom.plans import transfers
-from careloom.plans.jobs import run_vocabulary_upgrade
+from careloom.plans.datamart import export_study
+from careloom.plans.jobs import run_fact_remapping, run_vocabulary_upgrade
 from careloom.quality import queries as quality
 from careloom.schemas import SOURCE_SCHEMAS, TARGET_SCHEMAS
 from careloom.session import build_session
+from careloom.site import EDITION_RELEASED
 from careloom.sources import files
 from careloom.sources.database import BATCH_SIZE, Database
 from careloom.sources.hospital import HospitalSource
@@ -98,11 +100,24 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--database", type=_database, required=True, help=_DATABASE_HELP)
     publish.add_argument("--schema", default="omop")
     publish.add_argument("--tables", nargs="+", default=list(TARGET_SCHEMAS))
+    publish.add_argument("--create", action="store_true", help="first create tables and keys")
+    publish.add_argument("--truncate", action=argparse.BooleanOptionalAction, default=True)
+    publish.add_argument("--cascade", action=argparse.BooleanOptionalAction, default=True)
     publish.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    publish.add_argument("--max-connections", type=int, default=8)
 
     upgrade = add("upgrade", _upgrade, _upgrade)
     upgrade.add_argument("--source-dir", required=True)
     upgrade.add_argument("--target-dir", required=True)
+    upgrade.add_argument("--released", type=date.fromisoformat, default=EDITION_RELEASED)
+
+    remap = add("remap", _remap, _remap)
+    remap.add_argument("--source-dir", required=True)
+    remap.add_argument("--target-dir", required=True)
+
+    export = add("export", _export, _export)
+    for option in ("--target-dir", "--cohort-dir", "--secret-file", "--export-dir", "--keys-dir"):
+        export.add_argument(option, required=True)
 
     stream = add("stream", _stream, _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -179,17 +194,47 @@ def _publish(
     database: Database,
     schema: str,
     tables: Sequence[str],
-    batch_size: int,
+    create: bool,
+    **options: int,
 ) -> None:
-    """Replace the tables of a database schema with those of the warehouse."""
-    destinations = {table: f"{schema}.{table}" for table in tables}
+    """Make the tables of a database schema equal those of the warehouse.
+
+    They are emptied, with all that refer to them, and written whole. With --no-truncate only new
+    rows and changed visit links are sent.
+    """
+    if create:
+        publication.create_target(spark, database, schema)
     release = Warehouse(spark, target_dir).latest()
-    transfers.publish_tables(release, database, destinations, batch_size=batch_size)
+    publication.publish_tables(release, database, publication.in_schema(schema, tables), **options)
 
 
-def _upgrade(spark: SparkSession, source_dir: str, target_dir: str) -> None:
+def _upgrade(spark: SparkSession, source_dir: str, target_dir: str, released: date) -> None:
     """Move the warehouse to the source's edition of the standard vocabularies."""
-    run_vocabulary_upgrade(HospitalSource(spark, source_dir), Warehouse(spark, target_dir))
+    source, warehouse = HospitalSource(spark, source_dir), Warehouse(spark, target_dir)
+    run_vocabulary_upgrade(source, warehouse, released=released)
+
+
+def _remap(spark: SparkSession, source_dir: str, target_dir: str) -> None:
+    """Correct the stored facts after an upgrade, keeping the ids of those that are still right."""
+    run_fact_remapping(HospitalSource(spark, source_dir), Warehouse(spark, target_dir))
+
+
+def _export(
+    spark: SparkSession,
+    target_dir: str,
+    cohort_dir: str,
+    secret_file: str,
+    export_dir: str,
+    keys_dir: str,
+) -> None:
+    """Export the persons in a Parquet table of person ids, with pseudonyms and shifted dates."""
+    export_study(
+        Warehouse(spark, target_dir).latest(),
+        spark.read.parquet(cohort_dir),
+        Path(secret_file).read_text(encoding="utf-8").strip(),
+        Warehouse(spark, export_dir),
+        Warehouse(spark, keys_dir),
+    )
 
 
 def _stream(
@@ -210,8 +255,8 @@ def _stream(
 
     match name:
         case "measurement":
-            lookups = streaming_loads.prepare_measurement_load(source, warehouse)
-            start = partial(streaming_loads.load_measurements, inbox("lab_results"), lookups)
+            load = streaming_loads.prepare_measurement_load(source, warehouse)
+            start = partial(streaming_loads.load_measurements, inbox("lab_results"), load)
         case "diagnosis_codes":
             start = partial(streaming_loads.register_diagnosis_codes, inbox("diag"), source)
         case streaming_loads.CURRENT_STAYS.name:

@@ -4,22 +4,25 @@
 folder. See :mod:`careloom.plans.jobs` for ``truncate`` and ``strict``.
 """
 
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.plans import jobs
-from careloom.plans.summaries import table_summary, vocabulary_summary
+from careloom.plans import datamart, jobs
+from careloom.plans.summaries import remapped_groups, table_summary, vocabulary_summary
 from careloom.plans.vocabulary_steps import load_offer, seed_standard_vocabularies
-from careloom.site import BLOCKLIST, Blocklist
+from careloom.site import BLOCKLIST, EDITION_RELEASED, Blocklist
 from careloom.sources.database import Database
 from careloom.sources.hospital import HospitalSource
 from careloom.sources.query_files import read_query_file
-from careloom.sources.warehouse import Warehouse
+from careloom.sources.warehouse import Release, Warehouse
 from careloom.vocabulary import catalog
+from careloom.vocabulary.editions import concept_changes, edge_changes
 from careloom.vocabulary.mappings import clean_mappings
 
 _WARD_QUERIES = f"file:{Path(__file__).resolve().parent}/ward_vocabulary"
+_TRIAL_SECRET = "trial"
 
 
 def nightly_full_load(
@@ -192,6 +195,73 @@ def concept_relationship_load(
     return release.read_written("concept_relationship")
 
 
+def standard_vocabulary_upgrade(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    released: date = EDITION_RELEASED,
+) -> DataFrame:
+    """Load all vocabularies and mappings, move to the next edition, and list what that changed.
+
+    A row with a ``relationship_id`` is the edge from ``concept_id`` to ``related_concept_id``.
+    """
+    source, warehouse = _open(spark, source_dir, target_dir)
+    before = jobs.run_vocabulary_load(source.with_extra_mappings(), warehouse)
+    after = jobs.run_vocabulary_upgrade(source.next_edition(), warehouse, released=released)
+    concepts = concept_changes(before.read("concept"), after.read("concept"))
+    edges = edge_changes(before.read("concept_relationship"), after.read("concept_relationship"))
+    edges = edges.toDF("concept_id", "related_concept_id", "relationship_id", "change")
+    return concepts.unionByName(edges, allowMissingColumns=True)
+
+
+def fact_remapping(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    blocklist: Blocklist = BLOCKLIST,
+    released: date = EDITION_RELEASED,
+) -> DataFrame:
+    """Move to the next edition and correct the facts; list the groups whose size that changed.
+
+    An empty target is loaded first, with the extra mappings.
+    """
+    source, warehouse = _open(spark, source_dir, target_dir)
+    before = _loaded(source.with_extra_mappings(), warehouse, blocklist)
+    jobs.run_vocabulary_upgrade(source.next_edition(), warehouse, released=released)
+    return remapped_groups(before, jobs.run_fact_remapping(source, warehouse, blocklist=blocklist))
+
+
+def study_datamart_export(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    year: int = 2023,
+    secret: str = _TRIAL_SECRET,
+    export_dir: str | None = None,
+    keys_dir: str | None = None,
+) -> DataFrame:
+    """Export everyone admitted in a year, de-identified, and list the exported visits.
+
+    An empty target is loaded first. The default secret is for trials without an ``export_dir``.
+    """
+    if export_dir is not None and secret == _TRIAL_SECRET:
+        raise ValueError("An export that is to be handed out needs a secret of its own")
+    target = _loaded(*_open(spark, source_dir, target_dir), BLOCKLIST)
+    destination, keys = Warehouse(spark, export_dir), Warehouse(spark, keys_dir)
+    cohort = datamart.admitted_in(target, year)
+    export = datamart.export_study(target, cohort, secret, destination, keys)
+    return datamart.exported_visits(export, keys.read(datamart.STUDY_KEYS))
+
+
+def _loaded(source: HospitalSource, warehouse: Warehouse, blocklist: Blocklist) -> Release:
+    if "person" in (stored := warehouse.latest()).tables:
+        return stored
+    return jobs.run_nightly_load(source, warehouse, blocklist=blocklist)
+
+
 def _open(
     spark: SparkSession, source_dir: str, target_dir: str | None
 ) -> tuple[HospitalSource, Warehouse]:

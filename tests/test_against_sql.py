@@ -77,6 +77,7 @@ EXACT = {
     loads.vocabulary_load: vocabulary_sql.VOCABULARY_SUMMARY,
     loads.source_to_concept_map_load: vocabulary_sql.SOURCE_TO_CONCEPT_MAP,
     loads.concept_relationship_load: vocabulary_sql.EDGES_ADDED,
+    loads.standard_vocabulary_upgrade: vocabulary_sql.EDITION_CHANGES,
     loads.person_load: load_sql.PERSONS,
     loads.visit_occurrence_load: load_sql.VISITS,
     loads.nightly_full_load: load_sql.TABLE_SUMMARY,
