@@ -39,7 +39,7 @@ def cluster_patients(
     weighted = checkpoint(named.groupBy("names").count().sortWithinPartitions("names"))
     n_wanted = min(n_clusters, weighted.count())
     if n_wanted < 2:
-        return profiles.withColumn("cluster_id", F.lit(0)), 0
+        return checkpoint(profiles.withColumn("cluster_id", F.lit(0))), 0
 
     to_length_one = Normalizer(inputCol="has", outputCol="features")
     vectorize = PipelineModel([indicators(weighted, "names", "has"), to_length_one])

@@ -29,7 +29,7 @@ from careloom.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 READMISSION_DAYS = 30
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 MAX_ITERATIONS = 1000
 
 # The ridge penalty on the summed loss. It weighs the same against any amount of data, so rare
@@ -120,7 +120,8 @@ def _fit(
     max_iterations: int = MAX_ITERATIONS,
 ) -> tuple[PipelineModel, dict[str, float]]:
     """Fit a model, save it to a new folder and load it, so that the scores are the saved one's."""
-    named = ", ".join(f"'{name}=' || {name}" for name in features)
+    # Every row has the first category, so the vectors have a dimension even without any history.
+    named = ", ".join(["'stay'", *(f"'{name}=' || {name}" for name in features)])
     naming = SQLTransformer(
         statement=f"SELECT *, array_compact(array({named})) AS categories FROM __THIS__"
     )

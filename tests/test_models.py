@@ -52,12 +52,12 @@ def test_readmission_risk_separates_later_stays_and_is_calibrated(spark, data_di
     readmitted, risk = map(np.array, zip(*rows_of(scores, "readmitted", "risk"), strict=True))
     area = (np.sign(risk[readmitted][:, None] - risk[~readmitted]).mean() + 1) / 2
     assert area >= 0.75
-    assert Warehouse(spark, tmp_path).read("readmission_risk_model").first().converged
     assert abs(risk.mean() - readmitted.mean()) <= 0.03
 
     card = Warehouse(spark, tmp_path).read("readmission_risk_model").first()
     assert card.area_under_roc == pytest.approx(area, abs=0.01)
-    assert len(PipelineModel.load(card.model_path).stages) == 2
+    _, indexing, fitted = PipelineModel.load(card.model_path).stages
+    assert card.converged and fitted.numFeatures == len(indexing.vocabulary)
 
 
 def test_predicted_nights_beat_the_median_on_later_stays(spark, sample_dir, tmp_path):
