@@ -5,8 +5,11 @@ tables. All but the last return the columns that they were given, extra ones inc
 is judged as an empty one, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from careloom import build_session
 from careloom.llm.corpus import read_table
 from careloom.llm.decontamination import drop_contaminated
 from careloom.llm.mixing import document_sizes, mix_sources
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new Parquet folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus_dir).write.parquet(arguments.output_dir)
