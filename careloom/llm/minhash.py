@@ -3,11 +3,11 @@
 Sets are compared inside buckets of bounded size, and a bucket gives only enough links to connect
 its similar members. A crowded bucket is never capped or expanded into pairs. Instead:
 
-1. Its members are regrouped by their rarest shingles, of which any similar pair shares one
-   (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+1. What most of a few members hold is its core, and all members are regrouped by their shingles
+   beyond that. Two that share nothing else can match only if both are nearly all core.
 2. A group that is still crowded holds close variants of one text. All of them are compared with
    the most typical, which connects those that match it.
-3. The few that do not are compared with the whole group, tile by tile.
+3. The few that do not are compared, tile by tile, with all whose size allows a match.
 """
 
 import math
@@ -16,16 +16,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.llm.arrays import equal_runs, flat_lists, merge_labels, offsets_of, scramble
 from careloom.llm.tasks import map_groups, settle
-from careloom.operators.joins import lookup, salted_lookup
+from careloom.operators.joins import lookup, salted_lookup, union_all
 from careloom.session import shuffle_width
 
 _SHINGLES_PER_TASK = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 12
+_CORE_LENDERS = 16
 _ROUNDING = 1e-9
 
 _LINKS = pa.schema({"first": pa.int64(), "other": pa.int64()})
@@ -67,14 +68,13 @@ def shared_buckets(members: DataFrame, tile_size: int) -> DataFrame:
     or fewer long ones. Of several buckets with the same members, one is kept.
     """
     roll_call = F.bit_xor(F.xxhash64("unit")).alias("roll_call")
-    load = F.greatest(F.col("n") / tile_size, F.col("shingles") / _SHINGLES_PER_TASK)
     buckets = (
         members.groupBy("bucket")
         .agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), roll_call)
         .where(F.col("n") > 1)
         .groupBy("n", "shingles", "roll_call")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(load).alias("n_tiles"))
+        .select("bucket", _n_tiles(F.col("n"), F.col("shingles"), tile_size).alias("n_tiles"))
     )
     return settle(salted_lookup(members, settle(buckets), "bucket"))
 
@@ -92,38 +92,54 @@ def verified_links(
     if (crowd := colliding.where(~fits)).isEmpty():
         return _compare_within_buckets(bounded, sets, similarity)
 
-    crowd_sets = sets.join(crowd, "unit", "left_semi")
-    regrouped = shared_buckets(settle(_rarest_shingles(crowd_sets, similarity)), tile_size)
+    regrouped = shared_buckets(settle(_regroup_around_cores(crowd, sets, similarity)), tile_size)
     bounded = bounded.union(regrouped.where(fits).select(*bounded.columns))
     if (variants := regrouped.where(~fits)).isEmpty():
         return _compare_within_buckets(bounded, sets, similarity)
 
     judged = settle(_compare_with_hubs(variants, sets, similarity))
-    links = _compare_within_buckets(settle(bounded.union(_stray_tiles(judged))), sets, similarity)
+    bounded = settle(bounded.union(_stray_tiles(judged, tile_size)))
+    links = _compare_within_buckets(bounded, sets, similarity)
     return links.union(judged.where("matches").select("hub", "unit"))
 
 
-def _rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
-    """Each unit under every shingle that could be the rarest it shares with a similar unit.
+def _regroup_around_cores(crowd: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """New buckets that keep all similar mates together, whichever members lend the core.
 
-    All that two sets share then lies from that shingle on, so enough shingles must be left there
-    to match the smallest set that has it.
+    A unit goes under each of its shingles outside the core, and stays in its old bucket only if its
+    core shingles alone could match the smallest mate. ``reach`` is the size of the largest set that
+    it could match in a bucket.
     """
-    size, share = F.col("size"), similarity / (1 + similarity)
-    held = sets.select(
-        "unit", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
+    size = F.col("size")
+    lenders = crowd.groupBy("bucket", F.pmod(F.xxhash64("unit"), F.lit(_CORE_LENDERS))).agg(
+        F.min("unit").alias("unit"), F.min(size).alias("least")
     )
-    holders = held.groupBy("bucket").agg(F.count("*").alias("holders"), F.min(size).alias("least"))
-    shared = lookup(held, settle(holders.where(F.col("holders") > 1)), "bucket")
-    commonest_first = Window.partitionBy("unit").orderBy(F.desc("holders"), "bucket")
-    ranked = shared.withColumns(
-        {
-            "left": F.row_number().over(commonest_first),
-            "typicality": F.sum("holders").over(Window.partitionBy("unit")) / size,
-        }
+    pooled = (
+        lenders.join(sets, "unit")
+        .groupBy("bucket")
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("shingles"))).alias("pool"),
+            (F.count("*") / 2).cast("int").alias("half"),
+            F.min("least").alias("least"),
+        )
+    )
+    of_most = F.filter("pool", lambda shingle, at: shingle == F.get("pool", at + F.col("half")))
+    cores = pooled.select("bucket", "least", F.array_distinct(of_most).alias("core"))
+    described = settle(
+        lookup(crowd.join(sets, "unit"), settle(cores), "bucket")
+        .select("bucket", "unit", size, "least", F.array_except("shingles", "core").alias("extras"))
+        .withColumn("typicality", size - 2 * F.size("extras"))
+    )
+    by_core = (size - F.size("extras")) * (1 + similarity) / similarity - size
+    staying = described.withColumn("reach", by_core + _ROUNDING).where("reach >= least")
+    moving = described.groupBy("unit", "size").agg(
+        F.max("typicality").alias("typicality"),
+        F.array_distinct(F.flatten(F.collect_set("extras"))).alias("extras"),
+    )
+    moving = moving.withColumn("reach", size / similarity + _ROUNDING)
+    return staying.drop("least", "extras").unionByName(
+        moving.withColumn("bucket", F.explode("extras")).drop("extras")
     )
-    needed = share * (size + F.greatest("least", size * similarity)) - _ROUNDING
-    return ranked.where(F.col("left") >= needed).select("bucket", "unit", "size", "typicality")
 
 
 def _compare_with_hubs(variants: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -132,15 +148,22 @@ def _compare_with_hubs(variants: DataFrame, sets: DataFrame, similarity: float)
     hubs = typical.join(sets, "unit").withColumnsRenamed({"unit": "hub", "shingles": "of_hub"})
     paired = lookup(variants.join(sets, "unit"), settle(hubs), "bucket")
     common = F.size(F.array_intersect("shingles", "of_hub"))
-    matches = common * (1 + similarity) >= (F.col("size") + F.size("of_hub")) * similarity
-    return paired.select("bucket", "unit", "size", "n_tiles", "hub", matches.alias("matches"))
+    matches = common >= (F.col("size") + F.size("of_hub") - common) * similarity - _ROUNDING
+    return paired.withColumn("matches", matches).drop("shingles", "of_hub")
 
 
-def _stray_tiles(judged: DataFrame) -> DataFrame:
-    """Bounded buckets in which each member that missed its hub meets each of its bucket mates."""
-    stray_share = F.avg((~F.col("matches")).cast("int"))
-    strays = judged.groupBy("bucket").agg(F.ceil(stray_share * F.max("n_tiles")).alias("n_stray"))
-    members = lookup(judged, strays.where(F.col("n_stray") > 0), "bucket")
+def _stray_tiles(judged: DataFrame, tile_size: int) -> DataFrame:
+    """Bounded buckets in which each member that missed its hub meets all mates within its reach."""
+    strays = judged.where(~F.col("matches")).drop("n_tiles")
+    parties = strays.groupBy("bucket").agg(
+        _n_tiles(F.count("*"), F.sum("size"), tile_size).alias("n_parties"),
+        F.max("reach").alias("farthest"),
+    )
+    hosts = settle(lookup(judged, parties, "bucket").where("size <= farthest").drop("n_tiles"))
+    tiles = hosts.groupBy("bucket", "n_parties").agg(
+        _n_tiles(F.count("*"), F.sum("size"), tile_size).alias("n_tiles")
+    )
+    hosts, strays = (lookup(side, tiles, "bucket") for side in (hosts.drop("n_parties"), strays))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("unit"), count)
@@ -148,12 +171,16 @@ def _stray_tiles(judged: DataFrame) -> DataFrame:
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    hosts = members.withColumn("tile", own("n_tiles")).withColumn("party", every("n_stray"))
-    guests = members.where(~F.col("matches")).withColumn("tile", every("n_tiles"))
-    meetings = hosts.unionByName(guests.withColumn("party", own("n_stray")))
-    return meetings.select(
-        F.xxhash64("bucket", "tile", "party").alias("bucket"), "unit", "size"
-    ).distinct()
+    sides = (
+        hosts.withColumn("tile", own("n_tiles")).withColumn("party", every("n_parties")),
+        strays.withColumn("tile", every("n_tiles")).withColumn("party", own("n_parties")),
+    )
+    meeting = F.xxhash64("bucket", "tile", "party").alias("bucket")
+    return union_all(side.select(meeting, "unit", "size") for side in sides).distinct()
+
+
+def _n_tiles(n_units: Column, n_shingles: Column, tile_size: int) -> Column:
+    return F.ceil(F.greatest(n_units / tile_size, n_shingles / _SHINGLES_PER_TASK))
 
 
 def _compare_within_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
