@@ -21,7 +21,7 @@ from careloom.functions.labs import (
     latest_result,
     parse_printed_number,
 )
-from careloom.functions.units import metric_power
+from careloom.functions.units import is_known_unit, metric_power
 from careloom.operators import distributions
 from careloom.operators.joins import lookup, salted_lookup
 from careloom.operators.sequences import scan_in_order
@@ -94,20 +94,27 @@ def harmonised_values(
 ) -> DataFrame:
     """Each finite result in its test's usual unit, with the ``factor`` and the evidence for it.
 
-    The names of the two units propose a power of ten, ``named_factor``. They are free text and can
-    be wrong, so it is accepted only if it also brings the median of the unit's ``n_results``, at
-    least ``min_results``, within a quarter of the usual unit's; ``median_ratio`` compares the two.
-    Otherwise ``factor`` and ``usual_value`` stay null, since a guess would pass for a measurement.
+    A factor is the power of ten that brings the median of a unit's ``n_results``, ``min_results``
+    at least, to the usual unit's; ``median_ratio`` compares the two. If the names differ only in
+    metric prefixes, it must be their ``named_factor`` and fit within a quarter. If neither name is
+    a known unit, it must fit within a tenth. Any other two units measure different things. Without
+    a factor ``usual_value`` stays null, since a guess would pass for a measurement.
     """
-    is_usual, named = F.col("is_usual"), F.col("named_factor")
+    is_usual, named, ratio = map(F.col, ["is_usual", "named_factor", "median_ratio"])
     usual_unit = F.max(F.when(is_usual, F.col("unit_name"))).over(Window.partitionBy("test_id"))
-    medians_agree = (F.col("median_ratio") * named).between(0.75, 1.25)
-    is_evident = is_usual | ((F.col("n_results") >= min_results) & medians_agree)
+    nearest = F.pow(10.0, -F.round(F.log10(ratio)))
+    are_unknown = named.isNull() & ~is_known_unit("unit_name") & ~is_known_unit("usual_unit")
+    factor = (
+        F.when(is_usual, 1.0)
+        .when(F.col("n_results") < min_results, None)
+        .when((ratio * named).between(0.75, 1.25), named)
+        .when(are_unknown & (ratio * nearest).between(0.9, 1.1), nearest)
+    )
     evidence = ["usual_unit", "factor", "named_factor", "median_ratio", "n_results"]
     factors = (
         unit_usage.withColumn("usual_unit", usual_unit)
         .withColumn("named_factor", F.pow(10.0, metric_power("unit_name", "usual_unit")))
-        .withColumn("factor", F.when(is_evident, named))
+        .withColumn("factor", factor)
         .select("test_id", "unit_name", *evidence)
     )
     results = with_unit_names(lab_results, dict_lab_units)

@@ -234,8 +234,16 @@ WITH prefixes (prefix, power) AS (
     SELECT test_id, unit_name, if(count(step) = count(*), pow(10, sum(step)), NULL) AS named_factor
     FROM steps GROUP BY ALL
 ), factors AS (
-    SELECT *, if(is_usual OR (n_results >= 5 AND median_ratio * named_factor BETWEEN 0.75 AND 1.25),
-                 named_factor, NULL) AS factor
+    SELECT *, pow(10, -round(log10(if(median_ratio > 0, median_ratio, NULL)))) AS nearest,
+           CASE
+               WHEN is_usual THEN 1
+               WHEN n_results < 5 THEN NULL
+               WHEN median_ratio * named_factor BETWEEN 0.75 AND 1.25 THEN named_factor
+               WHEN named_factor IS NOT NULL OR regexp_matches(
+                   lower(replace(unit_name || '/;' || usual_unit || '/', ' ', '')),
+                   '(^|;)[kdcmµμunpf]?(g|mol|eq|osm|u|ui|iu|kat|l|s|min|pa|mmhg|%)/') THEN NULL
+               WHEN median_ratio * nearest BETWEEN 0.9 AND 1.1 THEN nearest
+           END AS factor
     FROM used JOIN named USING (test_id, unit_name)
 )
 SELECT demand_id, test_id, date_result, value, unit.unit_name, value * factor AS usual_value,

@@ -18,6 +18,15 @@ METRIC_PREFIXES = {
     "f": -15,
 }
 
+# Units whose meaning is known, without prefix and in lower case.
+KNOWN_UNITS = ("g", "mol", "eq", "osm", "u", "ui", "iu", "kat", "l", "s", "min", "pa", "mmhg", "%")
+
+
+def is_known_unit(unit: Column | str) -> Column:
+    """Whether the name tells what the unit measures: a mass, an amount, an activity and so on."""
+    names = [prefix + base for prefix in METRIC_PREFIXES for base in KNOWN_UNITS]
+    return _terms(unit)[0].isin(names)
+
 
 def metric_power(unit: Column | str, other: Column | str) -> Column:
     """The power of ten that turns a value in ``unit`` into one in ``other``.
@@ -25,12 +34,15 @@ def metric_power(unit: Column | str, other: Column | str) -> Column:
     It is null unless the names differ in metric prefixes alone, case and spaces aside: ``g/L`` and
     ``mg/dL`` do, while ``mg/L`` and ``mmol/L`` measure different things.
     """
-    terms = (F.split(F.lower(F.replace(name, F.lit(" "))), "/") for name in (unit, other))
-    steps = F.zip_with(*terms, _prefix_step)
+    steps = F.zip_with(_terms(unit), _terms(other), _prefix_step)
     signed = F.transform(steps, lambda step, place: F.when(place == 0, step).otherwise(-step))
     return F.aggregate(signed, F.lit(0), lambda total, step: total + step)
 
 
+def _terms(unit: Column | str) -> Column:
+    return F.split(F.lower(F.replace(unit, F.lit(" "))), "/")
+
+
 def _prefix_step(term: Column, other: Column) -> Column:
     powers = F.map_from_arrays(F.lit(list(METRIC_PREFIXES)), F.lit(list(METRIC_PREFIXES.values())))
     power, other_power = (F.try_element_at(powers, F.left(t, F.lit(1))) for t in (term, other))

@@ -108,6 +108,9 @@ def test_units_convert_by_powers_of_ten_and_never_between_quantities(spark, tmp_
         "mg/L": (2, 5.9, 5),
         "mol/L": (2, 0.0059, 5),
         "µmol/L": (2, 5.9, 5),
+        "index": (3, 2.0, 9),
+        "points": (3, 210.0, 5),
+        "score": (3, 230.0, 5),
     }
     source_dir = write_source(
         tmp_path,
@@ -128,6 +131,9 @@ def test_units_convert_by_powers_of_ten_and_never_between_quantities(spark, tmp_
         ("mg/L", None, None, None),
         ("mol/L", 5.9, 1000.0, 1000.0),
         ("µmol/L", None, None, 0.001),
+        ("index", 2.0, 1.0, 1.0),
+        ("points", 2.1, 0.01, None),
+        ("score", None, None, None),
     ]
     found = rows_of(converted, "unit_name", "usual_value", "factor", "named_factor")
     assert_same_rows(found, expected)
