@@ -40,8 +40,8 @@ _INDEX_BYTES = 1 << 19
 _PIECE = {"doc_id": pa.int64(), "offset": pa.int64(), "data": pa.binary()}
 _SIGHTINGS = pa.schema(
     {
-        "bucket": pa.int64(),
-        "chunk": pa.int64(),
+        "bucket": pa.int32(),
+        "chunk": pa.int32(),
         "tags": pa.list_(pa.int32()),
         "first_docs": pa.list_(pa.int64()),
         "in_several": pa.list_(pa.bool_()),
@@ -49,8 +49,8 @@ _SIGHTINGS = pa.schema(
 )
 _OWNERS = pa.schema(
     {
-        "chunk": pa.int64(),
-        "bucket": pa.int64(),
+        "chunk": pa.int32(),
+        "bucket": pa.int32(),
         "tags": pa.list_(pa.int32()),
         "owners": pa.list_(pa.int64()),
         "homes": pa.list_(pa.int32()),
@@ -74,12 +74,13 @@ def repeated_strings(
     pieces = _pieces(docs, min_bytes, max(chunk_bytes // _PIECES_PER_CHUNK, 1))
     found = [pieces.withColumn("end", F.col("offset")).limit(0)]
     slack = min(2 * min_bytes // 5, min_bytes - WORD_BYTES)
+    width = shuffle_width(docs.sparkSession)
     for seed in count():
         if not (n_bytes := pieces.agg(F.sum(F.length("data"))).first()[0]):
             break
-        busy = min(n_bytes // _SMALLEST_CHUNK, shuffle_width(docs.sparkSession))
-        n_chunks = max(n_bytes // chunk_bytes, busy) + 1
-        n_buckets = n_chunks // _CHUNKS_PER_BUCKET + 1
+        n_chunks = max(n_bytes // chunk_bytes + 1, min(n_bytes // _SMALLEST_CHUNK, width))
+        n_buckets = _whole_waves(n_chunks // _CHUNKS_PER_BUCKET + 1, width)
+        n_chunks = _whole_waves(n_chunks, width)
         anchoring = Anchoring(min_bytes, min_bytes - slack, n_buckets, seed)
         stretches = settle(_stretches(pieces, n_chunks, anchoring))
         outcomes = settle(_match(stretches, min_bytes, n_bytes // n_chunks + 1))
@@ -115,11 +116,25 @@ def _pieces(docs: DataFrame, window: int, n_windows: int) -> DataFrame:
     )
 
 
+def _whole_waves(n_groups: int, width: int) -> int:
+    """Enough groups for every one of ``width`` tasks to get equally many, or at most one."""
+    return n_groups if n_groups <= width else n_groups + -n_groups % width
+
+
+def _dealt_in_turn(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Tasks take numbered groups in turn. By their hashes, some would get twice their share."""
+    width = shuffle_width(rows.sparkSession)
+    return rows.repartitionById(width, number) if n_groups >= width else rows
+
+
 def _stretches(pieces: DataFrame, n_chunks: int, anchoring: Anchoring) -> DataFrame:
     """The stretches with shared anchors, each with its ``owner`` and that one's ``home`` chunk."""
-    chunks = pieces.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "offset"), F.lit(n_chunks)))
+    number = F.pmod(F.xxhash64("doc_id", "offset"), F.lit(n_chunks)).cast("int")
+    chunks = _dealt_in_turn(pieces.withColumn("chunk", number), "chunk", n_chunks)
     sightings = map_groups(chunks, ["chunk"], partial(_report, anchoring=anchoring), _SIGHTINGS)
-    owners = map_groups(sightings, ["bucket"], _elect_owners, _OWNERS)
+    buckets = _dealt_in_turn(sightings, "bucket", anchoring.n_buckets)
+    owners = map_groups(buckets, ["bucket"], _elect_owners, _OWNERS)
+    owners = _dealt_in_turn(owners, "chunk", n_chunks)
 
     def cut(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         return pa.table(_cut_stretches(chunk, replies, anchoring), schema=_STRETCHES)
@@ -164,7 +179,7 @@ def _elect_owners(bucket: pa.Table) -> dict:
     tags, sizes = flat_lists(bucket["tags"])
     order, starts, counts = sorted_runs(tags)
     docs = flat_lists(bucket["first_docs"])[0][order]
-    chunks = np.repeat(bucket["chunk"].to_numpy().astype(np.int32), sizes)[order]
+    chunks = np.repeat(bucket["chunk"].to_numpy(), sizes)[order]
     anchor = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
 
     owners = np.minimum.reduceat(docs, starts)
@@ -187,7 +202,8 @@ def _cut_stretches(chunk: pa.Table, replies: pa.Table, anchoring: Anchoring) ->
     data, lengths = byte_strings(chunk["data"])
     runs = anchoring.runs(data, lengths)
     tags, sizes = flat_lists(replies["tags"])
-    known = np.repeat(replies["bucket"].to_numpy(), sizes) << TAG_BITS | tags.view(np.uint32)
+    buckets = np.repeat(replies["bucket"].to_numpy().astype(np.int64), sizes)
+    known = buckets << TAG_BITS | tags.view(np.uint32)
     reply = pc.index_in(pa.array(runs.anchor), value_set=pa.array(known)).fill_null(-1).to_numpy()
     shared = np.flatnonzero(reply >= 0)
     owners, homes = (flat_lists(replies[name])[0][reply[shared]] for name in ("owners", "homes"))
