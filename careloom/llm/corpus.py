@@ -2,7 +2,7 @@
 
 A document is identified by ``doc_id``. Rows without one cannot be referred to, so operators that
 relate documents to each other leave them as they are. Rows that share an id are one document
-delivered several times.
+delivered several times. Their texts may differ, so a place in a text also names its ``revision``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from careloom.sources import files
 
+TEXT_KEY = ["doc_id", "revision"]
+
 _FOLDS = 5
 
 
@@ -23,6 +25,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def revision() -> Column:
+    """A hash of the text, which tells apart the rows that share an id but not their text."""
+    return F.xxhash64(text_or_empty()).alias("revision")
+
+
 def texts_of(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """Just ``doc_id``, ``text`` with null as empty, and the carried columns.
 

@@ -25,7 +25,7 @@ from careloom.llm.arrays import (
     window_minima,
 )
 from careloom.llm.characters import Characters, Words
-from careloom.llm.corpus import texts_of
+from careloom.llm.corpus import TEXT_KEY, revision, texts_of
 from careloom.llm.minhash import Banding, shared_buckets, verified_links
 from careloom.llm.spans import cut_spans
 from careloom.llm.tasks import map_texts, settle
@@ -33,9 +33,9 @@ from careloom.operators.graphs import connected_components
 from careloom.operators.joins import lookup, salted_lookup
 
 _DIGEST = ["digest", "check"]
-_PLACE = ["unit", "doc_id", "start", "end"]
+_PLACE = ["unit", *TEXT_KEY, "start", "end"]
 _UNITS = pa.schema(
-    dict.fromkeys(["doc_id", *_DIGEST], pa.int64())
+    dict.fromkeys([*TEXT_KEY, *_DIGEST], pa.int64())
     | dict.fromkeys(["start", "end", "size"], pa.int32())
     | {"bands": pa.list_(pa.int64())}
 )
@@ -51,7 +51,7 @@ def repeated_passages(
     min_words: int = 25,
     tile_size: int = 128,
 ) -> DataFrame:
-    """The spans to remove: ``doc_id``, characters ``start`` to ``end``, and ``kept_in``.
+    """The spans to remove: ``doc_id``, ``revision``, characters ``start`` to ``end``, ``kept_in``.
 
     A cluster stays in its document with the smallest id, ``kept_in``, and goes from all others.
     Repeats within one document are left alone, as is anything shorter than ``min_words``. A pair
@@ -62,7 +62,7 @@ def repeated_passages(
     """
     if min_words < shingle_words:
         raise ValueError("min_words must be one shingle at least")
-    texts = texts_of(docs).dropna()
+    texts = texts_of(docs, revision()).dropna(subset="doc_id")
     banding = Banding.tuned(similarity, recall)
     cut = partial(_cut_units, shingle_words=shingle_words, min_words=min_words, banding=banding)
     units = settle(
@@ -84,7 +84,7 @@ def repeated_passages(
     singles = candidates.join(copies, "unit", "left_anti").withColumn("node", F.col("unit"))
     members = settle(
         lookup(copies.unionByName(singles), components, "node", "left").select(
-            "doc_id", "start", "end", F.coalesce("component", "node").alias("cluster")
+            *TEXT_KEY, "start", "end", F.coalesce("component", "node").alias("cluster")
         )
     )
     keepers = members.groupBy("cluster").agg(F.min("doc_id").alias("kept_in"))
@@ -97,13 +97,14 @@ def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
 
     ``spans`` are the maximal removed runs, ``n_removed`` counts their characters, and ``kept_in``
     lists the documents in which they stay. A null text counts as empty. Rows that share an id take
-    nothing from each other and each get their result. A row without an id stays whole. An empty
-    table gives an empty one.
+    nothing from each other, and each is cut by its own text. A row without an id stays whole. An
+    empty table gives an empty one.
     """
-    cuts = repeated_passages(docs, **options).groupBy("doc_id")
+    cuts = repeated_passages(docs, **options).groupBy(*TEXT_KEY)
     spans, keepers = F.collect_set(F.struct("start", "end")), F.sort_array(F.collect_set("kept_in"))
     cuts = settle(cuts.agg(spans.alias("spans"), keepers.alias("kept_in")))
-    return cut_spans(texts_of(docs), cuts).withColumn("kept_in", F.coalesce("kept_in", F.array()))
+    shortened = cut_spans(texts_of(docs, revision()), cuts)
+    return shortened.withColumn("kept_in", F.coalesce("kept_in", F.array()))
 
 
 def _cut_units(batch: pa.RecordBatch, shingle_words: int, min_words: int, banding: Banding) -> dict:
@@ -129,7 +130,7 @@ def _cut_units(batch: pa.RecordBatch, shingle_words: int, min_words: int, bandin
     ends = np.concatenate([breaks[long] + 1, words.end[excerpt_lasts]])
     text = words.text[firsts]
     return {
-        "doc_id": batch["doc_id"].take(text),
+        **{name: batch[name].take(text) for name in TEXT_KEY},
         "digest": (digests[firsts + sizes] - digests[firsts] + is_paragraph).view(np.int64),
         "check": (checks[firsts + sizes] - checks[firsts]).view(np.int64),
         "start": starts - characters.offsets[text],
@@ -170,5 +171,5 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, shingle_words: int) -
         return {"unit": list(found), "shingles": [np.unique(shingles[a:b]) for a, b in runs]}
 
     places = F.collect_list(F.struct("unit", "start", "end")).alias("places")
-    wanted = texts.join(paragraphs.groupBy("doc_id").agg(places), "doc_id")
-    return map_texts(wanted.dropDuplicates(["doc_id"]), read, _SETS)
+    wanted = texts.join(paragraphs.groupBy(*TEXT_KEY).agg(places), TEXT_KEY)
+    return map_texts(wanted.dropDuplicates(TEXT_KEY), read, _SETS)

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from careloom.llm.anchors import TAG_BITS, WORD_BYTES, Anchoring, byte_strings, sorted_runs
 from careloom.llm.arrays import as_lists, equal_runs, flat_lists, offsets_of, portions, ranges
-from careloom.llm.corpus import texts_of
+from careloom.llm.corpus import TEXT_KEY, revision, texts_of
 from careloom.llm.run_length_index import RunLengthIndex
 from careloom.llm.spans import cut_spans
 from careloom.llm.tasks import map_groups, settle
@@ -37,7 +37,7 @@ _PIECES_PER_CHUNK = 16
 _SMALLEST_CHUNK = 1 << 18
 _INDEX_BYTES = 1 << 19
 
-_PIECE = {"doc_id": pa.int64(), "offset": pa.int64(), "data": pa.binary()}
+_PIECE = dict.fromkeys([*TEXT_KEY, "offset"], pa.int64()) | {"data": pa.binary()}
 _SIGHTINGS = pa.schema(
     {
         "bucket": pa.int32(),
@@ -63,7 +63,7 @@ _OUTCOMES = pa.schema(_PIECE | {"end": pa.int64()})
 def repeated_strings(
     docs: DataFrame, *, min_bytes: int = 50, chunk_bytes: int = 1 << 22
 ) -> DataFrame:
-    """Spans, as ``doc_id`` and UTF-8 bytes ``start`` to ``end``, that together cover all repeats.
+    """Spans that cover all repeats: ``doc_id``, ``revision``, UTF-8 bytes ``start`` to ``end``.
 
     A repeat is a string of ``min_bytes`` that also starts in a document with a smaller id. Strings
     are judged on the input and never cross documents. Spans may overlap. ``chunk_bytes`` bounds
@@ -87,7 +87,7 @@ def repeated_strings(
         found.append(outcomes.where(F.col("data").isNull()))
         pieces = outcomes.dropna().drop("end")
         slack //= 5
-    return union_all(found).select("doc_id", F.col("offset").alias("start"), "end")
+    return union_all(found).select(*TEXT_KEY, F.col("offset").alias("start"), "end")
 
 
 def remove_repeated_strings(docs: DataFrame, **options: int) -> DataFrame:
@@ -95,24 +95,25 @@ def remove_repeated_strings(docs: DataFrame, **options: int) -> DataFrame:
 
     A cut may fall inside a character, so ``kept`` is binary. ``spans`` are the maximal removed
     runs and ``n_removed`` counts their bytes. A null text counts as empty. Rows that share an id
-    take nothing from each other and each get their result. A row without an id stays whole and
-    is earlier than none. An empty table gives an empty one.
+    take nothing from each other, and each is cut by its own text. A row without an id stays whole
+    and is earlier than none. An empty table gives an empty one.
     """
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    cuts = repeated_strings(docs, **options).groupBy("doc_id").agg(spans)
-    encoded = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
+    cuts = repeated_strings(docs, **options).groupBy(*TEXT_KEY).agg(spans)
+    encoded = texts_of(docs, revision()).withColumn("text", F.col("text").cast("binary"))
     return cut_spans(encoded, cuts).withColumnRenamed("text", "kept")
 
 
 def _pieces(docs: DataFrame, window: int, n_windows: int) -> DataFrame:
     """The texts in overlapping pieces of bounded size, so that each window lies in exactly one."""
-    encoded = texts_of(docs).dropna().select("doc_id", F.col("text").cast("binary").alias("data"))
+    texts = texts_of(docs, revision()).dropna(subset="doc_id")
+    encoded = texts.select(*TEXT_KEY, F.col("text").cast("binary").alias("data"))
     offsets = F.sequence(F.lit(0), F.length("data") - window, F.lit(n_windows))
     piece = F.col("data").substr(F.col("offset") + 1, F.lit(n_windows + window - 1))
     return (
         encoded.where(F.length("data") >= window)
         .withColumn("offset", F.explode(offsets))
-        .select("doc_id", F.col("offset").cast("long"), piece.alias("data"))
+        .select(*TEXT_KEY, F.col("offset").cast("long"), piece.alias("data"))
     )
 
 
@@ -214,7 +215,7 @@ def _cut_stretches(chunk: pa.Table, replies: pa.Table, anchoring: Anchoring) ->
     starts, piece = runs.first[firsts], runs.string[firsts]
     ends = runs.first[lasts] + runs.n_windows[lasts] + anchoring.window_bytes - 1
     return {
-        "doc_id": chunk["doc_id"].take(piece),
+        **{name: chunk[name].take(piece) for name in TEXT_KEY},
         "offset": chunk["offset"].to_numpy()[piece] + starts - offsets_of(lengths)[piece],
         "data": _slices(data, starts, ends - starts),
         "owner": owners[openers],
@@ -254,7 +255,7 @@ def _outcomes(index: RunLengthIndex, streamed: pa.Table, window: int) -> pa.Tabl
     places, sizes, repeats = windows[starts[run]], counts[run] + window - 1, is_repeat[starts[run]]
     offset = streamed["offset"].to_numpy()[row] + places - offsets[pattern[row]]
     columns = {
-        "doc_id": streamed["doc_id"].take(row),
+        **{name: streamed[name].take(row) for name in TEXT_KEY},
         "offset": offset,
         "data": pc.if_else(repeats, None, _slices(data, places, sizes * ~repeats)),
         "end": offset + sizes,

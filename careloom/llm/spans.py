@@ -5,19 +5,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from careloom.llm.corpus import TEXT_KEY
 from careloom.llm.tasks import map_texts
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def cut_spans(texts: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Remove from each ``text``, a string or bytes, the ``spans`` that ``cuts`` has for its id.
+    """Remove from each ``text``, a string or bytes, the ``spans`` that ``cuts`` has for it.
 
-    ``cuts`` has one row per ``doc_id`` at most, and its spans may overlap. The result has the
-    columns of both, with what is left as ``text`` and the maximal removed runs as ``spans``, and
-    the length of these as ``n_removed``.
+    ``cuts`` has one row per ``doc_id`` and ``revision`` at most, and its spans may overlap. The
+    result has the columns of both, with what is left as ``text`` and the maximal removed runs as
+    ``spans``, and the length of these as ``n_removed``.
     """
-    joined = texts.join(cuts, "doc_id", "left").withColumn("spans", F.sort_array("spans"))
+    joined = texts.join(cuts, TEXT_KEY, "left").withColumn("spans", F.sort_array("spans"))
     carried = to_arrow_schema(joined.drop("spans").schema.toNullable())
     schema = pa.schema([*carried, ("spans", _SPANS), ("n_removed", pa.int64())])
     return map_texts(joined, _cut, schema)

@@ -68,6 +68,13 @@ def test_odd_rows_stay_whole(cleaned):
     assert cleaned[None].n_removed == 0
 
 
+def test_texts_that_share_an_id_are_each_cut_by_their_own_repeats(spark):
+    clean, opening = prose(3, 200), prose(4, 60)
+    rows = [(1, PARAGRAPH), (2, PARAGRAPH), (2, clean), (2, f"{opening}\n{shifted(5)}")]
+    found = rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "text")
+    assert found == sorted([(1, PARAGRAPH), (2, ""), (2, clean), (2, f"{opening}\n")])
+
+
 def test_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 

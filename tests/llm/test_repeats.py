@@ -96,6 +96,12 @@ def test_texts_of_two_letters_need_every_pass(spark):
     assert_equals_brute_force(spark, rows, 18)
 
 
+def test_texts_that_share_an_id_are_each_cut_by_their_own_repeats(spark):
+    passage = prose(1, 40)
+    rows = [(1, passage), (2, passage), (2, prose(2, 60)), (2, f"{prose(3, 60)} {passage}")]
+    assert_equals_brute_force(spark, [*rows, (3, prose(2, 60))], 50)
+
+
 def test_empty_table(spark):
     assert_equals_brute_force(spark, [], 50)
 
