@@ -5,14 +5,16 @@ match at the same shift form an alignment, which counts only if its slots are fi
 A Bloom filter of bounded size keeps nearly all of the documents' windows out of the join.
 """
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.corpus import text_or_empty, texts_of, without_documents
+from careloom.llm.corpus import TEXT_KEY, revision, text_or_empty, texts_of, without_documents
 from careloom.llm.tasks import map_texts, settle
-from careloom.llm.templates import WINDOWS, Slot, Templates
+from careloom.llm.templates import WINDOWS, Slot, views_of
 from careloom.operators.joins import lookup
 
 # The filter has a 64-bit word per window, up to 32 MB. Past that it only lets more into the join.
@@ -20,7 +22,7 @@ _MAX_FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (46, 52, 58)
 
 _ITEM_WINDOWS = WINDOWS.insert(0, pa.field("item_id", pa.int64()))
-_DOCUMENT_WINDOWS = WINDOWS.insert(0, pa.field("doc_id", pa.int64()))
+_DOCUMENT_WINDOWS = pa.schema([*((name, pa.int64()) for name in TEXT_KEY), *WINDOWS])
 
 
 def find_benchmark_leaks(
@@ -37,18 +39,19 @@ def find_benchmark_leaks(
     An item is leaked if the document matches ``leaked_words`` of its words, or ``leaked_share`` of
     them. ``n_matched`` counts these and ``item_words`` all. The characters from ``start`` to
     ``end`` enclose the matches. ``reparameterised`` tells that some slot was filled differently.
+    A filling may have more or fewer words than the item's, and is one word for ``leaked_words``.
 
     An item shorter than a window must match whole. One that is null or has fewer than
     ``min_item_words`` words identifies nothing and never matches, and nor does a null or empty
-    document. Repeated rows, on either side, give one result. If either table is empty, so is the
-    result.
+    document. Repeated rows, on either side, give one result, and so do texts that share a
+    ``doc_id``, each aligned on its own. If either table is empty, so is the result.
     """
 
     def cut_items(batch: pa.RecordBatch) -> dict:
-        templates, parts = Templates(batch["text"].to_pylist()), []
-        for width in range(min(min_item_words, window_words), window_words + 1):
-            texts, windows = templates.windows(width, lambda keys: np.arange(len(keys)))
-            fitting = np.minimum(templates.n_words[texts], window_words) == width
+        allowed, parts = range(min(min_item_words, window_words), window_words + 1), []
+        for tokens, width in product(views_of(batch["text"].to_pylist()), allowed):
+            texts, windows = tokens.windows(width, lambda keys: np.arange(len(keys)))
+            fitting = np.minimum(windows["n_tokens"].to_numpy(), window_words) == width
             windows = windows.add_column(0, "item_id", batch["item_id"].take(texts))
             parts.append(windows.filter(fitting))
         return _columns(parts)
@@ -59,21 +62,24 @@ def find_benchmark_leaks(
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
 
     def cut_documents(batch: pa.RecordBatch) -> dict:
-        templates, parts = Templates(batch["text"].to_pylist()), []
-        for width in widths:
-            texts, windows = templates.windows(width, lambda keys: _passing(bloom.value, keys))
+        parts = []
+        for tokens, width in product(views_of(batch["text"].to_pylist()), widths):
+            texts, windows = tokens.windows(width, lambda keys: _passing(bloom.value, keys))
+            windows = windows.add_column(0, "revision", batch["revision"].take(texts))
             parts.append(windows.add_column(0, "doc_id", batch["doc_id"].take(texts)))
         return _columns(parts)
 
-    alignments = _align(map_texts(texts_of(docs), cut_documents, _DOCUMENT_WINDOWS), items)
+    candidates = map_texts(texts_of(docs, revision()), cut_documents, _DOCUMENT_WINDOWS)
+    alignments = _align(candidates, items)
     leaks = alignments.groupBy("doc_id", "item_id", "item_words").agg(
         F.size(_union_of("matched")).alias("n_matched"),
+        F.size(_union_of("tokens")).alias("n_tokens"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.max("reparameterised").alias("reparameterised"),
     )
-    needed = F.least(F.lit(leaked_words), F.col("item_words") * leaked_share)
-    return leaks.where(F.col("n_matched") >= needed)
+    is_most = F.col("n_matched") >= F.col("item_words") * leaked_share
+    return leaks.where(is_most | (F.col("n_tokens") >= leaked_words)).drop("n_tokens")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -85,7 +91,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 def _align(windows: DataFrame, items: DataFrame) -> DataFrame:
     """The consistent alignments, each with the positions of the item's words that it ``matched``.
 
-    An alignment has at most one window per word of its item, which bounds what is collected.
+    ``tokens`` are those of them that open a token. An alignment has at most one window per word of
+    its item, which bounds what is collected.
     """
     item_windows = items.select(
         "key",
@@ -93,23 +100,20 @@ def _align(windows: DataFrame, items: DataFrame) -> DataFrame:
         F.col("position").alias("item_position"),
         F.col("n_words").alias("item_words"),
         F.col("values").alias("item_values"),
+        F.col("first_words").alias("tokens"),
+        F.sequence(F.col("first_words")[0], "last_word").alias("matched"),
     )
-    first = F.col("item_position")
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
     fillings = F.filter(
         F.arrays_zip("slots", "item_values", "values"),
         lambda filling: ~filling["slots"].isin(Slot.NONE.value, Slot.PRONOUN.value),
     )
     alignments = (
         lookup(windows, item_windows, "key")
-        .groupBy(
-            "doc_id",
-            "item_id",
-            "item_words",
-            (F.col("position") - first).alias("shift"),
-            (F.array_max("slots") > 0).alias("is_template"),
-        )
+        .groupBy(*TEXT_KEY, "item_id", "item_words", "view", shift)
         .agg(
-            _union_of(F.sequence(first, first + F.size("slots") - 1)).alias("matched"),
+            _union_of("matched").alias("matched"),
+            _union_of("tokens").alias("tokens"),
             _union_of(fillings).alias("fillings"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),

@@ -1,6 +1,7 @@
 """Texts as templates: numbers, units, names and pronouns become typed placeholders."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache
 
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from careloom.llm.arrays import as_lists, offsets_of, scramble, window_hashes
+from careloom.llm.arrays import as_lists, equal_runs, offsets_of, scramble, window_hashes
 from careloom.llm.characters import Characters, Kind, Words
 
 
@@ -22,6 +23,18 @@ class Slot(IntEnum):
     PRONOUN = 4
 
 
+class View(IntEnum):
+    """How a text is read: as written, or with a placeholder for each word or for each phrase.
+
+    By phrases, "Mary Jane" and "twenty-five" fill the slots of "Ann" and "12". By words, an item
+    still matches where a heading runs straight into its first name.
+    """
+
+    WRITTEN = 0
+    WORD_SLOTS = 1
+    PHRASE_SLOTS = 2
+
+
 # English words by the placeholder that they take. Any other capitalised word is a name, and those
 # under NONE are sentence openers that are not.
 _LISTED_WORDS = {
@@ -42,11 +55,17 @@ _LISTED_WORDS = {
         that the then there these this to we what when where which while who why with you""",
 }
 
+_SLOTS_OF_PHRASES = (Slot.NUMBER, Slot.UNIT, Slot.NAME)
+
 WINDOWS = pa.schema(
     {
         "key": pa.int64(),
+        "view": pa.int8(),
         "position": pa.int64(),
+        "n_tokens": pa.int64(),
         "n_words": pa.int64(),
+        "first_words": pa.list_(pa.int64()),
+        "last_word": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
         "slots": pa.list_(pa.int8()),
@@ -55,56 +74,85 @@ WINDOWS = pa.schema(
 )
 
 
-class Templates:
-    """The words of a batch of texts, both as written and with their placeholders.
+@dataclass(frozen=True)
+class Tokens:
+    """One view of a batch of texts. A token spans the words from ``firsts`` to ``lasts``.
 
-    Case, punctuation and spacing are ignored, except that a capital letter makes a name.
+    ``values`` are the hashes of the tokens as written.
     """
 
-    def __init__(self, texts: Sequence[str]):
-        characters = Characters(texts)
-        self._text_starts = characters.offsets
-        self._words = characters.words()
-        self.n_words = np.bincount(self._words.text, minlength=len(texts))
-        self.slots = _slots_of(self._words, characters)
-        placeholders = scramble(np.arange(len(Slot), dtype=np.uint64)).take(self.slots)
-        self._canonical = np.where(self.slots, placeholders, self._words.hash)
+    view: View
+    words: Words
+    text_starts: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
 
     def windows(
         self, width: int, select: Callable[[np.ndarray], np.ndarray]
     ) -> tuple[np.ndarray, pa.RecordBatch]:
-        """The windows of ``width`` words that ``select`` picks by key, and the text of each.
+        """The windows of ``width`` tokens that ``select`` picks by key, and the text of each.
 
-        A window comes once as written, without slots, and once more as a template if it has
-        placeholders. A template must keep half of its words, or it would fit almost anything.
-        ``position`` counts words, ``start`` and ``end`` characters, and ``values`` holds the hashes
-        of the words that the placeholders replaced.
+        A template has a placeholder, and must keep half of its tokens or it would fit almost
+        anything. ``position`` counts tokens, ``first_words`` and ``last_word`` words, ``start`` and
+        ``end`` characters. ``values`` holds the hashes of what the placeholders replaced.
         """
-        words, first_words = self._words, offsets_of(self.n_words)
-        views = [window_hashes(view, width) for view in (words.hash, self._canonical)]
-        picks = [select(keys) for keys in views]
-        keys = np.concatenate([keys[picked] for keys, picked in zip(views, picks, strict=True)])
-        is_template = np.repeat([False, True], [len(picked) for picked in picks])
-        covered = np.concatenate(picks)[:, None] + np.arange(width)
-
-        slots = self.slots[covered] * is_template[:, None]
-        n_slots = np.count_nonzero(slots, axis=1)
-        usable = words.text[covered[:, 0]] == words.text[covered[:, -1]]
-        usable &= ~is_template | ((n_slots > 0) & (2 * n_slots <= width))
-        covered, slots = covered[usable], slots[usable]
-        texts, widths = words.text[covered[:, 0]], np.full(len(covered), width)
+        kinds = np.arange(len(Slot), dtype=np.uint64) + self.view * len(Slot)
+        canonical = np.where(self.slots, scramble(kinds).take(self.slots), self.values)
+        keys = window_hashes(canonical, width)
+        covered = select(keys)[:, None] + np.arange(width)
+
+        words, n_slots = self.words, np.count_nonzero(self.slots[covered], axis=1)
+        usable = words.text[self.firsts[covered[:, 0]]] == words.text[self.firsts[covered[:, -1]]]
+        if self.view != View.WRITTEN:
+            usable &= (n_slots > 0) & (2 * n_slots <= width)
+        covered = covered[usable]
+        firsts, lasts, slots = self.firsts[covered], self.lasts[covered[:, -1]], self.slots[covered]
+        texts, widths = words.text[lasts], np.full(len(covered), width)
+        words_before = np.searchsorted(words.start, self.text_starts)
+        tokens_before = np.searchsorted(self.firsts, words_before)
         columns = {
-            "key": keys[usable].view(np.int64),
-            "position": covered[:, 0] - first_words[texts],
-            "n_words": self.n_words[texts],
-            "start": words.start[covered[:, 0]] - self._text_starts[texts],
-            "end": words.end[covered[:, -1]] - self._text_starts[texts],
+            "key": keys[covered[:, 0]].view(np.int64),
+            "view": np.full(len(covered), self.view, np.int8),
+            "position": covered[:, 0] - tokens_before[texts],
+            "n_tokens": np.diff(tokens_before)[texts],
+            "n_words": np.diff(words_before)[texts],
+            "first_words": as_lists((firsts - words_before[texts, None]).ravel(), widths),
+            "last_word": lasts - words_before[texts],
+            "start": words.start[firsts[:, 0]] - self.text_starts[texts],
+            "end": words.end[lasts] - self.text_starts[texts],
             "slots": as_lists(slots.ravel(), widths),
-            "values": as_lists((words.hash[covered] * (slots > 0)).view(np.int64).ravel(), widths),
+            "values": as_lists((self.values[covered] * (slots > 0)).view(np.int64).ravel(), widths),
         }
         return texts, pa.record_batch(columns, schema=WINDOWS)
 
 
+def views_of(texts: Sequence[str]) -> list[Tokens]:
+    """The texts in every :class:`View`.
+
+    Case, punctuation and spacing are ignored, except that a capital letter makes a name and that
+    a phrase ends at a line break or at a gap of more than one character.
+    """
+    characters = Characters(texts)
+    words = characters.words()
+    slots, each = _slots_of(words, characters), np.arange(len(words.hash))
+
+    goes_on = (slots[1:] == slots[:-1]) & np.isin(slots[1:], _SLOTS_OF_PHRASES)
+    goes_on &= words.start[1:] - words.end[:-1] <= 1
+    goes_on &= characters.kinds[words.end[:-1]] != Kind.NEWLINE.value
+    firsts, counts = equal_runs(offsets_of(~goes_on)[: len(each)])
+    odd_weights = (2 * (each - np.repeat(firsts, counts)) + 1).astype(np.uint64)
+    phrases = np.add.reduceat(words.hash * odd_weights, firsts)
+
+    views = [
+        (View.WRITTEN, each, each, np.zeros_like(slots), words.hash),
+        (View.WORD_SLOTS, each, each, slots, words.hash),
+        (View.PHRASE_SLOTS, firsts, firsts + counts - 1, slots[firsts], phrases),
+    ]
+    return [Tokens(view, words, characters.offsets, *tokens) for view, *tokens in views]
+
+
 def _slots_of(words: Words, characters: Characters) -> np.ndarray:
     by_initial = np.zeros(len(Kind), np.int8)
     by_initial[[Kind.DIGIT, Kind.UPPER]] = Slot.NUMBER, Slot.NAME

@@ -14,6 +14,8 @@ QUESTION = (
 )
 ORIGINAL = {"a": "Ann", "b": "Bob", "x": "12", "unit": "miles"}
 OTHER = {"a": "Chloé", "b": "Dev", "x": "3.5", "unit": "km"}
+LONGER = {"a": "Mary Jane", "b": "Jean-Luc O'Hara", "x": "twenty-five", "unit": "km"}
+TITLED = "who led the {} into the {} during that long winter when no supplies could reach the coast"
 PASSAGE, SHORT = prose(1, 40), "which river runs past the mill"
 
 
@@ -30,6 +32,13 @@ CASES = {
     "other case and punctuation": (question(ORIGINAL).upper().replace(" ", " -\n"), (1, False)),
     "other values": (question(OTHER), (1, True)),
     "number in words": (question(OTHER | {"x": "seven"}), (1, True)),
+    "fillings of several words": (question(LONGER), (1, True)),
+    "those after a heading": (f"Question\n{question(LONGER)}", (1, True)),
+    "a heading runs into a name": (f"Question {question(OTHER)}", (1, True)),
+    "half a name changes midway": (question(LONGER, a2="Mary Sue"), None),
+    "a name is turned round midway": (question(LONGER, a2="Jane Mary"), None),
+    "fillings of fewer words": (TITLED.format("Scouts", "Alps"), (6, True)),
+    "a few words around long names": ("who led the Scouts into the Alps during", None),
     "a name changes midway": (question(OTHER, a2="Eve"), None),
     "a number changes midway": (question(OTHER, x2="9"), None),
     "a unit changes midway": (question(OTHER, unit2="hours"), None),
@@ -44,6 +53,7 @@ CASES = {
 }
 ITEMS = [(1, question(ORIGINAL)), (2, PASSAGE), (2, PASSAGE), (3, SHORT)]
 ITEMS += [(4, "yes it is"), (5, None)]
+ITEMS += [(6, TITLED.format("Royal Northern Mountain Guard", "Great Eastern Salt Desert"))]
 ROWS = [(n, f"xq yq {text} zq") for n, (text, _) in enumerate(CASES.values())]
 
 
@@ -67,9 +77,16 @@ def test_leak_points_to_its_characters_and_odd_rows_are_clean(leaks):
     assert all(leak.doc_id < len(ROWS) for leak in leaks)
 
 
+def test_texts_that_share_an_id_fill_their_slots_apart(spark):
+    docs = documents(spark, [(1, question(OTHER)), (1, question(OTHER | {"a": "Eve"}))])
+    found = find_benchmark_leaks(docs, benchmark(spark, ITEMS))
+    assert rows_of(found, "doc_id", "item_id") == [(1, 1)]
+
+
 def test_only_contaminated_documents_go(spark):
-    kept = drop_contaminated(documents(spark, ROWS[:5] + odd_rows()), benchmark(spark, ITEMS))
-    assert rows_of(kept) == rows_of(documents(spark, ROWS[4:5] + odd_rows()))
+    kept = drop_contaminated(documents(spark, ROWS + odd_rows()), benchmark(spark, ITEMS))
+    clean = [row for row, (_, leak) in zip(ROWS, CASES.values(), strict=True) if not leak]
+    assert rows_of(kept) == rows_of(documents(spark, clean + odd_rows()))
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ROWS[:2], [])])
