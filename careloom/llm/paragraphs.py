@@ -7,19 +7,23 @@ decide (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Both are *units*.
 Units with the same shingles are merged first. The distinct paragraphs are then banded by MinHash,
 those that collide are verified by their exact Jaccard index, and connected components form the
 clusters. An excerpt is too short to stay similar after a changed word, so it needs no bands.
+
+A matched unit is only the seed of a repeat. Where text is left beside it, the windows that lead
+away from it word by word are compared with those beside all other members of its cluster.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.llm.arrays import (
     as_lists,
     equal_runs,
     offsets_of,
+    ranges,
     scramble,
     window_hashes,
     window_minima,
@@ -30,14 +34,20 @@ from careloom.llm.minhash import Banding, shared_buckets, verified_links
 from careloom.llm.spans import cut_spans
 from careloom.llm.tasks import map_texts, settle
 from careloom.operators.graphs import connected_components
-from careloom.operators.joins import lookup, salted_lookup
+from careloom.operators.joins import lookup, salted_lookup, union_all
 
 _DIGEST = ["digest", "check"]
-_PLACE = ["unit", *TEXT_KEY, "start", "end"]
+_SPAN = [*TEXT_KEY, "start", "end"]
+# How many words of its text stand on either side of a unit.
+_SIDES = ["before", "after"]
+_PLACE = ["unit", *_SPAN, *_SIDES, "is_paragraph"]
 _UNITS = pa.schema(
     dict.fromkeys([*TEXT_KEY, *_DIGEST], pa.int64())
-    | dict.fromkeys(["start", "end", "size"], pa.int32())
-    | {"bands": pa.list_(pa.int64())}
+    | dict.fromkeys(["start", "end", "size", *_SIDES], pa.int32())
+    | {"is_paragraph": pa.bool_(), "bands": pa.list_(pa.int64())}
+)
+_WINDOWS = pa.schema(
+    dict.fromkeys([*TEXT_KEY, *_DIGEST], pa.int64()) | dict.fromkeys(["start", "end"], pa.int32())
 )
 _SETS = pa.schema({"unit": pa.int64(), "shingles": pa.list_(pa.int64())})
 
@@ -57,8 +67,8 @@ def repeated_passages(
     Repeats within one document are left alone, as is anything shorter than ``min_words``. A pair
     of paragraphs at exactly ``similarity`` is found with the probability ``recall``, and closer
     ones more surely. An exact repeat of twice ``min_words`` is always found, wherever it stands,
-    though some words at its ends may stay. Words are compared without case and punctuation.
-    ``tile_size`` bounds the work of a task and loses no link.
+    and goes from its first word to its last. Spans may overlap. Words are compared without case
+    and punctuation. ``tile_size`` bounds the work of a task and loses no link.
     """
     if min_words < shingle_words:
         raise ValueError("min_words must be one shingle at least")
@@ -84,12 +94,17 @@ def repeated_passages(
     singles = candidates.join(copies, "unit", "left_anti").withColumn("node", F.col("unit"))
     members = settle(
         lookup(copies.unionByName(singles), components, "node", "left").select(
-            *TEXT_KEY, "start", "end", F.coalesce("component", "node").alias("cluster")
+            *_SPAN, *_SIDES, "is_paragraph", F.coalesce("component", "node").alias("cluster")
         )
     )
-    keepers = members.groupBy("cluster").agg(F.min("doc_id").alias("kept_in"))
-    clustered = salted_lookup(members, keepers, "cluster")
-    return clustered.where(F.col("doc_id") > F.col("kept_in")).drop("cluster")
+    seeds = settle(_in_later_documents(members, ["cluster"]))
+
+    growing = salted_lookup(members, settle(_open_sides(seeds, min_words)), "cluster")
+    windows = settle(_windows_beside(texts, growing, min_words))
+    extensions = _in_later_documents(windows, _DIGEST)
+    spans = union_all(some.select(*_SPAN, "kept_in") for some in (seeds, extensions))
+    # Near the end of a repeat, the earliest document may hold an excerpt without having chosen it.
+    return spans.repartition(*TEXT_KEY).groupBy(*_SPAN).agg(F.min("kept_in").alias("kept_in"))
 
 
 def remove_repeated_passages(docs: DataFrame, **options: float) -> DataFrame:
@@ -128,7 +143,8 @@ def _cut_units(batch: pa.RecordBatch, shingle_words: int, min_words: int, bandin
     sizes = np.concatenate([line_sizes[long], np.full(len(excerpts), least)])
     starts = np.concatenate([line_starts[long], words.start[excerpts]])
     ends = np.concatenate([breaks[long] + 1, words.end[excerpt_lasts]])
-    text = words.text[firsts]
+    lasts = np.concatenate([np.searchsorted(words.start, breaks[long]) - 1, excerpt_lasts])
+    text, bounds = words.text[firsts], np.searchsorted(words.start, characters.offsets)
     return {
         **{name: batch[name].take(text) for name in TEXT_KEY},
         "digest": (digests[firsts + sizes] - digests[firsts] + is_paragraph).view(np.int64),
@@ -136,6 +152,9 @@ def _cut_units(batch: pa.RecordBatch, shingle_words: int, min_words: int, bandin
         "start": starts - characters.offsets[text],
         "end": np.minimum(ends, characters.offsets[text + 1] - 1) - characters.offsets[text],
         "size": sizes,
+        "before": firsts - bounds[text],
+        "after": bounds[text + 1] - 1 - lasts,
+        "is_paragraph": is_paragraph,
         "bands": as_lists(bands.ravel(), is_paragraph * banding.bands),
     }
 
@@ -173,3 +192,70 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, shingle_words: int) -
     places = F.collect_list(F.struct("unit", "start", "end")).alias("places")
     wanted = texts.join(paragraphs.groupBy(*TEXT_KEY).agg(places), TEXT_KEY)
     return map_texts(wanted.dropDuplicates(TEXT_KEY), read, _SETS)
+
+
+def _in_later_documents(spans: DataFrame, key: list[str]) -> DataFrame:
+    """The spans whose key an earlier document has too, with the earliest as ``kept_in``."""
+    holders = spans.groupBy(*key).agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("to"))
+    keepers = holders.where(F.col("kept_in") < F.col("to")).drop("to")
+    return salted_lookup(spans, keepers, key).where(F.col("doc_id") > F.col("kept_in"))
+
+
+def _open_sides(seeds: DataFrame, reach: int) -> DataFrame:
+    """The clusters whose repeats may go on, as ``open_before`` and ``open_after``.
+
+    A side is open if, in some document, the seeds leave text within ``reach`` words of it.
+    """
+
+    def is_open(side: str) -> Column:
+        beyond = F.min(side).over(Window.partitionBy(*TEXT_KEY, "run"))
+        return ((beyond > 0) & (F.col(side) - beyond < reach)).alias(side)
+
+    in_order = Window.partitionBy(*TEXT_KEY).orderBy("start")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        seeds.withColumn("follows_gap", F.col("start") > covered)
+        .withColumn("run", F.count_if("follows_gap").over(in_order))
+        .select("cluster", *map(is_open, _SIDES))
+        .where(F.col("before") | F.col("after"))
+        .groupBy("cluster")
+        .agg(*(F.max(side).alias(f"open_{side}") for side in _SIDES))
+    )
+
+
+def _windows_beside(texts: DataFrame, units: DataFrame, length: int) -> DataFrame:
+    """Every window of ``length`` words that overlaps or touches an open side of one of the units.
+
+    That reaches the ends of a repeat, since any ``2 * length`` of its words hold a shared excerpt.
+    Joined excerpts may meet their copies at any shift, so the windows inside them are given too.
+    """
+
+    def read(batch: pa.RecordBatch) -> dict:
+        characters = Characters(batch["text"].to_pylist())
+        words = characters.words()
+        before, after, is_paragraph, open_before, open_after = (
+            field.to_numpy(zero_copy_only=False) for field in batch["places"].flatten().flatten()
+        )
+        owner = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+        bounds = np.searchsorted(words.start, characters.offsets)
+        lowest, highest = bounds[owner], bounds[owner + 1] - length
+        head, tail = lowest + before, highest - after
+        n_before, n_after = np.minimum(before, length), np.minimum(after, length)
+
+        is_wanted = np.zeros(len(words.hash), bool)
+        is_wanted[ranges(head - n_before, n_before * open_before)] = True
+        is_wanted[ranges(head, (tail - head + 1) * ~is_paragraph)] = True
+        is_wanted[ranges(tail + 1, n_after * open_after)] = True
+        firsts = np.flatnonzero(is_wanted)
+        text = words.text[firsts]
+        return {
+            **{name: batch[name].take(text) for name in TEXT_KEY},
+            "digest": window_hashes(words.hash, length)[firsts].view(np.int64),
+            "check": window_hashes(scramble(words.hash), length)[firsts].view(np.int64),
+            "start": words.start[firsts] - characters.offsets[text],
+            "end": words.end[firsts + length - 1] - characters.offsets[text],
+        }
+
+    place = F.struct(*_SIDES, "is_paragraph", "open_before", "open_after")
+    places = settle(units.groupBy(*TEXT_KEY).agg(F.collect_set(place).alias("places")))
+    return map_texts(texts.join(places, TEXT_KEY), read, _WINDOWS)

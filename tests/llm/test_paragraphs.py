@@ -1,5 +1,6 @@
 import random
 import re
+from difflib import SequenceMatcher
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +26,14 @@ def shifted(by):
     return " ".join(WORDS[by : 94 + by])
 
 
+def shared_run(text, other):
+    """Where the longest run of words that ``other`` has too starts and ends in ``text``."""
+    words = list(re.finditer(r"\w+", text.lower()))
+    sides = [word[0] for word in words], re.findall(r"\w+", other.lower())
+    first, _, size = SequenceMatcher(None, *sides, autojunk=False).find_longest_match()
+    return words[first].start(), words[first + size - 1].end()
+
+
 ROWS = [
     (1, f"{PARAGRAPH}\n{FOOTER}\n{PARAGRAPH}"),
     (2, f"before\n{PARAGRAPH.upper()}\nafter\n{FOOTER}"),
@@ -56,10 +65,40 @@ def test_paragraphs_go_from_the_threshold_on_and_through_chains(cleaned):
 
 def test_passage_inside_unlike_paragraphs_goes_and_nothing_around_it(cleaned):
     assert cleaned[10].n_removed == 0
-    for doc_id, text in ROWS[6:-1]:
+    for at, (doc_id, text) in enumerate(ROWS[6:-1], 6):
         row = cleaned[doc_id]
-        assert row.n_removed == len(text) - len(row.text) > len(PASSAGE) / 3
-        assert all(text[span.start : span.end] in PASSAGE for span in row.spans)
+        assert row.n_removed == len(text) - len(row.text) >= len(PASSAGE.rstrip("."))
+        # A word beside the passage belongs to the repeat where an earlier text has it there too.
+        starts, ends = zip(*(shared_run(text, earlier) for _, earlier in ROWS[5:at]), strict=True)
+        assert row.spans == [(min(starts), max(ends))]
+        assert row.kept_in == [10] or row.n_removed > len(PASSAGE)
+
+
+def test_repeats_go_whole_when_earlier_documents_hold_different_parts(spread_out):
+    # The words are made up for the test, and stutter on purpose in the middle.
+    source = [*prose(5, 150).split(), *["ha", "ho"] * 35, *prose(6, 150).split()]
+    source, chance, parts = [word.strip(".").lower() for word in source], random.Random(0), []
+    for n in range(40):
+        first = chance.randrange(len(source) - 50)
+        parts.append([f"{n}", *source[first : first + 50 + 3 * n], f"{n}"])
+    rows = [(n, " ".join(words)) for n, words in enumerate(parts)]
+    found = remove_repeated_passages(documents(spread_out, rows), similarity=1.0).collect()
+
+    seen = set()
+    for row, words in zip(sorted(found, key=lambda row: row.doc_id), parts, strict=True):
+        for at in range(len(words) - 49):
+            if (window := " ".join(words[at : at + 50])) in seen:
+                start = sum(len(word) + 1 for word in words[:at])
+                assert any(s.start <= start and start + len(window) <= s.end for s in row.spans)
+        seen.update(" ".join(words[at : at + 50]) for at in range(len(words) - 49))
+        assert row.text.split()[0] == row.text.split()[-1] == words[0]
+
+
+def test_a_repeated_paragraph_takes_the_rest_of_its_repeat_along(spark):
+    shared = f"{prose(7, 4)}\n{prose(8, 30)}\n{prose(9, 6)}".rstrip(".")
+    rows = [(1, shared), (2, f"before {shared} after")]
+    found = rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "text")
+    assert found == [(1, shared), (2, "before  after")]
 
 
 def test_odd_rows_stay_whole(cleaned):
