@@ -1,8 +1,8 @@
 """Removing paragraphs and passages that an earlier document holds, exactly or nearly.
 
-Every line is a paragraph. A passage pasted into the middle of one leaves the whole too unlike its
-source to match, so texts are also cut into short *excerpts*, at places that their words alone
-decide (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Both are *units*.
+A paragraph is a long line or a run of short ones. A passage pasted into the middle of one leaves
+the whole too unlike its source to match, so texts are also cut into short *excerpts*, at places
+that their words alone decide (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Both are *units*.
 
 Units with the same shingles are merged first. The distinct paragraphs are then banded by MinHash,
 those that collide are verified by their exact Jaccard index, and connected components form the
@@ -131,19 +131,18 @@ def _cut_units(batch: pa.RecordBatch, shingle_words: int, min_words: int, bandin
     checks = np.cumulative_sum(scramble(shingles), include_initial=True)
     least = min_words - shingle_words + 1
 
-    line_starts, breaks = characters.lines()
-    line_firsts = np.searchsorted(words.start, line_starts)
-    line_sizes = np.diff(line_firsts, append=len(words.start)) - shingle_words + 1
-    long = np.flatnonzero(line_sizes >= least)
-    bands = banding.keys(shingles, line_firsts[long], line_sizes[long])
+    opens, closes = _paragraphs(characters, words, min_words)
+    heads, stops = np.searchsorted(words.start, opens), np.searchsorted(words.start, closes)
+    n_shingles = stops - heads - shingle_words + 1
+    bands = banding.keys(shingles, heads, n_shingles)
     excerpts, excerpt_lasts = _excerpts(words, digests[least:] - digests[:-least], min_words)
 
-    is_paragraph = np.repeat([True, False], [len(long), len(excerpts)])
-    firsts = np.concatenate([line_firsts[long], excerpts])
-    sizes = np.concatenate([line_sizes[long], np.full(len(excerpts), least)])
-    starts = np.concatenate([line_starts[long], words.start[excerpts]])
-    ends = np.concatenate([breaks[long] + 1, words.end[excerpt_lasts]])
-    lasts = np.concatenate([np.searchsorted(words.start, breaks[long]) - 1, excerpt_lasts])
+    is_paragraph = np.repeat([True, False], [len(heads), len(excerpts)])
+    firsts = np.concatenate([heads, excerpts])
+    sizes = np.concatenate([n_shingles, np.full(len(excerpts), least)])
+    starts = np.concatenate([opens, words.start[excerpts]])
+    ends = np.concatenate([closes, words.end[excerpt_lasts]])
+    lasts = np.concatenate([stops - 1, excerpt_lasts])
     text, bounds = words.text[firsts], np.searchsorted(words.start, characters.offsets)
     return {
         **{name: batch[name].take(text) for name in TEXT_KEY},
@@ -159,6 +158,29 @@ def _cut_units(batch: pa.RecordBatch, shingle_words: int, min_words: int, bandin
     }
 
 
+def _paragraphs(characters: Characters, words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each paragraph of ``least`` words or more starts, and ends after its line break.
+
+    A line of that length stands alone. Consecutive shorter ones are joined up to a line without
+    words, and consecutive pieces that are then still too short are joined across such lines.
+    """
+
+    def n_words(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.searchsorted(words.start, ends) - np.searchsorted(words.start, starts)
+
+    def join_short(starts: np.ndarray, ends: np.ndarray, *within: np.ndarray) -> tuple:
+        alone = np.where(n_words(starts, ends) >= least, starts, -1)
+        firsts, counts = equal_runs(characters.text_at(starts), alone, *within)
+        return starts[firsts], ends[firsts + counts - 1]
+
+    starts, breaks = characters.lines()
+    filled = n_words(starts, breaks) > 0
+    blocks = join_short(starts[filled], breaks[filled] + 1, np.cumsum(~filled)[filled])
+    starts, ends = join_short(*blocks)
+    long = n_words(starts, ends) >= least
+    return starts[long], ends[long]
+
+
 def _excerpts(words: Words, digests: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first and last word of each excerpt, given the digest of the one that each word opens.
 

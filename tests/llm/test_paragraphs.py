@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from difflib import SequenceMatcher
 from itertools import combinations
 
@@ -15,7 +16,7 @@ from careloom.llm.tasks import settle
 from tests.comparison import rows_of
 from tests.fixtures import SPREAD_OUT, configured
 from tests.llm.brute_force import smallest_reachable
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, edited, odd_rows, prose
 
 WORDS = prose(0, 140).split()
 PARAGRAPH, PASSAGE, FOOTER = " ".join(WORDS[:94]), prose(1, 50, "cc"), prose(2, 24)
@@ -101,6 +102,24 @@ def test_a_repeated_paragraph_takes_the_rest_of_its_repeat_along(spark):
     assert found == [(1, shared), (2, "before  after")]
 
 
+def test_short_lines_are_compared_together(spark):
+    wrapped = textwrap.fill(edited(PARAGRAPH, 0, 1), 60)
+    own, first, second = textwrap.fill(prose(40, 60), 60), prose(41, 21), prose(42, 16)
+    cases = [
+        (PARAGRAPH, PARAGRAPH),
+        (f"Heading\n\n{wrapped}\n\n{own}", f"Heading\n\n\n{own}"),
+        (f"{first}\n{second}", f"{first}\n{second}"),
+        (f"{first}\n{second}", ""),
+        (f"{first}\n\n{second}", ""),
+        (first, first),
+        (second, second),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    in_one_batch = docs.coalesce(1).sortWithinPartitions("doc_id")
+    found = rows_of(remove_repeated_passages(in_one_batch), "doc_id", "text")
+    assert found == [(n, left) for n, (_, left) in enumerate(cases)]
+
+
 def test_odd_rows_stay_whole(cleaned):
     for doc_id, text, *_ in odd_rows()[:-1]:
         assert cleaned[doc_id].text == (text or "")
