@@ -32,7 +32,7 @@ from careloom.llm.characters import Characters, Words
 from careloom.llm.corpus import TEXT_KEY, revision, texts_of
 from careloom.llm.minhash import Banding, shared_buckets, verified_links
 from careloom.llm.spans import cut_spans
-from careloom.llm.tasks import map_texts, settle
+from careloom.llm.tasks import map_texts, settle, staging
 from careloom.operators.graphs import connected_components
 from careloom.operators.joins import lookup, salted_lookup, union_all
 
@@ -75,28 +75,8 @@ def repeated_passages(
     texts = texts_of(docs, revision()).dropna(subset="doc_id")
     banding = Banding.tuned(similarity, recall)
     cut = partial(_cut_units, shingle_words=shingle_words, min_words=min_words, banding=banding)
-    units = settle(
-        map_texts(texts, cut, _UNITS).withColumn("unit", F.monotonically_increasing_id())
-    )
-
-    classes = units.groupBy(*_DIGEST).agg(F.min("unit").alias("node"), F.count("*").alias("n"))
-    repeated = settle(classes.where(F.col("n") > 1).drop("n"))
-    copies = settle(salted_lookup(units, repeated, _DIGEST).select(*_PLACE, "node"))
-    later_copies = copies.where(F.col("unit") != F.col("node"))
-    paragraphs = settle(units.where(F.size("bands") > 0).join(later_copies, "unit", "left_anti"))
-
-    banded = paragraphs.select("unit", "size", F.explode("bands").alias("bucket"))
-    colliding = shared_buckets(banded, tile_size)
-    candidates = settle(paragraphs.join(colliding, "unit", "left_semi").select(*_PLACE))
-    sets = settle(_shingle_sets(texts, candidates, shingle_words))
-    components = connected_components(verified_links(colliding, sets, similarity, tile_size))
-
-    singles = candidates.join(copies, "unit", "left_anti").withColumn("node", F.col("unit"))
-    members = settle(
-        lookup(copies.unionByName(singles), components, "node", "left").select(
-            *_SPAN, *_SIDES, "is_paragraph", F.coalesce("component", "node").alias("cluster")
-        )
-    )
+    units = map_texts(texts, cut, _UNITS).withColumn("unit", F.monotonically_increasing_id())
+    members = _cluster(texts, units, shingle_words, similarity, tile_size)
     seeds = settle(_in_later_documents(members, ["cluster"]))
 
     growing = salted_lookup(members, settle(_open_sides(seeds, min_words)), "cluster")
@@ -199,6 +179,32 @@ def _excerpts(words: Words, digests: np.ndarray, length: int) -> tuple[np.ndarra
     return chosen[firsts], chosen[firsts + counts - 1] + length - 1
 
 
+def _cluster(
+    texts: DataFrame, units: DataFrame, shingle_words: int, similarity: float, tile_size: int
+) -> DataFrame:
+    """The places of the units that have a copy or share a band, each with its ``cluster``."""
+    with staging(texts.sparkSession) as stage:
+        units = stage(units)
+        classes = units.groupBy(*_DIGEST).agg(F.min("unit").alias("node"), F.count("*").alias("n"))
+        repeated = stage(classes.where(F.col("n") > 1).drop("n"))
+        copies = stage(salted_lookup(units, repeated, _DIGEST).select(*_PLACE, "node"))
+        later_copies = copies.where(F.col("unit") != F.col("node"))
+        paragraphs = stage(units.where(F.size("bands") > 0).join(later_copies, "unit", "left_anti"))
+
+        banded = paragraphs.select("unit", "size", F.explode("bands").alias("bucket"))
+        colliding = shared_buckets(banded, tile_size)
+        candidates = stage(paragraphs.join(colliding, "unit", "left_semi").select(*_PLACE))
+        sets = stage(_shingle_sets(texts, candidates, shingle_words))
+        components = connected_components(verified_links(colliding, sets, similarity, tile_size))
+
+        singles = candidates.join(copies, "unit", "left_anti").withColumn("node", F.col("unit"))
+        return settle(
+            lookup(copies.unionByName(singles), components, "node", "left").select(
+                *_SPAN, *_SIDES, "is_paragraph", F.coalesce("component", "node").alias("cluster")
+            )
+        )
+
+
 def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, shingle_words: int) -> DataFrame:
     """The distinct ``shingles`` of each of these paragraphs, read from its document again."""
 

@@ -4,7 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from contextlib import ExitStack, closing, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -82,6 +82,22 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`settle` for tables that only the block reads. Its end deletes what it wrote."""
+
+    def stage(rows: DataFrame) -> DataFrame:
+        folder = fresh_folder(spark, "stage")
+        with default_settings(spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(folder)
+        file_system, path = files.locate(spark, folder)
+        written.callback(file_system.delete, path, True)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    with ExitStack() as written:
+        yield stage
+
+
 def supply_package(spark: SparkSession) -> None:
     """Send this library's code to the executors, once, so that it need not be installed there."""
     if spark.sparkContext in _supplied:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from careloom.llm import queries
 from careloom.llm.minhash import Banding, shared_buckets, verified_links
 from careloom.llm.paragraphs import remove_repeated_passages
-from careloom.llm.tasks import settle
+from careloom.llm.tasks import settle, staging
+from careloom.sources import files
 from tests.comparison import rows_of
 from tests.fixtures import SPREAD_OUT, configured
 from tests.llm.brute_force import smallest_reachable
@@ -137,6 +138,14 @@ def test_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
 
 
+def test_staging_deletes_its_own_tables_and_no_others(spark):
+    with staging(spark) as stage:
+        brief = stage(spark.range(3))
+        lasting, parts = settle(brief), brief.inputFiles()
+    assert parts and not any(files.exists(spark, part) for part in parts)
+    assert rows_of(lasting) == [(0,), (1,), (2,)]
+
+
 def test_tuned_bands_reach_their_recall():
     banding = Banding.tuned(0.8, 0.999)
     assert banding == Banding(bands=14, rows=4)
