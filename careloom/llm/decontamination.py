@@ -91,8 +91,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 def _align(windows: DataFrame, items: DataFrame) -> DataFrame:
     """The consistent alignments, each with the positions of the item's words that it ``matched``.
 
-    ``tokens`` are those of them that open a token. An alignment has at most one window per word of
-    its item, which bounds what is collected.
+    ``tokens`` are those of them that open a token. An alignment has at most two windows per word
+    of its item, which bounds what is collected.
     """
     item_windows = items.select(
         "key",

@@ -94,26 +94,25 @@ class Tokens:
     ) -> tuple[np.ndarray, pa.RecordBatch]:
         """The windows of ``width`` tokens that ``select`` picks by key, and the text of each.
 
-        A template has a placeholder, and must keep half of its tokens or it would fit almost
-        anything. ``position`` counts tokens, ``first_words`` and ``last_word`` words, ``start`` and
-        ``end`` characters. ``values`` holds the hashes of what the placeholders replaced.
+        A template has a placeholder, and is a *seed* if it keeps half of its tokens. A denser one
+        would fit almost anything, so it matches only as the unbroken continuation of a seed.
+        ``position`` counts tokens, ``first_words`` and ``last_word`` words, ``start`` and ``end``
+        characters. ``values`` holds the hashes of what the placeholders replaced.
         """
         kinds = np.arange(len(Slot), dtype=np.uint64) + self.view * len(Slot)
         canonical = np.where(self.slots, scramble(kinds).take(self.slots), self.values)
         keys = window_hashes(canonical, width)
-        covered = select(keys)[:, None] + np.arange(width)
+        keys, places, seeds = self._pick(keys, width, select)
 
-        words, n_slots = self.words, np.count_nonzero(self.slots[covered], axis=1)
-        usable = words.text[self.firsts[covered[:, 0]]] == words.text[self.firsts[covered[:, -1]]]
-        if self.view != View.WRITTEN:
-            usable &= (n_slots > 0) & (2 * n_slots <= width)
-        covered = covered[usable]
+        words, since, until = self.words, np.minimum(places, seeds), np.maximum(places, seeds)
+        usable = words.text[self.firsts[since]] == words.text[self.firsts[until + width - 1]]
+        covered = places[usable, None] + np.arange(width)
         firsts, lasts, slots = self.firsts[covered], self.lasts[covered[:, -1]], self.slots[covered]
         texts, widths = words.text[lasts], np.full(len(covered), width)
         words_before = np.searchsorted(words.start, self.text_starts)
         tokens_before = np.searchsorted(self.firsts, words_before)
         columns = {
-            "key": keys[covered[:, 0]].view(np.int64),
+            "key": keys[usable].view(np.int64),
             "view": np.full(len(covered), self.view, np.int8),
             "position": covered[:, 0] - tokens_before[texts],
             "n_tokens": np.diff(tokens_before)[texts],
@@ -127,6 +126,24 @@ class Tokens:
         }
         return texts, pa.record_batch(columns, schema=WINDOWS)
 
+    def _pick(
+        self, keys: np.ndarray, width: int, select: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, ...]:
+        """The key of each selected window, its first token and that of its seed."""
+        places = select(keys)
+        if self.view == View.WRITTEN:
+            return keys[places], places, places
+        slots_before = offsets_of(self.slots > 0)
+        n_slots = slots_before[width:] - slots_before[:-width]
+        is_dense = n_slots > width // 2
+        places = places[(n_slots[places] > 0) & ~is_dense[places]]
+        parts = [(keys[places], places, places)]
+        for step in (1, -1):
+            chained, dense, seeds = _continuations(keys, np.flatnonzero(is_dense), step)
+            picked = select(chained)
+            parts.append((chained[picked], dense[picked], seeds[picked]))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
 
 def views_of(texts: Sequence[str]) -> list[Tokens]:
     """The texts in every :class:`View`.
@@ -153,6 +170,22 @@ def views_of(texts: Sequence[str]) -> list[Tokens]:
     return [Tokens(view, words, characters.offsets, *tokens) for view, *tokens in views]
 
 
+def _continuations(keys: np.ndarray, dense: np.ndarray, step: int) -> tuple[np.ndarray, ...]:
+    """The keys, places and seeds of the dense windows, read forwards (1) or backwards (-1).
+
+    A window's seed is the last one passed that is not dense. Its key covers all from there on.
+    """
+    dense = dense[::step]
+    firsts, counts = equal_runs(dense - step * np.arange(len(dense)))
+    firsts = np.repeat(firsts, counts)
+    seeds = dense[firsts] - step
+    terms = scramble(keys[dense] + (dense - seeds).astype(np.uint64))
+    sums = np.cumulative_sum(terms, include_initial=True)
+    seeded = (seeds >= 0) & (seeds < len(keys))
+    chained = scramble(keys[seeds[seeded]] + (sums[1:] - sums[firsts])[seeded])
+    return chained, dense[seeded], seeds[seeded]
+
+
 def _slots_of(words: Words, characters: Characters) -> np.ndarray:
     by_initial = np.zeros(len(Kind), np.int8)
     by_initial[[Kind.DIGIT, Kind.UPPER]] = Slot.NUMBER, Slot.NAME

@@ -16,6 +16,8 @@ ORIGINAL = {"a": "Ann", "b": "Bob", "x": "12", "unit": "miles"}
 OTHER = {"a": "Chloé", "b": "Dev", "x": "3.5", "unit": "km"}
 LONGER = {"a": "Mary Jane", "b": "Jean-Luc O'Hara", "x": "twenty-five", "unit": "km"}
 TITLED = "who led the {} into the {} during that long winter when no supplies could reach the coast"
+DENSE_START = "{} has {} kg, {} has {} kg and {} has {} kg. How many kg do they have?"
+DENSE_END = "put these weights into rising order: {} kg, {} kg, {} kg, {} kg, {} kg, {} kg"
 PASSAGE, SHORT = prose(1, 40), "which river runs past the mill"
 
 
@@ -44,6 +46,12 @@ CASES = {
     "a unit changes midway": (question(OTHER, unit2="hours"), None),
     "two names become one": (question(OTHER | {"b": "Chloé"}), None),
     "a slot of another type": (question(OTHER | {"x": "Paris", "a": "7"}), None),
+    "slots crowd the start": (DENSE_START.format("Joe", 4, "Sue", 9, "Max", 2), (7, True)),
+    "phrases crowd the start": (DENSE_START.format("Jo Lee", 4, "Al Wu", 9, "Max", 2), (7, True)),
+    "slots crowd the end": (DENSE_END.format(11, 12, 13, 14, 15, 11), (8, True)),
+    "crowded names become one": (DENSE_START.format("Max", 4, "Sue", 9, "Max", 2), None),
+    "a crowded number changes": (DENSE_END.format(11, 12, 13, 14, 15, 16), None),
+    "crowded slots alone": ("we sold 1 kg, 2 kg, 3 kg, 4 kg, 5 kg, 1 kg, 7 kg, 8 kg", None),
     "thirteen words": (" ".join(PASSAGE.split()[5:18]), (2, False)),
     "twelve words": (" ".join(PASSAGE.split()[5:17]), None),
     "far into a long text": (f"{prose(7, 80_000)} {PASSAGE} {PASSAGE}", (2, False)),
@@ -54,6 +62,8 @@ CASES = {
 ITEMS = [(1, question(ORIGINAL)), (2, PASSAGE), (2, PASSAGE), (3, SHORT)]
 ITEMS += [(4, "yes it is"), (5, None)]
 ITEMS += [(6, TITLED.format("Royal Northern Mountain Guard", "Great Eastern Salt Desert"))]
+ITEMS += [(7, DENSE_START.format("Tom", 3, "Ann", 5, "Bob", 7))]
+ITEMS += [(8, DENSE_END.format(8, 3, 5, 9, 4, 8))]
 ROWS = [(n, f"xq yq {text} zq") for n, (text, _) in enumerate(CASES.values())]
 
 
@@ -77,6 +87,13 @@ def test_leak_points_to_its_characters_and_odd_rows_are_clean(leaks):
     assert all(leak.doc_id < len(ROWS) for leak in leaks)
 
 
+def test_a_match_reaches_over_all_crowded_slots(leaks):
+    doc_id = list(CASES).index("slots crowd the start")
+    (leak,) = (leak for leak in leaks if leak.doc_id == doc_id)
+    assert f"xq yq {ROWS[doc_id][1][leak.start : leak.end]}? zq" == ROWS[doc_id][1]
+    assert leak.n_matched == leak.item_words == 19
+
+
 def test_texts_that_share_an_id_fill_their_slots_apart(spark):
     docs = documents(spark, [(1, question(OTHER)), (1, question(OTHER | {"a": "Eve"}))])
     found = find_benchmark_leaks(docs, benchmark(spark, ITEMS))
