@@ -18,13 +18,14 @@ class SecretRule:
 
     Every match of ``pattern`` must begin with one of ``keywords``, in which case is ignored and
     any hexadecimal digit stands for any other. The pattern's first group is the secret, and it
-    is reported if ``is_valid`` accepts it.
+    is reported if ``is_valid`` accepts it: alone or, with ``reports_match``, as the whole match.
     """
 
     kind: str
     keywords: tuple[str, ...]
     pattern: re.Pattern
     is_valid: Callable[[str], bool]
+    reports_match: bool = False
 
 
 def at_least(length: int) -> Callable[[str], bool]:
@@ -68,6 +69,7 @@ SHAPE_RULES = (
             r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
         ),
         at_least(12),
+        reports_match=True,
     ),
     SecretRule("access", ("AKIA",), re.compile(r"(AKIA[A-Z0-9]+)"), at_least(18)),
     SecretRule("hex", ("0" * 16,), re.compile(r"([0-9a-f]+)"), at_least(16)),
