@@ -5,13 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.extracts.labs import (
-    known_tests,
-    results_of,
-    sample_with_order,
-    with_order,
-    with_unit_names,
-)
+from careloom.extracts.labs import known_tests, orders_of, results_of, with_order, with_unit_names
 from careloom.functions.dates import day_of, month_of
 from careloom.functions.labs import (
     is_abnormal,
@@ -23,7 +17,7 @@ from careloom.functions.labs import (
 )
 from careloom.functions.units import is_known_unit, metric_power
 from careloom.operators import distributions
-from careloom.operators.joins import lookup, salted_lookup
+from careloom.operators.joins import lookup, possibly_matching, salted_lookup
 from careloom.operators.sequences import scan_in_order
 from careloom.scratch import materialize
 
@@ -156,36 +150,48 @@ def baselines(
 ) -> DataFrame:
     """Each stay with the patient's latest result of every test from the days before admission.
 
-    This is an as-of join. A day's best result is the baseline of the admissions after that day,
-    until a later result takes over or it grows too old. Those periods never overlap, so each
-    match is a final row, and they meet the admissions by calendar block in an equi-join.
+    This is an as-of join. It is first settled per order and day which admissions follow in time, so
+    results that precede none are dropped where they are read. The others serve their admissions
+    until a later result takes over.
     """
     started = stays.where(F.isnotnull("start_date")).select("idpat", "sej", "start_date")
-    admissions = started.drop("sej").distinct()
-    start, day = F.col("start_date"), F.col("day")
-
-    # Most results precede no admission, and are dropped before anything is ranked.
-    lookbacks = admissions.select("idpat", _blocks(start - lookback_days, start - 1)).distinct()
+    started, key = materialize(started), ["demand_id", "day"]
     results = readings(lab_results).withColumn("day", day_of("date_result"))
-    results = results.withColumn("block", _block(day))
-    candidates = salted_lookup(
-        with_order(results, lab_demands, "idpat"),
-        materialize(lookbacks),
-        ["idpat", "block"],
-        "left_semi",
-        sample=sample_with_order(results, lab_demands),
+    order_days = lookup(results.select(*key).distinct(), orders_of(lab_demands), "demand_id")
+    wanted = materialize(_before_admissions(order_days, started, lookback_days))
+    best = (
+        salted_lookup(possibly_matching(results, wanted, key), wanted, key)
+        .groupBy("idpat", "test_id", "starts")
+        .agg(latest_result().alias("result"))
     )
-    daily = candidates.groupBy("idpat", "test_id", "day").agg(latest_result().alias("result"))
 
+    day = day_of("result.date_result")
     superseded = F.lead(day).over(Window.partitionBy("idpat", "test_id").orderBy(day))
-    periods = daily.withColumn("serves_until", F.least(superseded, day + lookback_days))
-    served = lookup(
-        periods.select("*", _blocks(day + 1, F.col("serves_until"))),
-        admissions.withColumn("block", _block(start)),
-        ["idpat", "block"],
-    ).where(start.between(day + 1, F.col("serves_until")))
-    return lookup(started, served, ["idpat", "start_date"]).select(
-        "idpat", "sej", "test_id", "result.*", F.datediff(start, day).alias("days_before")
+    still_latest = F.filter("starts", lambda start: start <= F.coalesce("superseded", start))
+    served = best.withColumn("superseded", superseded).select(
+        "idpat", "test_id", "result", F.explode(still_latest).alias("start_date")
+    )
+    return lookup(served, started, ["idpat", "start_date"]).select(
+        "idpat", "sej", "test_id", "result.*", F.datediff("start_date", day).alias("days_before")
+    )
+
+
+def _before_admissions(order_days: DataFrame, stays: DataFrame, lookback_days: int) -> DataFrame:
+    """The days of orders that admissions follow in time, with their distinct dates as ``starts``.
+
+    Both meet by calendar block in an equi-join, and the calendar bounds each list of dates.
+    """
+    start, day = F.col("start_date"), F.col("day")
+    ahead = (
+        stays.select("idpat", start, _blocks(start - lookback_days, start - 1))
+        .groupBy("idpat", "block")
+        .agg(F.sort_array(F.collect_set(start)).alias("starts"))
+    )
+    in_time = F.filter("starts", lambda one: one.between(day + 1, day + lookback_days))
+    return (
+        lookup(order_days.withColumn("block", _block(day)), ahead, ["idpat", "block"])
+        .select("demand_id", "day", "idpat", in_time.alias("starts"))
+        .where(F.size("starts") > 0)
     )
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.scratch import checkpoint
+from careloom.scratch import checkpoint, materialize
 from careloom.session import shuffle_width
 
 _ROUTE = "_route"
@@ -15,6 +15,10 @@ _ROUTE = "_route"
 _HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.01
 
+# A Bloom filter gives a word of 64 bits to this many keys, until it has reached its largest size.
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -80,6 +84,29 @@ def matching(
     return lookup(rows.select("*", key), wanted.select(key), "_key", how).drop("_key")
 
 
+def possibly_matching(
+    rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], *, always: bool = False
+) -> DataFrame:
+    """All rows whose key is in the stored table ``wanted``, and a few others. None is shuffled.
+
+    Put it before a join that keeps a small part of a large table. It is a Bloom filter of bounded
+    size, which with very many keys only lets more rows through. Nulls are equal. A join that will
+    broadcast ``wanted`` needs no filter, so then all rows pass, unless ``always`` is set.
+    """
+    keys = _keys_of_one_type(rows, wanted, on)
+    if not always and _will_be_broadcast(wanted):
+        return rows
+    hashed, n_words = F.xxhash64(*keys), min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    word = F.pmod(F.shiftright(hashed, 24), n_words)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    # Spark would move a later semi join, and its shuffle, ahead of an inner join.
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is not stored yet. Appending them lets the existing row win."""
     return lookup(rows, stored.select(*keys), keys, "left_anti").select(*rows.columns)

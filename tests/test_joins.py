@@ -3,7 +3,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import lookup, matching, salted_lookup, surplus, unseen
+from careloom.operators.joins import (
+    lookup,
+    matching,
+    possibly_matching,
+    salted_lookup,
+    surplus,
+    unseen,
+)
 from careloom.schemas import INT, LONG, TEXT, literal_table, schema_of
 from careloom.scratch import materialize
 from tests.comparison import rows_of
@@ -95,3 +102,13 @@ def test_surplus_is_the_difference_of_multisets(spark, chunk_size):
     schema = schema_of(key=LONG, own=TEXT)
     both = (literal_table(spark, counts.elements(), schema) for counts in (offered, stored))
     assert Counter(rows_of(surplus(*both, chunk_size=chunk_size))) == offered - stored
+
+
+@pytest.mark.parametrize(("max_words", "most_rows"), [(1 << 20, 1_300), (2, 20_000)])
+def test_prefilter_loses_no_wanted_row_however_full(spread_out, monkeypatch, max_words, most_rows):
+    monkeypatch.setattr("careloom.operators.joins._MAX_WORDS", max_words)
+    rows = spread_out.range(20_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = materialize(rows.where("key IS NULL OR key % 20 = 0"))
+    passed = rows_of(possibly_matching(rows, wanted, "key"))
+    assert set(rows_of(wanted)) <= set(passed)
+    assert len(set(passed)) == len(passed) <= most_rows

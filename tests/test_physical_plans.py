@@ -14,7 +14,9 @@ from careloom.plans.fact_steps import lab_lookups
 from careloom.plans.jobs import run_fact_load
 from careloom.quality import queries as quality
 from careloom.vocabulary import queries as vocabulary
+from tests.comparison import rows_of
 from tests.event_log import recorded
+from tests.hospitals import day, moment, write_source
 
 UNSCALABLE = re.compile("EvalPython|CartesianProduct|NestedLoopJoin|Exchange SinglePartition")
 UNSCALABLE_WHEN_STAGED = re.compile(
@@ -79,3 +81,17 @@ def test_results_are_not_shuffled_while_their_lookups_are_small(spark, sample_di
     plan = plan_of(measurement_rows(source["lab_results"], lookups))
     assert plan.count("BroadcastHashJoin") == 3
     assert "hashpartitioning" not in plan
+
+
+def test_results_that_precede_no_admission_are_not_shuffled(spread_out, tmp_path):
+    starts = {"S1": day("2024-03-10"), "S2": day("2024-03-20")}
+    rss = [("P", sej, None, start, start) for sej, start in starts.items()]
+    during = [(1, test, 1, moment("2024-03-20"), 9.0, None) for test in range(3_000)]
+    tested = [(1, "2024-03-01"), (1, "2024-03-10"), (2, "2024-03-09"), (3, "2023-12-11")]
+    before = [(1, test, 1, moment(time), 1.0, None) for test, time in tested]
+    tables = {"rss": rss, "lab_demands": [(1, "P", None)], "lab_results": during + before}
+    with recorded(spread_out, tmp_path) as run:
+        found = analytics.admission_baseline_labs(spread_out, write_source(tmp_path, **tables))
+        ages = rows_of(found, "sej", "test_id", "days_before")
+    assert ages == [("S1", 1, 9), ("S1", 2, 1), ("S1", 3, 90), ("S2", 1, 10), ("S2", 2, 11)]
+    assert sum(run.largest_shuffle()) < 100
