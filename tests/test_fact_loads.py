@@ -124,3 +124,18 @@ def test_remapping_corrects_facts_and_keeps_the_ids_of_the_rest(spark, tmp_path)
     for table in ("person", "visit_occurrence"):
         assert after.paths(table) == before.paths(table)
     assert jobs.run_fact_remapping(source, warehouse).written == []
+
+
+def test_increment_leaves_alone_the_other_visits_of_a_day_that_differs(spread_out, tmp_path):
+    results = [(1, 1, 1, moment("2024-04-01"), float(n), None) for n in range(3_000)]
+    warehouse = Warehouse(spread_out)
+    source = changed_hospital(spread_out, tmp_path, lab_results=results)
+    n_stored = jobs.run_fact_load(source, warehouse, "measurement").describe("measurement").n_rows
+
+    late = [SMALL_HOSPITAL["lab_results"][2], (2, 1, 1, None, 8.0, None)]
+    later = changed_hospital(spread_out, tmp_path / "later", lab_results=results + late)
+    with recorded(spread_out, tmp_path) as run:
+        second = jobs.run_fact_load(later, warehouse, "measurement", truncate=False)
+    added = rows_of(second.read_written("measurement"), "measurement_id", "value_as_number")
+    assert added == [(n_stored + 1, 8.0), (n_stored + 2, 7.0)]
+    assert sum(run.largest_shuffle()) < 200
