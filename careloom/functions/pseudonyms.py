@@ -8,24 +8,31 @@ from pyspark.sql import functions as F
 _HALF_BITS = 31
 _HALF_MASK = (1 << _HALF_BITS) - 1
 _EXCHANGES = 4
+_DIGITS = 15
+_HALF_DIGITS = 8
 
 
 def keyed_number(value: Column, secret: str, purpose: str) -> Column:
     """A number of 60 bits from the value's SHA-256, under a key for this secret and purpose."""
-    key = hashlib.sha256(f"{purpose}:{secret}".encode()).hexdigest()[:32]
-    digest = F.sha2(F.concat(F.lit(key), value.cast("string")), 256)
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    return _keyed_digits(value, secret, purpose, _DIGITS)
 
 
 def pseudonym(identifier: Column | str, secret: str, purpose: str) -> Column:
     """Another id below 2 ** 62 for each such id, and null for null.
 
     It is a Feistel network, a permutation, so no two ids share a pseudonym at any table size.
+    Its exchanges are written out, as a fold would keep Spark from compiling the whole projection.
     """
+    whole = F.col(identifier) if isinstance(identifier, str) else identifier
+    high, low = F.shiftright(whole, _HALF_BITS), whole.bitwiseAND(_HALF_MASK)
+    for number in range(_EXCHANGES):
+        noise = _keyed_digits(low * _EXCHANGES + number, secret, purpose, _HALF_DIGITS)
+        high, low = low, high.bitwiseXOR(noise.bitwiseAND(_HALF_MASK))
+    return F.shiftleft(high, _HALF_BITS) + low
 
-    def exchange(state: Column, number: Column) -> Column:
-        low = state.bitwiseAND(_HALF_MASK)
-        noise = keyed_number(low * _EXCHANGES + number, secret, purpose).bitwiseAND(_HALF_MASK)
-        return F.shiftleft(low, _HALF_BITS) + F.shiftright(state, _HALF_BITS).bitwiseXOR(noise)
 
-    return F.aggregate(F.lit(list(range(_EXCHANGES))), identifier, exchange)
+def _keyed_digits(value: Column, secret: str, purpose: str, n_digits: int) -> Column:
+    """The value of the last ``n_digits`` hexadecimal digits of :func:`keyed_number`."""
+    key = hashlib.sha256(f"{purpose}:{secret}".encode()).hexdigest()[:32]
+    digest = F.sha2(F.concat(F.lit(key), value.cast("string")), 256)
+    return F.conv(F.substring(digest, _DIGITS - n_digits + 1, n_digits), 16, 10).cast("long")

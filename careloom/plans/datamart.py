@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from careloom.functions.pseudonyms import keyed_number, pseudonym
-from careloom.operators.joins import lookup, salted_lookup, union_all, unseen
+from careloom.operators.joins import (
+    broadcast_if_small,
+    lookup,
+    possibly_matching,
+    salted_lookup,
+    union_all,
+    unseen,
+)
 from careloom.plans.summaries import facts_per_visit
 from careloom.quality.keys import key_violations, require_empty
 from careloom.schemas import CLINICAL_TABLES, DATE, DATETIME
@@ -46,11 +53,11 @@ def export_study(
     if target.root in (destination.root, keys.root):
         raise ValueError("An export must not write to its own target")
     shift = keyed_number(F.col("person_id"), secret, "shift") % MAX_SHIFT_DAYS + 1
-    members = cohort.select(F.col("person_id").cast("long")).dropna().distinct()
-    members = materialize(members.withColumn("shift_days", shift.cast("int")))
-    chosen = {
-        name: salted_lookup(target.read(name), members, "person_id") for name in CLINICAL_TABLES
-    }
+    ids = materialize(cohort.select(F.col("person_id").cast("long")).dropna().distinct())
+    study_id = pseudonym("person_id", secret, "person").alias("study_person_id")
+    members = broadcast_if_small(ids).select("*", study_id, shift.cast("int").alias("shift_days"))
+    likely = {t: possibly_matching(target.read(t), ids, "person_id") for t in CLINICAL_TABLES}
+    chosen = {name: salted_lookup(rows, members, "person_id") for name, rows in likely.items()}
 
     draft = destination.draft()
     draft.overwrite_all(
@@ -94,7 +101,9 @@ def exported_visits(export: Release, study_keys: DataFrame) -> DataFrame:
 
 def _masked(column: StructField, secret: str) -> Column:
     name, value = column.name, F.col(column.name)
-    if name in _IDS:
+    if name == "person_id":
+        value = F.col("study_person_id")
+    elif name in _IDS:
         value = pseudonym(name, secret, _IDS[name])
     elif name in _BIRTH_DETAILS or name.endswith("_source_value"):
         value = F.lit(None).cast(column.dataType)
@@ -113,7 +122,7 @@ def _key_table(persons: DataFrame, visits: DataFrame, secret: str) -> DataFrame:
     return everyone.select(
         F.col("person_source_value").alias("idpat"),
         F.col("visit_source_value").alias("sej"),
-        pseudonym("person_id", secret, "person").alias("study_person_id"),
+        "study_person_id",
         pseudonym("visit_occurrence_id", secret, "visit_occurrence").alias("study_visit_id"),
         "shift_days",
     )

@@ -1,5 +1,6 @@
 """The study export. Its secrets are made up for the tests."""
 
+import hashlib
 from datetime import timedelta
 
 import pytest
@@ -13,6 +14,7 @@ from careloom.plans.queries import study_datamart_export
 from careloom.quality.keys import KeyViolationError
 from careloom.schemas import CLINICAL_TABLES, TARGET_SCHEMAS
 from tests.comparison import rows_of
+from tests.event_log import recorded
 from tests.hospitals import day
 
 
@@ -71,3 +73,25 @@ def test_unsafe_exports_are_refused(spark, small_dir, target, tmp_path):
     inside = Warehouse(spark, tmp_path), Warehouse(spark, tmp_path / "keys")
     with pytest.raises(ValueError, match="outside it"):
         export_study(target, admitted_in(target, 2023), "one", *inside)
+
+
+def test_pseudonyms_follow_their_definition(spark):
+    key = hashlib.sha256(b"person:one").hexdigest()[:32]
+
+    def worked_out(state):
+        for number in range(4):
+            high, low = divmod(state, 2**31)
+            digest = hashlib.sha256(f"{key}{low * 4 + number}".encode()).hexdigest()
+            state = low * 2**31 + (high ^ int(digest[:15], 16) % 2**31)
+        return state
+
+    ids = [0, 1, 2**31, 2**62 - 1]
+    masked = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    masked = masked.select("id", pseudonym("id", "one", "person").alias("masked"))
+    assert rows_of(masked) == [(one, worked_out(one)) for one in ids]
+
+
+def test_no_exported_row_goes_through_an_interpreted_fold(spark, target, tmp_path):
+    with recorded(spark, tmp_path) as run:
+        export_study(target, target.read("person"), "one", Warehouse(spark), Warehouse(spark))
+    assert not any("lambdafunction" in operator for operator in run.operators())
