@@ -139,3 +139,26 @@ def test_increment_leaves_alone_the_other_visits_of_a_day_that_differs(spread_ou
     added = rows_of(second.read_written("measurement"), "measurement_id", "value_as_number")
     assert added == [(n_stored + 1, 8.0), (n_stored + 2, 7.0)]
     assert sum(run.largest_shuffle()) < 200
+
+
+def test_remapping_compares_no_rows_of_a_group_that_moves_whole(spark, tmp_path):
+    results = [(1, 1, 1, moment("2024-01-11"), float(n), None) for n in range(3_000)]
+    source, warehouse = changed_hospital(spark, tmp_path, lab_results=results), Warehouse(spark)
+    before = jobs.run_nightly_load(source, warehouse)
+    warehouse.save(concept=before.read("concept").where("concept_id != 701"))
+    with recorded(spark, tmp_path) as run:
+        after = jobs.run_fact_remapping(source, warehouse)
+    assert rows_of(after.read("measurement").groupBy("unit_concept_id").count()) == [(0, 3_003)]
+    assert sum(run.largest_shuffle()) < 200
+
+
+def test_remapping_notices_a_refiled_order_and_ignores_an_unknown_one(spark, tmp_path):
+    source = changed_hospital(spark, tmp_path, lab_results=[(9, 25, 1, None, 1.0, None)])
+    warehouse = Warehouse(spark)
+    before = jobs.run_nightly_load(source, warehouse).read("measurement")
+    orders = literal_table(spark, [(1, "P9", "S1"), (2, "P2", "S1")], source["lab_demands"].schema)
+    refiled = source.replacing(lab_demands=orders)
+    after = jobs.run_fact_remapping(refiled, warehouse).read("measurement")
+    assert rows_of(after.exceptAll(before), "measurement_id", "value_as_number") == [(4, 7.0)]
+    assert rows_of(after, "visit_occurrence_id") == [(1,)] * 3
+    assert jobs.run_fact_remapping(refiled, warehouse).written == []
