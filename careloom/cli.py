@@ -248,10 +248,14 @@ def _stream(
 ) -> None:
     """Keep a table current from the Parquet files that arrive in <inbox-dir>/<source table>."""
     source, warehouse = HospitalSource(spark, source_dir), Warehouse(spark, target_dir)
+    stateful = (streaming_loads.CURRENT_STAYS, lab_monitors.DAILY_COUNTS, lab_monitors.ORDER_STATUS)
+    bounded = name in {table.name for table in stateful}
 
     def inbox(table: str) -> DataFrame:
         folder = files.join(inbox_dir, table)
-        return read_inbox(spark, table, folder, max_files_per_batch=max_files_per_batch)
+        return read_inbox(
+            spark, table, folder, max_files_per_batch=max_files_per_batch, bounded=bounded
+        )
 
     match name:
         case "measurement":

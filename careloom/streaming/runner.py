@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from careloom.schemas import SOURCE_SCHEMAS
 from careloom.scratch import checkpoint
-from careloom.session import default_settings
+from careloom.session import default_settings, shuffle_width
 from careloom.sources import files
 from careloom.sources.keyed_table import KeyedTable
 from careloom.sources.warehouse import Draft, Warehouse
@@ -24,16 +24,31 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stateful task aggregates its part of a batch in memory, at over ten times its size in Parquet.
+BYTES_PER_TASK = 8 << 20
+
 
 def read_inbox(
-    spark: SparkSession, table: str, folder: str, *, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    *,
+    max_files_per_batch: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
-    """The files that appear anywhere below ``folder``, as a stream of the source ``table``."""
+    """The files that appear anywhere below ``folder``, as a stream of the source ``table``.
+
+    Without a limit of files, a ``bounded`` stream works off a backlog in as many batches as it
+    takes to stay within ``BYTES_PER_TASK`` for each shuffle partition. A file is never divided
+    between batches. That suits streams with state, whose partitions are fixed at their first start.
+    """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest, however it got there.
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    elif bounded:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TASK * shuffle_width(spark))
     return reader.parquet(folder)
 
 
@@ -74,8 +89,10 @@ def start(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(publish)
     )
+    spark = stream.sparkSession
+    one_reader_per_partition = {"spark.sql.files.minPartitionNum": str(shuffle_width(spark))}
     # The stream copies the session's settings as it starts.
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS | one_reader_per_partition):
         return writer.start()
 
 
