@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from careloom.functions.concepts import SEX_CODES
 from careloom.functions.ordering import first_by
 from careloom.functions.text import tidy_code
-from careloom.operators.graphs import connected_components, pairs_within_groups
-from careloom.operators.joins import lookup, union_all
+from careloom.operators.graphs import (
+    connected_components,
+    pairs_within_groups,
+    row_pairs_within_groups,
+)
+from careloom.operators.joins import lookup, possibly_matching, union_all
 from careloom.scratch import materialize, materialize_together
 from careloom.sources.hospital import HospitalSource
 
@@ -50,16 +54,25 @@ class LinkageRates:
 def score_patient_pairs(
     source: HospitalSource, rates: LinkageRates, *, placeholder: str, placeholder_birth: date
 ) -> DataFrame:
-    """Candidate pairs of ids with their evidence and their ``match_probability``."""
+    """Candidate pairs of ids with their evidence and their ``match_probability``.
+
+    Candidates agree in spelling, in one of their stays, or in birth date and sex. The last kind
+    grows with the square of the patients, so those pairs are scored where they are made.
+    """
     history, births, sexes = materialize_together(
         _history(source),
         _most_frequent(source["rss"].where(F.col("ddn") != placeholder_birth), "ddn", "birth"),
         _most_frequent(source["rum"].where(F.col("rumsexe").isin(*SEX_CODES)), "rumsexe", "sex"),
     )
     patients = materialize(_patients(history, births, sexes, placeholder))
-    pairs = materialize(_with_both_patients(_candidates(patients, history), patients))
+    birthdays = patients.groupBy("birth").agg(F.count("*").alias("n_born_that_day"))
+    described = lookup(patients, materialize(birthdays), "birth", "left")
+    linked = materialize(_with_both_patients(_linked(patients, history), described))
+    pairs = linked.join(_shared_history(linked, history), _PAIR, "left").unionByName(
+        _only_born_alike(described, history, linked), allowMissingColumns=True
+    )
     shared = [f"n_shared_{kind}" for kind in _HISTORY]
-    evidence = pairs.join(_shared_history(pairs, history), _PAIR, "left").select(
+    evidence = pairs.select(
         *_PAIR,
         (F.col("a.spelling") == F.col("b.spelling")).alias("same_spelling"),
         (F.col("a.birth") == F.col("b.birth")).alias("same_birth_date"),
@@ -111,26 +124,55 @@ def _patients(
     )
 
 
-def _candidates(patients: DataFrame, history: DataFrame) -> DataFrame:
-    """Every pair of ids that agree in spelling, in birth date and sex, or in one of their stays.
+def _linked(patients: DataFrame, history: DataFrame) -> DataFrame:
+    """Every pair of ids that agree in spelling or in one of their stays.
 
     Two blocks with one hash merely add candidates, which then score low.
     """
-    born = patients.where(F.isnotnull("birth"))
     members = union_all(
         rows.select("idpat", F.xxhash64(*evidence).alias("block"))
         for rows, evidence in [
             (patients, ["spelling"]),
-            (born, ["birth", "sex"]),
             (history.where(F.col("kind") == "stays"), ["kind", "value"]),
         ]
     )
     return pairs_within_groups(members, "block", "idpat").toDF(*_PAIR)
 
 
-def _with_both_patients(pairs: DataFrame, patients: DataFrame) -> DataFrame:
-    birthdays = patients.groupBy("birth").agg(F.count("*").alias("n_born_that_day"))
-    described = lookup(patients, birthdays, "birth", "left")
+def _only_born_alike(described: DataFrame, history: DataFrame, linked: DataFrame) -> DataFrame:
+    """The pairs of one birth date and sex that are not ``linked``, and so share no stay.
+
+    Each patient brings their distinct codes and wards along, which the code lists bound, and the
+    ids of their own block that they are linked to.
+    """
+    kinds = [kind for kind in _HISTORY if kind != "stays"]
+    listed = (F.collect_list(F.when(F.col("kind") == kind, F.col("value"))) for kind in kinds)
+    care = history.where(F.col("kind").isin(kinds)).groupBy("idpat").agg(*listed)
+    partners = (
+        linked.where((F.col("a.birth") == F.col("b.birth")) & F.equal_null("a.sex", "b.sex"))
+        .groupBy(F.col("idpat_a").alias("idpat"))
+        .agg(F.collect_list("idpat_b").alias("partners"))
+    )
+    profiles = (
+        described.where(F.isnotnull("birth"))
+        .select("idpat", F.struct("birth", "sex").alias("block"), F.struct("*").alias("patient"))
+        .join(care.toDF("idpat", *kinds), "idpat", "left")
+        .join(partners, "idpat", "left")
+    )
+    first, other = F.col("first"), F.col("other")
+    is_linked = F.array_contains(first["partners"], other["idpat"]).eqNullSafe(True)
+    pairs = row_pairs_within_groups(materialize(profiles), "block", "idpat").where(~is_linked)
+    shared = {f"n_shared_{kind}": F.array_intersect(first[kind], other[kind]) for kind in kinds}
+    return pairs.select(
+        first["idpat"].alias("idpat_a"),
+        other["idpat"].alias("idpat_b"),
+        first["patient"].alias("a"),
+        other["patient"].alias("b"),
+        *(F.array_size(values).cast("long").alias(name) for name, values in shared.items()),
+    )
+
+
+def _with_both_patients(pairs: DataFrame, described: DataFrame) -> DataFrame:
     for side in "ab":
         own = described.select(F.col("idpat").alias(f"idpat_{side}"), F.struct("*").alias(side))
         pairs = lookup(pairs, own, f"idpat_{side}")
@@ -146,9 +188,12 @@ def _shared_history(pairs: DataFrame, history: DataFrame) -> DataFrame:
         F.when(a_is_shorter, one).otherwise(other).alias("shorter"),
         F.when(a_is_shorter, other).otherwise(one).alias("idpat"),
     )
-    probes = lookup(oriented, history.withColumnRenamed("idpat", "shorter"), "shorter")
+    shorter, longer = (
+        possibly_matching(history.withColumnRenamed("idpat", side), oriented, side, always=True)
+        for side in ("shorter", "idpat")
+    )
     return (
-        lookup(probes, history, ["idpat", "kind", "value"], "left_semi")
+        lookup(lookup(oriented, shorter, "shorter"), longer, history.columns, "left_semi")
         .groupBy(*_PAIR)
         .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_shared_{kind}") for kind in _HISTORY))
     )

@@ -99,21 +99,29 @@ def links_within_groups(memberships: DataFrame, group: str, member: str) -> Data
 def pairs_within_groups(
     memberships: DataFrame, group: str, member: str, *, tile_size: int = 500
 ) -> DataFrame:
-    """Every two members that share a group, once, as ``first`` and the larger ``other``.
+    """Every two members that share a group, once, as ``first`` and the larger ``other``."""
+    members = checkpoint(memberships.select(group, member).distinct())
+    pairs = row_pairs_within_groups(members, group, member, tile_size=tile_size)
+    return pairs.select(*(F.col(side)[member].alias(side) for side in pairs.columns)).distinct()
+
+
+def row_pairs_within_groups(
+    rows: DataFrame, group: str, member: str, *, tile_size: int = 500
+) -> DataFrame:
+    """Every two stored rows of a group, as structs: ``first``, and ``other`` of larger ``member``.
 
     A large group is cut into tiles, and each two tiles meet under a join key of their own, so its
-    pairs are made by many tasks.
+    pairs are made by many tasks. Only the rows are shuffled, never their pairs.
     """
-    members = checkpoint(memberships.select(group, member).distinct())
-    sizes = members.groupBy(group).count().where(F.col("count") > 1)
-    sized = materialize(lookup(members, sizes, group))
+    sizes = rows.groupBy(group).count().where(F.col("count") > 1)
+    sized, row = materialize(lookup(rows, sizes, group)), F.struct(*rows.drop(group).columns)
     n_tiles = F.ceil(F.col("count") / tile_size)
     own, every = F.pmod(F.xxhash64(member), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    keys, width = [group, "row", "column"], shuffle_width(members.sparkSession)
-    firsts = sized.select(group, own, every, member).toDF(*keys, "first").repartition(width, *keys)
-    others = sized.select(group, every, own, member).toDF(*keys, "other")
+    keys, width = [group, "row", "column"], shuffle_width(rows.sparkSession)
+    firsts = sized.select(group, own, every, row).toDF(*keys, "first").repartition(width, *keys)
+    others = sized.select(group, every, own, row).toDF(*keys, "other")
     pairs = firsts.join(others.hint("merge"), keys).select("first", "other")
-    return pairs.where(F.col("first") < F.col("other")).distinct()
+    return pairs.where(F.col("first")[member] < F.col("other")[member])
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from careloom.schemas import LONG, TEXT, literal_table, schema_of
 from careloom.site import PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_PATIENT
 from careloom.vocabulary.plain_sql import LOCAL_CODE_MAP
 from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.event_log import recorded
 from tests.hospitals import day, write_source
 
 
@@ -109,3 +110,22 @@ def test_a_true_pair_is_scored_though_its_blocks_start_with_a_stranger(spark, tm
     scored = models.duplicate_patient_linkage(spark, write_source(tmp_path, rss=rss))
     expected = [(a, b, int(stays[a] == stays[b])) for a, b in combinations(stays, 2)]
     assert rows_of(scored, "idpat_a", "idpat_b", "n_shared_stays") == expected
+
+
+def born_on_one_day(folder):
+    """120 made-up patients with some codes each, of whom only the first two share a stay."""
+    codes = {f"P{n:03}": {f"C{k}" for k in (2, 3, 5) if n % k == 0} for n in range(120)}
+    stays = {idpat: f"S{max(n, 1)}" for n, idpat in enumerate(codes)}
+    rss = [(idpat, sej, day("1950-01-01"), None, None) for idpat, sej in stays.items()]
+    diag = [(idpat, stays[idpat], "DP", code) for idpat in codes for code in codes[idpat]]
+    return write_source(folder, rss=rss, diag=[*diag, (" p007", "S7", "DP", "C7")]), codes
+
+
+def test_pairs_of_one_birth_date_are_scored_without_being_shuffled(spread_out, tmp_path):
+    source_dir, codes = born_on_one_day(tmp_path)
+    with recorded(spread_out, tmp_path) as run:
+        scored = models.duplicate_patient_linkage(spread_out, source_dir)
+        shared = rows_of(scored, "idpat_a", "idpat_b", "n_shared_stays", "n_shared_codes")
+    born = [(a, b, int(b == "P001"), len(codes[a] & codes[b])) for a, b in combinations(codes, 2)]
+    assert shared == [(" p007", "P007", 1, 0), *born]
+    assert sum(run.largest_shuffle()) < len(born) / 10
