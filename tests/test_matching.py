@@ -129,3 +129,11 @@ def test_pairs_of_one_birth_date_are_scored_without_being_shuffled(spread_out, t
     born = [(a, b, int(b == "P001"), len(codes[a] & codes[b])) for a, b in combinations(codes, 2)]
     assert shared == [(" p007", "P007", 1, 0), *born]
     assert sum(run.largest_shuffle()) < len(born) / 10
+
+
+def test_merging_neither_stores_nor_shuffles_the_unlikely_pairs(spread_out, tmp_path):
+    source_dir, codes = born_on_one_day(tmp_path)
+    with recorded(spread_out, tmp_path) as run:
+        merged = rows_of(models.patient_merge_map(spread_out, source_dir, min_probability=0.99))
+    assert merged == [(" p007", "P007"), ("P007", "P007")]
+    assert run.rows_written() + sum(run.largest_shuffle()) < math.comb(len(codes), 2) / 4
