@@ -7,6 +7,7 @@ two ids of one human than between strangers.
 import math
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,24 +53,39 @@ class LinkageRates:
 
 
 def score_patient_pairs(
-    source: HospitalSource, rates: LinkageRates, *, placeholder: str, placeholder_birth: date
+    source: HospitalSource,
+    rates: LinkageRates,
+    *,
+    placeholder: str,
+    placeholder_birth: date,
+    min_probability: float = 0.0,
 ) -> DataFrame:
     """Candidate pairs of ids with their evidence and their ``match_probability``.
 
     Candidates agree in spelling, in one of their stays, or in birth date and sex. The last kind
     grows with the square of the patients, so those pairs are scored where they are made.
+
+    Exactly the pairs that reach ``min_probability`` are returned. The more patients share a birth
+    date, the less it proves, so a threshold also bounds how many of them have to be paired.
     """
-    history, births, sexes = materialize_together(
-        _history(source),
+    history = _history(source)
+    sizes, births, sexes = materialize_together(
+        history.groupBy("idpat").agg(F.count("*").alias("n_events")),
         _most_frequent(source["rss"].where(F.col("ddn") != placeholder_birth), "ddn", "birth"),
         _most_frequent(source["rum"].where(F.col("rumsexe").isin(*SEX_CODES)), "rumsexe", "sex"),
     )
-    patients = materialize(_patients(history, births, sexes, placeholder))
+    patients = materialize(_patients(sizes, births, sexes, placeholder))
+    n_patients = max(patients.count(), 1)
     birthdays = patients.groupBy("birth").agg(F.count("*").alias("n_born_that_day"))
     described = lookup(patients, materialize(birthdays), "birth", "left")
     linked = materialize(_with_both_patients(_linked(patients, history), described))
+    contenders, their_history = described, history
+    if min_probability > 0:
+        best = _best_probability_by_birth(rates, n_patients)
+        contenders = materialize(described.where(best >= min_probability))
+        their_history = possibly_matching(history, contenders, "idpat", always=True)
     pairs = linked.join(_shared_history(linked, history), _PAIR, "left").unionByName(
-        _only_born_alike(described, history, linked), allowMissingColumns=True
+        _only_born_alike(contenders, their_history, linked), allowMissingColumns=True
     )
     shared = [f"n_shared_{kind}" for kind in _HISTORY]
     evidence = pairs.select(
@@ -80,9 +96,20 @@ def score_patient_pairs(
         *(F.zeroifnull(name).alias(name) for name in shared),
         "a.n_born_that_day",
     )
-    log_odds = _log_odds(rates, n_patients=max(patients.count(), 1))
-    scored = evidence.withColumn("match_probability", 1 / (1 + F.exp(-log_odds)))
-    return scored.drop("n_born_that_day")
+    probability = _probability(
+        rates,
+        n_patients,
+        spelling=F.col("same_spelling"),
+        stay=F.col("n_shared_stays") > 0,
+        birth=F.col("same_birth_date"),
+        sex=F.col("same_sex"),
+        code=F.col("n_shared_codes") > 0,
+        ward=F.col("n_shared_wards") > 0,
+    )
+    scored = evidence.withColumn("match_probability", probability).drop("n_born_that_day")
+    if min_probability > 0:
+        return scored.where(F.col("match_probability") >= min_probability)
+    return scored
 
 
 def merge_map(scored_pairs: DataFrame, *, min_probability: float) -> DataFrame:
@@ -96,13 +123,13 @@ def merge_map(scored_pairs: DataFrame, *, min_probability: float) -> DataFrame:
 
 
 def _history(source: HospitalSource) -> DataFrame:
-    """The distinct events of each ``idpat``, as a ``kind`` and a ``value``."""
+    """The events of each ``idpat``, as a ``kind`` and a ``value``, repeats included."""
     events = union_all(
         source[table].select("idpat", F.lit(kind).alias("kind"), F.col(column).alias("value"))
         for kind, columns in _HISTORY.items()
         for table, column in columns
     )
-    return events.where(F.isnotnull("idpat") & (F.col("value") != "")).distinct()
+    return events.where(F.isnotnull("idpat") & (F.col("value") != ""))
 
 
 def _most_frequent(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -110,14 +137,10 @@ def _most_frequent(rows: DataFrame, column: str, name: str) -> DataFrame:
     return counted.groupBy("idpat").agg(first_by(column, -F.col("count"), column).alias(name))
 
 
-def _patients(
-    history: DataFrame, births: DataFrame, sexes: DataFrame, placeholder: str
-) -> DataFrame:
+def _patients(sizes: DataFrame, births: DataFrame, sexes: DataFrame, placeholder: str) -> DataFrame:
     """Every id but the placeholder, with its tidy spelling, birth date, sex and history size."""
     return (
-        history.groupBy("idpat")
-        .agg(F.count("*").alias("n_events"))
-        .join(births, "idpat", "full")
+        sizes.join(births, "idpat", "full")
         .join(sexes, "idpat", "left")
         .withColumn("spelling", tidy_code("idpat"))
         .where(F.col("spelling") != tidy_code(F.lit(placeholder)))
@@ -146,7 +169,7 @@ def _only_born_alike(described: DataFrame, history: DataFrame, linked: DataFrame
     ids of their own block that they are linked to.
     """
     kinds = [kind for kind in _HISTORY if kind != "stays"]
-    listed = (F.collect_list(F.when(F.col("kind") == kind, F.col("value"))) for kind in kinds)
+    listed = (F.collect_set(F.when(F.col("kind") == kind, F.col("value"))) for kind in kinds)
     care = history.where(F.col("kind").isin(kinds)).groupBy("idpat").agg(*listed)
     partners = (
         linked.where((F.col("a.birth") == F.col("b.birth")) & F.equal_null("a.sex", "b.sex"))
@@ -188,18 +211,33 @@ def _shared_history(pairs: DataFrame, history: DataFrame) -> DataFrame:
         F.when(a_is_shorter, one).otherwise(other).alias("shorter"),
         F.when(a_is_shorter, other).otherwise(one).alias("idpat"),
     )
-    shorter, longer = (
-        possibly_matching(history.withColumnRenamed("idpat", side), oriented, side, always=True)
-        for side in ("shorter", "idpat")
-    )
+    paired = pairs.select(F.explode(F.array(one, other)).alias("idpat"))
+    events = materialize(possibly_matching(history, paired, "idpat", always=True).distinct())
+    shorter = events.withColumnRenamed("idpat", "shorter")
     return (
-        lookup(lookup(oriented, shorter, "shorter"), longer, history.columns, "left_semi")
+        lookup(lookup(oriented, shorter, "shorter"), events, events.columns, "left_semi")
         .groupBy(*_PAIR)
         .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_shared_{kind}") for kind in _HISTORY))
     )
 
 
-def _log_odds(rates: LinkageRates, n_patients: int) -> Column:
+def _best_probability_by_birth(rates: LinkageRates, n_patients: int) -> Column:
+    """The most that a patient can score with one of their birth date and sex who is not linked."""
+    known = {
+        "spelling": F.lit(False),
+        "stay": F.lit(False),
+        "birth": F.when(F.isnotnull("birth"), True),
+        "sex": F.when(F.isnotnull("sex"), True),
+    }
+    outcomes = product([F.lit(True), F.lit(False)], repeat=2)
+    return F.greatest(
+        *(_probability(rates, n_patients, **known, code=code, ward=ward) for code, ward in outcomes)
+    )
+
+
+def _probability(rates: LinkageRates, n_patients: int, **agreement: Column) -> Column:
+    """The chance of a match, given the ``agreement`` in each comparison that has rates."""
+
     def weight(agrees: Column, if_same: float, if_strangers: Column | float) -> Column:
         """An unknown outcome leaves the odds as they are."""
         chance = F.lit(if_strangers)
@@ -210,12 +248,13 @@ def _log_odds(rates: LinkageRates, n_patients: int) -> Column:
     # The pair itself must not make its birth date look common, and no date is impossible.
     others_born = F.greatest(F.col("n_born_that_day") - 2, F.lit(0))
     birth_chance = F.greatest(others_born / n_patients, F.lit(1 / _DAYS_IN_A_LIFETIME))
-    return (
+    log_odds = (
         math.log(rates.duplicate_share / pairs_each)
-        + weight(F.col("same_spelling"), rates.spelling[0], rates.spelling[1] / pairs_each)
-        + weight(F.col("n_shared_stays") > 0, rates.stay[0], rates.stay[1] / pairs_each)
-        + weight(F.col("same_birth_date"), rates.birth, birth_chance)
-        + weight(F.col("same_sex"), *rates.sex)
-        + weight(F.col("n_shared_codes") > 0, *rates.code)
-        + weight(F.col("n_shared_wards") > 0, *rates.ward)
+        + weight(agreement["spelling"], rates.spelling[0], rates.spelling[1] / pairs_each)
+        + weight(agreement["stay"], rates.stay[0], rates.stay[1] / pairs_each)
+        + weight(agreement["birth"], rates.birth, birth_chance)
+        + weight(agreement["sex"], *rates.sex)
+        + weight(agreement["code"], *rates.code)
+        + weight(agreement["ward"], *rates.ward)
     )
+    return 1 / (1 + F.exp(-log_odds))

@@ -124,6 +124,7 @@ def duplicate_patient_linkage(
     rates: linkage.LinkageRates = _RATES,
     placeholder: str = PLACEHOLDER_PATIENT,
     placeholder_birth: date = PLACEHOLDER_BIRTH_DATE,
+    min_probability: float = 0.0,
 ) -> DataFrame:
     """Pairs of patient ids with the probability that they are the same human, and the evidence."""
     return linkage.score_patient_pairs(
@@ -131,6 +132,7 @@ def duplicate_patient_linkage(
         rates,
         placeholder=placeholder,
         placeholder_birth=placeholder_birth,
+        min_probability=min_probability,
     )
 
 
@@ -138,7 +140,7 @@ def patient_merge_map(
     spark: SparkSession, source_dir: str, *, min_probability: float = 0.9
 ) -> DataFrame:
     """Each patient id that is very likely a duplicate, with the id to merge it into."""
-    pairs = duplicate_patient_linkage(spark, source_dir)
+    pairs = duplicate_patient_linkage(spark, source_dir, min_probability=min_probability)
     return linkage.merge_map(pairs, min_probability=min_probability)
 
 

@@ -7,7 +7,7 @@ optimizer's size estimate, which self-joins raise to a power on each pass until
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import lookup, union_all, unseen
+from careloom.operators.joins import lookup, possibly_matching, union_all, unseen
 from careloom.scratch import checkpoint, materialize
 from careloom.session import shuffle_width
 
@@ -113,8 +113,9 @@ def row_pairs_within_groups(
     A large group is cut into tiles, and each two tiles meet under a join key of their own, so its
     pairs are made by many tasks. Only the rows are shuffled, never their pairs.
     """
-    sizes = rows.groupBy(group).count().where(F.col("count") > 1)
-    sized, row = materialize(lookup(rows, sizes, group)), F.struct(*rows.drop(group).columns)
+    sizes = materialize(rows.groupBy(group).count().where(F.col("count") > 1))
+    sized = materialize(lookup(possibly_matching(rows, sizes, group), sizes, group))
+    row = F.struct(*rows.drop(group).columns)
     n_tiles = F.ceil(F.col("count") / tile_size)
     own, every = F.pmod(F.xxhash64(member), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
     keys, width = [group, "row", "column"], shuffle_width(rows.sparkSession)

@@ -6,7 +6,10 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 
+import pytest
+
 from careloom.models import queries as models
+from careloom.models.linkage import LinkageRates
 from careloom.models.name_matching import best_matches
 from careloom.schemas import LONG, TEXT, literal_table, schema_of
 from careloom.site import PLACEHOLDER_BIRTH_DATE, PLACEHOLDER_PATIENT
@@ -137,3 +140,52 @@ def test_merging_neither_stores_nor_shuffles_the_unlikely_pairs(spread_out, tmp_
         merged = rows_of(models.patient_merge_map(spread_out, source_dir, min_probability=0.99))
     assert merged == [(" p007", "P007"), ("P007", "P007")]
     assert run.rows_written() + sum(run.largest_shuffle()) < math.comb(len(codes), 2) / 4
+
+
+def test_merging_does_not_pair_up_a_birth_date_too_common_to_prove_a_match(spread_out, tmp_path):
+    # Made-up patients of one birth date, of whom one has a second id.
+    rss = [(f"P{n}", f"S{n}", day("1950-01-01"), None, None) for n in range(3_000)]
+    source_dir = write_source(tmp_path, rss=[*rss, ("p7", *rss[7][1:])])
+    with recorded(spread_out, tmp_path) as run:
+        merged = rows_of(models.patient_merge_map(spread_out, source_dir))
+    assert merged == [("P7", "P7"), ("p7", "P7")]
+    assert sum(run.largest_shuffle()) < 3 * len(rss)
+
+
+def test_merging_moves_only_the_histories_that_it_compares(spread_out, tmp_path):
+    # Made-up patients with long histories, of whom one has a second id.
+    rss = [(f"P{n}", f"S{n}", day("1950-01-01"), None, None) for n in range(100)]
+    diag = [(idpat, sej, "DAS", f"C{k}") for idpat, sej, *_ in rss for k in range(100)]
+    source_dir = write_source(tmp_path, rss=rss, diag=[*diag, ("p7", "S7", "DP", "C1")])
+    with recorded(spread_out, tmp_path) as run:
+        merged = rows_of(models.patient_merge_map(spread_out, source_dir))
+    assert merged == [("P7", "P7"), ("p7", "P7")]
+    assert run.rows_written() + sum(run.largest_shuffle()) < len(diag) / 5
+
+
+@pytest.mark.parametrize("rates", [LinkageRates(), LinkageRates(code=(0.1, 0.6), sex=(0.4, 0.5))])
+def test_a_threshold_keeps_exactly_the_pairs_that_reach_it(spark, tmp_path, rates):
+    # Made-up patients, each row twice. Only the last two agree in more than birth, sex and care.
+    patients = [
+        ("A1", "1950-01-01", 1, "C1"),
+        ("A2", "1950-01-01", 1, "C1"),
+        ("B1", "1960-01-01", None, "C1"),
+        ("B2", "1960-01-01", None, "C1"),
+        ("B3", "1960-01-01", None, "C2"),
+        *((idpat, "1970-01-01", 2, "C1") for idpat in [*"CDEFGHIJ", "j"]),
+    ] * 2
+    source_dir = write_source(
+        tmp_path,
+        rss=[(key, key, day(born), None, None) for key, born, _, _ in patients],
+        rum=[(key, key, sex, None, None, "U1", None, None, None) for key, _, sex, _ in patients],
+        diag=[(key, key, "DP", code) for key, _, _, code in patients],
+    )
+    every = rows_of(models.duplicate_patient_linkage(spark, source_dir, rates=rates))
+    shared = {pair[:2]: pair[-4:-1] for pair in every}
+    assert shared["A1", "A2"] == shared["J", "j"] == (0, 1, 1)
+    for idpat in ("A1", "B1"):
+        least = max(pair[-1] for pair in every if pair[0] == idpat)
+        kept = models.duplicate_patient_linkage(
+            spark, source_dir, rates=rates, min_probability=least
+        )
+        assert rows_of(kept) == [pair for pair in every if pair[-1] >= least] != every
