@@ -32,6 +32,11 @@ class Run:
     def rows_read(self) -> int:
         return sum(map(sum, self.per_task("Input Metrics", "Records Read")))
 
+    def n_passes(self, n_rows: int) -> int:
+        """How many times ``n_rows`` were read, by the stages that read at least as many."""
+        stages = map(sum, self.per_task("Input Metrics", "Records Read"))
+        return sum(n_read // n_rows for n_read in stages)
+
     def rows_written(self) -> int:
         return sum(map(sum, self.per_task("Output Metrics", "Records Written")))
 

@@ -141,6 +141,38 @@ def test_increment_leaves_alone_the_other_visits_of_a_day_that_differs(spread_ou
     assert sum(run.largest_shuffle()) < 200
 
 
+def test_increment_goes_back_to_the_results_only_once(spread_out, tmp_path):
+    history = [(1, 1, 1, moment("2024-04-01"), float(n), None) for n in range(5_000)]
+    warehouse = Warehouse(spread_out)
+    source = changed_hospital(spread_out, tmp_path, lab_results=history)
+    jobs.run_fact_load(source, warehouse, "measurement")
+
+    late = [SMALL_HOSPITAL["lab_results"][2], (2, 1, 1, None, 8.0, None)]
+    later = changed_hospital(spread_out, tmp_path / "later", lab_results=history + late)
+    with recorded(spread_out, tmp_path) as run:
+        second = jobs.run_fact_load(later, warehouse, "measurement", truncate=False)
+    assert second.describe("measurement").n_added == 2
+    # Source and target are each read for their digests, and once more for what differs.
+    assert run.n_passes(len(history)) <= 4
+
+
+def test_increment_keeps_nulls_and_repeats_under_ids_without_gaps(spark, tmp_path):
+    repeated = {"lab_demands": [(3, None, None)] * 2, "dict_lab_units": [(1, "mmol/L")]}
+    undated, warehouse = (3, 1, 1, None, None, None), Warehouse(spark)
+    source = changed_hospital(spark, tmp_path, lab_results=[undated], **repeated)
+    jobs.run_fact_load(source, warehouse, "measurement")
+
+    new_day = (3, 1, 1, moment("2024-05-01"), 1.0, None)
+    unusable = [(None, 1, 1, None, 2.0, None), (3, None, 1, None, 3.0, None)]
+    results = [undated, undated, new_day, new_day, *unusable]
+    later = changed_hospital(spark, tmp_path / "later", lab_results=results, **repeated)
+    second = jobs.run_fact_load(later, warehouse, "measurement", truncate=False)
+    added = rows_of(second.read_written("measurement"), "value_as_number", "visit_occurrence_id")
+    assert_same_rows(added, [(1.0, None)] * 8 + [(None, None)] * 4)
+    ids = [number for (number,) in rows_of(second.read("measurement"), "measurement_id")]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
 def test_remapping_compares_no_rows_of_a_group_that_moves_whole(spark, tmp_path):
     results = [(1, 1, 1, moment("2024-01-11"), float(n), None) for n in range(3_000)]
     source, warehouse = changed_hospital(spark, tmp_path, lab_results=results), Warehouse(spark)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careloom.operators.joins import (
+    largest_keys,
     lookup,
     matching,
     possibly_matching,
@@ -67,6 +68,17 @@ def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark):
     assert max(sizes.values()) < 60_000 / 8
 
 
+def test_counted_keys_are_salted_like_sampled_ones(spread_out):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key")
+    rows, parents = spread_out.range(9_000, numPartitions=6).select(key), spread_out.range(9_000)
+    hot = largest_keys(rows.groupBy("key").count(), "count")
+    with configured(spread_out, {"spark.sql.shuffle.partitions": "12"}):
+        joined = salted_lookup(rows, parents.toDF("key"), "key", sample=hot)
+        sizes = Counter(rows_of(joined.where("key = 7").select(F.spark_partition_id())))
+    assert sizes.total() == 3_001
+    assert max(sizes.values()) < 3_001 / 2
+
+
 def test_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, capsys):
     key = F.when(F.rand(1) < 1 / 3, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(0, 100_000, numPartitions=16).select(key, F.rand(2).alias("value"))
