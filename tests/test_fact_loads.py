@@ -184,6 +184,31 @@ def test_remapping_compares_no_rows_of_a_group_that_moves_whole(spark, tmp_path)
     assert sum(run.largest_shuffle()) < 200
 
 
+def test_remapping_reads_the_results_only_twice(spark, tmp_path):
+    staying = [(1, 25, 2, moment("2024-01-11"), float(n), None) for n in range(5_000)]
+    source, warehouse = changed_hospital(spark, tmp_path, lab_results=staying), Warehouse(spark)
+    before = jobs.run_fact_load(source, warehouse, "measurement")
+    warehouse.save(concept=before.read("concept").where("concept_id != 701"))
+    with recorded(spark, tmp_path) as run:
+        after = jobs.run_fact_remapping(source, warehouse)
+    assert after.describe("measurement").n_added == 2
+    # The stored table takes the other three passes: for its groups, its digests and its copy.
+    assert run.n_passes(len(staying)) <= 5
+
+
+def test_remapping_follows_a_group_of_nulls_and_repeats_that_comes_and_goes(spark, tmp_path):
+    odd = {"lab_demands": [(3, None, None)] * 2, "dict_lab_units": [(3, None)]}
+    source, warehouse = changed_hospital(spark, tmp_path, **odd), Warehouse(spark)
+    before = rows_of(jobs.run_fact_load(source, warehouse, "measurement").read("measurement"))
+
+    results = [(3, 1, 3, None, None, None)] * 2 + [(None, 1, 3, None, 1.0, None)]
+    later = changed_hospital(spark, tmp_path / "later", lab_results=results, **odd)
+    grown = jobs.run_fact_remapping(later, warehouse).read("measurement")
+    added = grown.where(F.isnull("unit_source_value"))
+    assert rows_of(added, "measurement_id", "person_id") == [(n, None) for n in range(4, 8)]
+    assert rows_of(jobs.run_fact_remapping(source, warehouse).read("measurement")) == before
+
+
 def test_remapping_notices_a_refiled_order_and_ignores_an_unknown_one(spark, tmp_path):
     source = changed_hospital(spark, tmp_path, lab_results=[(9, 25, 1, None, 1.0, None)])
     warehouse = Warehouse(spark)
